@@ -1,0 +1,45 @@
+"""The entry feed: rows of write statements, as typed and not yet checked.
+
+An entry names its statement in ``batch_id``. It carries links and row ids in typed columns, and
+all other values as text in ``field_names`` and ``field_values``. These functions work alike on
+stored and on streaming DataFrames.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthbook.functions.fields import given_text, is_misshapen, typed
+from hearthbook.operators.constraints import FAULT, any_of
+from hearthbook.schema import Table
+
+# Later entries override earlier ones in this order.
+ENTRY_ORDER = ("entered_at", "entry_id")
+
+
+def entries_for(feed: DataFrame, table: Table, change_kind: str) -> DataFrame:
+    """The entries, repeats included, that make one kind of change to ``table``."""
+    return feed.where((F.col("target_table") == table.name) & (F.col("change_kind") == change_kind))
+
+
+def parse_entries(entries: DataFrame, table: Table) -> DataFrame:
+    """Add a typed column for each field of ``table``, null if the entry doesn't name it.
+
+    ``fault`` is 'shape' if names and values don't pair up, and 'domain' if a value doesn't fit.
+    """
+    texts = {f"_{field}": given_text(table, field) for field in table.fields}
+    values = {field: typed(F.col(f"_{field}"), kind) for field, kind in table.fields.items()}
+    unfit = any_of(F.col(f"_{field}").isNotNull() & F.col(field).isNull() for field in table.fields)
+    return (
+        entries.withColumns(texts)
+        .withColumns(values)
+        .withColumn(FAULT, F.when(is_misshapen(table), "shape").when(unfit, "domain"))
+        .drop(*texts)
+    )
+
+
+def credit_readings(customer_updates: DataFrame) -> DataFrame:
+    """Those of the parsed updates that are sound and give both a credit score and its date."""
+    sound = customer_updates.where(F.col(FAULT).isNull())
+    return sound.select("customer_id", "credit_date", "credit_score", *ENTRY_ORDER).dropna()

@@ -1,0 +1,49 @@
+"""The typing of feed entries in DuckDB SQL, shared by the statements that the tests compare with."""
+
+from hearthbook.schema import CUSTOMER, MONEY, Table
+
+_NUMBER_FITS = r"regexp_full_match($, '-?[0-9]{1,14}(\.[0-9]{1,4})?')"
+_FITS = {
+    "string": "length($) <= 40",
+    "int": "regexp_full_match($, '-?[0-9]+') AND try_cast($ AS INT) IS NOT NULL",
+    "date": "regexp_full_match($, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND $ >= '0001' "
+    "AND try_cast($ AS DATE) IS NOT NULL",
+    "double": _NUMBER_FITS,
+    MONEY: _NUMBER_FITS,
+}
+
+
+def parsed_entries(table: Table, change_kind: str) -> str:
+    """A subquery of the distinct entries with their ``names``, typed fields and ``form_fault``."""
+    fits = {field: _FITS[kind].replace("$", f"text_{field}") for field, kind in table.fields.items()}
+    texts = "".join(f", rtrim(vals[list_position(names, '{field}')], ' ') AS text_{field}" for field in fits)
+    values = "".join(
+        f", CASE WHEN {fits[field]} THEN try_cast(text_{field} AS {kind}) END AS {field}"
+        for field, kind in table.fields.items()
+    )
+    unfit = " OR ".join(f"text_{field} IS NOT NULL AND NOT ({test})" for field, test in fits.items())
+    return f"""(
+        SELECT * {values},
+               CASE WHEN len(names) <> len(vals) OR len(list_distinct(names)) <> len(names)
+                         OR NOT list_has_all(declared, names) THEN 'shape'
+                    WHEN {unfit or "false"} THEN 'domain' END AS form_fault
+        FROM (
+            SELECT DISTINCT *, {list(table.fields)}::VARCHAR[] AS declared,
+                   coalesce(field_names, declared) AS names, coalesce(field_values, []) AS vals {texts}
+            FROM entry_feed WHERE target_table = '{table.name}' AND change_kind = '{change_kind}'
+        )
+    )"""
+
+
+def dangles(column: str, parent: str) -> str:
+    """The condition that the link ``column`` is filled and has no row in ``parent``."""
+    return f"({column} IS NOT NULL AND {column} NOT IN (SELECT {column} FROM {parent}))"
+
+
+HIGH_CRIME = "zipcode IN (SELECT zipcode FROM community_environment WHERE crime_rate >= 65)"
+
+CREDIT_READINGS = f"""(
+    SELECT customer_id, credit_date, credit_score, entered_at, entry_id
+    FROM {parsed_entries(CUSTOMER, "update")} SEMI JOIN customer_info USING (customer_id)
+    WHERE form_fault IS NULL AND credit_date IS NOT NULL AND credit_score IS NOT NULL
+)"""
