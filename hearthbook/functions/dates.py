@@ -7,8 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ages are counted in years of 365.25 days.
+# Ages and insured time are counted in years of 365.25 days.
 HOURS_PER_YEAR = 8766
+DAYS_PER_YEAR = HOURS_PER_YEAR / 24
 
 
 def clock(as_of: date | datetime | None) -> Column:

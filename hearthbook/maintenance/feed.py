@@ -7,7 +7,7 @@ stored and on streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.fields import given_text, is_misshapen, typed
@@ -18,9 +18,14 @@ from hearthbook.schema import Table
 ENTRY_ORDER = ("entered_at", "entry_id")
 
 
+def is_change(table: Table, change_kind: str) -> Column:
+    """True for an entry that makes that kind of change to ``table``."""
+    return (F.col("target_table") == table.name) & (F.col("change_kind") == change_kind)
+
+
 def entries_for(feed: DataFrame, table: Table, change_kind: str) -> DataFrame:
     """The entries, repeats included, that make one kind of change to ``table``."""
-    return feed.where((F.col("target_table") == table.name) & (F.col("change_kind") == change_kind))
+    return feed.where(is_change(table, change_kind))
 
 
 def parse_entries(entries: DataFrame, table: Table) -> DataFrame:

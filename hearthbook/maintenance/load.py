@@ -83,7 +83,7 @@ def database_build(
         tables.update(zip((table.name for table in stage), side_by_side(spark, load, stage)))
 
     if directory is None:
-        directory = raw.get(EMAIL_DIRECTORY.name) or empty_table(spark, EMAIL_DIRECTORY)
+        directory = raw[EMAIL_DIRECTORY.name] if EMAIL_DIRECTORY.name in raw else empty_table(spark, EMAIL_DIRECTORY)
     customer_computed_columns(spark, tables, directory=directory, as_of=as_of)
     for publish in (house_possession_value, customer_source_report, replacement_cost_pivot):
         publish(spark, tables)
@@ -93,7 +93,8 @@ def database_build(
 def _load_table(table: Table, raw: Book, loaded: Book, folder: Folder) -> DataFrame:
     rejected = f"{table.name}_rejected"
     if not (folder.has(table.name) and folder.has(rejected)):
-        rows = stored_keys(loaded, table) if table is SECURITY_SYSTEM else raw[table.name]
+        # A house may list a system twice; that is one row of the link table, not a conflict.
+        rows = stored_keys(raw, table) if table is SECURITY_SYSTEM else raw[table.name]
         checked = checkpoint(check_extract(rows, table, loaded).select(*table.columns, FAULT))
         sound = F.col(FAULT).isNull()
         folder.write_all({table.name: checked.where(sound).drop(FAULT), rejected: checked.where(~sound)})

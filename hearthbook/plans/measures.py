@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import days_inclusive, has_valid_term
 from hearthbook.functions.money import MONEY_TOTAL, or_zero, total
+from hearthbook.operators.constraints import stored_keys
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.terms import count_in_terms
-from hearthbook.schema import MONEY
+from hearthbook.schema import MONEY, SECURITY_SYSTEM
 from hearthbook.sources.book import Book
 
 
@@ -80,10 +81,15 @@ def with_hazards(rows: DataFrame, book: Book) -> DataFrame:
     return lookup(with_address(rows, book), book["community_environment"], "zipcode")
 
 
-def security_types() -> Column:
-    """The different security systems of a house, without trailing spaces; never null."""
-    named = F.transform(F.array_compact("security_systems"), lambda system: F.rtrim(system))
-    return F.coalesce(F.array_distinct(named), F.array())
+def with_security_count(houses: DataFrame, book: Book) -> DataFrame:
+    """Add ``security_count``: the house's different security systems, trailing spaces aside."""
+    if SECURITY_SYSTEM.name in book:
+        counts = stored_keys(book, SECURITY_SYSTEM).groupBy("house_id").count()
+        houses = houses.join(counts.toDF("house_id", "security_count"), "house_id", "left")
+    else:
+        listed = F.transform(F.array_compact("security_systems"), lambda system: F.rtrim(system))
+        houses = houses.withColumn("security_count", F.array_size(F.array_distinct(listed)))
+    return houses.withColumn("security_count", or_zero("security_count", "int"))
 
 
 def listed_coverages(book: Book) -> DataFrame:
@@ -113,19 +119,20 @@ def channels(book: Book) -> DataFrame:
     return book["customer_source"].withColumn("source_name", F.rtrim("source_name"))
 
 
-def case_experience(book: Book, as_of: date) -> DataFrame:
-    """The cases that ran before ``as_of``, with ``end_date`` cut off there.
-
-    Adds ``exposure_days`` and ``claim_count``, the claims on the house dated on those days.
-    """
+def earned_terms(cases: DataFrame, as_of: date) -> DataFrame:
+    """The cases that ran before ``as_of``, with ``end_date`` cut off there and ``exposure_days``."""
     last_day = F.lit(as_of - timedelta(days=1))
-    earned = (
-        book["case_portal"]
-        .where(has_valid_term() & (F.col("start_date") <= last_day))
+    return (
+        cases.where(has_valid_term() & (F.col("start_date") <= last_day))
         .withColumn("end_date", F.least("end_date", last_day))
         .withColumn("exposure_days", days_inclusive("start_date", "end_date"))
     )
+
+
+def case_experience(book: Book, as_of: date) -> DataFrame:
+    """The :func:`earned_terms` with ``claim_count``, the claims on the house dated in them."""
     claims = book.claims("house_id", "claim_date")
+    earned = earned_terms(book["case_portal"], as_of)
     return count_in_terms(earned, claims, ["house_id"], "claim_date", "claim_count")
 
 

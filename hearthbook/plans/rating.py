@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import or_zero
-from hearthbook.plans.measures import security_types, with_claim_count, with_hazards, with_insured_value
+from hearthbook.plans.measures import with_claim_count, with_hazards, with_insured_value, with_security_count
 from hearthbook.rules import has_too_many_claims, is_high_crime
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder
@@ -37,14 +37,18 @@ class RiskWeights:
 DEFAULT_WEIGHTS = RiskWeights()
 
 
+def is_near_river() -> Column:
+    """True for a house that is known to stand close to a river."""
+    return F.coalesce(F.col("river_distance") < NEAR_RIVER, F.lit(False))
+
+
 def with_risk_inputs(houses: DataFrame, book: Book) -> DataFrame:
     """Add what is known about a house before any claim: hazards, security and two distance flags."""
     station_distance = F.nanvl("fire_station_distance", F.lit(None))
-    return with_hazards(houses, book).withColumns(
+    return with_hazards(with_security_count(houses, book), book).withColumns(
         {
-            "security_count": F.size(security_types()),
             "far_from_fire_station": F.coalesce(station_distance > FAR_FROM_FIRE_STATION, F.lit(False)),
-            "near_river": F.coalesce(F.col("river_distance") < NEAR_RIVER, F.lit(False)),
+            "near_river": is_near_river(),
         }
     )
 

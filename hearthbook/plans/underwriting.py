@@ -8,25 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.dates import days_inclusive, in_force
+from hearthbook.functions.dates import DAYS_PER_YEAR, days_inclusive, in_force
 from hearthbook.functions.money import or_zero, ratio, total
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.constraints import stored_keys
+from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.neighbours import nearest_neighbours
 from hearthbook.operators.scenarios import aggregate_scenarios
 from hearthbook.operators.terms import count_in_terms, gaps, overlaps
-from hearthbook.plans.measures import (
-    house_experience,
-    losses,
-    security_types,
-    with_address,
-    with_hazards,
-    with_insured_value,
-)
+from hearthbook.plans.measures import house_experience, losses, with_address, with_hazards, with_insured_value
 from hearthbook.rules import VALUATION_DATE
-from hearthbook.schema import MONEY
+from hearthbook.schema import MONEY, SECURITY_SYSTEM
 from hearthbook.sources.book import Book, Source
+from hearthbook.sources.storage import checkpoint
 
-DAYS_PER_YEAR = 365.25
 RATING_FACTORS = ("condition_level", "construction_type", "fire_rate", "flood_freq", "earthquake_rate")
 
 # The difference in each attribute that makes two houses one unit apart.
@@ -80,14 +74,18 @@ def claim_frequency_by_factor(
     A house counts under each of its security systems, or under null if it has none.
     """
     book = Book(spark, source)
-    levels = {factor: F.array(F.rtrim(F.col(factor).cast("string"))) for factor in RATING_FACTORS}
-    levels["security_system"] = security_types()
-    factors = F.map_from_arrays(F.lit(list(levels)), F.array(*levels.values()))
     figures = ("case_count", "exposure_days", "claim_count")
+    houses = checkpoint(
+        with_hazards(house_experience(book, as_of), book).select(
+            "house_id", *figures, *(F.rtrim(F.col(name).cast("string")).alias(name) for name in RATING_FACTORS)
+        )
+    )
+    systems = stored_keys(book, SECURITY_SYSTEM).toDF("house_id", "factor_level")
+    secured = lookup(systems, houses, "house_id", "inner")
+    unsecured = houses.join(systems.select("house_id").distinct(), "house_id", "left_anti")
+    by_system = stack([secured, unsecured]).withColumn("factor", F.lit("security_system"))
     return (
-        with_hazards(house_experience(book, as_of), book)
-        .select(*figures, F.explode(factors).alias("factor", "levels"))
-        .withColumn("factor_level", F.explode_outer("levels"))
+        stack([houses.unpivot(figures, RATING_FACTORS, "factor", "factor_level"), by_system])
         .groupBy("factor", "factor_level")
         .agg(*(F.sum(figure).alias(figure) for figure in figures))
         .withColumn("claims_per_year", ratio(DAYS_PER_YEAR * F.col("claim_count"), F.col("exposure_days")))

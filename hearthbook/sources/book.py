@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from hearthbook.schema import COVERAGE_OPTIONS, CUSTOMER_SOURCE, SECURITY_SYSTEM, TABLES, Table
+from hearthbook.sources.storage import Folder
 
 # A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
@@ -16,11 +18,6 @@ Source = str | Mapping[str, DataFrame]
 _CODE_LISTS = {CUSTOMER_SOURCE: "source", COVERAGE_OPTIONS: "coverage"}
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where a table lies in a folder. Input and output folders share this layout."""
-    return f"{str(folder).rstrip('/')}/{name}.parquet"
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give ``rows`` the table's columns, order and types. Columns that it lacks are null."""
     present = set(rows.columns)
@@ -32,43 +29,48 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few rows written out in code, nulls included, as part of the plan itself.
+
+    Unlike ``createDataFrame``, this needs no Python process on the executors to read them.
+    """
+    row_type = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
+    values = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(values))
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """The table without any rows."""
     return conform(spark.range(0).limit(0), table)
 
 
 class Book:
-    """Lazy access to the tables of a source: ``book["payment"]`` is that table as stored."""
+    """Lazy access to the tables of a source: ``book["payment"]`` is that table as stored.
+
+    Channels and coverages are taken from ``code_list``, and security systems from the lists in
+    ``house_info``, unless the source has them as tables of their own.
+    """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._source = source
+        self._source = source if isinstance(source, Mapping) else Folder(spark, source)
+
+    def __contains__(self, name: str) -> bool:
+        """Whether the source has ``name`` as a table of its own."""
+        return self._source.has(name) if isinstance(self._source, Folder) else name in self._source
 
     def __getitem__(self, name: str) -> DataFrame:
         table = TABLES[name]
-        given_as_frames = isinstance(self._source, Mapping)
-        if given_as_frames and name in self._source:
-            return conform(self._source[name], table)
-        if table in _CODE_LISTS:
+        if table in _CODE_LISTS and name not in self:
             codes = self["code_list"].where(F.col("list_name") == _CODE_LISTS[table])
             return codes.select("code_id", "code_name").toDF(*table.columns)
-        if table is SECURITY_SYSTEM:
+        if table is SECURITY_SYSTEM and name not in self:
             system = F.explode("security_systems").alias("system_type")
             return self["house_info"].select("house_id", system).dropna(subset="system_type")
-        if given_as_frames:
-            raise KeyError(f"the job reads {name}, but the source has no such table")
-        return self.spark.read.schema(table.ddl).parquet(table_path(self._source, name))
-
-    def get(self, name: str) -> DataFrame | None:
-        """The table, or None if the source doesn't have it."""
-        try:
-            return self[name]
-        except KeyError:
-            return None
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+        if isinstance(self._source, Folder):
+            return self._source.read(name, table.ddl)
+        return conform(self._source[name], table)
 
     def claims(self, *columns: str | Column) -> DataFrame:
         """Every claim once, as ``claim_id`` and ``columns``; only those are read and shuffled."""

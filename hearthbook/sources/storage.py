@@ -19,8 +19,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hearthbook.sources.book import table_path
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -78,11 +76,11 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the table ``name`` has been written in full."""
-        return self._exists(table_path(self.path, name))
+        return self._exists(f"{self.path}/{name}.parquet")
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The columns ``schema`` of the table ``name``."""
-        return self.spark.read.schema(schema).parquet(table_path(self.path, name))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the table ``name`` unless it is there already, and read it back."""
