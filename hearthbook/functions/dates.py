@@ -19,15 +19,19 @@ def clock(as_of: date | datetime | None) -> Column:
     return F.lit(as_of.isoformat()).cast("timestamp_ntz")
 
 
-def hours_since(day: str | Column, as_of: date | datetime | None) -> Column:
-    """The hour marks passed from the midnight that starts ``day`` up to ``as_of``."""
-    now = clock(as_of)
-    return F.datediff(now.cast("date"), day).cast("bigint") * 24 + F.hour(now)
+def hours_between(day: str | Column, moment: Column) -> Column:
+    """The hour marks passed from the midnight that starts ``day`` up to ``moment``."""
+    return F.datediff(moment.cast("date"), day).cast("bigint") * 24 + F.hour(moment)
+
+
+def whole_units(length: Column, unit: int) -> Column:
+    """How many whole ``unit`` fit in ``length``, cut toward zero."""
+    return F.call_function("div", length, F.lit(unit)).cast("int")
 
 
 def age(birth_date: str | Column, as_of: date | datetime | None) -> Column:
-    """Whole years since birth, cut toward zero; it can differ from calendar age on a birthday."""
-    return F.call_function("div", hours_since(birth_date, as_of), F.lit(HOURS_PER_YEAR)).cast("int")
+    """Whole years since birth; around a birthday it can differ from calendar age."""
+    return whole_units(hours_between(birth_date, clock(as_of)), HOURS_PER_YEAR)
 
 
 def band(value: Column, width: int) -> Column:

@@ -11,6 +11,7 @@ from hearthbook.functions.text import folded
 from hearthbook.schema import MONEY
 
 MONEY_TOTAL = "decimal(38,4)"
+STATUS_CLASSES = ("completed", "pending", "other")
 
 
 def or_zero(value: str | Column, kind: str = "bigint") -> Column:

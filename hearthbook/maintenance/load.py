@@ -18,8 +18,7 @@ from hearthbook.operators.constraints import (
     stored_keys,
 )
 from hearthbook.operators.joins import stack
-from hearthbook.plans.computed import customer_computed_columns, house_possession_value
-from hearthbook.plans.reports import customer_source_report, replacement_cost_pivot
+from hearthbook.plans.computed import publish_views
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.schema import (
     ADDRESS,
@@ -82,11 +81,9 @@ def database_build(
         load = partial(_load_table, raw=raw, loaded=Book(spark, {**tables, **trimmed}), folder=folder)
         tables.update(zip((table.name for table in stage), side_by_side(spark, load, stage)))
 
-    if directory is None:
-        directory = raw[EMAIL_DIRECTORY.name] if EMAIL_DIRECTORY.name in raw else empty_table(spark, EMAIL_DIRECTORY)
-    customer_computed_columns(spark, tables, directory=directory, as_of=as_of)
-    for publish in (house_possession_value, customer_source_report, replacement_cost_pivot):
-        publish(spark, tables)
+    if EMAIL_DIRECTORY.name in raw:
+        tables[EMAIL_DIRECTORY.name] = raw[EMAIL_DIRECTORY.name]
+    publish_views(spark, tables, directory, as_of)
     return folder.write("load_summary", _load_summary(raw, folder))
 
 

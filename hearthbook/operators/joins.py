@@ -29,6 +29,17 @@ def lookup(
     return joined.drop(_ROUTE)
 
 
+def lookup_value(rows: DataFrame, table: DataFrame, on: str, name: str) -> DataFrame:
+    """Add the column ``name`` from the one row of ``table`` that has the key; null if none has.
+
+    If several have it, the query fails instead of multiplying the row.
+    """
+    values = table.groupBy(on).agg(F.max(name).alias(name), F.count("*").alias("_matches"))
+    ambiguous = F.raise_error(F.concat(F.lit(f"several rows have {on} "), F.col(on).cast("string")))
+    value = F.when(F.col("_matches") > 1, ambiguous).otherwise(F.col(name))
+    return lookup(rows, values, on).withColumn(name, value).drop("_matches")
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add the boolean ``name``: whether the row's values are among the distinct rows of ``keys``."""
     marked = lookup(rows, keys.withColumn(name, F.lit(True)), keys.columns)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.money import MONEY_TOTAL, or_zero, status_class, total, total_with_status
+from hearthbook.functions.money import MONEY_TOTAL, STATUS_CLASSES, or_zero, status_class, total, total_with_status
 from hearthbook.functions.text import folded
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.ordered import previous_row, running_total, top_rows
@@ -50,7 +50,7 @@ def claim_case_match(spark: SparkSession, source: Source) -> DataFrame:
 def claim_payment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the claims ledger: each claim's payouts by status, and whether it is settled."""
     book = Book(spark, source)
-    amounts = {status: f"{status}_amount" for status in ("completed", "pending", "other")}
+    amounts = {status: f"{status}_amount" for status in STATUS_CLASSES}
     ledger = (
         book.payments("claim_id", "coverage_id", "amount_paid", "recorded_at", status_class())
         .groupBy("claim_id")

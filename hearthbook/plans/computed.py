@@ -11,14 +11,17 @@ from hearthbook.functions.dates import age
 from hearthbook.functions.text import cut_to_limit
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.measures import claim_counts, possession_values, with_claim_count, with_possession_value
+from hearthbook.plans.reports import customer_source_report, replacement_cost_pivot
 from hearthbook.rules import VALUATION_DATE, has_too_many_claims
-from hearthbook.schema import EMAIL_DIRECTORY, ID, MONEY, TEXT
-from hearthbook.sources.book import Book, Source, conform, publish_view
+from hearthbook.schema import EMAIL_DIRECTORY, EMBEDDED, EXTRACTS, ID, MONEY, TEXT
+from hearthbook.sources.book import Book, Source, conform, empty_table, publish_view
 
 
 def directory_of(book: Book, directory: DataFrame | None) -> DataFrame:
     """The e-mail directory that the caller supplies from another system, or else the book's."""
-    return book["email_directory"] if directory is None else conform(directory, EMAIL_DIRECTORY)
+    if directory is not None:
+        return conform(directory, EMAIL_DIRECTORY)
+    return book[EMAIL_DIRECTORY.name]
 
 
 def directory_emails(directory: DataFrame) -> DataFrame:
@@ -117,6 +120,34 @@ def _register_lookup(
     )
 
 
+def publish_views(
+    spark: SparkSession,
+    source: Source,
+    directory: DataFrame | None = None,
+    as_of: date | datetime | None = VALUATION_DATE,
+) -> None:
+    """Publish ``customers``, ``houses`` and both reports. With no directory at all, e-mails are ''."""
+    if directory is None and EMAIL_DIRECTORY.name not in Book(spark, source):
+        directory = empty_table(spark, EMAIL_DIRECTORY)
+    customer_computed_columns(spark, source, directory=directory, as_of=as_of)
+    for publish in (house_possession_value, customer_source_report, replacement_cost_pivot):
+        publish(spark, source)
+
+
+def open_for_sql(
+    spark: SparkSession,
+    source: Source,
+    directory: DataFrame | None = None,
+    as_of: date | datetime | None = VALUATION_DATE,
+) -> None:
+    """Make the insurer's tables, the views and the five lookups available to ``spark.sql``."""
+    book = Book(spark, source)
+    for table in (*EXTRACTS, *EMBEDDED):
+        book[table.name].createOrReplaceTempView(table.name)
+    publish_views(spark, source, directory, as_of)
+    register_lookups(book, directory, as_of)
+
+
 def sql_lookup_functions(
     spark: SparkSession, source: Source, *, as_of: date | datetime | None = VALUATION_DATE
 ) -> DataFrame:
