@@ -11,7 +11,7 @@ from hearthbook.operators.constraints import accept_whole_batches, stored_keys
 from hearthbook.operators.joins import lookup, mark_matches, stack
 from hearthbook.schema import CASE, CLAIM, CUSTOMER, HOUSE, Table, children_of
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 DELETABLE = (CUSTOMER, HOUSE, CASE, CLAIM)
 
@@ -61,8 +61,8 @@ def restricted_delete(spark: SparkSession, source: Source, output: str | None =
     folder = job_folder(spark, output, "restricted_delete", source)
     requests = stack(_named_rows(entries_for(book["entry_feed"], table, "delete"), table) for table in DELETABLE)
     stored = stack(_named_rows(stored_keys(book, table), table).select(*_ROW) for table in DELETABLE)
-    requests = checkpoint(mark_matches(requests.select("entry_id", "batch_id", *_ROW).distinct(), stored, "found"))
-    wanted = checkpoint(requests.where("found").select(*_ROW).distinct())
+    requests = materialise(mark_matches(requests.select("entry_id", "batch_id", *_ROW).distinct(), stored, "found"))
+    wanted = materialise(requests.where("found").select(*_ROW).distinct())
 
     blocked = F.col("child_rows") > 0
     counted = lookup(requests, dependants(book, wanted), _ROW).withColumn("child_rows", or_zero("child_rows"))
@@ -72,7 +72,7 @@ def restricted_delete(spark: SparkSession, source: Source, output: str | None =
         .when(~F.col("accepted"), "rolled_back")
         .otherwise("deleted")
     )
-    judged = accept_whole_batches(checkpoint(counted), spoiled=blocked)
+    judged = accept_whole_batches(materialise(counted), spoiled=blocked)
     verdicts = folder.write(
         "delete_verdicts",
         judged.select("entry_id", "batch_id", *_ROW, "child_rows", outcome.alias("outcome"), "blocked_by"),

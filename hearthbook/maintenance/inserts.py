@@ -40,7 +40,7 @@ from hearthbook.schema import (
     Table,
 )
 from hearthbook.sources.book import Book, Source, conform
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 VERDICT = ("entry_id", "batch_id", FAULT, "accepted")
 
@@ -51,7 +51,7 @@ def check_new_rows(rows: DataFrame, table: Table, book: Book) -> DataFrame:
         rows = check_links(rows, table, book)
     else:
         rows = check_links(check_not_null(rows, table), table, book)
-        rows = check_unique(checkpoint(check_not_stored(rows, table, book)), table)
+        rows = check_unique(materialise(check_not_stored(rows, table, book)), table)
     return check_business_rule(rows, table, book)
 
 
@@ -77,7 +77,7 @@ def insert_entries(
         table: parse_entries(entries_for(book["entry_feed"], table, "insert").distinct(), table)
         for table in tables
     }
-    checked = checkpoint(stack(check_new_rows(rows, table, book) for table, rows in parsed.items()))
+    checked = materialise(stack(check_new_rows(rows, table, book) for table, rows in parsed.items()))
     judged = accept_whole_batches(checked)
 
     accepted = {table: entries_for(judged.where("accepted"), table, "insert") for table in tables}

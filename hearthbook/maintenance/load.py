@@ -38,7 +38,7 @@ from hearthbook.schema import (
 )
 from hearthbook.sources.book import Book, Source, empty_table
 from hearthbook.sources.delimited import UNFIT_LINE, read_delimited, write_delimited
-from hearthbook.sources.storage import Folder, checkpoint, job_folder, side_by_side
+from hearthbook.sources.storage import Folder, job_folder, materialise, side_by_side
 
 # The tables of a stage link only to earlier stages. Cases come before claims, so that a house's
 # later claims don't count against the cases that it already had.
@@ -92,7 +92,7 @@ def _load_table(table: Table, raw: Book, loaded: Book, folder: Folder) -> DataFr
     if not (folder.has(table.name) and folder.has(rejected)):
         # A house may list a system twice; that is one row of the link table, not a conflict.
         rows = stored_keys(raw, table) if table is SECURITY_SYSTEM else raw[table.name]
-        checked = checkpoint(check_extract(rows, table, loaded).select(*table.columns, FAULT))
+        checked = materialise(check_extract(rows, table, loaded).select(*table.columns, FAULT))
         sound = F.col(FAULT).isNull()
         folder.write_all({table.name: checked.where(sound).drop(FAULT), rejected: checked.where(~sound)})
     return folder.read(table.name, table.ddl)
@@ -129,7 +129,7 @@ def load_delimited(folder: Folder, files: str, table: Table) -> DataFrame:
     """
     lines = read_delimited(folder.spark, files, table.plain_columns)
     # Spark finds a line unfit only in the columns it parses, so all are parsed before any filter.
-    lines = checkpoint(lines.withColumn("file", F.when(F.col(UNFIT_LINE).isNotNull(), F.input_file_name())))
+    lines = materialise(lines.withColumn("file", F.when(F.col(UNFIT_LINE).isNotNull(), F.input_file_name())))
     fits = F.col(UNFIT_LINE).isNull()
     results = {
         table.name: lines.where(fits).select(*table.plain_columns),

@@ -41,7 +41,7 @@ from hearthbook.schema import (
     Table,
 )
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 NUMBERED = (ADDRESS, HOUSE, CUSTOMER, CASE, CLAIM, PAYMENT)
 TARGETS = {
@@ -84,11 +84,11 @@ def entry_feed_replay(spark: SparkSession, source: Source, output: str | None =
     """
     book = Book(spark, source)
     folder = job_folder(spark, output, "entry_feed_replay", source)
-    entries = checkpoint(_with_new_ids(_in_turns(book), book))
-    facts = checkpoint(_entry_facts(entries, book))
+    entries = materialise(_with_new_ids(_in_turns(book), book))
+    facts = materialise(_entry_facts(entries, book))
     verdicts = _settle(facts, book)
 
-    applied = checkpoint(entries.join(verdicts.where("applied").select("entry_id", "row_id"), "entry_id"))
+    applied = materialise(entries.join(verdicts.where("applied").select("entry_id", "row_id"), "entry_id"))
     outcome = (
         F.when(F.col("applied"), "applied")
         .when(F.col(FAULT).isNull(), "rolled_back")
@@ -107,7 +107,7 @@ def _in_turns(book: Book) -> DataFrame:
     feed = book[ENTRY_FEED.name]
     statements = feed.groupBy(*_STATEMENT).agg(F.max("entered_at").alias("completed_at"))
     turns = number_rows(statements, [], ["completed_at", *_STATEMENT], "turn").drop("completed_at")
-    return checkpoint(lookup(feed.distinct(), turns, _STATEMENT, "inner"))
+    return materialise(lookup(feed.distinct(), turns, _STATEMENT, "inner"))
 
 
 def _with_new_ids(entries: DataFrame, book: Book) -> DataFrame:
@@ -143,7 +143,7 @@ def _entry_facts(entries: DataFrame, book: Book) -> DataFrame:
 
     unsupported = entries.where(~any_of(is_change(table, kind) for table, kind in _CHANGES))
     unsupported = unsupported.select(*_IDENTITY, F.lit("unsupported").alias("own_fault"))
-    facts = checkpoint(stack([*(facts_of(table, kind) for table, kind in _CHANGES), unsupported]))
+    facts = materialise(stack([*(facts_of(table, kind) for table, kind in _CHANGES), unsupported]))
 
     # A statement can't insert one key twice, and if it deletes a row twice, the row goes once.
     repeats = (
@@ -202,17 +202,17 @@ def _settle(facts: DataFrame, book: Book) -> DataFrame:
     """Judge all entries over and over until ``fault`` and ``applied`` are stable."""
     tests = facts.select("entry_id", "turn", F.inline("tests")).dropna(subset="tally")
     effects = facts.where(F.col("own_fault").isNull()).select("entry_id", "turn", F.inline("effects"))
-    due = checkpoint(tests.select("tally").distinct())
-    lines = checkpoint(stack([tests, lookup(effects, due, "tally", "inner"), ledger.opening_balances(book, due)]))
+    due = materialise(tests.select("tally").distinct())
+    lines = materialise(stack([tests, lookup(effects, due, "tally", "inner"), ledger.opening_balances(book, due)]))
 
     failures = tests.select("tally", "entry_id", FAULT).limit(0)
     verdicts = _judge(facts.select(*_IDENTITY, "row_id", "own_fault", F.lit(True).alias("applied")), failures)
     while not due.isEmpty():
         standing = lookup(failures, due, "tally", "left_anti")
-        failures = checkpoint(stack([standing, _failed_tests(lookup(lines, due, "tally", "inner"), verdicts)]))
+        failures = materialise(stack([standing, _failed_tests(lookup(lines, due, "tally", "inner"), verdicts)]))
         verdicts = _judge(verdicts, failures)
         revised = lookup(lines.dropna(subset="delta"), verdicts.where("revised"), "entry_id", "left_semi")
-        due = checkpoint(revised.select("tally").distinct())
+        due = materialise(revised.select("tally").distinct())
     return verdicts
 
 
@@ -234,7 +234,7 @@ def _judge(verdicts: DataFrame, failures: DataFrame) -> DataFrame:
     faulted = verdicts.join(worst, "entry_id", "left").withColumn(FAULT, F.get(faults, first_fault - 1))
     refused = faulted.where(_spoils_statement()).select("turn").distinct()
     applied = F.col(FAULT).isNull() & ~F.col("refused")
-    return checkpoint(
+    return materialise(
         mark_matches(faulted, refused, "refused")
         .withColumns({"revised": applied != F.col("applied"), "applied": applied})
         .drop("failed", "refused")
@@ -251,7 +251,7 @@ def _final_table(table: Table, applied: DataFrame, book: Book) -> DataFrame:
     def entries(kind: str) -> DataFrame:
         return parse_entries(entries_for(applied, table, kind), table)
 
-    rows = book[table.name].distinct() if table.may_repeat else book[table.name]
+    rows = book.without_copies(table)
     if table in TARGETS["insert"]:
         rows = rows.union(as_table_rows(entries("insert"), table))
     if table in TARGETS["update"]:

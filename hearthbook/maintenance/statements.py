@@ -26,7 +26,7 @@ from hearthbook.operators.constraints import (
 from hearthbook.operators.joins import lookup, mark_matches
 from hearthbook.schema import TEXT, Table, children_of
 from hearthbook.sources.book import Book, conform
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 
 class StatementRefused(ValueError):
@@ -109,8 +109,8 @@ def _converted(rows: DataFrame, table: Table, extra: Sequence[str] = ()) -> Data
 
 
 def _require_sound(checked: DataFrame, table: Table) -> DataFrame:
-    """The rows are checkpointed, so those that are used are exactly those that were checked."""
-    checked = checkpoint(checked)
+    """The rows are materialised, so those that are used are exactly those that were checked."""
+    checked = materialise(checked)
     violations = checked.where(F.col(FAULT).isNotNull())
     if counts := dict(violations.groupBy(FAULT).count().collect()):
         raise StatementRefused(table, violations, counts)

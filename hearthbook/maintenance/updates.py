@@ -26,7 +26,7 @@ from hearthbook.operators.joins import mark_matches, stack
 from hearthbook.rules import is_high_crime
 from hearthbook.schema import ADDRESS, COMMUNITY, CUSTOMER, ENTRY_FEED, PAYMENT, Table
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 
 def merge_fields(
@@ -81,14 +81,13 @@ def update_table(spark: SparkSession, source: Source, output: str | None, table:
     entries = parse_entries(entries_for(book["entry_feed"], table, "update").distinct(), table)
     editable_links = [parent for parent in table.parents if parent.id_column in table.fields]
     entries = check_business_rule(check_links(entries, table, book, editable_links), table, book)
-    entries = checkpoint(mark_matches(entries, stored_keys(book, table), "found"))
+    entries = materialise(mark_matches(entries, stored_keys(book, table), "found"))
     judged = accept_whole_batches(entries, spoiled=F.col("found") & F.col(FAULT).isNotNull())
 
     applied = F.col("found") & F.col("accepted")
     reason = F.when(~F.col("found"), "missing_row").otherwise(F.coalesce(FAULT, F.lit("rolled_back")))
-    stored = book[table.name].distinct() if table.may_repeat else book[table.name]
     results = {
-        table.name: merge_fields(stored, judged.where(applied), table),
+        table.name: merge_fields(book.without_copies(table), judged.where(applied), table),
         "unapplied_entries": judged.where(~applied).select(*ENTRY_FEED.columns, reason.alias("reason")),
     }
     return folder.write_all(results)[table.name]

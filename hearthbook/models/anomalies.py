@@ -20,7 +20,7 @@ from hearthbook.operators.terms import count_in_terms, covering_terms
 from hearthbook.plans.claims import uncovered_payouts
 from hearthbook.plans.measures import with_total_paid
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 SIGNALS = (
     "large_payout",
@@ -69,7 +69,7 @@ def surprises(rows: DataFrame, keep: Sequence[str], signals: Sequence[str]) -> D
     """The columns ``keep``, which identify a row, with its surprise on each signal; 0 if unknown."""
     value = F.col("value")
     readings = (
-        checkpoint(rows.select(*keep, *signals))
+        materialise(rows.select(*keep, *signals))
         .unpivot(list(keep), list(signals), "signal", "value")
         .withColumn("step", F.round(F.signum(value) * F.log1p(F.abs(value)) * _STEPS_PER_FACTOR_E))
     )

@@ -14,7 +14,7 @@ from hearthbook.functions.dates import age
 from hearthbook.operators.joins import lookup
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder, side_by_side
+from hearthbook.sources.storage import job_folder, materialise, side_by_side
 
 _STARTS = 4
 _POINTS_PER_TASK = 100_000
@@ -26,7 +26,7 @@ def cluster_points(rows: DataFrame, axes: Sequence[str], count: int) -> DataFram
     Equal points are clustered as one weighted point, so the iterations don't read the rows. The
     best of several starts is kept, and clusters are numbered in the order of their centres.
     """
-    points = checkpoint(rows.groupBy(*axes).agg(F.count("*").cast("double").alias("weight")))
+    points = materialise(rows.groupBy(*axes).agg(F.count("*").cast("double").alias("weight")))
     point_count = points.count()
     if point_count == 0:
         return points.select(*axes, F.lit(0).alias("cluster_id"))
@@ -38,7 +38,6 @@ def cluster_points(rows: DataFrame, axes: Sequence[str], count: int) -> DataFram
         .sortWithinPartitions(*axes)
         .withColumn("features", array_to_vector(scaled))
     )
-    points = checkpoint(points)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=count, weightCol="weight", seed=seed, initSteps=4, maxIter=200, tol=2e-3).fit(points)

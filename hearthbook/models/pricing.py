@@ -23,7 +23,7 @@ from hearthbook.plans.measures import earned_terms
 from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 # The prices tried, in percent of today's.
 PRICE_STEPS = tuple(range(50, 301, 5))
@@ -56,7 +56,7 @@ def segment_economics(
     )
     cell = ["segment", "coverage_id"]
     cells = coverage_take_up(book, by, as_of).join(earned, cell).join(paid, cell, "left")
-    cells = checkpoint(cells.withColumn("paid", F.greatest("paid", F.lit(0.0))))
+    cells = materialise(cells.withColumn("paid", F.greatest("paid", F.lit(0.0))))
 
     usual = cells.groupBy("coverage_id").agg(ratio(F.sum("paid"), F.sum("earned")).alias("usual_loss_ratio"))
     credibility = F.col("years") / (F.col("years") + credible_years)

@@ -22,7 +22,7 @@ from hearthbook.functions.money import or_zero, ratio
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.measures import listed_coverages, with_hazards
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 TRAITS = ("age", "credit_score", "crime_rate", "fire_rate", "flood_freq", "earthquake_rate")
 
@@ -46,7 +46,7 @@ def coverage_recommendations(
     book = Book(spark, source)
     folder = job_folder(spark, output, "coverage_recommendations", source, count, learn_before)
     coverages = sorted(row.coverage_id for row in book["coverage_options"].select("coverage_id").collect())
-    holders = checkpoint(_policyholders(book, learn_before))
+    holders = materialise(_policyholders(book, learn_before))
     holders = holders.withColumn("profile", _profile(holders, coverages))
     popularity, scores = _fit_scores(holders, len(coverages))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import ratio
 from hearthbook.sources.book import literal_rows
-from hearthbook.sources.storage import Folder, checkpoint
+from hearthbook.sources.storage import Folder, materialise
 
 # A level gets a weight of its own from this many training rows and this share of them. The share
 # also bounds the size of a model, whatever text an input holds.
@@ -183,7 +183,7 @@ def learn(examples: DataFrame, task: Task, folder: Folder, columns: Sequence[str
     Writes the tables ``model``, ``predictions`` and ``evaluation``.
     """
     kept = list(dict.fromkeys([*columns, task.label]))
-    examples = checkpoint(examples.select(*kept, *task.numbers, *task.categories))
+    examples = materialise(examples.select(*kept, *task.numbers, *task.categories))
     if not folder.has("model"):
         fit(examples.where(~F.col("is_test") & F.col(task.label).isNotNull()), task).save(folder)
     predicted = Model.load(folder.spark, folder.path).predict()

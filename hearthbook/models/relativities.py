@@ -16,7 +16,7 @@ from hearthbook.plans.measures import house_experience
 from hearthbook.plans.rating import is_near_river
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 # A level is in balance if its expected claims are this close to its actual ones, as a share of
 # them or as a number of claims.
@@ -37,13 +37,13 @@ def balance(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     allowed = F.greatest(RELATIVE_TOLERANCE * F.sum("claim_count"), F.lit(ABSOLUTE_TOLERANCE))
     off_balance = F.abs(F.sum(expected) - F.sum("claim_count")) > allowed
 
-    cells = checkpoint(cells.withColumns(dict.fromkeys(relativities.values(), F.lit(1.0))))
+    cells = materialise(cells.withColumns(dict.fromkeys(relativities.values(), F.lit(1.0))))
     while True:
         for factor, name in relativities.items():
             cells = cells.withColumn("level", F.struct(factor))
             corrections = cells.groupBy("level").agg(correction.alias("correction"))
             cells = lookup(cells, corrections, "level", "inner").withColumn(name, F.col(name) * F.col("correction"))
-            cells = checkpoint(cells.drop("level", "correction"))
+            cells = materialise(cells.drop("level", "correction"))
         levels = cells.select("*", _levels(factors)).groupBy("factor", "factor_level")
         if levels.agg(off_balance.alias("off_balance")).where("off_balance").isEmpty():
             return cells.withColumn("expected_claims", expected)

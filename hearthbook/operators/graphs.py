@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup, stack
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 
 def links_through(members: DataFrame, node: str, token: str) -> DataFrame:
@@ -30,17 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components drop out. The first pass goes by the ids themselves, which collapses the stars of
     :func:`links_through` at once. Nodes without an edge to another node are left out.
     """
-    edges = checkpoint(_simple(edges))
-    merges = [checkpoint(_merge_targets(edges, F.col("neighbour")))]
-    while not (edges := checkpoint(_contracted(edges, merges[-1]))).isEmpty():
-        merges.append(checkpoint(_merge_targets(edges, F.xxhash64(F.lit(len(merges)), "neighbour"))))
+    edges = materialise(_simple(edges))
+    merges = [materialise(_merge_targets(edges, F.col("neighbour")))]
+    while not (edges := materialise(_contracted(edges, merges[-1]))).isEmpty():
+        merges.append(materialise(_merge_targets(edges, F.xxhash64(F.lit(len(merges)), "neighbour"))))
 
     labels = merges.pop()
     for merge in reversed(merges):
         followed = lookup(merge, labels.toDF("target", "final"), "target")
         labels = followed.select("node", F.coalesce("final", "target").alias("target"))
     if merges:
-        labels = checkpoint(labels)
+        labels = materialise(labels)
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "target", "inner").select("node", "component", "size")
 
@@ -51,7 +51,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     Returns ``node``, the ``root`` it ends at and the ``steps`` taken. Each pass doubles the
     distance that every node has travelled, and nodes that have arrived stop being looked up.
     """
-    travelling = checkpoint(
+    travelling = materialise(
         links.select("node", F.col("parent").alias("root"), F.lit(1).alias("steps"))
         .dropna(subset="root")
         .withColumn("arrived", F.lit(False))
@@ -59,7 +59,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     arrived = [travelling.limit(0)]
     while not travelling.isEmpty():
         ahead = stack([travelling, *arrived]).toDF("root", "next_root", "next_steps", "next_arrived")
-        moved = checkpoint(
+        moved = materialise(
             lookup(travelling, ahead, "root").select(
                 "node",
                 F.coalesce("next_root", "root").alias("root"),

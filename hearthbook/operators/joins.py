@@ -23,8 +23,9 @@ def lookup(
     well gives the join a shuffle of its own, which keeps it splittable.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    kinds = dict(rows.dtypes)
-    route = F.hash(*(F.col(key).try_cast(kinds[key]) for key in keys))
+    if any(rows.schema[key].simpleString() != table.schema[key].simpleString() for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides")
+    route = F.hash(*keys)
     joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
     return joined.drop(_ROUTE)
 

@@ -1,91 +1,97 @@
-"""Exact nearest neighbours within groups of any size, for points with integer coordinates."""
+"""Exact nearest neighbours within groups of any size, for rows with integer coordinates.
+
+Rows in the same place search as one. A place first looks within a radius that suits the size of
+its group, through a grid of that width, and is done if it finds enough there. The others try
+again with a wider radius. A place that is still searching has few rows nearby, so a grid cell
+holds few such places at any radius, and every row meets a bounded number of them. Once a group
+is down to a few searching places, they read all of it.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.operators.joins import lookup, mark_matches, stack
+from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.ordered import top_rows
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
+
+# These set the speed and never the result. The first radius is divided by the root of the
+# number of places in the group.
+_FIRST_RADIUS = 20.0
+_WIDENING = 2.5
+_FEW_SEARCHERS = 48
 
 
 def nearest_neighbours(
-    rows: DataFrame,
-    id_column: str,
-    group: str,
-    units: Mapping[str, int],
-    count: int,
-    first_radius: float = 0.25,
-    few_searchers: int = 128,
+    rows: DataFrame, id_column: str, group: str, units: Mapping[str, int], count: int
 ) -> DataFrame:
     """For each row, the ``count`` nearest others of its ``group``, or all if there are fewer.
 
     Distance is Euclidean over the columns of ``units``, each divided by its unit. Returns
     ``id_column``, ``neighbour_rank``, ``neighbour_id`` and ``distance``; ties go to the lower id.
-
-    Rows in the same place search as one. A place first looks within ``first_radius``, through a
-    grid of that size, and is done if it finds enough there. The others try again at twice the
-    radius. Places that are still searching have few rows nearby, so a grid cell holds few of
-    them at any radius and every row meets a bounded number. Once a group is down to
-    ``few_searchers`` places, they read the whole group. Neither setting changes the result.
+    Rows with a null group or coordinate are left out.
     """
-    axes = list(units)
-    place = [group, *axes]
     wanted = count + 1
-    rows = checkpoint(rows.select(id_column, *place).dropna())
-    candidates = checkpoint(
-        top_rows(rows, place, [id_column], wanted, "copy").select(
-            group, F.col(id_column).alias("neighbour_id"), F.struct(*axes).alias("there")
+    rows = materialise(
+        rows.dropna(subset=[group, *units]).select(
+            F.col(id_column).alias("id"), F.col(group).alias("group"), *units
         )
     )
-    distance = F.sqrt(
-        sum(((F.col(axis).cast("bigint") - F.col("there")[axis]) / units[axis]) ** 2 for axis in axes)
-    )
+    # No search can return more than ``wanted`` of the rows in one place.
+    candidates = materialise(top_rows(rows, ["group", *units], ["id"], wanted, "copy"))
+    places = candidates.where(F.col("copy") == 1).select(F.col("id").alias("place"), "group", *units)
 
-    searching, radius, found = rows.select(*place).distinct(), first_radius, []
-    while not found or not searching.isEmpty():
-        groups = searching.groupBy(group).agg((F.count("*") <= few_searchers).alias("whole_group"))
-        reaches = {axis: math.floor(radius * units[axis]) for axis in axes}
-        searchers = lookup(searching, groups, group, "inner")
-        for axis, reach in reaches.items():
-            ends = F.array(_cell(F.col(axis), -reach, reach), _cell(F.col(axis), reach, reach))
-            searchers = searchers.withColumn(f"{axis}_cell", F.explode(F.array_distinct(ends)))
-        cells = {f"{axis}_cell": _cell(F.col("there")[axis], 0, reach) for axis, reach in reaches.items()}
-        residents = lookup(candidates, groups, group, "inner").withColumns(cells).drop("whole_group")
-        near = (
-            lookup(residents, searchers, [group, *cells], "inner")
-            .select(*place, "whole_group", "neighbour_id", distance.alias("distance"))
-            .where(F.col("whole_group") | (F.col("distance") <= radius))
-        )
-        settled = checkpoint(
-            top_rows(near, place, ["distance", "neighbour_id"], wanted, "rank")
-            .groupBy(*place, "whole_group")
-            .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
-            .where(F.col("whole_group") | (F.size("nearest") == wanted))
-        )
+    searching, found = places, []
+    groups = places.groupBy("group").count().withColumn("radius", _FIRST_RADIUS / F.sqrt("count"))
+    while not found or not groups.isEmpty():
+        settled = materialise(_search(searching, candidates, groups, units, wanted))
         found.append(settled)
-        marked = mark_matches(searching, settled.select(*place), "settled")
-        searching, radius = checkpoint(marked.where(~F.col("settled")).select(*place)), radius * 2
+        searching = materialise(searching.join(settled, "place", "left_anti"))
+        wider = groups.select("group", (F.col("radius") * _WIDENING).alias("radius"))
+        groups = materialise(searching.groupBy("group").count().join(wider, "group"))
 
-    others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col(id_column))
+    others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col("id"))
     return (
-        lookup(rows, stack(found), place, "inner")
-        .select(id_column, F.posexplode(F.slice(others, 1, count)).alias("position", "other"))
-        .select(
-            id_column,
-            (F.col("position") + 1).alias("neighbour_rank"),
-            "other.neighbour_id",
-            "other.distance",
-        )
+        lookup(rows, places.join(stack(found), "place"), ["group", *units], "inner")
+        .select(F.col("id").alias(id_column), F.posexplode(F.slice(others, 1, count)).alias("rank", "other"))
+        .select(id_column, (F.col("rank") + 1).alias("neighbour_rank"), "other.neighbour_id", "other.distance")
+    )
+
+
+def _search(
+    searching: DataFrame, candidates: DataFrame, groups: DataFrame, units: Mapping[str, int], wanted: int
+) -> DataFrame:
+    """The ``nearest`` candidates of each ``place`` for which its group's ``radius`` is enough."""
+    groups = groups.select("group", "radius", (F.col("count") <= _FEW_SEARCHERS).alias("whole_group"))
+    cells = {f"{axis}_cell": _cell(axis, unit, 0) for axis, unit in units.items()}
+    residents = lookup(candidates, groups, "group", "inner").withColumns(cells)
+    residents = residents.select("group", *cells, F.col("id").alias("neighbour_id"), F.struct(*units).alias("at"))
+
+    searchers = lookup(searching, groups, "group", "inner")
+    for cell, (axis, unit) in zip(cells, units.items()):
+        touched = F.array_distinct(F.array(_cell(axis, unit, -1), _cell(axis, unit, 1)))
+        searchers = searchers.withColumn(cell, F.explode(touched))
+
+    steps = [(F.col(axis).cast("bigint") - F.col("at")[axis]) / unit for axis, unit in units.items()]
+    near = (
+        # Spark's size estimate ignores the explosion into cells, so it mustn't choose a broadcast.
+        lookup(residents, searchers.hint("merge"), ["group", *cells], "inner")
+        .withColumn("distance", F.sqrt(sum(step * step for step in steps)))
+        .where(F.col("whole_group") | (F.col("distance") <= F.col("radius")))
+    )
+    return (
+        top_rows(near, ["place"], ["distance", "neighbour_id"], wanted, "rank")
+        .groupBy("place", "whole_group")
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("nearest"))
+        .where(F.col("whole_group") | (F.size("nearest") == wanted))
     )
 
 
-def _cell(coordinate: Column, shift: int, reach: int) -> Column:
-    """Cells are as wide as a search, so a search touches at most two along each axis."""
-    width = 2 * reach + 1
-    shifted = coordinate.cast("bigint") + shift
-    return F.when(F.col("whole_group"), 0).otherwise(shifted - F.pmod(shifted, F.lit(width)))
+def _cell(axis: str, unit: int, direction: int) -> Column:
+    """The cell of the row, or of the far end of its search; a search touches two at most."""
+    reach = F.floor(F.col("radius") * unit + 1e-6)
+    position = F.col(axis) + direction * reach
+    return F.when(F.col("whole_group"), 0).otherwise(position - F.pmod(position, 2 * reach + 1))

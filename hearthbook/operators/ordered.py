@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 _GROUP, _SLICE, _SUMMARY, _HANDED = "_group", "_slice", "_summary", "_handed"
 
@@ -83,10 +83,10 @@ def top_rows(
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are checkpointed to fix them once."""
+    """Range boundaries come from a sample, so the slices are materialised to fix them once."""
     group = F.struct(*keys) if keys else F.lit(0)
     ranged = rows.repartitionByRange(*keys, *order)
-    return checkpoint(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
+    return materialise(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
 
 
 def _hand_overs(sliced: DataFrame, summary: Column, handed: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.operators.joins import lookup, stack
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 MAX_EDITS = 2
 
@@ -27,7 +27,7 @@ def near_duplicates(
     them against each other is the cheapest way. In a larger one, only texts that share a
     signature are measured, and any two that are close enough do share one.
     """
-    rows = checkpoint(
+    rows = materialise(
         rows.dropna(subset=[*block, text]).select(
             F.struct(*block).alias("block"), F.col(text).alias("text"), F.col(id_column).alias("id")
         )

@@ -15,7 +15,7 @@ from hearthbook.operators.terms import covering_terms
 from hearthbook.plans.measures import claim_totals, with_address, with_total_paid
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 
 def claim_case_match(spark: SparkSession, source: Source) -> DataFrame:
@@ -102,7 +102,7 @@ def uncovered_payouts(book: Book) -> DataFrame:
         .groupBy("claim_id", "coverage_id")
         .agg(F.count("*").alias("payment_count"), total("amount_paid").alias("total_paid"))
     )
-    payouts = checkpoint(lookup(payouts, claims, "claim_id", "inner"))
+    payouts = materialise(lookup(payouts, claims, "claim_id", "inner"))
     cover = lookup(book["case_coverage"], cases, "case_id", "inner")
     carried = covering_terms(payouts, "claim_date", cover, ["house_id", "coverage_id"])
     insured = covering_terms(book["claim_history"], "claim_date", cases, ["house_id"])
@@ -172,17 +172,20 @@ def pending_payment_aging(
     )
 
 
-def _claims_by_state(book: Book) -> DataFrame:
-    """The dated claims with the ``state_name`` of their house, null if it can't be traced."""
-    houses = with_address(book["house_info"], book).select("house_id", folded("state_name").alias("state_name"))
-    claims = book.claims("house_id", "claim_date").where(F.col("claim_date").isNotNull())
-    return lookup(claims, houses, "house_id")
+def _dated_claims(book: Book) -> DataFrame:
+    return book.claims("house_id", "claim_date").where(F.col("claim_date").isNotNull())
+
+
+def _with_state(claims: DataFrame, book: Book) -> DataFrame:
+    """Add the ``state_name`` of the claim's house, null if it can't be traced."""
+    states = book["address"].select("address_id", folded("state_name").alias("state_name"))
+    return lookup(claims, lookup(book["house_info"], states, "address_id"), "house_id")
 
 
 def largest_claims_by_state(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
     """List the costliest claims of every state and year of loss."""
     book = Book(spark, source)
-    paid = _claims_by_state(book).join(claim_totals(book), "claim_id")
+    paid = _with_state(_dated_claims(book).join(claim_totals(book), "claim_id"), book)
     paid = paid.withColumn("claim_year", F.year("claim_date"))
     ranked = top_rows(paid, ["state_name", "claim_year"], [F.desc("total_paid"), "claim_id"], top, "claim_rank")
     return ranked.select("state_name", "claim_year", "claim_rank", "claim_id", "total_paid")
@@ -193,12 +196,12 @@ def claim_surge_days(
 ) -> DataFrame:
     """Detect storms: days on which a state has several times its recent daily number of claims."""
     book = Book(spark, source)
-    claims = _claims_by_state(book).where(F.col("state_name").isNotNull())
     # One row per day reaches the window, so a state's share of the claims doesn't matter.
     recent = Window.partitionBy("state_name").orderBy(F.unix_date("claim_date")).rangeBetween(-prior_days, -1)
     surge = F.col("claim_count") * prior_days >= F.col("prior_count") * times_usual
     return (
-        with_total_paid(claims, book)
+        _with_state(with_total_paid(_dated_claims(book), book), book)
+        .where(F.col("state_name").isNotNull())
         .groupBy("state_name", "claim_date")
         .agg(F.count("*").alias("claim_count"), total("total_paid").alias("total_paid"))
         .withColumn("prior_count", or_zero(F.sum("claim_count").over(recent)))

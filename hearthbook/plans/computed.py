@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import age
 from hearthbook.functions.text import cut_to_limit
 from hearthbook.operators.joins import lookup
-from hearthbook.plans.measures import claim_counts, possession_values, with_claim_count, with_possession_value
+from hearthbook.plans.measures import (
+    claim_counts,
+    possession_values,
+    with_address,
+    with_claim_count,
+    with_possession_value,
+)
 from hearthbook.plans.reports import customer_source_report, replacement_cost_pivot
 from hearthbook.rules import VALUATION_DATE, has_too_many_claims
 from hearthbook.schema import EMAIL_DIRECTORY, EMBEDDED, EXTRACTS, ID, MONEY, TEXT
@@ -105,8 +111,13 @@ def register_lookups(
 def _register_lookup(
     name: str, answers: DataFrame, key_type: str, answer_type: str, missing: str = "NULL"
 ) -> None:
-    """Create the SQL function ``name`` over ``answers``, a key and an answer with one row per key."""
-    answers.toDF("lookup_key", "answer").createOrReplaceTempView(f"{name}_answers")
+    """Create the SQL function ``name`` over ``answers``, a key and an answer with one row per key.
+
+    No answer has a null key, so ``<=>`` means ``=`` here. It gives the join a shuffle of its own,
+    which lets Spark split a hot key, as in :func:`hearthbook.operators.joins.lookup`.
+    """
+    answers = answers.toDF("lookup_key", "answer").where(F.col("lookup_key").isNotNull())
+    answers.createOrReplaceTempView(f"{name}_answers")
     argument = "rtrim(wanted)" if key_type == TEXT else "wanted"
     answers.sparkSession.sql(
         f"""
@@ -114,7 +125,7 @@ def _register_lookup(
         RETURN (
             SELECT CASE WHEN count(*) = 0 THEN {missing} ELSE max(answer) END
             FROM {name}_answers
-            WHERE lookup_key = {argument}
+            WHERE lookup_key <=> {argument}
         )
         """
     )
@@ -156,17 +167,13 @@ def sql_lookup_functions(
     register_lookups(book, as_of=as_of)
     return spark.sql(
         """
-        SELECT cases.case_id,
-               customer_email(cases.customer_id) AS email_address,
-               customer_age(cases.customer_id) AS age,
-               possession_value(cases.house_id) AS possession_value,
-               zip_crime_rate(addresses.zipcode) AS crime_rate,
-               claim_count(cases.house_id) AS claim_count
-        FROM {cases} AS cases
-        LEFT JOIN {houses} AS houses ON houses.house_id = cases.house_id
-        LEFT JOIN {addresses} AS addresses ON addresses.address_id = houses.address_id
+        SELECT case_id,
+               customer_email(customer_id) AS email_address,
+               customer_age(customer_id) AS age,
+               possession_value(house_id) AS possession_value,
+               zip_crime_rate(zipcode) AS crime_rate,
+               claim_count(house_id) AS claim_count
+        FROM {cases}
         """,
-        cases=book["case_portal"],
-        houses=book["house_info"],
-        addresses=book["address"],
+        cases=lookup(book["case_portal"], with_address(book["house_info"], book), "house_id"),
     )

@@ -16,7 +16,7 @@ from hearthbook.operators.terms import TERM, disjoint_terms
 from hearthbook.plans.measures import with_address, with_hazards
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 # For each peril, the community's rate for it and the name of the coverage against it.
 PERILS = {
@@ -32,7 +32,7 @@ def exposure_concentration(
     """Show how the limits in force are spread over zip codes, to judge diversification."""
     book = Book(spark, source)
     cases = book["case_portal"].where(in_force(as_of))
-    zipcodes = checkpoint(
+    zipcodes = materialise(
         lookup(cases, with_address(book["house_info"], book), "house_id")
         .groupBy("zipcode")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import (
@@ -23,8 +23,9 @@ from hearthbook.operators.ordered import running_total
 from hearthbook.operators.scenarios import aggregate_scenarios, with_blank_row
 from hearthbook.plans.measures import claim_totals, coverage_baskets, losses
 from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights, priced_houses
+from hearthbook.schema import MONEY
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 PERCENTILES = (50, 90, 99)
 
@@ -126,7 +127,7 @@ def payout_percentiles(
 
     Each percentile is the size of a real claim, the one at that share of the count rounded up.
     """
-    sizes = checkpoint(
+    sizes = materialise(
         Book(spark, source)
         .payments("claim_id", "coverage_id", "amount_paid")
         .dropna()
@@ -149,22 +150,27 @@ def payout_percentiles(
 
 
 def approx_payout_quantiles(
-    spark: SparkSession, source: Source, *, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 5000
+    spark: SparkSession, source: Source, *, percentiles: Sequence[int] = PERCENTILES, sketch_size: int = 8192
 ) -> DataFrame:
-    """Estimate the median and tail of single payouts per coverage and year.
+    """Estimate the median and tail of single payouts per coverage and year, from KLL sketches.
 
-    Each estimate is an amount whose rank is off by at most the count divided by ``accuracy``.
+    Each estimate is an amount that was paid. At the default size its rank is off by about 0.04%.
     """
-    estimates = F.percentile_approx("amount_paid", [share / 100 for share in percentiles], accuracy)
+    # Doubles would round large amounts. Around this midpoint, all positive ones fit 64-bit integers.
+    midpoint = F.lit(Decimal(5 * 10**14))
+    units = ((F.col("amount_paid") - midpoint) * 10_000).cast("bigint")
+
+    def estimate(share: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share / 100))
+        return (found * F.lit(Decimal("0.0001")) + midpoint).cast(MONEY).alias(f"p{share}")
+
     return (
         Book(spark, source)
         .payments("coverage_id", "amount_paid", F.year("recorded_at").alias("pay_year"))
         .where(F.col("amount_paid") > 0)
         .groupBy("coverage_id", "pay_year")
-        .agg(
-            F.count("*").alias("payment_count"),
-            *(estimates[index].alias(f"p{share}") for index, share in enumerate(percentiles)),
-        )
+        .agg(F.count("*").alias("payment_count"), F.kll_sketch_agg_bigint(units, sketch_size).alias("sketch"))
+        .select("coverage_id", "pay_year", "payment_count", *map(estimate, percentiles))
     )
 
 

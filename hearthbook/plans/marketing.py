@@ -20,7 +20,7 @@ from hearthbook.operators.scenarios import with_blank_row
 from hearthbook.plans.measures import channels, claim_counts, coverage_baskets, holdings, losses, offered_coverages
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 AGE_BAND_YEARS = 10
 CREDIT_BAND_POINTS = 50
@@ -170,7 +170,7 @@ def segment_coverage_preference(
     spark: SparkSession, source: Source, *, by: Sequence[str] = ("highest_education", "credit_band")
 ) -> DataFrame:
     """Show which coverages each segment takes up more than buyers at large do (``lift`` above 1)."""
-    segments = checkpoint(coverage_take_up(Book(spark, source), by))
+    segments = materialise(coverage_take_up(Book(spark, source), by))
     at_large = segments.groupBy("coverage_id").agg(
         ratio(F.sum("holder_count"), F.sum("buyer_count")).alias("usual_take_up")
     )
@@ -248,12 +248,12 @@ def frequent_coverage_bundles(spark: SparkSession, source: Source, *, min_suppor
     ``lift`` says how much more often that is than if the coverages were chosen independently.
     """
     book = Book(spark, source)
-    baskets = checkpoint(coverage_baskets(book).join(book["case_portal"], "case_id").select("basket"))
+    baskets = materialise(coverage_baskets(book).join(book["case_portal"], "case_id").select("basket"))
     basket_count = max(baskets.count(), 1)
     needed = max(math.ceil(Fraction(str(min_support)) * basket_count), 1)
     # FP-growth turns the share back into a count in floating point; half a basket less is safe.
     miner = FPGrowth(itemsCol="basket", minSupport=(needed - 0.5) / basket_count)
-    frequent = checkpoint(miner.fit(baskets).freqItemsets).select(
+    frequent = materialise(miner.fit(baskets).freqItemsets).select(
         F.sort_array("items").alias("items"),
         F.col("freq").alias("case_count"),
         (F.col("freq") / basket_count).alias("support"),

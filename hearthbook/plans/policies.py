@@ -18,7 +18,7 @@ from hearthbook.plans.measures import losses
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.schema import CUSTOMER
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint, job_folder
+from hearthbook.sources.storage import job_folder, materialise
 
 
 def case_detail_report(
@@ -164,7 +164,7 @@ def renewal_chains(spark: SparkSession, source: Source) -> DataFrame:
         F.min("case_id").alias("previous_case_id")
     )
     renewals = lookup(usable, renewable, [*policy, "start_date"], "inner")
-    renewals = checkpoint(renewals.select("case_id", "previous_case_id"))
+    renewals = materialise(renewals.select("case_id", "previous_case_id"))
     origins = chain_roots(renewals.toDF("node", "parent")).withColumnRenamed("node", "case_id")
     return (
         cases.join(renewals, "case_id", "left")

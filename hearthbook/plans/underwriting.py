@@ -19,7 +19,7 @@ from hearthbook.plans.measures import house_experience, losses, with_address, wi
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.schema import MONEY, SECURITY_SYSTEM
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import checkpoint
+from hearthbook.sources.storage import materialise
 
 RATING_FACTORS = ("condition_level", "construction_type", "fire_rate", "flood_freq", "earthquake_rate")
 
@@ -75,7 +75,7 @@ def claim_frequency_by_factor(
     """
     book = Book(spark, source)
     figures = ("case_count", "exposure_days", "claim_count")
-    houses = checkpoint(
+    houses = materialise(
         with_hazards(house_experience(book, as_of), book).select(
             "house_id", *figures, *(F.rtrim(F.col(name).cast("string")).alias(name) for name in RATING_FACTORS)
         )

@@ -72,12 +72,18 @@ class Book:
             return self._source.read(name, table.ddl)
         return conform(self._source[name], table)
 
+    def without_copies(self, table: Table) -> DataFrame:
+        """Every row of the table once. Rows that share the id of a numbered table are copies."""
+        if not table.may_repeat:
+            return self[table.name]
+        return self[table.name].dropDuplicates(list(table.key) if table.numbered else None)
+
     def claims(self, *columns: str | Column) -> DataFrame:
-        """Every claim once, as ``claim_id`` and ``columns``; only those are read and shuffled."""
-        return self["claim_history"].select("claim_id", *columns).distinct()
+        """Every claim once, as ``claim_id`` and ``columns``, partitioned for a join on the id."""
+        return self["claim_history"].select("claim_id", *columns).dropDuplicates(["claim_id"])
 
     def payments(self, *columns: str | Column) -> DataFrame:
-        """Every payment once, as ``payment_id`` and ``columns``."""
+        """Every payment once, as ``payment_id`` and ``columns``; filters on them reach the scan."""
         return self["payment"].select("payment_id", *columns).distinct()
 
 

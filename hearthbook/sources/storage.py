@@ -1,9 +1,9 @@
-"""Checkpoints and job output on shared storage.
+"""Job output and intermediate tables on shared storage.
 
-Nothing here overwrites or deletes. A table is written under a staging name and then renamed, so
-it is either absent or whole, and a job that is run again on the same folder carries on with the
-tables that are still absent. Like Spark's own streaming checkpoints, this takes a file system
-with atomic renames and one writer per folder.
+Nothing here overwrites. A table is written under a staging name and then renamed, so it is either
+absent or whole, and a job that is run again on the same folder carries on with the tables that
+are still absent. Like Spark's own streaming checkpoints, this takes a file system with atomic
+renames and one writer per folder.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _RUN_MARK = "_run-"
+_scratch_path: ContextVar[str | None] = ContextVar("scratch_path", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,21 +34,42 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hearthbook-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthbook-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, safe from a lost executor.
+
+    This cuts the lineage as ``checkpoint()`` does, but later steps read only the columns they need
+    and plan their joins by the true size. A checkpoint keeps the old size estimate, whose number
+    of digits multiplies with every pass of a loop until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    scratch = _scratch_path.get() or f"{shared_folder(spark)}/hearthbook/scratch"
+    path = f"{scratch}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that were materialised in it.
+
+    A job's result may read those tables, so it must be written or collected within the block.
+    """
+    scratch = _new_folder(spark, "scratch")
+    token = _scratch_path.set(scratch.path)
+    try:
+        yield
+    finally:
+        _scratch_path.reset(token)
+        scratch._files.delete(scratch._hadoop_path(scratch.path), True)
 
 
 def side_by_side(
@@ -53,7 +77,9 @@ def side_by_side(
 ) -> list[Result]:
     """Run an independent Spark action per item at once, so that small ones share the cluster."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [future.result() for future in started]
 
 
@@ -123,7 +149,11 @@ def job_folder(spark: SparkSession, path: str | None, job: str, *inputs: object)
     resumes there; any other is refused rather than handed results that are not its own.
     """
     if path is None:
-        return Folder(spark, f"{shared_folder(spark)}/hearthbook/{job}-{uuid.uuid4().hex}")
+        return _new_folder(spark, job)
     folder = Folder(spark, path)
     folder.reserve(f"{job}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}")
     return folder
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Folder:
+    return Folder(spark, f"{shared_folder(spark)}/hearthbook/{purpose}-{uuid.uuid4().hex}")

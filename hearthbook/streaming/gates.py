@@ -15,7 +15,7 @@ from hearthbook.plans.measures import claim_counts
 from hearthbook.rules import CLAIM_LIMIT
 from hearthbook.schema import CASE, CLAIM, MONEY, PAYMENT
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import Folder, checkpoint, job_folder
+from hearthbook.sources.storage import Folder, job_folder, materialise
 from hearthbook.streaming.live_table import LiveTable
 from hearthbook.streaming.runner import RunningJob, journal, start
 
@@ -57,7 +57,7 @@ def payment_gate(
 
     def on_increment(increment: DataFrame, number: int) -> None:
         arrived = arrivals.write(number, increment)
-        checked = checkpoint(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, book))
+        checked = materialise(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, book))
         counted = checked.withColumns({"entry_count": F.lit(1), "bad_count": F.col(FAULT).isNotNull().cast("int")})
         tallies = (
             stack([statements.read(before=number, among=arrived.select("batch_id")), counted])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.schema import Table
-from hearthbook.sources.storage import Folder
+from hearthbook.sources.storage import Folder, scratch_space
 from hearthbook.streaming.live_table import LiveTable
 
 
@@ -61,10 +61,15 @@ def start(
     The query looks for new rows at the interval ``every``, such as '1 minute'. Without one, it
     works through what has arrived and then ends.
     """
+
+    def handle(increment: DataFrame, number: int) -> None:
+        with scratch_space(folder.spark):
+            on_increment(increment, number)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(on_increment)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{folder.path}/progress")
         .trigger(**trigger)
         .start()
