@@ -56,8 +56,9 @@ def nearest_neighbours(
     others = F.filter("nearest", lambda other: other["neighbour_id"] != F.col("id"))
     return (
         lookup(rows, places.join(stack(found), "place"), ["group", *units], "inner")
-        .select(F.col("id").alias(id_column), F.posexplode(F.slice(others, 1, count)).alias("rank", "other"))
-        .select(id_column, (F.col("rank") + 1).alias("neighbour_rank"), "other.neighbour_id", "other.distance")
+        .select("id", F.posexplode(F.slice(others, 1, count)).alias("rank", "other"))
+        .select("id", F.col("rank") + 1, "other.neighbour_id", "other.distance")
+        .toDF(id_column, "neighbour_rank", "neighbour_id", "distance")
     )
 
 

@@ -30,16 +30,16 @@ def count_before(
 
     It is null for a row with a null key or day.
     """
-    asked = rows.select(*keys, day, F.lit(0).alias("events"))
-    happened = events.select(*keys, F.col(event_day).alias(day), F.lit(1).alias("events"))
+    asked = rows.select(*keys, day, F.lit(0).alias(name))
+    happened = events.select(*keys, F.col(event_day).alias(day), F.lit(1).alias(name))
     counts = (
         stack([asked, happened])
         .dropna()
         .groupBy(*keys, day)
-        .agg(F.sum("events").alias("events"))
-        .withColumn(name, F.sum("events").over(_so_far(keys, day)) - F.col("events"))
+        .agg(F.sum(name).alias(name))
+        .withColumn(name, F.sum(name).over(_so_far(keys, day)) - F.col(name))
     )
-    return lookup(rows, counts.drop("events"), [*keys, day])
+    return lookup(rows, counts, [*keys, day])
 
 
 def count_in_terms(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,16 @@ from hearthbook.sources.book import Book, Source, conform, empty_table, publish_
 
 
 def directory_of(book: Book, directory: DataFrame | None) -> DataFrame:
-    """The e-mail directory that the caller supplies from another system, or else the book's."""
+    """The e-mail directory that the caller supplies from another system, or else the book's.
+
+    It isn't the insurer's own table, so a book may lack it. Nobody is listed then.
+    """
     if directory is not None:
         return conform(directory, EMAIL_DIRECTORY)
-    return book[EMAIL_DIRECTORY.name]
+    if EMAIL_DIRECTORY.name in book:
+        return book[EMAIL_DIRECTORY.name]
+    logging.getLogger(__name__).warning("no e-mail directory was given; all addresses will be empty")
+    return empty_table(book.spark, EMAIL_DIRECTORY)
 
 
 def directory_emails(directory: DataFrame) -> DataFrame:
@@ -137,9 +144,7 @@ def publish_views(
     directory: DataFrame | None = None,
     as_of: date | datetime | None = VALUATION_DATE,
 ) -> None:
-    """Publish ``customers``, ``houses`` and both reports. With no directory at all, e-mails are ''."""
-    if directory is None and EMAIL_DIRECTORY.name not in Book(spark, source):
-        directory = empty_table(spark, EMAIL_DIRECTORY)
+    """Publish ``customers``, ``houses`` and both reports as views over ``source``."""
     customer_computed_columns(spark, source, directory=directory, as_of=as_of)
     for publish in (house_possession_value, customer_source_report, replacement_cost_pivot):
         publish(spark, source)

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.schema import EMAIL_DIRECTORY, ENTRY_FEED, EXTRACTS, MOMENT, MONEY, TABLES, Table
 from hearthbook.session import build_session
+from hearthbook.sources.storage import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
@@ -32,7 +36,8 @@ DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": MOMENT, "var
 def local_session() -> SparkSession:
     """A session that keeps small shuffles in several partitions, as large ones would be.
 
-    Its time zone has daylight saving, which no result may depend on.
+    Its time zone has daylight saving, which no result may depend on, and it refuses joins
+    without a condition.
     """
     spark = build_session(
         "local[*]",
@@ -40,6 +45,7 @@ def local_session() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -48,6 +54,34 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before(path_end: str) -> Iterator[None]:
+    """Stop the job in the block just before it writes the entry whose path ends in ``path_end``."""
+    create = Folder.create
+
+    def create_or_stop(folder, entry, save):
+        if f"{folder.path}/{entry}".endswith(f"/{path_end}"):
+            raise OSError("stopped by the test")
+        return create(folder, entry, save)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "create", create_or_stop)
+        yield
+
+
 def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as dicts (absent columns are null) or as tuples in column order."""
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row)) for row in rows]
@@ -97,6 +131,18 @@ def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def records(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
+    """The rows of a query as dicts."""
+    result = connection.sql(sql)
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def stored(folder: str | Path, name: str, *columns: str) -> list[tuple]:
+    """The rows of a written table, read without Spark, in a fixed order."""
+    table = pq.read_table(Path(folder) / f"{name}.parquet", columns=list(columns) or None)
+    return in_order(tuple(row.values()) for row in table.to_pylist())
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     return in_order(tuple(row) for row in result.collect())
