@@ -67,34 +67,34 @@ def as_table_rows(entries: DataFrame, table: Table) -> DataFrame:
     return conform(entries.withColumn("recorded_at", F.col("entered_at")), table)
 
 
-def insert_entries(
-    spark: SparkSession, source: Source, output: str | None, tables: Sequence[Table]
-) -> DataFrame:
+def judge_inserts(book: Book, tables: Sequence[Table]) -> DataFrame:
+    """The feed's inserts into ``tables``, each once, with typed fields, ``fault`` and ``accepted``."""
+
+    def checked(table: Table) -> DataFrame:
+        entries = entries_for(book["entry_feed"], table, "insert").distinct()
+        return check_new_rows(parse_entries(entries, table), table, book)
+
+    return accept_whole_batches(materialise(stack(checked(table) for table in tables)))
+
+
+def insert_entries(spark: SparkSession, source: Source, output: str | None, tables: Sequence[Table]) -> DataFrame:
     """Run the feed's inserts into ``tables`` and return the accepted and the refused entries."""
     book = Book(spark, source)
     folder = job_folder(spark, output, f"{tables[0].name}_insert", source)
-    parsed = {
-        table: parse_entries(entries_for(book["entry_feed"], table, "insert").distinct(), table)
-        for table in tables
-    }
-    checked = materialise(stack(check_new_rows(rows, table, book) for table, rows in parsed.items()))
-    judged = accept_whole_batches(checked)
-
-    accepted = {table: entries_for(judged.where("accepted"), table, "insert") for table in tables}
-    for table in tables:
-        if table.numbered:
-            accepted[table] = assign_ids(accepted[table], table, book, ["entry_id"])
-    accepted_entries = folder.write(
-        "accepted_entries",
-        stack(accepted.values()).drop("field_names", "field_values"),
-    )
+    judged = judge_inserts(book, tables)
+
+    def new_rows(table: Table) -> DataFrame:
+        entries = entries_for(judged.where("accepted"), table, "insert").drop("field_names", "field_values")
+        return assign_ids(entries, table, book, ["entry_id"]) if table.numbered else entries
+
+    accepted = folder.write("accepted_entries", stack(new_rows(table) for table in tables))
     results = {
-        table.name: book[table.name].union(as_table_rows(entries_for(accepted_entries, table, "insert"), table))
+        table.name: book[table.name].union(as_table_rows(entries_for(accepted, table, "insert"), table))
         for table in tables
     }
     results["refused_entries"] = judged.where(~F.col("accepted")).select(*ENTRY_FEED.columns, FAULT)
     refused = folder.write_all(results)["refused_entries"].withColumn("accepted", F.lit(False))
-    return stack([accepted_entries, refused.select(*VERDICT, "target_table")])
+    return stack([accepted, refused.select(*VERDICT, "target_table")])
 
 
 def _insert(spark: SparkSession, source: Source, output: str | None, table: Table) -> DataFrame:

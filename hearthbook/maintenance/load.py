@@ -36,7 +36,7 @@ from hearthbook.schema import (
     SECURITY_SYSTEM,
     Table,
 )
-from hearthbook.sources.book import Book, Source, empty_table
+from hearthbook.sources.book import LOAD_SUMMARY, Book, Source, empty_table
 from hearthbook.sources.delimited import UNFIT_LINE, read_delimited, write_delimited
 from hearthbook.sources.storage import Folder, job_folder, materialise, side_by_side
 
@@ -69,8 +69,9 @@ def database_build(
     """Load the raw extracts into typed, checked tables, parents first, and publish the views.
 
     Rows that break a rule go to ``<table>_rejected`` with their ``fault``, and so do the rows that
-    link to them. The output folder can serve as the source of any other job. The views
-    ``customers``, ``houses``, ``customer_source_report`` and ``replacement_cost_pivot`` read it.
+    link to them. The views ``customers``, ``houses``, ``customer_source_report`` and
+    ``replacement_cost_pivot`` read the loaded tables. The output folder can be the source of
+    other jobs, which then skip the removal of copies, for most of them the largest shuffle.
     Returns, and writes as ``load_summary``, what became of the rows of each extract.
     """
     raw = Book(spark, source)
@@ -84,7 +85,7 @@ def database_build(
     if EMAIL_DIRECTORY.name in raw:
         tables[EMAIL_DIRECTORY.name] = raw[EMAIL_DIRECTORY.name]
     publish_views(spark, tables, directory, as_of)
-    return folder.write("load_summary", _load_summary(raw, folder))
+    return folder.write(LOAD_SUMMARY, _load_summary(raw, folder))
 
 
 def _load_table(table: Table, raw: Book, loaded: Book, folder: Folder) -> DataFrame:
@@ -94,7 +95,9 @@ def _load_table(table: Table, raw: Book, loaded: Book, folder: Folder) -> DataFr
         rows = stored_keys(raw, table) if table is SECURITY_SYSTEM else raw[table.name]
         checked = materialise(check_extract(rows, table, loaded).select(*table.columns, FAULT))
         sound = F.col(FAULT).isNull()
-        folder.write_all({table.name: checked.where(sound).drop(FAULT), rejected: checked.where(~sound)})
+        # Files sorted by key let a search for one key skip most of their row groups.
+        kept = checked.where(sound).drop(FAULT).sortWithinPartitions(*table.key)
+        folder.write_all({table.name: kept, rejected: checked.where(~sound)})
     return folder.read(table.name, table.ddl)
 
 

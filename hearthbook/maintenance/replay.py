@@ -10,8 +10,6 @@ length of the longest chain of refusals that cause one another, not the number o
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

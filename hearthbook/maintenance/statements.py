@@ -105,7 +105,8 @@ def _converted(rows: DataFrame, table: Table, extra: Sequence[str] = ()) -> Data
         return given.try_cast(table.columns[name])
 
     unfit = any_of(F.col(name).isNotNull() & value(name).isNull() for name in kinds)
-    return rows.select(*extra, *(value(name).alias(name) for name in table.columns), F.when(unfit, "domain").alias(FAULT))
+    values = (value(name).alias(name) for name in table.columns)
+    return rows.select(*extra, *values, F.when(unfit, "domain").alias(FAULT))
 
 
 def _require_sound(checked: DataFrame, table: Table) -> DataFrame:

@@ -96,7 +96,8 @@ def _fit_scores(holders: DataFrame, coverage_count: int) -> tuple[Column, Column
     profiles = holders.select(array_to_vector("profile").alias("profile"))
     if profiles.limit(2).count() < 2:
         return (F.array_repeat(F.lit(0.0), coverage_count),) * 2
-    rows, mean, spread = profiles.select(Summarizer.metrics("count", "mean", "std").summary(F.col("profile"))).first()[0]
+    summary = Summarizer.metrics("count", "mean", "std").summary(F.col("profile"))
+    rows, mean, spread = profiles.select(summary).first()[0]
     mean, spread = mean.toArray(), np.where(spread.toArray() > 0, spread.toArray(), 1.0)
     correlation = np.nan_to_num(Correlation.corr(profiles, "profile").first()[0].toArray())
 

@@ -91,8 +91,7 @@ class Model:
 
     def predict(self) -> Column:
         """The rate per unit of exposure, the typical amount or the chance, for each row."""
-        products = F.array(*(term.value() * term.weight for term in self.terms))
-        score = F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+        score = _sum_in_halves([term.value() * term.weight for term in self.terms])
         score = F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
         return 1 / (1 + F.exp(-score)) if self.family is Family.CHANCE else F.exp(score)
 
@@ -193,6 +192,12 @@ def learn(examples: DataFrame, task: Task, folder: Folder, columns: Sequence[str
     return predictions.select(*columns, task.prediction)
 
 
+def _sum_in_halves(values: Sequence[Column]) -> Column:
+    """The sum as a shallow expression; a chain of hundreds of additions would exhaust the stack."""
+    half = len(values) // 2
+    return _sum_in_halves(values[:half]) + _sum_in_halves(values[half:]) if half else values[0]
+
+
 def _finite(name: str) -> Column:
     number = F.col(name).cast("double")
     return F.when(F.abs(number) < math.inf, number)

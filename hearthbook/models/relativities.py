@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from math import prod
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from hearthbook.operators.joins import lookup
 from hearthbook.plans.measures import house_experience
 from hearthbook.plans.rating import is_near_river
 from hearthbook.rules import VALUATION_DATE
-from hearthbook.sources.book import Book, Source
+from hearthbook.sources.book import Book, Source, literal_rows
 from hearthbook.sources.storage import job_folder, materialise
 
 # A level is in balance if its expected claims are this close to its actual ones, as a share of
@@ -23,30 +24,41 @@ from hearthbook.sources.storage import job_folder, materialise
 RELATIVE_TOLERANCE = 0.0009
 ABSOLUTE_TOLERANCE = 0.045
 
+_PILOT_SWEEPS = 10_000
 
-def balance(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+
+def balance(cells: DataFrame, factors: Sequence[str], pilot_cells: int = 5000) -> DataFrame:
     """Add ``<factor>_relativity`` for each factor, and the ``expected_claims`` that they give.
 
     ``cells`` hold ``exposure_days`` and ``claim_count`` per combination of levels. One factor after
     the other is scaled so that its levels' expected claims equal their actual ones, until all are
-    in balance at once. Levels may be free text, so the cells stay distributed throughout.
+    in balance at once. Levels may be free text, so the cells stay distributed.
+
+    One dominant cell, such as that of a large estate, can make this take hundreds of sweeps. They
+    therefore start from values that balance the ``pilot_cells`` largest cells.
     """
     relativities = {factor: f"{factor}_relativity" for factor in factors}
     expected = F.col("exposure_days") * prod(F.col(name) for name in relativities.values())
-    correction = F.coalesce(ratio(F.sum("claim_count"), F.sum(expected)), F.lit(1.0))
+    correction = F.coalesce(ratio(F.sum("claim_count"), F.sum(expected)), F.lit(1.0)).alias("correction")
     allowed = F.greatest(RELATIVE_TOLERANCE * F.sum("claim_count"), F.lit(ABSOLUTE_TOLERANCE))
-    off_balance = F.abs(F.sum(expected) - F.sum("claim_count")) > allowed
+    off_balance = (F.abs(F.sum(expected) - F.sum("claim_count")) > allowed).alias("off_balance")
+
+    def is_balanced() -> bool:
+        levels = cells.select("*", _levels(factors)).groupBy("factor", "factor_level")
+        return levels.agg(off_balance).where("off_balance").isEmpty()
+
+    cells = materialise(cells)
+    for factor, starts in _starting_values(cells, factors, pilot_cells).items():
+        cells = lookup(cells.withColumn("level", F.xxhash64(factor)), starts, "level")
+        cells = cells.withColumn(relativities[factor], F.coalesce("start", F.lit(1.0))).drop("level", "start")
+    cells = materialise(cells)
 
-    cells = materialise(cells.withColumns(dict.fromkeys(relativities.values(), F.lit(1.0))))
-    while True:
+    while not is_balanced():
         for factor, name in relativities.items():
             cells = cells.withColumn("level", F.struct(factor))
-            corrections = cells.groupBy("level").agg(correction.alias("correction"))
-            cells = lookup(cells, corrections, "level", "inner").withColumn(name, F.col(name) * F.col("correction"))
-            cells = materialise(cells.drop("level", "correction"))
-        levels = cells.select("*", _levels(factors)).groupBy("factor", "factor_level")
-        if levels.agg(off_balance.alias("off_balance")).where("off_balance").isEmpty():
-            return cells.withColumn("expected_claims", expected)
+            cells = lookup(cells, cells.groupBy("level").agg(correction), "level", "inner")
+            cells = materialise(cells.withColumn(name, F.col(name) * F.col("correction")).drop("level", "correction"))
+    return cells.withColumn("expected_claims", expected)
 
 
 def rating_relativities(
@@ -73,6 +85,26 @@ def rating_relativities(
     return balanced.select(*factors, "exposure_days", "claim_count", "expected_claims")
 
 
+def _starting_values(cells: DataFrame, factors: Sequence[str], pilot_cells: int) -> dict[str, DataFrame]:
+    """For each factor, a ``start`` for the hash of every ``level`` that the largest cells have."""
+    largest = cells.orderBy(F.desc("claim_count"), F.desc("exposure_days"), *factors).limit(pilot_cells)
+    rows = largest.select("exposure_days", "claim_count", *map(F.xxhash64, factors)).collect()
+    exposure, claims, *hashes = np.array(rows, dtype=np.int64).reshape(-1, 2 + len(factors)).T
+    levels = [np.unique(column, return_inverse=True) for column in hashes]
+    starts = [np.ones(len(names)) for names, _ in levels]
+    # A start of zero could never be corrected, should a level have claims in other cells.
+    expected, claims = exposure.astype(float), claims + 1e-9
+    for _ in range(_PILOT_SWEEPS):
+        for start, (_, level_of_cell) in zip(starts, levels):
+            correction = np.bincount(level_of_cell, claims) / np.bincount(level_of_cell, expected)
+            start *= correction
+            expected *= correction[level_of_cell]
+    return {
+        factor: literal_rows(cells.sparkSession, zip(names.tolist(), start.tolist()), "level bigint, start double")
+        for factor, (names, _), start in zip(factors, levels, starts)
+    }
+
+
 def _levels(factors: Sequence[str]) -> Column:
     """A generator of each cell's ``factor``, ``factor_level`` and ``relativity``."""
     levels = (

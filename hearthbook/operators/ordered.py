@@ -27,7 +27,7 @@ def running_total(
     """Add ``name``: the sum of ``value`` over the group's rows up to this one. Nulls add 0."""
     sliced = _sliced(rows.withColumn(name, F.coalesce(value, F.lit(0))), keys, order)
     earlier_slices = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
-    so_far = _within_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     handed = _hand_overs(sliced, F.sum(name), F.sum(_SUMMARY).over(earlier_slices))
     return (
         sliced.withColumn(name, F.sum(name).over(so_far))
@@ -63,7 +63,7 @@ def previous_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     sliced = _sliced(rows, keys, order)
     handed = _hand_overs(sliced, F.max(row), F.lag(_SUMMARY).over(_across_slices()))
     return (
-        sliced.withColumn(name, F.lag(row).over(_within_slice(order)))
+        sliced.withColumn(name, F.lag(row).over(_within_slice(keys, order)))
         .join(handed, [_GROUP, _SLICE], "left")
         .withColumn(name, F.coalesce(name, _HANDED))
         .drop(_GROUP, _SLICE, _HANDED)
@@ -83,10 +83,13 @@ def top_rows(
 
 
 def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range boundaries come from a sample, so the slices are materialised to fix them once."""
-    group = F.struct(*keys) if keys else F.lit(0)
-    ranged = rows.repartitionByRange(*keys, *order)
-    return materialise(ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()}))
+    """Range boundaries come from a sample, so the slices are materialised to fix them once.
+
+    The keys are also given as one struct, in which nulls match each other in a join.
+    """
+    sliced = rows.repartitionByRange(*keys, *order).withColumns({_SLICE: F.spark_partition_id(), _GROUP: F.lit(0)})
+    sliced = materialise(sliced)
+    return sliced.withColumn(_GROUP, F.struct(*keys)) if keys else sliced
 
 
 def _hand_overs(sliced: DataFrame, summary: Column, handed: Column) -> DataFrame:
@@ -96,8 +99,8 @@ def _hand_overs(sliced: DataFrame, summary: Column, handed: Column) -> DataFrame
     return F.broadcast(summaries.select(_GROUP, _SLICE, handed.alias(_HANDED)).dropna(subset=_HANDED))
 
 
-def _within_slice(order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
 
 def _across_slices() -> WindowSpec:

@@ -1,4 +1,9 @@
-"""An exact self-join on edit distance that doesn't compare all texts of a large block."""
+"""An exact self-join on edit distance that doesn't compare all texts of a large block.
+
+Equal texts are compared once, however many rows hold them. In a block of few different texts,
+measuring them against each other is cheaper than indexing them. In a larger one, only texts that
+share a signature are measured, and any two that are close enough do share one.
+"""
 
 from __future__ import annotations
 
@@ -12,32 +17,24 @@ from hearthbook.operators.joins import lookup, stack
 from hearthbook.sources.storage import materialise
 
 MAX_EDITS = 2
+SMALL_BLOCK = 256
 
 _SHORT_TEXT = 48
 _SEGMENTS = 8
 
 
 def near_duplicates(
-    rows: DataFrame, id_column: str, block: Sequence[str], text: str, small_block: int = 256
+    rows: DataFrame, id_column: str, block: Sequence[str], text: str, small_block: int = SMALL_BLOCK
 ) -> DataFrame:
     """Every pair of rows that agree on ``block`` and whose ``text`` is at most two edits apart.
 
-    Returns ``id``, the larger ``other_id`` and ``edit_distance``. Equal texts are compared once,
-    however many rows hold them. In a block of up to ``small_block`` different texts, measuring
-    them against each other is the cheapest way. In a larger one, only texts that share a
-    signature are measured, and any two that are close enough do share one.
+    Returns ``id``, the larger ``other_id`` and ``edit_distance``. Many rows with one text make for
+    very many pairs; use :func:`near_duplicate_links` if it is the groups that are wanted.
     """
-    rows = materialise(
-        rows.dropna(subset=[*block, text]).select(
-            F.struct(*block).alias("block"), F.col(text).alias("text"), F.col(id_column).alias("id")
-        )
-    )
-    texts = rows.groupBy("block", "text").agg(F.count("*").alias("copies"))
-    equal = texts.where(F.col("copies") > 1).select(
-        "block", "text", F.col("text").alias("other_text"), F.lit(0).alias("edit_distance")
-    )
-    matches = stack([equal, _close_texts(texts.drop("copies"), small_block)])
-    halves = lookup(rows, matches, ["block", "text"], "inner")
+    rows = _blocked(rows, id_column, block, text)
+    texts = _distinct_texts(rows)
+    equal = texts.where(F.col("copies") > 1).withColumns({"other_text": F.col("text"), "edit_distance": F.lit(0)})
+    halves = lookup(rows, stack([equal, _close_texts(texts, small_block)]), ["block", "text"], "inner")
     pairs = lookup(halves, rows.toDF("block", "other_text", "other_id"), ["block", "other_text"], "inner")
     return pairs.where((F.col("edit_distance") > 0) | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("id"),
@@ -46,6 +43,24 @@ def near_duplicates(
     )
 
 
+def near_duplicate_links(rows: DataFrame, id_column: str, block: Sequence[str], text: str) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same rows as :func:`near_duplicates`, with one per copy."""
+    rows = _blocked(rows, id_column, block, text)
+    texts = _distinct_texts(rows)
+    to_first_copy = lookup(rows, texts.where(F.col("copies") > 1), ["block", "text"], "inner")
+    between_texts = _close_texts(texts, SMALL_BLOCK).select("first_id", "other_first_id")
+    return to_first_copy.select("id", "first_id").union(between_texts).toDF("a", "b")
+
+
+def _blocked(rows: DataFrame, id_column: str, block: Sequence[str], text: str) -> DataFrame:
+    complete = rows.dropna(subset=[*block, text])
+    return materialise(complete.select(F.struct(*block), text, id_column).toDF("block", "text", "id"))
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    return materialise(rows.groupBy("block", "text").agg(F.count("*").alias("copies"), F.min("id").alias("first_id")))
+
+
 def _close_texts(texts: DataFrame, small_block: int) -> DataFrame:
     sizes = texts.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     text, length, none = F.col("text"), F.length("text"), F.array().cast("array<bigint>")
@@ -56,11 +71,13 @@ def _close_texts(texts: DataFrame, small_block: int) -> DataFrame:
         )
     )
     signed = lookup(texts, sizes, "block", "inner").select(
-        "block", F.explode(signatures).alias("signature"), "text"
+        "block", F.explode(signatures).alias("signature"), "text", "first_id"
     )
+    # Spark's size estimate ignores the explosion into signatures, so it mustn't choose a broadcast.
+    others = signed.toDF("block", "signature", "other_text", "other_first_id").hint("merge")
     return (
-        signed.join(signed.withColumnRenamed("text", "other_text").hint("merge"), ["block", "signature"])
-        .where(F.col("text") < F.col("other_text"))
+        signed.join(others, ["signature", "block"])
+        .where(F.col("first_id") < F.col("other_first_id"))
         .withColumn("edit_distance", F.levenshtein("text", "other_text", MAX_EDITS))
         .where(F.col("edit_distance") > 0)
         .drop("signature")

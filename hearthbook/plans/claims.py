@@ -12,7 +12,7 @@ from hearthbook.functions.text import folded
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.ordered import previous_row, running_total, top_rows
 from hearthbook.operators.terms import covering_terms
-from hearthbook.plans.measures import claim_totals, with_address, with_total_paid
+from hearthbook.plans.measures import claim_totals, with_total_paid
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import materialise

@@ -14,7 +14,7 @@ from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.operators.terms import TERM, disjoint_terms
 from hearthbook.plans.measures import with_address, with_hazards
-from hearthbook.rules import VALUATION_DATE
+from hearthbook.rules import FIRST_YEAR, LAST_YEAR, VALUATION_DATE
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import materialise
 
@@ -93,7 +93,7 @@ def peril_exposure(
 
 
 def monthly_exposure(
-    spark: SparkSession, source: Source, *, first_year: int = 2015, last_year: int = 2024
+    spark: SparkSession, source: Source, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Follow the book month by month: new cases, what is in force at month end, and insured days.
 

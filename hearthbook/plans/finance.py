@@ -8,21 +8,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.money import (
-    MONEY_TOTAL,
-    equal_share,
-    or_zero,
-    ratio,
-    status_class,
-    total,
-    total_with_status,
-)
+from hearthbook.functions.dates import DAYS_PER_YEAR, days_inclusive, has_valid_term
+from hearthbook.functions.money import MONEY_TOTAL, equal_share, or_zero, ratio, status_class, total, total_with_status
 from hearthbook.functions.text import folded
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.operators.scenarios import aggregate_scenarios, with_blank_row
-from hearthbook.plans.measures import claim_totals, coverage_baskets, losses
+from hearthbook.plans.measures import claim_totals, coverage_baskets, losses, with_total_paid
 from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights, priced_houses
+from hearthbook.rules import FIRST_YEAR, LAST_YEAR
 from hearthbook.schema import MONEY
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import materialise
@@ -77,8 +71,41 @@ def coverage_profitability(
     )
 
 
+def yearly_loss_ratio(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+    rate: Decimal = BASE_RATE,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Set the premium earned in each calendar year against what was paid for that year's losses.
+
+    A case earns its house's yearly quote day by day, so a term across New Year feeds both years.
+    """
+    book = Book(spark, source)
+    quotes = priced_houses(book, rate, weights).select("house_id", "premium")
+    terms = lookup(book["case_portal"].where(has_valid_term()), quotes, "house_id", "inner")
+    terms = terms.groupBy("start_date", "end_date").agg(F.sum("premium").alias("premium"))
+    paid = with_total_paid(book.claims(F.year("claim_date").alias("loss_year")), book)
+    paid = paid.groupBy("loss_year").agg(total("total_paid").alias("total_paid"))
+
+    new_year, year_end = (F.make_date("year", F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
+    days = days_inclusive(F.greatest("start_date", new_year), F.least("end_date", year_end))
+    earned = or_zero(F.sum(F.when(days > 0, F.col("premium") * days)), "double") / DAYS_PER_YEAR
+    lost = total(F.when(F.col("loss_year") == F.col("year"), F.col("total_paid")))
+    return aggregate_scenarios(
+        stack([terms, paid]),
+        {"year": range(first_year, last_year + 1)},
+        earned.alias("earned_premium"),
+        lost.alias("total_paid"),
+        ratio(lost, earned).alias("loss_ratio"),
+    )
+
+
 def payout_development(
-    spark: SparkSession, source: Source, *, first_year: int = 2015, last_year: int = 2024
+    spark: SparkSession, source: Source, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Build the payout triangle by year of loss and years since, and complete it by chain ladder.
 

@@ -22,6 +22,22 @@ SELECT coverage_id, coalesce(cases, 0) / nullif((SELECT count(*) FROM case_porta
 FROM {COVERAGES} LEFT JOIN earned USING (coverage_id) LEFT JOIN paid USING (coverage_id)
 """
 
+YEARLY_LOSS_RATIO = f"""
+WITH years AS (SELECT year::INT AS year, make_date(year, 1, 1) AS new_year, make_date(year, 12, 31) AS year_end
+               FROM range(2015, 2025) t(year))
+SELECT *, total_paid / nullif(earned_premium, 0) AS loss_ratio
+FROM (
+    SELECT year,
+           (SELECT coalesce(sum(premium * (least(end_date, year_end) - greatest(start_date, new_year) + 1)), 0)
+            FROM case_portal JOIN {PRICED_HOUSES} USING (house_id)
+            WHERE start_date <= end_date AND start_date <= year_end AND end_date >= new_year) / 365.25
+               AS earned_premium,
+           (SELECT coalesce(sum(c.total_paid), 0) FROM {PAID_CLAIMS} c
+            WHERE claim_date BETWEEN new_year AND year_end) AS total_paid
+    FROM years
+)
+"""
+
 PAYOUT_DEVELOPMENT = f"""
 WITH RECURSIVE paid AS (
     SELECT year(claim_date) AS loss_year, greatest(year(p.recorded_at) - year(claim_date), 0) AS lag,

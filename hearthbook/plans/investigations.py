@@ -9,9 +9,13 @@ from hearthbook.functions.money import total
 from hearthbook.functions.text import identifying_digits, squeezed
 from hearthbook.operators.graphs import connected_components, links_through
 from hearthbook.operators.joins import lookup
-from hearthbook.operators.similarity import near_duplicates
-from hearthbook.plans.measures import with_total_paid
+from hearthbook.operators.similarity import near_duplicate_links, near_duplicates
+from hearthbook.plans.measures import with_claim_count, with_total_paid
+from hearthbook.rules import has_too_many_claims
 from hearthbook.sources.book import Book, Source
+from hearthbook.sources.storage import materialise
+
+_SAME_SPOT = ("zipcode", "house_number", "unit")
 
 
 def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,19 +57,44 @@ def claim_networks(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def similar_addresses(spark: SparkSession, source: Source) -> DataFrame:
-    """Find addresses typed in again with small slips, through which a house could shed its claims.
-
-    Zip code, house number and second line must agree, and the first lines may differ by up to two
-    edits. Case and extra spaces in the lines don't count.
-    """
+def _street_lines(book: Book) -> DataFrame:
+    """Each address's first line as ``street``, and the parts in ``_SAME_SPOT`` that must agree exactly."""
     street = squeezed("address_line1")
-    addresses = Book(spark, source)["address"].select(
+    return book["address"].select(
         "address_id",
         F.rtrim("zipcode").alias("zipcode"),
         F.regexp_substr(street, F.lit("^[0-9]+")).alias("house_number"),
         F.coalesce(squeezed("address_line2"), F.lit("")).alias("unit"),
         street.alias("street"),
     )
-    pairs = near_duplicates(addresses, "address_id", ["zipcode", "house_number", "unit"], "street")
+
+
+def similar_addresses(spark: SparkSession, source: Source) -> DataFrame:
+    """Find addresses typed in again with small slips, through which a house could shed its claims.
+
+    Zip code, house number and second line must agree, and the first lines may differ by up to two
+    edits. Case and extra spaces in the lines don't count.
+    """
+    pairs = near_duplicates(_street_lines(Book(spark, source)), "address_id", _SAME_SPOT, "street")
     return pairs.toDF("address_id", "other_address_id", "edit_distance")
+
+
+def pooled_claim_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Find houses that pass the claim limit only because their site's claims are split over several ids.
+
+    A site is an address together with all that are similar to it, directly or through a chain;
+    ``site_id`` is its lowest address id. ``site_claims`` counts the claims on all its houses.
+    """
+    book = Book(spark, source)
+    links = near_duplicate_links(_street_lines(book), "address_id", _SAME_SPOT, "street")
+    retyped = connected_components(links).withColumnRenamed("node", "address_id")
+    houses = materialise(
+        lookup(with_claim_count(book["house_info"], book), retyped, "address_id")
+        .select("house_id", F.coalesce("component", "address_id").alias("site_id"), "claim_count")
+        .dropna()
+    )
+    sites = houses.groupBy("site_id").agg(F.count("*").alias("site_houses"), F.sum("claim_count").alias("site_claims"))
+    barred_sites = sites.where(has_too_many_claims("site_claims"))
+    return lookup(houses.where(~has_too_many_claims()), barred_sites, "site_id", "inner").select(
+        "house_id", "claim_count", "site_id", "site_houses", "site_claims"
+    )

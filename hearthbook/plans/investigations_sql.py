@@ -1,6 +1,6 @@
 """The searches for aliases, rings and retyped addresses in DuckDB SQL, for the tests."""
 
-from hearthbook.plans.measures_sql import PAID_CLAIMS
+from hearthbook.plans.measures_sql import HOUSES, PAID_CLAIMS
 
 _REACHED = """
 reached AS (
@@ -57,3 +57,18 @@ SELECT address_id, other_address_id,
            AS edit_distance
 FROM pairs WHERE edit_distance <= 2
 """
+
+POOLED_CLAIM_HISTORY = f"""
+WITH RECURSIVE retyped AS ({SIMILAR_ADDRESSES}),
+links AS (
+    SELECT address_id AS a, other_address_id AS b FROM retyped
+    UNION SELECT other_address_id, address_id FROM retyped
+),
+{_REACHED}
+SELECT house_id, claim_count, site_id, count(*) OVER site AS site_houses,
+       (sum(claim_count) OVER site)::BIGINT AS site_claims
+FROM (SELECT *, coalesce((SELECT min(b) FROM reached WHERE a = address_id), address_id) AS site_id
+      FROM {HOUSES} WHERE address_id IS NOT NULL)
+WINDOW site AS (PARTITION BY site_id)
+QUALIFY claim_count <= 5 AND site_claims > 5
+"""

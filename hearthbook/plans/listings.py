@@ -16,7 +16,7 @@ from hearthbook.operators.joins import lookup, lookup_value
 from hearthbook.plans.computed import customer_computed_columns, directory_of, house_possession_value, with_email
 from hearthbook.plans.measures import channels
 from hearthbook.rules import CRIME_LIMIT, VALUATION_DATE, is_zero_payment
-from hearthbook.schema import HOUSE, MONEY, PAYMENT, SECURITY_SYSTEM
+from hearthbook.schema import HOUSE, MONEY, PAYMENT, POSSESSION, SECURITY_SYSTEM
 from hearthbook.sources.book import Book, Source
 
 
@@ -118,7 +118,7 @@ def valued_houses(spark: SparkSession, source: Source) -> DataFrame:
 
 def valuables(spark: SparkSession, source: Source) -> DataFrame:
     """List every valuable once, at 0 if it hasn't been appraised."""
-    items = Book(spark, source)["internal_possession"].distinct()
+    items = Book(spark, source).without_copies(POSSESSION)
     return items.withColumn("item_value", or_zero("item_value", MONEY))
 
 

@@ -18,7 +18,7 @@ from hearthbook.operators.joins import lookup
 from hearthbook.operators.ordered import equal_groups
 from hearthbook.operators.scenarios import with_blank_row
 from hearthbook.plans.measures import channels, claim_counts, coverage_baskets, holdings, losses, offered_coverages
-from hearthbook.rules import VALUATION_DATE
+from hearthbook.rules import FIRST_YEAR, LAST_YEAR, VALUATION_DATE
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
 
@@ -186,7 +186,7 @@ def segment_coverage_preference(
 
 
 def retention_cohorts(
-    spark: SparkSession, source: Source, *, first_year: int = 2015, last_year: int = 2024
+    spark: SparkSession, source: Source, *, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
     """Follow each channel's yearly cohorts of new policyholders: who is insured at each year end."""
     book = Book(spark, source)

@@ -12,7 +12,7 @@ from hearthbook.functions.money import MONEY_TOTAL, or_zero, total
 from hearthbook.operators.constraints import stored_keys
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.terms import count_in_terms
-from hearthbook.schema import MONEY, SECURITY_SYSTEM
+from hearthbook.schema import MONEY, POSSESSION, SECURITY_SYSTEM
 from hearthbook.sources.book import Book
 
 
@@ -45,12 +45,8 @@ def losses(book: Book, key: str) -> DataFrame:
 
 def possession_values(book: Book) -> DataFrame:
     """``internal_possession_value`` for each house that has valuables; copies of a row count once."""
-    return (
-        book["internal_possession"]
-        .distinct()
-        .groupBy("house_id")
-        .agg(F.sum("item_value").alias("internal_possession_value"))
-    )
+    items = book.without_copies(POSSESSION)
+    return items.groupBy("house_id").agg(F.sum("item_value").alias("internal_possession_value"))
 
 
 def with_possession_value(houses: DataFrame, book: Book) -> DataFrame:

@@ -13,8 +13,10 @@ TEXT_LIMIT = 40
 CRIME_LIMIT = 65
 CLAIM_LIMIT = 5
 
-# The day on which the book is valued unless a job is given another.
-VALUATION_DATE = date(2025, 1, 1)
+# The years that reports span, and the day on which the book is valued, unless a job is given others.
+FIRST_YEAR = 2015
+LAST_YEAR = 2024
+VALUATION_DATE = date(LAST_YEAR + 1, 1, 1)
 
 
 def is_high_crime(crime_rate: str = "crime_rate") -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from hearthbook.sources.storage import Folder
 # A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
 Source = str | Mapping[str, DataFrame]
 
+# The table that a database build writes last.
+LOAD_SUMMARY = "load_summary"
+
 _CODE_LISTS = {CUSTOMER_SOURCE: "source", COVERAGE_OPTIONS: "coverage"}
 
 
@@ -72,19 +76,27 @@ class Book:
             return self._source.read(name, table.ddl)
         return conform(self._source[name], table)
 
+    @cached_property
+    def is_raw(self) -> bool:
+        """Whether tables may hold copies of a row. Those of a finished database build don't."""
+        return LOAD_SUMMARY not in self
+
     def without_copies(self, table: Table) -> DataFrame:
         """Every row of the table once. Rows that share the id of a numbered table are copies."""
-        if not table.may_repeat:
-            return self[table.name]
-        return self[table.name].dropDuplicates(list(table.key) if table.numbered else None)
+        rows = self[table.name]
+        if not (table.may_repeat and self.is_raw):
+            return rows
+        return rows.dropDuplicates([table.id_column]) if table.numbered else rows.distinct()
 
     def claims(self, *columns: str | Column) -> DataFrame:
-        """Every claim once, as ``claim_id`` and ``columns``, partitioned for a join on the id."""
-        return self["claim_history"].select("claim_id", *columns).dropDuplicates(["claim_id"])
+        """Every claim once, as ``claim_id`` and ``columns``; a join on the id needs no second shuffle."""
+        claims = self["claim_history"].select("claim_id", *columns)
+        return claims.dropDuplicates(["claim_id"]) if self.is_raw else claims
 
     def payments(self, *columns: str | Column) -> DataFrame:
         """Every payment once, as ``payment_id`` and ``columns``; filters on them reach the scan."""
-        return self["payment"].select("payment_id", *columns).distinct()
+        payments = self["payment"].select("payment_id", *columns)
+        return payments.distinct() if self.is_raw else payments
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -18,8 +18,11 @@ class SequentialReplay:
 
     def __init__(self, source):
         connection = duckdb_over(source)
-        origins = {**{table: table.name for table in EXTRACTS}, **dict(zip(EMBEDDED, (CHANNELS, COVERAGES, SECURITY_SYSTEMS)))}
-        self.rows = {table: records(connection, f"SELECT DISTINCT * FROM {origin}") for table, origin in origins.items()}
+        embedded = dict(zip(EMBEDDED, (CHANNELS, COVERAGES, SECURITY_SYSTEMS)))
+        self.rows = {
+            table: records(connection, f"SELECT DISTINCT * FROM {embedded.get(table, table.name)}")
+            for table in (*EXTRACTS, *EMBEDDED)
+        }
         self.last_id = {table: max((row[table.id_column] for row in self.rows[table]), default=0) for table in NUMBERED}
         self.log = {}
 
@@ -66,7 +69,8 @@ class SequentialReplay:
             return "stored_key"
         if kind == "insert" and keys[key_of(entry, table)] > 1:
             return "repeated_key"
-        if table is ADDRESS and any((row["crime_rate"] or 0) >= 65 for row in self.matching(COMMUNITY, entry, COMMUNITY)):
+        communities = self.matching(COMMUNITY, entry, COMMUNITY) if table is ADDRESS else []
+        if any((row["crime_rate"] or 0) >= 65 for row in communities):
             return "high_crime"
         if table is CASE and len(self.matching(CLAIM, entry, TABLES["house_info"])) > 5:
             return "claim_history"

@@ -75,7 +75,10 @@ def test_an_update_writes_a_new_version_and_explains_what_it_left_out(spark, tmp
     payment_update(spark, source, output)
 
     assert stored(source, "payment") == PAYMENTS
-    assert stored(output, "payment", "payment_id", "amount_paid", "payment_status") == [(4, 11, None), (7, 20, "Pending")]
+    assert stored(output, "payment", "payment_id", "amount_paid", "payment_status") == [
+        (4, 11, None),
+        (7, 20, "Pending"),
+    ]
     assert stored(output, "unapplied_entries", "entry_id", "reason") == [
         (2, "missing_row"),
         (4, "rolled_back"),
@@ -143,7 +146,7 @@ def test_a_stopped_build_resumes_to_a_consistent_database(spark, tmp_path):
     assert stored(output, "address_rejected", "address_id", "fault") == [(2, "high_crime")]
     assert stored(output, "house_info_rejected", "house_id", "fault") == [(2, "reference")]
     assert stored(output, "security_system") == [(1, "gate")]
-    assert rows_of(spark.sql("SELECT customer_id, email_address, age FROM customers")) == [(1, "one@example.test", None)]
+    assert rows_of(spark.sql("SELECT email_address, age FROM customers")) == [("one@example.test", None)]
     assert rows_of(spark.sql("SELECT house_id, internal_possession_value FROM houses")) == [(1, 3)]
     assert rows_of(spark.table("customer_source_report")) == [("Flyer", 1, 100.0)]
     assert rows_of(spark.table("replacement_cost_pivot")) == [(None, "", "", "", "", "")]

@@ -18,7 +18,7 @@ from hearthbook.models.clusters import customer_clusters
 from hearthbook.models.pricing import PRICE_STEPS, best_prices, coverage_price_optimisation
 from hearthbook.models.recommendations import coverage_recommendations
 from hearthbook.models.regression import Family, Model, Task, fit, learn
-from hearthbook.models.relativities import rating_relativities
+from hearthbook.models.relativities import balance, rating_relativities
 from hearthbook.plans.finance import approx_payout_quantiles
 from hearthbook.plans.marketing import approx_customer_reach, estimate_reach
 from hearthbook.plans.measures_sql import CASE_EXPERIENCE, COVERAGES, PAID_CLAIMS
@@ -82,7 +82,8 @@ def test_replacement_cost_beats_the_median_and_can_be_scored_from_the_saved_mode
     training, test = split(result)
     known_costs = training.replacement_cost.dropna().astype(float)
     assert 0.15 <= len(test) / (len(test) + len(known_costs)) <= 0.25
-    assert log_error(test.replacement_cost, test.estimated_cost) <= 0.7 * log_error(test.replacement_cost, known_costs.median())
+    baseline = log_error(test.replacement_cost, known_costs.median())
+    assert log_error(test.replacement_cost, test.estimated_cost) <= 0.7 * baseline
 
     houses = predictions.house_inputs(Book(spark, medium_book)).drop("replacement_cost", "log_cost")
     rescored = houses.select("house_id", Model.load(spark, tmp_path).predict())
@@ -113,9 +114,10 @@ def test_prospects_are_ranked_better_than_by_chance(spark, medium_book):
 
 def test_held_out_rows_have_no_say_in_the_model_and_odd_inputs_are_scored(spark, tmp_path):
     task = Task(Family.AMOUNT, "amount", "predicted", numbers=["size"], categories=["kind"])
-    training = [(False, math.exp(size + (kind == "oak")), float(size), kind) for size in range(4) for kind in ("oak", None)]
+    sizes = (0.0, 1.0, 2.0, 3.0)
+    training = [(False, math.exp(size + (kind == "oak")), size, kind) for size in sizes for kind in ("oak", None)]
     odd = [(True, 1e30, size, "unseen") for size in (None, math.nan, math.inf, -1e300)]
-    examples = frame(spark, training * 100 + odd * 100, is_test="boolean", amount="double", size="double", kind="string")
+    examples = frame(spark, (training + odd) * 100, is_test="boolean", amount="double", size="double", kind="string")
     learned, held_out = split(learn(examples, task, Folder(spark, tmp_path), ["is_test", "amount"]))
     assert log_error(learned.amount, learned.predicted) < 0.02
     assert held_out.predicted.max() < math.exp(4)
@@ -125,7 +127,8 @@ def test_held_out_rows_have_no_say_in_the_model_and_odd_inputs_are_scored(spark,
 def test_a_chance_stays_within_bounds_for_degenerate_labels(spark, labels):
     rows = frame(spark, enumerate(labels), size="int", bought="boolean")
     model = fit(rows, Task(Family.CHANCE, "bought", "chance", numbers=["size"], categories=[]))
-    assert all(0 <= chance <= 1 and (chance > 0.5) == bought for bought, chance in rows.select("bought", model.predict()).collect())
+    scored = rows.select("bought", model.predict()).collect()
+    assert all(0 <= chance <= 1 and (chance > 0.5) == bought for bought, chance in scored)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if ".models." in job.__module__])
@@ -139,9 +142,10 @@ def test_a_learning_job_gives_finite_numbers_for_awkward_rows(spark, awkward_boo
 def test_relativities_balance_every_level_and_multiply_out(spark, medium_book, tmp_path):
     cells = rating_relativities(spark, medium_book, tmp_path).collect()
     table = {(factor, level): relativity for factor, level, relativity in stored(tmp_path, "rating_table")}
+    factors = ("condition_level", "construction_type", "near_river")
     actual, expected = Counter(), Counter()
     for cell in cells:
-        levels = [(factor, None if cell[factor] is None else str(cell[factor]).lower()) for factor in cell.__fields__[:3]]
+        levels = [(factor, None if cell[factor] is None else str(cell[factor]).lower()) for factor in factors]
         assert cell.expected_claims == pytest.approx(cell.exposure_days * math.prod(table[level] for level in levels))
         actual.update(dict.fromkeys(levels, cell.claim_count))
         expected.update(dict.fromkeys(levels, cell.expected_claims))
@@ -152,6 +156,18 @@ def test_relativities_balance_every_level_and_multiply_out(spark, medium_book, t
     ]
 
 
+@pytest.mark.parametrize("pilot_cells", [0, 2, 100])
+def test_cells_beyond_the_pilot_are_balanced_too(spark, pilot_cells):
+    rows = [
+        (kind, wet, days, days * by_kind * by_wetness)
+        for kind, by_kind, days in (("oak", 3, 100), (None, 1, 70), ("steel", 0, 9))
+        for wet, by_wetness in ((True, 2), (False, 1))
+    ]
+    cells = frame(spark, rows, kind="string", wet="boolean", exposure_days="bigint", claim_count="bigint")
+    for cell in balance(cells, ["kind", "wet"], pilot_cells).collect():
+        assert cell.expected_claims == pytest.approx(cell.claim_count, rel=0.001, abs=0.05)
+
+
 def test_clusters_are_tight_settled_and_repeatable(spark, medium_book, tmp_path):
     members = np.array(rows_of(customer_clusters(spark, medium_book, tmp_path)))
     values, clusters = members[:, 1:3], members[:, 3]
@@ -167,9 +183,10 @@ def test_clusters_are_tight_settled_and_repeatable(spark, medium_book, tmp_path)
 
 def test_four_distinct_points_use_all_four_clusters(spark, tmp_path):
     scores = [700] * 50 + [701, 702, 100_000]
-    customers = [{"customer_id": n, "birth_date": date(1980, 1, 1), "credit_score": score} for n, score in enumerate(scores)]
+    born = date(1980, 1, 1)
+    customers = [{"customer_id": n, "birth_date": born, "credit_score": score} for n, score in enumerate(scores)]
     members = customer_clusters(spark, write_book(tmp_path, customer_info=customers))
-    assert rows_of(members.select("credit_score", "cluster_id").distinct()) == [(700, 0), (701, 1), (702, 2), (100_000, 3)]
+    assert dict(rows_of(members.select("credit_score", "cluster_id"))) == {700: 0, 701: 1, 702: 2, 100_000: 3}
 
 
 def test_suggestions_hit_more_later_purchases_than_the_most_held_coverages(spark, large_book, tmp_path):
@@ -245,10 +262,8 @@ def test_segment_prices_and_costs_on_a_book_worked_out_by_hand(spark, tmp_path):
         payment=[(1, 1, 1, Decimal(1600), None, datetime(2021, 1, 1))] * 2,
     )
     prices = coverage_price_optimisation(spark, source, by=["smoking"], credible_years=4)
-    assert rows_of(prices.select("smoking", "buyer_count", "holder_count", "current_price", F.round("expected_cost"))) == [
-        (None, 2, 1, 300.0, 100.0),
-        ("y", 1, 1, 300.0, 300.0),
-    ]
+    figures = prices.select("smoking", "buyer_count", "holder_count", "current_price", F.round("expected_cost"))
+    assert rows_of(figures) == [(None, 2, 1, 300.0, 100.0), ("y", 1, 1, 300.0, 300.0)]
 
 
 def test_prices_follow_the_weight_on_uptake(spark):
@@ -274,7 +289,9 @@ def test_reach_is_estimated_closely_from_the_stored_sketches_alone(spark, large_
         FROM case_portal JOIN case_coverage USING (case_id)
         WHERE customer_id IS NOT NULL AND start_date IS NOT NULL AND coverage_id IS NOT NULL"""
     connection = duckdb_over(large_book)
-    exact = connection.sql(f"SELECT coverage_id, year(start_date), count(DISTINCT customer_id) {pairs} GROUP BY CUBE (1, 2)")
+    exact = connection.sql(
+        f"SELECT coverage_id, year(start_date), count(DISTINCT customer_id) {pairs} GROUP BY CUBE (1, 2)"
+    )
     estimates = {row[:2]: row[2] for row in rows_of(approx_customer_reach(spark, large_book, tmp_path))}
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact.fetchall()}, rel=0.05, abs=2)
 

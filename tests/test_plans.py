@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hearthbook.maintenance.load import database_build
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.audits import zero_payment_audit
 from hearthbook.plans.claims import largest_claims_by_state, limit_erosion
 from hearthbook.plans.computed import house_claim_count, register_lookups
+from hearthbook.plans.policies import policyholder_profile
+from hearthbook.plans.policies_sql import POLICYHOLDER_PROFILE
 from hearthbook.plans.reports import customer_source_report
+from hearthbook.plans.summaries import paid_by_coverage
 from hearthbook.schema import EXTRACTS
 from hearthbook.sources.book import Book, empty_table
-from tests.support import session_settings
+from tests.support import assert_matches_sql, session_settings
 
 # Limits under which a hundred thousand rows are planned as a very large table would be.
 AS_IF_LARGE = {
@@ -76,3 +80,10 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, plan_of, small_book):
 def test_a_running_total_never_takes_a_whole_claim_in_one_window(spark, plan_of, small_book):
     windows = re.findall(r"Window \[sum\(running_paid.*", plan_of(limit_erosion(spark, small_book)))
     assert windows and all("_slice" in window for window in windows)
+
+
+def test_a_built_database_is_read_without_removing_copies_again(spark, plan_of, awkward_book, tmp_path):
+    database_build(spark, awkward_book, tmp_path)
+    assert plan_of(paid_by_coverage(spark, awkward_book)).count("Exchange") == 2
+    assert plan_of(paid_by_coverage(spark, tmp_path)).count("Exchange") == 1
+    assert_matches_sql(policyholder_profile(spark, tmp_path), POLICYHOLDER_PROFILE, tmp_path)

@@ -144,7 +144,8 @@ class TestCommandLine:
         assert stored(tmp_path, "answer") == [(10, 20, 500)]
 
     def test_a_stream_works_through_its_landing_folder(self, tmp_path, capsys):
-        write_rows(tmp_path / "payment" / "1.parquet", PAYMENT, [(1, 1, 1, Decimal(42), "Pending", datetime(2020, 1, 1))])
+        payments = [(1, 1, 1, Decimal(42), "Pending", datetime(2020, 1, 1))]
+        write_rows(tmp_path / "payment" / "1.parquet", PAYMENT, payments)
         main(["stream", "daily_payouts", str(tmp_path), "--output", str(tmp_path / "out")])
         assert "42.0000" in capsys.readouterr().out
 

@@ -91,7 +91,8 @@ def test_a_late_bad_entry_takes_back_its_booked_statement(spark, landing, output
 
 def test_a_late_claim_revises_only_the_applications_after_it(landing, output, tmp_path):
     source = write_book(tmp_path / "in", claim_history=[claim(claim_id, 1, 0) for claim_id in range(5)] * 2)
-    applications = [entry(step, step, "case_portal", "insert", house_id=house) for step, house in ((1, 1), (3, 1), (4, None))]
+    houses = {1: 1, 3: 1, 4: None}
+    applications = [entry(step, step, "case_portal", "insert", house_id=house) for step, house in houses.items()]
     feed = landing.deliver(ENTRY_FEED, applications)
     assert enrolment_gate(feed, source, output).finish().where("admitted").count() == 3
     landing.deliver(ENTRY_FEED, [entry(2, 2, "claim_history", "insert", house_id=1)] * 2)
@@ -136,7 +137,8 @@ def test_a_payment_may_arrive_before_its_claim(landing, output):
 
 
 def test_daily_totals_can_be_read_while_the_job_runs(landing, output):
-    job = daily_payouts(landing.deliver(PAYMENT, [payment(1, 1, 10, 0), payment(2, 1, 7, 400)]), output, every="1 second")
+    payments = landing.deliver(PAYMENT, [payment(1, 1, 10, 0), payment(2, 1, 7, 400)])
+    job = daily_payouts(payments, output, every="1 second")
     try:
         job.query.processAllAvailable()
         landing.deliver(PAYMENT, [payment(1, 1, 10, 0), payment(3, 1, 5, 0, " PENDING")])
