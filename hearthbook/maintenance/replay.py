@@ -82,9 +82,8 @@ def entry_feed_replay(spark: SparkSession, source: Source, output: str | None =
     """
     book = Book(spark, source)
     folder = job_folder(spark, output, "entry_feed_replay", source)
-    entries = materialise(_with_new_ids(_in_turns(book), book))
-    facts = materialise(_entry_facts(entries, book))
-    verdicts = _settle(facts, book)
+    entries = _entries_in_turns(book)
+    verdicts = _settle(_entry_facts(entries, book), book)
 
     applied = materialise(entries.join(verdicts.where("applied").select("entry_id", "row_id"), "entry_id"))
     outcome = (
@@ -100,30 +99,29 @@ def entry_feed_replay(spark: SparkSession, source: Source, output: str | None =
     return folder.write_all(results)["replay_log"]
 
 
-def _in_turns(book: Book) -> DataFrame:
-    """Each entry once, with the ``turn`` of its statement."""
+def _entries_in_turns(book: Book) -> DataFrame:
+    """Each entry once, with the ``turn`` of its statement and, for an insert, the id of its new row."""
     feed = book[ENTRY_FEED.name]
     statements = feed.groupBy(*_STATEMENT).agg(F.max("entered_at").alias("completed_at"))
-    turns = number_rows(statements, [], ["completed_at", *_STATEMENT], "turn").drop("completed_at")
-    return materialise(lookup(feed.distinct(), turns, _STATEMENT, "inner"))
+    turns = materialise(number_rows(statements, [], ["completed_at", *_STATEMENT], "turn").drop("completed_at"))
 
-
-def _with_new_ids(entries: DataFrame, book: Book) -> DataFrame:
-    """Fill in the id that each insert into a numbered table gives its row."""
-    largest = stack(
-        book[table.name]
-        .agg(or_zero(F.max(table.id_column)).alias("largest"))
-        .withColumn("target_table", F.lit(table.name))
+    largest_ids = stack(
+        book[table.name].agg(F.lit(table.name).alias("target_table"), or_zero(F.max(table.id_column)).alias("largest"))
         for table in NUMBERED
     )
-    inserts = entries.where(F.col("change_kind") == "insert").select("target_table", *_REPLAY_ORDER)
-    numbered = number_rows(inserts.join(largest, "target_table"), ["target_table"], _REPLAY_ORDER, "position")
-    new_ids = numbered.select("entry_id", (F.col("largest") + F.col("position")).alias("new_id"))
+    inserts = feed.where(any_of(is_change(table, "insert") for table in NUMBERED))
+    new_ids = (
+        lookup(inserts.select(*_STATEMENT, *ENTRY_ORDER).distinct(), turns, _STATEMENT, "inner")
+        .transform(number_rows, ["target_table"], _REPLAY_ORDER, "position")
+        .transform(lookup, largest_ids, "target_table", "inner")
+        .select("entry_id", (F.col("largest") + F.col("position")).alias("new_id"))
+    )
     own_ids = {
         table.id_column: F.when(is_change(table, "insert"), F.col("new_id")).otherwise(F.col(table.id_column))
         for table in NUMBERED
     }
-    return entries.join(new_ids, "entry_id", "left").withColumns(own_ids).drop("new_id")
+    entries = feed.dropDuplicates(["entry_id"]).join(new_ids, "entry_id", "left").withColumns(own_ids)
+    return materialise(lookup(entries.drop("new_id"), turns, _STATEMENT, "inner"))
 
 
 def _entry_facts(entries: DataFrame, book: Book) -> DataFrame:
@@ -144,7 +142,7 @@ def _entry_facts(entries: DataFrame, book: Book) -> DataFrame:
     facts = materialise(stack([*(facts_of(table, kind) for table, kind in _CHANGES), unsupported]))
 
     # A statement can't insert one key twice, and if it deletes a row twice, the row goes once.
-    repeats = (
+    repeats = materialise(
         facts.where(F.col("own_fault").isNull())
         .groupBy("turn", "tally")
         .agg(F.min("entry_id").alias("first_entry"), F.count("*").alias("entries"))

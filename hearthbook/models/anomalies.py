@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.money import ratio, total
+from hearthbook.functions.money import or_zero, ratio, total
 from hearthbook.operators.joins import lookup
 from hearthbook.operators.ordered import number_rows
 from hearthbook.operators.terms import count_in_terms, covering_terms
@@ -65,28 +65,23 @@ def claim_signals(book: Book) -> DataFrame:
     )
 
 
-def surprises(rows: DataFrame, keep: Sequence[str], signals: Sequence[str]) -> DataFrame:
-    """The columns ``keep``, which identify a row, with its surprise on each signal; 0 if unknown."""
-    value = F.col("value")
-    readings = (
-        materialise(rows.select(*keep, *signals))
-        .unpivot(list(keep), list(signals), "signal", "value")
-        .withColumn("step", F.round(F.signum(value) * F.log1p(F.abs(value)) * _STEPS_PER_FACTOR_E))
-    )
+def surprises(rows: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """``rows`` with the value of each signal replaced by its surprise; 0 where it is unknown."""
+    steps = {name: F.round(F.signum(name) * F.log1p(F.abs(name)) * _STEPS_PER_FACTOR_E) for name in signals}
+    rows = materialise(rows.withColumns({name: step.cast("int") for name, step in steps.items()}))
     signal = Window.partitionBy("signal")
     as_extreme = F.sum("count").over(signal.orderBy(F.desc("step")))
-    tails = (
-        readings.dropna(subset="step")
+    tails = materialise(
+        rows.unpivot([], list(signals), "signal", "step")
+        .dropna()
         .groupBy("signal", "step")
         .count()
-        .select("signal", "step", F.log(F.sum("count").over(signal) / as_extreme).alias("surprise"))
-    )
-    return (
-        lookup(readings, tails, ["signal", "step"])
-        .groupBy(*keep)
-        .agg(*(F.max(F.when(F.col("signal") == name, F.col("surprise"))).alias(name) for name in signals))
-        .fillna(0.0, list(signals))
+        .withColumn("surprise", F.log(F.sum("count").over(signal) / as_extreme))
     )
+    for name in signals:
+        tail = tails.where(F.col("signal") == name).select(F.col("step").alias(name), "surprise")
+        rows = lookup(rows, tail, name).withColumn(name, or_zero("surprise", "double")).drop("surprise")
+    return rows
 
 
 def unusual_claim_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,7 +90,7 @@ def unusual_claim_scores(spark: SparkSession, source: Source) -> DataFrame:
     ``main_reason`` is the signal that adds most to a claim's ``score``; the surprise of every
     signal follows in a column of its own.
     """
-    scored = surprises(claim_signals(Book(spark, source)), ["claim_id", "total_paid"], SIGNALS)
+    scored = surprises(claim_signals(Book(spark, source)), SIGNALS)
     strongest = F.greatest(*(F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in SIGNALS))
     scored = scored.withColumn("score", sum(F.col(name) for name in SIGNALS)).withColumn("falling", -F.col("score"))
     return number_rows(scored, [], ["falling", "claim_id"], "review_rank").select(

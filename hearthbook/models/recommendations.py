@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import age
 from hearthbook.functions.money import or_zero, ratio
-from hearthbook.operators.joins import lookup
-from hearthbook.plans.measures import listed_coverages, with_hazards
+from hearthbook.plans.measures import covered_cases, with_hazards
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
 
@@ -73,7 +72,7 @@ def _policyholders(book: Book, learn_before: date) -> DataFrame:
     early = F.col("start_date") < F.lit(learn_before)
     held, later = (F.collect_set(F.when(period, F.col("coverage_id"))) for period in (early, ~early))
     baskets = (
-        lookup(listed_coverages(book), book["case_portal"], "case_id", "inner")
+        covered_cases(book)
         .groupBy("customer_id")
         .agg(held.alias("held"), F.array_except(later, held).alias("bought_later"))
         .where(F.size("held") > 0)

@@ -40,6 +40,12 @@ def stored_keys(book: Book, table: Table) -> DataFrame:
     return book[table.name].select(*(comparable(table, part) for part in table.key)).distinct()
 
 
+def repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """The whole keys that several of ``rows`` have, with their number of ``copies``."""
+    keys = rows.select(*(comparable(table, part) for part in table.key)).dropna()
+    return keys.groupBy(*table.key).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
 def flag(rows: DataFrame, broken: Column, fault: str) -> DataFrame:
     """Give ``fault`` to the rows where ``broken`` is true and no earlier fault is recorded."""
     found = F.when(broken, fault)
@@ -59,8 +65,7 @@ def check_lengths(rows: DataFrame, table: Table) -> DataFrame:
 def check_unique(rows: DataFrame, table: Table) -> DataFrame:
     """'repeated_key': several rows that have passed so far share a key; all of them fail."""
     passing = rows.where(F.col(FAULT).isNull()) if FAULT in rows.columns else rows
-    counts = passing.groupBy(*(comparable(table, part) for part in table.key)).count()
-    return _flag_listed(rows, table, counts.where(F.col("count") > 1).drop("count"), "repeated_key")
+    return _flag_listed(rows, table, repeated_keys(passing, table).drop("copies"), "repeated_key")
 
 
 def check_not_stored(rows: DataFrame, table: Table, book: Book) -> DataFrame:

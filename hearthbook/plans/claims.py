@@ -14,6 +14,7 @@ from hearthbook.operators.ordered import previous_row, running_total, top_rows
 from hearthbook.operators.terms import covering_terms
 from hearthbook.plans.measures import claim_totals, with_total_paid
 from hearthbook.rules import VALUATION_DATE
+from hearthbook.schema import CASE_COVERAGE
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import materialise
 
@@ -103,7 +104,7 @@ def uncovered_payouts(book: Book) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), total("amount_paid").alias("total_paid"))
     )
     payouts = materialise(lookup(payouts, claims, "claim_id", "inner"))
-    cover = lookup(book["case_coverage"], cases, "case_id", "inner")
+    cover = lookup(book.without_copies(CASE_COVERAGE), cases, "case_id", "inner")
     carried = covering_terms(payouts, "claim_date", cover, ["house_id", "coverage_id"])
     insured = covering_terms(book["claim_history"], "claim_date", cases, ["house_id"])
     return (

@@ -59,7 +59,7 @@ def coverage_popularity(
     book = Book(spark, source)
     most_held = Window.partitionBy(*by).orderBy(F.desc("customer_count"))
     return (
-        holdings(book, book["case_portal"])
+        holdings(book)
         .join(segmented_customers(book, by, as_of), "customer_id")
         .groupBy(*by, "coverage_id")
         .agg(F.count("*").alias("customer_count"))
@@ -147,15 +147,14 @@ def coverage_take_up(book: Book, by: Sequence[str], as_of: date = VALUATION_DATE
 
     ``segment`` is a struct of the columns ``by``, so that null values still match in joins.
     """
-    cases = book["case_portal"]
     customers = segmented_customers(book, by, as_of).select("customer_id", F.struct(*by).alias("segment"))
     buyers = (
-        customers.join(cases.select("customer_id").distinct(), "customer_id")
+        customers.join(book["case_portal"].select("customer_id").distinct(), "customer_id")
         .groupBy("segment")
         .agg(F.count("*").alias("buyer_count"))
     )
     holders = (
-        customers.join(holdings(book, cases), "customer_id")
+        customers.join(holdings(book), "customer_id")
         .groupBy("segment", "coverage_id")
         .agg(F.count("*").alias("holder_count"))
     )

@@ -88,26 +88,26 @@ def with_security_count(houses: DataFrame, book: Book) -> DataFrame:
     return houses.withColumn("security_count", or_zero("security_count", "int"))
 
 
-def listed_coverages(book: Book) -> DataFrame:
-    """The rows of ``case_coverage``, repeats included, whose coverage is on offer."""
-    return lookup(book["case_coverage"], book["coverage_options"], "coverage_id", "left_semi")
-
-
 def offered_coverages(book: Book) -> Column:
     """The ids of all coverages on offer, as an array; the list doesn't grow with the book."""
     return book["coverage_options"].agg(F.sort_array(F.collect_set("coverage_id"))).scalar()
 
 
 def coverage_baskets(book: Book) -> DataFrame:
-    """The ``basket`` of each ``case_id``: its distinct coverages, at most all that are on offer."""
-    return listed_coverages(book).groupBy("case_id").agg(F.collect_set("coverage_id").alias("basket"))
+    """The ``basket`` of each ``case_id``: its distinct coverages among those that are on offer."""
+    offered = lookup(book["case_coverage"], book["coverage_options"], "coverage_id", "left_semi")
+    return offered.groupBy("case_id").agg(F.collect_set("coverage_id").alias("basket"))
+
+
+def covered_cases(book: Book) -> DataFrame:
+    """One row for each case and each offered ``coverage_id`` on it."""
+    cases = book["case_portal"].join(coverage_baskets(book), "case_id")
+    return cases.withColumn("coverage_id", F.explode("basket")).drop("basket")
 
 
-def holdings(book: Book, cases: DataFrame) -> DataFrame:
-    """The distinct pairs of ``customer_id`` and ``coverage_id`` that ``cases`` give."""
-    owners = cases.select("case_id", "customer_id").where(F.col("customer_id").isNotNull())
-    held = lookup(listed_coverages(book), owners, "case_id", "inner")
-    return held.select("customer_id", "coverage_id").distinct()
+def holdings(book: Book) -> DataFrame:
+    """The distinct pairs of ``customer_id`` and ``coverage_id`` over all cases."""
+    return covered_cases(book).select("customer_id", "coverage_id").distinct()
 
 
 def channels(book: Book) -> DataFrame:

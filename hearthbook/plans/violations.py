@@ -6,7 +6,7 @@ Unlike the audits, which add context, these name the offending rows in one commo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,58 +21,74 @@ from hearthbook.sources.book import Book, Source
 _TABLES = (*EXTRACTS, SECURITY_SYSTEM)
 
 
-def violations(book: Book, tables: Iterable[Table], check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
-    """The keys of the stored rows of ``tables`` that ``check`` finds a fault in."""
+def _offenders(checked: Mapping[Table, DataFrame]) -> DataFrame:
+    """The keys of the rows with a ``fault``. A row may stand for several ``copies``."""
 
-    def offenders(table: Table) -> DataFrame:
+    def named(table: Table, rows: DataFrame) -> DataFrame:
         parts = (F.coalesce(comparable(table, part).cast("string"), F.lit("")) for part in table.key)
-        return check(book[table.name], table).select(
-            F.lit(table.name).alias("table_name"), F.concat_ws("/", *parts).alias("row_key"), F.col(FAULT).alias("rule")
+        return rows.where(F.col(FAULT).isNotNull()).select(
+            F.lit(table.name).alias("table_name"),
+            F.concat_ws("/", *parts).alias("row_key"),
+            F.col(FAULT).alias("rule"),
+            "copies" if "copies" in rows.columns else F.lit(1).alias("copies"),
         )
 
-    found = stack(offenders(table) for table in tables).where(F.col("rule").isNotNull())
-    return found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
+    found = stack(named(table, rows) for table, rows in checked.items())
+    return found.groupBy("table_name", "row_key", "rule").agg(F.sum("copies").alias("row_count"))
+
+
+def _repeated(book: Book, key_length: int) -> DataFrame:
+    def repeats(table: Table) -> DataFrame:
+        return constraints.repeated_keys(book[table.name], table).withColumn(FAULT, F.lit("repeated_key"))
+
+    return _offenders({table: repeats(table) for table in _TABLES if len(table.key) == key_length})
 
 
 def missing_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the rows in which part of the key is null."""
-    return violations(Book(spark, source), _TABLES, constraints.check_not_null)
+    book = Book(spark, source)
+    return _offenders({table: constraints.check_not_null(book[table.name], table) for table in _TABLES})
 
 
 def repeated_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Find the rows that share a one-column key."""
-    tables = [table for table in _TABLES if len(table.key) == 1]
-    return violations(Book(spark, source), tables, constraints.check_unique)
+    return _repeated(Book(spark, source), key_length=1)
 
 
 def repeated_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Find the rows that share a two-column key."""
-    tables = [table for table in _TABLES if len(table.key) == 2]
-    return violations(Book(spark, source), tables, constraints.check_unique)
+    return _repeated(Book(spark, source), key_length=2)
 
 
 def dangling_links(spark: SparkSession, source: Source) -> DataFrame:
     """Find the rows with a link that leads to no parent."""
     book = Book(spark, source)
-    tables = [table for table in _TABLES if table.parents]
-    return violations(book, tables, lambda rows, table: constraints.check_links(rows, table, book))
+
+    def checked(table: Table) -> DataFrame:
+        rows = book[table.name]
+        if table.may_repeat:
+            needed = dict.fromkeys([*table.key, *(parent.id_column for parent in table.parents)])
+            rows = rows.groupBy(*needed).agg(F.count("*").alias("copies"))
+        return constraints.check_links(rows, table, book)
+
+    return _offenders({table: checked(table) for table in _TABLES if table.parents})
 
 
 def barred_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Find the addresses that the crime rule would refuse."""
     book = Book(spark, source)
-    return violations(book, [ADDRESS], lambda rows, _: constraints.check_high_crime(rows, book))
+    return _offenders({ADDRESS: constraints.check_high_crime(book[ADDRESS.name], book)})
 
 
 def barred_cases(spark: SparkSession, source: Source) -> DataFrame:
     """Find the cases that the claim-history rule would refuse today."""
     book = Book(spark, source)
-    return violations(book, [CASE], lambda rows, _: constraints.check_claim_history(rows, book))
+    return _offenders({CASE: constraints.check_claim_history(book[CASE.name], book)})
 
 
 def zero_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find the payments that the rule against zero amounts would refuse."""
-    return violations(Book(spark, source), [PAYMENT], lambda rows, _: constraints.check_zero_amount(rows))
+    return _offenders({PAYMENT: constraints.check_zero_amount(Book(spark, source)[PAYMENT.name])})
 
 
 def unfit_values(spark: SparkSession, source: Source) -> DataFrame:

@@ -43,14 +43,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, safe from a lost executor.
 
     This cuts the lineage as ``checkpoint()`` does, but later steps read only the columns they need
     and plan their joins by the true size. A checkpoint keeps the old size estimate, whose number
     of digits multiplies with every pass of a loop until planning takes longer than the work.
+
+    The table is read back in the session ``spark``, by default that of ``rows``.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     scratch = _scratch_path.get() or f"{shared_folder(spark)}/hearthbook/scratch"
     path = f"{scratch}/{uuid.uuid4().hex}"
     rows.write.parquet(path)

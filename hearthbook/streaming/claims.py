@@ -11,12 +11,12 @@ from hearthbook.operators.ordered import top_rows
 from hearthbook.rules import CLAIM_LIMIT, has_too_many_claims
 from hearthbook.sources.storage import job_folder
 from hearthbook.streaming.live_table import LiveTable
-from hearthbook.streaming.runner import RunningJob, journal, start
+from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 
 
 def _claims_on_houses(claims: DataFrame) -> DataFrame:
     on_houses = claims.where(F.col("house_id").isNotNull())
-    return on_houses.select("house_id", "recorded_at", "claim_id").dropDuplicates(["claim_id"])
+    return first_arrivals(on_houses.select("house_id", "recorded_at", "claim_id"), ["claim_id"])
 
 
 def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: str | None = None) -> RunningJob:
@@ -27,7 +27,6 @@ def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: s
     """
     folder = job_folder(claims.sparkSession, output, "claim_limit_alerts")
     claims = _claims_on_houses(claims)
-    arrivals = journal(folder, claims)
     houses = LiveTable(
         folder,
         "houses",
@@ -41,8 +40,7 @@ def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: s
         key=["house_id"],
     )
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        arrived = arrivals.write(number, increment)
+    def on_increment(arrived: DataFrame, number: int) -> None:
         known = houses.read(before=number, among=arrived.select("house_id"))
         contenders = stack([arrived, known.select("house_id", F.inline("earliest"))])
         earliest = top_rows(contenders, ["house_id"], ["recorded_at", "claim_id"], CLAIM_LIMIT + 1, "rank")
@@ -72,7 +70,6 @@ def claim_bursts(
     """
     folder = job_folder(claims.sparkSession, output, "claim_bursts", gap_days)
     claims = _claims_on_houses(claims)
-    arrivals = journal(folder, claims)
     bursts = LiveTable(
         folder,
         "bursts",
@@ -87,8 +84,7 @@ def claim_bursts(
     in_time = Window.partitionBy("house_id").orderBy("first_at")
     latest_before = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        arrived = arrivals.write(number, increment)
+    def on_increment(arrived: DataFrame, number: int) -> None:
         booked = F.col("recorded_at")
         periods = (
             arrived.withColumns({"first_at": booked, "last_at": booked, "claim_count": F.lit(1)})
@@ -128,8 +124,8 @@ def claim_first_payment(
     payouts = payments.where((F.col("amount_paid") > 0) & F.col("claim_id").isNotNull())
     payouts = payouts.select("claim_id", "payment_id", "amount_paid", "recorded_at")
     filed = claims.select("claim_id", F.col("recorded_at").alias("filed_at"))
-    events = stack([filed, payouts]).dropDuplicates(["claim_id", "payment_id"])
-    arrivals, waiting = journal(folder, events), LiveTable(folder, "waiting", payouts.schema)
+    events = first_arrivals(stack([filed, payouts]), ["claim_id", "payment_id"])
+    waiting = LiveTable(folder, "waiting", payouts.schema)
     matches = LiveTable(
         folder,
         "matches",
@@ -139,8 +135,7 @@ def claim_first_payment(
     )
     deadline = F.col("filed_at") + F.make_dt_interval(F.lit(within_days))
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        arrived = arrivals.write(number, increment)
+    def on_increment(arrived: DataFrame, number: int) -> None:
         new_claims = arrived.where(F.col("payment_id").isNull()).select(*filed.columns)
         new_payouts = arrived.where(F.col("payment_id").isNotNull()).select(*payouts.columns)
         touched = stack([matches.read(before=number, among=new_payouts.select("claim_id")), new_claims])
@@ -176,7 +171,7 @@ def daily_payouts(payments: DataFrame, output: str | None = None, *, every: str
     pay_date = F.col("recorded_at").cast("date").alias("pay_date")
     days = (
         payments.select("payment_id", pay_date, "coverage_id", "amount_paid", status_class())
-        .dropDuplicates(["payment_id"])
+        .transform(first_arrivals, ["payment_id"])
         .groupBy("pay_date", "coverage_id")
         .agg(
             F.count("*").alias("payment_count"),

@@ -13,7 +13,7 @@ from hearthbook.schema import CUSTOMER, ENTRY_FEED
 from hearthbook.sources.book import Book, Source, publish_view
 from hearthbook.sources.storage import Folder, job_folder
 from hearthbook.streaming.live_table import LiveTable
-from hearthbook.streaming.runner import RunningJob, journal, start
+from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 
 _BEFORE_FIRST_INCREMENT = -1
 
@@ -33,8 +33,8 @@ def credit_upsert(
     """
     spark = feed.sparkSession
     folder = job_folder(spark, output, "credit_upsert", source)
-    updates = entries_for(feed, CUSTOMER, "update").dropDuplicates(["entry_id"])
-    arrivals, quarantine = journal(folder, updates), skipped_updates(folder)
+    updates = first_arrivals(entries_for(feed, CUSTOMER, "update"), ["entry_id"])
+    quarantine = skipped_updates(folder)
     scores = LiveTable(
         folder,
         "credit_scores",
@@ -46,8 +46,7 @@ def credit_upsert(
     # Null sorts first, so a stored score yields to an update that was scored on the same day.
     freshness = F.struct("credit_date", *ENTRY_ORDER, "credit_score")
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        arrived = arrivals.write(number, increment)
+    def on_increment(arrived: DataFrame, number: int) -> None:
         parsed = parse_entries(arrived, CUSTOMER)
         checked = flag(mark_matches(parsed, customers, "found"), ~F.col("found"), "missing_row")
         quarantine.write(number, checked.where(F.col(FAULT).isNotNull()))

@@ -17,7 +17,7 @@ from hearthbook.schema import CASE, CLAIM, MONEY, PAYMENT
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import Folder, job_folder, materialise
 from hearthbook.streaming.live_table import LiveTable
-from hearthbook.streaming.runner import RunningJob, journal, start
+from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 
 _PAYMENT_ENTRY = (
     "batch_id bigint, entry_id bigint, entered_at timestamp_ntz, claim_id bigint, coverage_id bigint, "
@@ -46,8 +46,8 @@ def payment_gate(
     """
     spark = feed.sparkSession
     book, folder = Book(spark, source), job_folder(spark, output, "payment_gate", source)
-    entries = entries_for(feed, PAYMENT, "insert").dropDuplicates(["entry_id"])
-    arrivals, payments, rejects = journal(folder, entries), booked_payments(folder), rejected_payments(folder)
+    entries = first_arrivals(entries_for(feed, PAYMENT, "insert"), ["entry_id"])
+    payments, rejects = booked_payments(folder), rejected_payments(folder)
     statements = LiveTable(
         folder,
         "statements",
@@ -55,8 +55,7 @@ def payment_gate(
         key=["batch_id"],
     )
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        arrived = arrivals.write(number, increment)
+    def on_increment(arrived: DataFrame, number: int) -> None:
         checked = materialise(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, book))
         counted = checked.withColumns({"entry_count": F.lit(1), "bad_count": F.col(FAULT).isNotNull().cast("int")})
         tallies = (
@@ -99,9 +98,9 @@ def enrolment_gate(
     events = (
         feed.where((F.col("change_kind") == "insert") & F.col("target_table").isin(CASE.name, CLAIM.name))
         .select("house_id", *ENTRY_ORDER, (F.col("target_table") == CLAIM.name).alias("is_claim"))
-        .dropDuplicates(["entry_id"])
+        .transform(first_arrivals, ["entry_id"])
     )
-    arrivals = journal(folder, events)
+    seen = LiveTable(folder, "events", events.schema)
     verdicts = LiveTable(
         folder,
         "verdicts",
@@ -109,10 +108,10 @@ def enrolment_gate(
         key=["entry_id"],
     )
 
-    def on_increment(increment: DataFrame, number: int) -> None:
-        arrived = arrivals.write(number, increment)
+    def on_increment(arrived: DataFrame, number: int) -> None:
+        seen.write(number, arrived)
         touched = arrived.groupBy("house_id").agg(F.min("entered_at").alias("changed_from"))
-        history = lookup(arrivals.read(before=number + 1), touched, "house_id", "inner")
+        history = lookup(seen.read(before=number + 1), touched, "house_id", "inner")
         revised = (
             running_total(history, ["house_id"], ENTRY_ORDER, F.col("is_claim").cast("int"), "reported")
             .where(F.col("entered_at") >= F.col("changed_from"))

@@ -16,13 +16,13 @@ _PART = re.compile(r"(changes|snapshot)_(-?\d+)\.parquet")
 
 
 class LiveTable:
-    """The rows that a stream has produced so far, optionally one per ``key``.
+    """The rows that a stream has produced so far: one per ``key``, or all of them if there is none.
 
     Parquet files can't be updated, so each increment writes only the rows it changes, and a read
     takes the newest version of every key. An increment that is run again after a stop finds its
     changes already there, and sees the table as it was with ``read(before=increment)``. Every
-    ``snapshot_every`` increments the whole table is written out, which keeps reads short; parts
-    older than the last snapshot but one are no longer read and may be expired.
+    ``snapshot_every`` increments a keyed table is written out whole, which keeps reads short; its
+    parts from before the last snapshot but one are no longer read and may be expired.
     """
 
     def __init__(
@@ -43,8 +43,7 @@ class LiveTable:
 
         ``among`` narrows it to the rows that have its values, in columns that never change.
         """
-        parts = self._parts(before)
-        versions = self._versions(parts)
+        versions = self._versions(self._parts(before))
         if among is not None:
             versions = lookup(versions, among.distinct(), among.columns, "left_semi")
         if self._key:
@@ -54,15 +53,11 @@ class LiveTable:
 
     def write(self, increment: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Take out the rows ``replacing``, put in ``rows``, and return those as they were stored."""
-        name = f"changes_{increment}"
         changes = self._stamped(rows, increment, live=True)
         if replacing is not None:
             changes = changes.union(self._stamped(replacing, increment, live=False))
-        if self._folder.has(name):
-            # The stream's own state is saved only if its increment is computed.
-            changes.write.format("noop").mode("append").save()
-        stored = self._folder.write(name, changes)
-        if len(self._parts(increment + 1)) > self._snapshot_every:
+        stored = self._folder.write(f"changes_{increment}", changes)
+        if self._key and len(self._parts(increment + 1)) > self._snapshot_every:
             whole = self.read(before=increment + 1)
             self._folder.write(f"snapshot_{increment}", self._stamped(whole, increment, live=True))
         return stored.where("_live").select(*self._schema.names)

@@ -6,15 +6,16 @@ job sets a watermark. The ids that have been seen stay in Spark's state store.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.schema import Table
-from hearthbook.sources.storage import Folder, scratch_space
-from hearthbook.streaming.live_table import LiveTable
+from hearthbook.sources.storage import Folder, materialise, scratch_space
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,20 @@ def read_stream(
     return reader.parquet(str(landing))
 
 
-def journal(folder: Folder, stream: DataFrame) -> LiveTable:
-    """The table ``arrivals``, for a job to store each increment in before it works on it.
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``stream`` whose ``key`` hasn't come before.
 
-    A stored increment is computed once however often it is used, and has a known size. Joins on
-    it also get adaptive execution and its handling of hot keys, which a stateful stream lacks.
+    On a stream, Spark shuffles every row to its state before dropping copies, so a flood of copies
+    would all go to one task. Each Arrow batch is therefore rid of its own copies first.
     """
-    return LiveTable(folder, "arrivals", stream.schema)
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table({"position": np.arange(batch.num_rows), **{part: batch[part] for part in key}})
+            firsts = keys.group_by(key, use_threads=False).aggregate([("position", "min")])
+            yield batch.take(firsts["position_min"].combine_chunks())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(list(key))
 
 
 def start(
@@ -58,13 +66,17 @@ def start(
 ) -> StreamingQuery:
     """Hand each increment and its number to ``on_increment``, resuming where ``folder`` left off.
 
+    The increment is materialised, so it is computed once and has a known size. It is handed over
+    in the job's session, because that of a stateful stream has no adaptive execution to split hot
+    keys. After a stop, the last increment may come again with the same number.
+
     The query looks for new rows at the interval ``every``, such as '1 minute'. Without one, it
     works through what has arrived and then ends.
     """
 
     def handle(increment: DataFrame, number: int) -> None:
         with scratch_space(folder.spark):
-            on_increment(increment, number)
+            on_increment(materialise(increment, folder.spark), number)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
