@@ -6,15 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthbook.rules import TEXT_LIMIT
-from hearthbook.schema import ID, MONEY, TEXT, Table
+from hearthbook.schema import ID, MOMENT, MONEY, TEXT, Table
 
 # How a value of each type must be written. Spark's casts alone would also take '1e3' or '2024'.
 _INTEGER = r"-?[0-9]+"
 _NUMBER = r"-?[0-9]{1,14}(\.[0-9]{1,4})?"
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SPELLINGS = {
     "int": _INTEGER,
     ID: _INTEGER,
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "date": _DAY,
+    MOMENT: _DAY + r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?",
     "double": _NUMBER,
     MONEY: _NUMBER,
 }

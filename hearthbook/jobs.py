@@ -1,41 +1,26 @@
 """The batch jobs by name.
 
-A job is a public function ``job(spark, source, ...) -> DataFrame`` whose other parameters all have
-defaults. Adding one to a module that is listed here also adds it to the command line.
+A job is a function ``job(spark, source, ...) -> DataFrame`` whose other parameters all have
+defaults. Adding one to a module of these three packages also adds it to the command line.
 """
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hearthbook.maintenance import deletes, inserts, load, replay, updates
-from hearthbook.models import anomalies, clusters, predictions, pricing, recommendations, relativities
-from hearthbook.plans import (
-    audits,
-    claims,
-    computed,
-    exposure,
-    finance,
-    investigations,
-    listings,
-    marketing,
-    policies,
-    rating,
-    reports,
-    summaries,
-    underwriting,
-    violations,
-)
-
-MODULES = (
-    *(load, inserts, updates, deletes, replay),
-    *(computed, reports, listings, summaries, audits, violations),
-    *(rating, underwriting, policies, claims, exposure, finance, marketing, investigations),
-    *(predictions, relativities, clusters, recommendations, anomalies, pricing),
-)
+from hearthbook import maintenance, models, plans
+
+_MODULES = [
+    importlib.import_module(module.name)
+    for package in (maintenance, plans, models)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    if not module.name.endswith("_sql")
+]
 
 
 def _is_job(function: Callable) -> bool:
@@ -46,7 +31,7 @@ def _is_job(function: Callable) -> bool:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in MODULES
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
 }

@@ -18,7 +18,7 @@ from hearthbook.operators.constraints import (
     stored_keys,
 )
 from hearthbook.operators.joins import stack
-from hearthbook.plans.computed import publish_views
+from hearthbook.plans.computed import Directory, publish_views
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.schema import (
     ADDRESS,
@@ -63,7 +63,7 @@ def database_build(
     source: Source,
     output: str | None = None,
     *,
-    directory: DataFrame | None = None,
+    directory: Directory = None,
     as_of: date | datetime | None = VALUATION_DATE,
 ) -> DataFrame:
     """Load the raw extracts into typed, checked tables, parents first, and publish the views.

@@ -24,7 +24,7 @@ from hearthbook.operators.constraints import (
     stored_keys,
 )
 from hearthbook.operators.joins import lookup, mark_matches
-from hearthbook.schema import TEXT, Table, children_of
+from hearthbook.schema import CODE_LIST, TEXT, Table, children_of
 from hearthbook.sources.book import Book, conform
 from hearthbook.sources.storage import materialise
 
@@ -71,7 +71,10 @@ def update(book: Book, table: Table, changes: DataFrame) -> DataFrame:
     giving one key twice is refused.
     """
     changed = [name for name in changes.columns if name not in table.key]
-    changes = lookup(_converted(changes, table), stored_keys(book, table), table.key, "left_semi")
+    if not changed or not set(table.key) <= set(changes.columns):
+        raise ValueError(f"an update of {table.name} takes {list(table.key)} and at least one other column")
+    changes = mark_matches(_converted(changes, table), stored_keys(book, table), "_stored")
+    changes = changes.where(F.col("_stored") | F.col(FAULT).isNotNull())
     checked = check_business_rule(check_links(check_unique(changes, table), table, book), table, book)
     new_values = _require_sound(checked, table).select(_row_key(table), F.struct(*changed).alias("_new"))
     merged = {name: F.when(F.col("_new").isNull(), F.col(name)).otherwise(F.col("_new")[name]) for name in changed}
@@ -81,6 +84,8 @@ def update(book: Book, table: Table, changes: DataFrame) -> DataFrame:
 
 def delete(book: Book, table: Table, keys: DataFrame) -> DataFrame:
     """The table without the rows that have ``keys``; refused as 'in_use' if another links to one."""
+    if table is CODE_LIST:
+        raise ValueError("delete from coverage_options or customer_source, whose links are declared")
     doomed = conform(keys.select(*table.key), table).select(*(comparable(table, part) for part in table.key))
     doomed = doomed.distinct().join(stored_keys(book, table), list(table.key), "left_semi")
     doomed = doomed.withColumn(FAULT, F.lit(None).cast(TEXT))

@@ -47,6 +47,14 @@ def mark_matches(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     return marked.withColumn(name, F.col(name).isNotNull())
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` whose values are among ``keys``.
+
+    A large table that few rows are to be looked up in needn't be shuffled if it is narrowed first.
+    """
+    return lookup(table, keys.distinct(), keys.columns, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -23,14 +23,17 @@ from hearthbook.rules import VALUATION_DATE, has_too_many_claims
 from hearthbook.schema import EMAIL_DIRECTORY, EMBEDDED, EXTRACTS, ID, MONEY, TEXT
 from hearthbook.sources.book import Book, Source, conform, empty_table, publish_view
 
+# An e-mail directory from another system: its rows or its name in a catalog. None is the source's own.
+Directory = DataFrame | str | None
 
-def directory_of(book: Book, directory: DataFrame | None) -> DataFrame:
+
+def directory_of(book: Book, directory: Directory) -> DataFrame:
     """The e-mail directory that the caller supplies from another system, or else the book's.
 
     It isn't the insurer's own table, so a book may lack it. Nobody is listed then.
     """
     if directory is not None:
-        return conform(directory, EMAIL_DIRECTORY)
+        return conform(book.spark.table(directory) if isinstance(directory, str) else directory, EMAIL_DIRECTORY)
     if EMAIL_DIRECTORY.name in book:
         return book[EMAIL_DIRECTORY.name]
     logging.getLogger(__name__).warning("no e-mail directory was given; all addresses will be empty")
@@ -63,7 +66,7 @@ def customer_computed_columns(
     spark: SparkSession,
     source: Source,
     *,
-    directory: DataFrame | None = None,
+    directory: Directory = None,
     as_of: date | datetime | None = VALUATION_DATE,
 ) -> DataFrame:
     """Give every customer an e-mail address from an outside directory, and an age.
@@ -97,7 +100,7 @@ def house_claim_count(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def register_lookups(
-    book: Book, directory: DataFrame | None = None, as_of: date | datetime | None = VALUATION_DATE
+    book: Book, directory: Directory = None, as_of: date | datetime | None = VALUATION_DATE
 ) -> None:
     """Make five lookups callable in the session's SQL.
 
@@ -141,7 +144,7 @@ def _register_lookup(
 def publish_views(
     spark: SparkSession,
     source: Source,
-    directory: DataFrame | None = None,
+    directory: Directory = None,
     as_of: date | datetime | None = VALUATION_DATE,
 ) -> None:
     """Publish ``customers``, ``houses`` and both reports as views over ``source``."""
@@ -153,7 +156,7 @@ def publish_views(
 def open_for_sql(
     spark: SparkSession,
     source: Source,
-    directory: DataFrame | None = None,
+    directory: Directory = None,
     as_of: date | datetime | None = VALUATION_DATE,
 ) -> None:
     """Make the insurer's tables, the views and the five lookups available to ``spark.sql``."""

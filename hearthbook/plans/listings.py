@@ -13,7 +13,13 @@ from hearthbook.functions.text import cut_to_limit
 from hearthbook.maintenance.feed import entries_for, parse_entries
 from hearthbook.operators.constraints import FAULT
 from hearthbook.operators.joins import lookup, lookup_value
-from hearthbook.plans.computed import customer_computed_columns, directory_of, house_possession_value, with_email
+from hearthbook.plans.computed import (
+    Directory,
+    customer_computed_columns,
+    directory_of,
+    house_possession_value,
+    with_email,
+)
 from hearthbook.plans.measures import channels
 from hearthbook.rules import CRIME_LIMIT, VALUATION_DATE, is_zero_payment
 from hearthbook.schema import HOUSE, MONEY, PAYMENT, POSSESSION, SECURITY_SYSTEM
@@ -30,9 +36,9 @@ def installed_systems(spark: SparkSession, source: Source) -> DataFrame:
     return Book(spark, source)[SECURITY_SYSTEM.name]
 
 
-def directory_rows(spark: SparkSession, source: Source, *, catalog_table: str | None = None) -> DataFrame:
-    """List the outside e-mail directory, from ``catalog_table`` if another database holds it."""
-    return directory_of(Book(spark, source), spark.table(catalog_table) if catalog_table else None)
+def directory_rows(spark: SparkSession, source: Source, *, directory: Directory = None) -> DataFrame:
+    """List the outside e-mail directory, which another database may hold."""
+    return directory_of(Book(spark, source), directory)
 
 
 def shortened_emails(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,7 +58,7 @@ def contact_list(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def customer_emails(spark: SparkSession, source: Source, *, directory: DataFrame | None = None) -> DataFrame:
+def customer_emails(spark: SparkSession, source: Source, *, directory: Directory = None) -> DataFrame:
     """List each customer's e-mail address: '' if there is none, null if the directory disagrees."""
     book = Book(spark, source)
     return with_email(book["customer_info"], directory_of(book, directory)).select("customer_id", "email_address")

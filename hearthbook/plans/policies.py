@@ -13,7 +13,7 @@ from hearthbook.maintenance.feed import credit_readings, entries_for, parse_entr
 from hearthbook.operators.graphs import chain_roots
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.terms import count_in_terms
-from hearthbook.plans.computed import directory_of, with_email
+from hearthbook.plans.computed import Directory, directory_of, with_email
 from hearthbook.plans.measures import losses
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.schema import CUSTOMER
@@ -129,7 +129,7 @@ def renewal_notices(
     *,
     as_of: date = VALUATION_DATE,
     notice_days: int = 60,
-    directory: DataFrame | None = None,
+    directory: Directory = None,
 ) -> DataFrame:
     """Write the table ``notices``: whom to contact about cases that end soon and aren't renewed.
 

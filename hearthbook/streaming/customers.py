@@ -42,16 +42,16 @@ def credit_upsert(
         key=["customer_id"],
     )
     stored = Book(spark, source)[CUSTOMER.name].withColumns(dict.fromkeys(ENTRY_ORDER, F.lit(None)))
-    customers = scores.write(_BEFORE_FIRST_INCREMENT, stored).select("customer_id")
+    scores.write(_BEFORE_FIRST_INCREMENT, stored)
     # Null sorts first, so a stored score yields to an update that was scored on the same day.
     freshness = F.struct("credit_date", *ENTRY_ORDER, "credit_score")
 
     def on_increment(arrived: DataFrame, number: int) -> None:
+        current = scores.read(before=number, among=arrived.select("customer_id"))
         parsed = parse_entries(arrived, CUSTOMER)
-        checked = flag(mark_matches(parsed, customers, "found"), ~F.col("found"), "missing_row")
+        checked = flag(mark_matches(parsed, current.select("customer_id"), "found"), ~F.col("found"), "missing_row")
         quarantine.write(number, checked.where(F.col(FAULT).isNotNull()))
         offered = credit_readings(parsed).groupBy("customer_id").agg(F.max(freshness).alias("offered"))
-        current = scores.read(before=number, among=arrived.select("customer_id"))
         fresher = current.join(offered, "customer_id").where(F.col("offered") > freshness)
         scores.write(number, fresher.select("customer_id", "offered.*"))
 

@@ -9,7 +9,7 @@ from hearthbook.functions.money import MONEY_TOTAL, or_zero, total
 from hearthbook.maintenance.feed import ENTRY_ORDER, entries_for, parse_entries
 from hearthbook.maintenance.inserts import check_new_rows
 from hearthbook.operators.constraints import FAULT
-from hearthbook.operators.joins import lookup, mark_matches, stack
+from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.plans.measures import claim_counts
 from hearthbook.rules import CLAIM_LIMIT
@@ -56,7 +56,10 @@ def payment_gate(
     )
 
     def on_increment(arrived: DataFrame, number: int) -> None:
-        checked = materialise(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, book))
+        parents = {
+            parent.name: narrowed(book[parent.name], arrived.select(parent.id_column)) for parent in PAYMENT.parents
+        }
+        checked = materialise(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, Book(spark, parents)))
         counted = checked.withColumns({"entry_count": F.lit(1), "bad_count": F.col(FAULT).isNotNull().cast("int")})
         tallies = (
             stack([statements.read(before=number, among=arrived.select("batch_id")), counted])
@@ -115,7 +118,7 @@ def enrolment_gate(
         revised = (
             running_total(history, ["house_id"], ENTRY_ORDER, F.col("is_claim").cast("int"), "reported")
             .where(F.col("entered_at") >= F.col("changed_from"))
-            .transform(lookup, stored, "house_id")
+            .transform(lookup, narrowed(stored, arrived.select("house_id")), "house_id")
         )
         applications = (
             stack([revised, arrived.where(F.col("house_id").isNull())])

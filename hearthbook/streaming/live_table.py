@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import narrowed
 from hearthbook.sources.storage import Folder
 
 _PART = re.compile(r"(changes|snapshot)_(-?\d+)\.parquet")
@@ -45,7 +45,7 @@ class LiveTable:
         """
         versions = self._versions(self._parts(before))
         if among is not None:
-            versions = lookup(versions, among.distinct(), among.columns, "left_semi")
+            versions = narrowed(versions, among)
         if self._key:
             newest = F.max_by(F.struct(*self._schema.names, "_live"), F.struct("_increment", "_live"))
             versions = versions.groupBy(*self._key).agg(newest.alias("row")).select("row.*").where("_live")

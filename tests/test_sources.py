@@ -37,7 +37,7 @@ def test_a_table_of_its_own_takes_the_place_of_an_embedded_one(spark):
 def test_the_directory_can_come_from_the_catalog(spark):
     # The address is made up for the test.
     frame(spark, [(4, "a@example.test")], entity_id="int", email_address="string").createOrReplaceTempView("crm_mail")
-    assert rows_of(directory_rows(spark, {}, catalog_table="crm_mail")) == [(4, "a@example.test")]
+    assert rows_of(directory_rows(spark, {}, directory="crm_mail")) == [(4, "a@example.test")]
 
 
 def test_a_table_is_written_once_and_only_whole(spark, tmp_path):

@@ -36,7 +36,7 @@ def typed_in(spark, **values):
     [
         (ADDRESS, {"zipcode": ["00064", "00000", None], "city": ["x" * 40] * 3}),
         (CASE, {"house_id": ["5", None], "start_date": ["2024-01-02"] * 2, "end_date": ["2014-01-01"] * 2}),
-        (CLAIM, {"house_id": ["6", "6"]}),
+        (CLAIM, {"house_id": ["6", "6"], "recorded_at": ["2024-01-01", "2024-01-01 10:30:00"]}),
         (PAYMENT, {"amount_paid": ["0.0001", "-5", None]}),
         (POSSESSION, {"house_id": ["6", "5"], "item_name": ["lamp", "Lamp"]}),
     ],
@@ -112,6 +112,13 @@ def test_an_update_is_held_to_the_business_rules(spark, book):
         update(book, ADDRESS, typed_in(spark, address_id=["7"], zipcode=["00065"]))
 
 
+def test_an_update_with_an_unreadable_or_absent_key_is_not_passed_over(spark, book):
+    with pytest.raises(StatementRefused, match="domain"):
+        update(book, PAYMENT, typed_in(spark, payment_id=["one"], amount_paid=["5"]))
+    with pytest.raises(ValueError, match="payment_id"):
+        update(book, PAYMENT, typed_in(spark, amount_paid=["5"]))
+
+
 def test_only_rows_that_nothing_links_to_can_be_deleted(spark, book):
     assert rows_of(delete(book, HOUSE, typed_in(spark, house_id=["9", "77"])).select("house_id")) == [(5,), (6,)]
     for table, keys in ((HOUSE, {"house_id": ["9", "6"]}), (COMMUNITY, {"zipcode": ["00064"]})):
