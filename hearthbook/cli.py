@@ -93,7 +93,7 @@ def _batch_run(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFr
 
 def _sql_run(arguments: argparse.Namespace) -> Callable[[SparkSession], DataFrame]:
     def run(spark: SparkSession) -> DataFrame:
-        open_for_sql(spark, arguments.source, as_of=arguments.as_of)
+        open_for_sql(spark, arguments.source, arguments.directory, arguments.as_of)
         return spark.sql(arguments.query)
 
     return run
@@ -138,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[common], help="query the tables, views and lookups")
     sql.add_argument("source", help=source_help)
     sql.add_argument("query")
+    sql.add_argument("--directory", help="path or catalog name of the e-mail directory, if the source has none")
     sql.add_argument("--as-of", type=datetime.fromisoformat, help="time that ages refer to; by default now")
 
     stream = commands.add_parser("stream", parents=[common, settable], help="run a streaming job")

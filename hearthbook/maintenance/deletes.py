@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import or_zero
 from hearthbook.maintenance.feed import entries_for
 from hearthbook.operators.constraints import accept_whole_batches, stored_keys
-from hearthbook.operators.joins import lookup, mark_matches, stack
+from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
 from hearthbook.schema import CASE, CLAIM, CUSTOMER, HOUSE, Table, children_of
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
@@ -23,6 +23,11 @@ def _named_rows(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({"target_table": F.lit(table.name), "row_id": F.col(table.id_column)})
 
 
+def _ids_in(named: DataFrame, table: Table) -> DataFrame:
+    """The ids of those of the ``named`` rows that belong to ``table``."""
+    return named.where(F.col("target_table") == table.name).select(F.col("row_id").alias(table.id_column))
+
+
 def dependants(book: Book, wanted: DataFrame) -> DataFrame:
     """For the ``wanted`` rows that others link to: ``child_rows`` and the tables ``blocked_by``.
 
@@ -30,11 +35,10 @@ def dependants(book: Book, wanted: DataFrame) -> DataFrame:
     """
 
     def links(child: Table, parent: Table) -> DataFrame:
-        identity = child.key if child.numbered else child.columns
-        children = _named_rows(book[child.name], parent).select(*_ROW, *identity)
-        children = lookup(children, wanted, _ROW, "left_semi")
+        identity = [*child.key, parent.id_column] if child.numbered else child.columns
+        children = narrowed(book[child.name].select(*identity), _ids_in(wanted, parent))
         children = children.distinct() if child.may_repeat else children
-        return children.select(*_ROW, F.lit(child.name).alias("child_table"))
+        return _named_rows(children, parent).select(*_ROW, F.lit(child.name).alias("child_table"))
 
     return (
         stack(links(child, parent) for parent in DELETABLE for child in children_of(parent))
@@ -45,8 +49,7 @@ def dependants(book: Book, wanted: DataFrame) -> DataFrame:
 
 def without_rows(stored: DataFrame, table: Table, deleted: DataFrame) -> DataFrame:
     """``stored`` less the rows that ``deleted`` names by ``target_table`` and ``row_id``."""
-    ids = deleted.where(F.col("target_table") == table.name).select(F.col("row_id").alias(table.id_column))
-    return lookup(stored, ids.distinct(), table.id_column, "left_anti")
+    return lookup(stored, _ids_in(deleted, table).distinct(), table.id_column, "left_anti")
 
 
 def restricted_delete(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -62,7 +65,7 @@ def restricted_delete(spark: SparkSession, source: Source, output: str | None =
     requests = stack(_named_rows(entries_for(book["entry_feed"], table, "delete"), table) for table in DELETABLE)
     stored = stack(_named_rows(stored_keys(book, table), table).select(*_ROW) for table in DELETABLE)
     requests = materialise(mark_matches(requests.select("entry_id", "batch_id", *_ROW).distinct(), stored, "found"))
-    wanted = materialise(requests.where("found").select(*_ROW).distinct())
+    wanted = requests.where("found")
 
     blocked = F.col("child_rows") > 0
     counted = lookup(requests, dependants(book, wanted), _ROW).withColumn("child_rows", or_zero("child_rows"))

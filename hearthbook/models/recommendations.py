@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +57,7 @@ def coverage_recommendations(
         "customer_id", (F.col("position") + 1).alias("suggestion_rank"), "pick.coverage_id", "pick.score"
     )
     purchases = F.sum(F.size("bought_later"))
-    evaluation = ranked.agg(
+    evaluation = ranked.where(F.size("bought_later") > 0).agg(
         F.lit("share_of_later_purchases").alias("measure"),
         or_zero(purchases).alias("test_rows"),
         *(
@@ -103,14 +104,13 @@ def _fit_scores(holders: DataFrame, coverage_count: int) -> tuple[Column, Column
     precision = np.linalg.inv(correlation + np.eye(len(mean)) * _SHRINKAGE_ROWS / rows)
     weights = -precision / np.diag(precision)[:, None] * spread[:, None] / spread[None, :]
     np.fill_diagonal(weights, 0.0)
-    regressions = np.column_stack([weights, mean - weights @ mean])[:coverage_count]
+    weights, shares = weights[:coverage_count], mean[:coverage_count]
 
-    def score(regression: Column) -> Column:
-        products = F.zip_with(regression, F.array_append("profile", 1.0), lambda weight, value: weight * value)
-        return F.round(F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product), 9)
+    @F.pandas_udf("array<double>")
+    def scores(profiles: pd.Series) -> pd.Series:
+        return pd.Series(list(((np.stack(profiles) - mean) @ weights.T + shares).round(9)))
 
-    table = F.from_json(F.lit(str(regressions.tolist())), "array<array<double>>")
-    return F.lit(mean[:coverage_count].round(12)), F.transform(table, score)
+    return F.lit(shares.round(12)), scores("profile")
 
 
 def _best_unheld(coverages: Sequence[int], scores: Column, count: int) -> Column:

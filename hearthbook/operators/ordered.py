@@ -30,7 +30,8 @@ def running_total(
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     handed = _hand_overs(sliced, F.sum(name), F.sum(_SUMMARY).over(earlier_slices))
     return (
-        sliced.withColumn(name, F.sum(name).over(so_far))
+        _slice_per_task(sliced)
+        .withColumn(name, F.sum(name).over(so_far))
         .join(handed, [_GROUP, _SLICE], "left")
         .withColumn(name, F.col(name) + F.coalesce(_HANDED, F.lit(0)))
         .drop(_GROUP, _SLICE, _HANDED)
@@ -63,7 +64,8 @@ def previous_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     sliced = _sliced(rows, keys, order)
     handed = _hand_overs(sliced, F.max(row), F.lag(_SUMMARY).over(_across_slices()))
     return (
-        sliced.withColumn(name, F.lag(row).over(_within_slice(keys, order)))
+        _slice_per_task(sliced)
+        .withColumn(name, F.lag(row).over(_within_slice(keys, order)))
         .join(handed, [_GROUP, _SLICE], "left")
         .withColumn(name, F.coalesce(name, _HANDED))
         .drop(_GROUP, _SLICE, _HANDED)
@@ -92,6 +94,12 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return sliced.withColumn(_GROUP, F.struct(*keys)) if keys else sliced
 
 
+def _slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Hashing would give some tasks several slices and others none. Each was stored as one file."""
+    tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
+    return sliced.repartitionById(tasks, _SLICE)
+
+
 def _hand_overs(sliced: DataFrame, summary: Column, handed: Column) -> DataFrame:
     summaries = sliced.groupBy(_GROUP, _SLICE).agg(summary.alias(_SUMMARY))
     # A sum of sums would widen a decimal until adding to it costs decimal places.

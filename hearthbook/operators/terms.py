@@ -138,22 +138,27 @@ def covering_terms(
     cut into blocks instead. Within a block, a term either lasts to the block's end, and is found
     by sweeping forward, or has run since its start, and is found by sweeping backward.
     """
-    asked = events.select(*keys, F.unix_date(day).alias("day")).dropna()
+    asked = events.select(*keys, F.unix_date(day).alias("day")).dropna().distinct()
     pieces = _block_pieces(terms, asked, keys, F.lit(0) if best is None else best)
-    block = [*keys, _block_of("day")]
+    block = [*keys, "block"]
     sweeps = {
         "onward": _so_far(block, F.asc("day")),
         "backward": _so_far(block, F.desc("day")),
         "alone": Window.partitionBy(*block).orderBy(F.desc("day")).rowsBetween(0, 0),
     }
-    reaches = {reach: F.col("reach") == reach for reach in sweeps}
+
+    def of_reach(reach: str, column: str) -> Column:
+        return F.when(F.col("reach") == reach, F.col(column))
+
     days = (
         stack([pieces, asked])
-        .groupBy(*keys, "day")
+        .withColumn("block", _block_of("day"))
+        .repartition(*block)
+        .groupBy(*block, "day")
         .agg(
             F.bool_or(F.col("reach").isNull()).alias("asked"),
-            *(F.count_if(test).alias(f"{reach}_terms") for reach, test in reaches.items()),
-            *(F.max(F.when(test, F.col("best"))).alias(reach) for reach, test in reaches.items()),
+            *(or_zero(F.sum(of_reach(reach, "copies"))).alias(f"{reach}_terms") for reach in sweeps),
+            *(F.max(of_reach(reach, "best")).alias(reach) for reach in sweeps),
         )
     )
     found = {
@@ -173,11 +178,10 @@ def _block_pieces(terms: DataFrame, asked: DataFrame, keys: Sequence[str], best:
     A short term that touches neither end of its block gives one piece for each of its days.
     """
     blocks = asked.groupBy(*keys).agg(F.collect_set(_block_of("day")).alias("blocks"))
-    spans = _usable(terms, keys).select(
-        *keys,
-        F.unix_date("start_date").alias("first"),
-        F.unix_date("end_date").alias("last"),
-        best.alias("best"),
+    spans = (
+        _usable(terms, keys)
+        .groupBy(*keys, F.unix_date("start_date").alias("first"), F.unix_date("end_date").alias("last"))
+        .agg(F.count("*").alias("copies"), F.max(best).alias("best"))
     )
     touched = F.filter("blocks", lambda block: block.between(_block_of("first"), F.col("last")))
     to_block_end = F.col("last") >= F.col("block") + (_BLOCK_DAYS - 1)
@@ -189,9 +193,9 @@ def _block_pieces(terms: DataFrame, asked: DataFrame, keys: Sequence[str], best:
         .otherwise(F.sequence("first", "last"))
     )
     return (
-        lookup(spans, blocks, keys, "inner")
+        spans.join(blocks, list(keys))
         .withColumn("block", F.explode(touched))
-        .select(*keys, "best", reach.alias("reach"), F.explode(days).alias("day"))
+        .select(*keys, "copies", "best", reach.alias("reach"), F.explode(days).alias("day"))
     )
 
 

@@ -155,13 +155,11 @@ def pending_payment_aging(
     book = Book(spark, source)
     waited = F.datediff(F.lit(as_of), F.to_date("recorded_at"))
     age_band = (
-        F.when(waited <= 30, "1-30").when(waited <= 90, "31-90").when(waited <= 365, "91-365")
-    ).otherwise("over 365")
+        F.when(waited <= 30, "1-30").when(waited <= 90, "31-90").when(waited <= 365, "91-365").otherwise("over 365")
+    )
+    waiting = (status_class() == "pending") & (waited > 0)
     return (
-        book["payment"]
-        .where((status_class() == "pending") & (waited > 0))
-        .select("payment_id", "claim_id", "coverage_id", "amount_paid", age_band.alias("age_band"))
-        .distinct()
+        book.payments("claim_id", "coverage_id", "amount_paid", age_band.alias("age_band"), where=waiting)
         .groupBy("coverage_id", "age_band")
         .agg(
             F.count("*").alias("payment_count"),

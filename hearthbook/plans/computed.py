@@ -23,7 +23,7 @@ from hearthbook.rules import VALUATION_DATE, has_too_many_claims
 from hearthbook.schema import EMAIL_DIRECTORY, EMBEDDED, EXTRACTS, ID, MONEY, TEXT
 from hearthbook.sources.book import Book, Source, conform, empty_table, publish_view
 
-# An e-mail directory from another system: its rows or its name in a catalog. None is the source's own.
+# An e-mail directory from another system: its rows, the path of its Parquet files or its catalog name.
 Directory = DataFrame | str | None
 
 
@@ -32,8 +32,10 @@ def directory_of(book: Book, directory: Directory) -> DataFrame:
 
     It isn't the insurer's own table, so a book may lack it. Nobody is listed then.
     """
+    if isinstance(directory, str):
+        directory = book.spark.read.parquet(directory) if "/" in directory else book.spark.table(directory)
     if directory is not None:
-        return conform(book.spark.table(directory) if isinstance(directory, str) else directory, EMAIL_DIRECTORY)
+        return conform(directory, EMAIL_DIRECTORY)
     if EMAIL_DIRECTORY.name in book:
         return book[EMAIL_DIRECTORY.name]
     logging.getLogger(__name__).warning("no e-mail directory was given; all addresses will be empty")
@@ -42,10 +44,10 @@ def directory_of(book: Book, directory: Directory) -> DataFrame:
 
 def directory_emails(directory: DataFrame) -> DataFrame:
     """One ``email_address`` per ``customer_id``; null, with ``email_conflict``, if its rows differ."""
-    versions = (
-        directory.distinct()
-        .groupBy(F.col("entity_id").alias("customer_id"))
-        .agg(F.max("email_address").alias("email_address"), (F.count("*") > 1).alias("email_conflict"))
+    lowest, highest = F.min("email_address"), F.max("email_address")
+    differ = highest.isNotNull() & ((lowest != highest) | (F.count("email_address") < F.count("*")))
+    versions = directory.groupBy(F.col("entity_id").alias("customer_id")).agg(
+        highest.alias("email_address"), differ.alias("email_conflict")
     )
     address = F.coalesce(cut_to_limit("email_address"), F.lit(""))
     return versions.withColumn("email_address", F.when(~F.col("email_conflict"), address))
@@ -161,6 +163,7 @@ def open_for_sql(
 ) -> None:
     """Make the insurer's tables, the views and the five lookups available to ``spark.sql``."""
     book = Book(spark, source)
+    directory = directory_of(book, directory)
     for table in (*EXTRACTS, *EMBEDDED):
         book[table.name].createOrReplaceTempView(table.name)
     publish_views(spark, source, directory, as_of)

@@ -23,8 +23,8 @@ def claim_counts(book: Book, key: str = "house_id") -> DataFrame:
 
 def claim_totals(book: Book) -> DataFrame:
     """``total_paid`` for each ``claim_id`` that has a payment with an amount, of any status."""
-    payments = book.payments("claim_id", "amount_paid")
-    payments = payments.where(F.col("claim_id").isNotNull() & F.col("amount_paid").isNotNull())
+    counted = F.col("claim_id").isNotNull() & F.col("amount_paid").isNotNull()
+    payments = book.payments("claim_id", "amount_paid", where=counted)
     return payments.groupBy("claim_id").agg(total("amount_paid").alias("total_paid"))
 
 

@@ -93,10 +93,13 @@ class Book:
         claims = self["claim_history"].select("claim_id", *columns)
         return claims.dropDuplicates(["claim_id"]) if self.is_raw else claims
 
-    def payments(self, *columns: str | Column) -> DataFrame:
-        """Every payment once, as ``payment_id`` and ``columns``; filters on them reach the scan."""
-        payments = self["payment"].select("payment_id", *columns)
-        return payments.distinct() if self.is_raw else payments
+    def payments(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
+        """Every payment that meets ``where`` once, as ``payment_id`` and ``columns``."""
+        payments = self["payment"] if where is None else self["payment"].where(where)
+        payments = payments.select("payment_id", *columns)
+        # The id already tells copies, and hashing wide decimals would take a third of the time.
+        compared = [column for column in payments.columns if column != "amount_paid"]
+        return payments.dropDuplicates(compared) if self.is_raw else payments
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -34,10 +34,13 @@ def test_a_table_of_its_own_takes_the_place_of_an_embedded_one(spark):
     assert rows_of(Book(spark, {"house_info": houses, "security_system": systems})["security_system"]) == [(1, "gate")]
 
 
-def test_the_directory_can_come_from_the_catalog(spark):
+def test_the_directory_can_come_from_the_catalog_or_a_path(spark, tmp_path):
     # The address is made up for the test.
-    frame(spark, [(4, "a@example.test")], entity_id="int", email_address="string").createOrReplaceTempView("crm_mail")
-    assert rows_of(directory_rows(spark, {}, directory="crm_mail")) == [(4, "a@example.test")]
+    listed = frame(spark, [(4, "a@example.test")], entity_id="int", email_address="string")
+    listed.createOrReplaceTempView("crm_mail")
+    listed.write.parquet(str(tmp_path / "mail"))
+    for directory in ("crm_mail", str(tmp_path / "mail")):
+        assert rows_of(directory_rows(spark, {}, directory=directory)) == [(4, "a@example.test")]
 
 
 def test_a_table_is_written_once_and_only_whole(spark, tmp_path):
