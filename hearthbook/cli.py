@@ -16,7 +16,6 @@ from hearthbook.jobs import JOBS
 from hearthbook.plans.computed import open_for_sql
 from hearthbook.schema import CLAIM, CUSTOMER, ENTRY_FEED, PAYMENT
 from hearthbook.session import build_session
-from hearthbook.sources.storage import scratch_space
 from hearthbook.streaming import claims, customers, gates
 from hearthbook.streaming.runner import read_stream
 
@@ -49,12 +48,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         run = {"run": _batch_run, "sql": _sql_run, "stream": _stream_run}[arguments.command](arguments)
     except (ArithmeticError, TypeError, ValueError) as error:
         parser.error(str(error))
-    spark = build_session(arguments.master)
-    with scratch_space(spark):
-        if arguments.save:
-            run(spark).write.parquet(arguments.save)
-        else:
-            run(spark).show(arguments.show, truncate=40)
+    result = run(build_session(arguments.master))
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.show, truncate=40)
 
 
 def job_options(job: Callable, settings: Sequence[str]) -> dict[str, object]:

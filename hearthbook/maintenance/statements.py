@@ -39,6 +39,14 @@ class StatementRefused(ValueError):
         self.counts = counts
 
 
+def screen(book: Book, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``rows`` in the table's types, each with the ``fault`` that an insert would find in it, or null.
+
+    The columns ``keep`` aren't the table's and are passed through.
+    """
+    return check_new_rows(_converted(rows, table, keep), table, book)
+
+
 def insert(
     book: Book, table: Table, rows: DataFrame, *, order: Sequence[str] = (), by_position: bool = False
 ) -> DataFrame:
@@ -58,7 +66,7 @@ def insert(
     if table.numbered and table.id_column in rows.columns:
         raise ValueError(f"{table.name} assigns {table.id_column} itself")
 
-    new_rows = _require_sound(check_new_rows(_converted(rows, table, sort_only), table, book), table)
+    new_rows = _require_sound(screen(book, table, rows, sort_only), table)
     if table.numbered:
         new_rows = assign_ids(new_rows, table, book, list(dict.fromkeys([*order, *given])))
     return book[table.name].union(conform(new_rows, table))

@@ -1,8 +1,9 @@
 """The five predictive jobs.
 
-Each writes ``model``, ``predictions`` and ``evaluation`` to its output folder. To score new rows
-without refitting, build their inputs with the ``*_inputs`` functions and apply
-``Model.load(spark, output).predict()``.
+Each writes ``model``, ``predictions`` and ``evaluation`` to its output folder. Given that folder as
+``model``, a later run scores its rows without fitting again. Rows that a job leaves out, such as
+terms still running, can be built with the ``*_inputs`` functions and scored with
+``Model.load(spark, folder).predict()``.
 """
 
 from __future__ import annotations
@@ -131,17 +132,23 @@ def claim_frequency_model(
     *,
     as_of: date = VALUATION_DATE,
     test_from: date = TEST_FROM,
+    model: str | None = None,
 ) -> DataFrame:
     """Learn how many claims a term will see, in proportion to its days, from the house alone."""
     book = Book(spark, source)
     examples = lookup(case_experience(book, as_of), house_inputs(book), "house_id", "inner")
     examples = examples.withColumn("is_test", F.col("start_date") >= F.lit(test_from))
-    folder = job_folder(spark, output, "claim_frequency_model", source, as_of, test_from)
-    return learn(examples, CLAIM_FREQUENCY, folder, ["case_id", "is_test", "exposure_days", "claim_count"])
+    folder = job_folder(spark, output, "claim_frequency_model", source, as_of, test_from, model)
+    return learn(examples, CLAIM_FREQUENCY, folder, ["case_id", "is_test", "exposure_days", "claim_count"], model)
 
 
 def claim_severity_model(
-    spark: SparkSession, source: Source, output: str | None = None, *, test_from: date = TEST_FROM
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    test_from: date = TEST_FROM,
+    model: str | None = None,
 ) -> DataFrame:
     """Predict the typical cost of a claim from the house and its surroundings, for a first reserve."""
     book = Book(spark, source)
@@ -149,18 +156,20 @@ def claim_severity_model(
     paid = claims.join(claim_totals(book).where(F.col("total_paid") > 0), "claim_id")
     examples = lookup(paid, house_inputs(book), "house_id", "inner")
     examples = examples.withColumn("is_test", F.col("claim_date") >= F.lit(test_from))
-    folder = job_folder(spark, output, "claim_severity_model", source, test_from)
-    return learn(examples, CLAIM_SEVERITY, folder, ["claim_id", "is_test", "total_paid"])
+    folder = job_folder(spark, output, "claim_severity_model", source, test_from, model)
+    return learn(examples, CLAIM_SEVERITY, folder, ["claim_id", "is_test", "total_paid"], model)
 
 
-def replacement_cost_model(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def replacement_cost_model(
+    spark: SparkSession, source: Source, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
     """Estimate every house's replacement cost, to quote those without one and check the others."""
     known_cost = F.when(F.col("replacement_cost") > 0, F.col("replacement_cost"))
     examples = house_inputs(Book(spark, source)).withColumns(
         {"known_cost": known_cost, "is_test": known_cost.isNotNull() & held_out("house_id")}
     )
-    folder = job_folder(spark, output, "replacement_cost_model", source)
-    return learn(examples, REPLACEMENT_COST, folder, ["house_id", "replacement_cost", "is_test"])
+    folder = job_folder(spark, output, "replacement_cost_model", source, model)
+    return learn(examples, REPLACEMENT_COST, folder, ["house_id", "replacement_cost", "is_test"], model)
 
 
 def renewal_lapse_model(
@@ -170,23 +179,29 @@ def renewal_lapse_model(
     *,
     as_of: date = VALUATION_DATE,
     test_from: date = TEST_FROM,
+    model: str | None = None,
 ) -> DataFrame:
     """Predict which terms won't be renewed, from those whose grace period was over before ``as_of``."""
     last_booked_day = as_of - timedelta(days=1)
     decided = F.col("end_date") < F.lit(last_booked_day - timedelta(days=RENEWAL_GRACE_DAYS))
     examples = term_inputs(Book(spark, source), as_of).where(decided)
     examples = examples.withColumn("is_test", F.col("end_date") >= F.lit(test_from))
-    folder = job_folder(spark, output, "renewal_lapse_model", source, as_of, test_from)
-    return learn(examples, RENEWAL_LAPSE, folder, ["case_id", "is_test", "lapsed"])
+    folder = job_folder(spark, output, "renewal_lapse_model", source, as_of, test_from, model)
+    return learn(examples, RENEWAL_LAPSE, folder, ["case_id", "is_test", "lapsed"], model)
 
 
 def prospect_conversion_model(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: date = VALUATION_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: date = VALUATION_DATE,
+    model: str | None = None,
 ) -> DataFrame:
     """Score potential clients by how much they resemble the customers who bought cover."""
     book = Book(spark, source)
     buyers = book["case_portal"].select("customer_id").distinct()
     examples = mark_matches(customer_inputs(book, as_of), buyers, "has_case")
     examples = examples.withColumn("is_test", held_out("customer_id"))
-    folder = job_folder(spark, output, "prospect_conversion_model", source, as_of)
-    return learn(examples, PROSPECT_CONVERSION, folder, ["customer_id", "has_case", "is_test"])
+    folder = job_folder(spark, output, "prospect_conversion_model", source, as_of, model)
+    return learn(examples, PROSPECT_CONVERSION, folder, ["customer_id", "has_case", "is_test"], model)

@@ -176,16 +176,19 @@ def evaluate(predictions: DataFrame, task: Task) -> DataFrame:
     )
 
 
-def learn(examples: DataFrame, task: Task, folder: Folder, columns: Sequence[str]) -> DataFrame:
+def learn(
+    examples: DataFrame, task: Task, folder: Folder, columns: Sequence[str], model: str | None = None
+) -> DataFrame:
     """Fit on the labelled ``examples`` that aren't ``is_test``; return ``columns`` of all, scored.
 
-    Writes the tables ``model``, ``predictions`` and ``evaluation``.
+    Writes the tables ``model``, ``predictions`` and ``evaluation``. If ``model`` names the output
+    folder of an earlier run, its model is used and none is fitted.
     """
     kept = list(dict.fromkeys([*columns, task.label]))
     examples = materialise(examples.select(*kept, *task.numbers, *task.categories))
-    if not folder.has("model"):
+    if model is None and not folder.has("model"):
         fit(examples.where(~F.col("is_test") & F.col(task.label).isNotNull()), task).save(folder)
-    predicted = Model.load(folder.spark, folder.path).predict()
+    predicted = Model.load(folder.spark, model or folder.path).predict()
     predicted = predicted * F.col(task.exposure) if task.exposure else predicted
     predictions = folder.write("predictions", examples.select(*kept, predicted.alias(task.prediction)))
     folder.write("evaluation", evaluate(predictions, task))

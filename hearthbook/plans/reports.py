@@ -19,8 +19,10 @@ def channel_shares(counts: DataFrame, book: Book, top: int = CHANNELS_LISTED) ->
     Customers with no channel or an unknown one are in no row but still count in the whole.
     """
     everyone = counts.agg(F.sum("customer_count")).scalar()
+    listed = channels(book).withColumnRenamed("customer_source_id", "listed_id")
     return (
-        counts.join(channels(book), "customer_source_id")
+        # A plain equality would push a null filter into the counts, and they'd be computed twice.
+        counts.join(listed, F.col("customer_source_id").eqNullSafe(F.col("listed_id")))
         .groupBy("source_name")
         .agg(F.sum("customer_count").alias("customer_count"))
         .withColumn("percentage", ratio(100 * F.col("customer_count"), everyone))

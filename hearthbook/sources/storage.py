@@ -8,15 +8,18 @@ renames and one writer per folder.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,8 +56,7 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The table is read back in the session ``spark``, by default that of ``rows``.
     """
     spark = spark or rows.sparkSession
-    scratch = _scratch_path.get() or f"{shared_folder(spark)}/hearthbook/scratch"
-    path = f"{scratch}/{uuid.uuid4().hex}"
+    path = f"{_scratch_path.get() or _session_scratch(spark).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -64,14 +66,15 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the tables that were materialised in it.
 
     A job's result may read those tables, so it must be written or collected within the block.
+    Tables that are materialised outside any such block are removed when Python exits.
     """
-    scratch = _new_folder(spark, "scratch")
+    scratch = _Scratch(spark)
     token = _scratch_path.set(scratch.path)
     try:
         yield
     finally:
         _scratch_path.reset(token)
-        scratch._files.delete(scratch._hadoop_path(scratch.path), True)
+        scratch.remove()
 
 
 def side_by_side(
@@ -144,6 +147,25 @@ class Folder:
         return self._files.exists(self._hadoop_path(path))
 
 
+class _Scratch(Folder):
+    """A folder under a new random name, so that all it holds was put there by this process."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, _unused_path(spark, "scratch"))
+
+    def remove(self) -> None:
+        """Tidy up. A failure to do so, as when Spark has gone, mustn't hide the job's own outcome."""
+        with suppress(Py4JError, OSError):
+            self._files.delete(self._hadoop_path(self.path), True)
+
+
+@cache
+def _session_scratch(spark: SparkSession) -> _Scratch:
+    scratch = _Scratch(spark)
+    atexit.register(scratch.remove)
+    return scratch
+
+
 def job_folder(spark: SparkSession, path: str | None, job: str, *inputs: object) -> Folder:
     """The output folder of one run of ``job``; without ``path``, a new one in the shared folder.
 
@@ -151,11 +173,11 @@ def job_folder(spark: SparkSession, path: str | None, job: str, *inputs: object)
     resumes there; any other is refused rather than handed results that are not its own.
     """
     if path is None:
-        return _new_folder(spark, job)
+        return Folder(spark, _unused_path(spark, job))
     folder = Folder(spark, path)
     folder.reserve(f"{job}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}")
     return folder
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> Folder:
-    return Folder(spark, f"{shared_folder(spark)}/hearthbook/{purpose}-{uuid.uuid4().hex}")
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/hearthbook/{purpose}-{uuid.uuid4().hex}"

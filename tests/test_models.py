@@ -106,11 +106,16 @@ def test_lapses_are_ranked_better_than_by_chance(spark, medium_book, tmp_path):
     assert_reported(tmp_path, area, 0.5)
 
 
-def test_prospects_are_ranked_better_than_by_chance(spark, medium_book):
-    training, test = split(predictions.prospect_conversion_model(spark, medium_book))
+def test_prospects_are_ranked_better_than_by_chance_also_in_another_book(spark, medium_book, small_book, tmp_path):
+    training, test = split(predictions.prospect_conversion_model(spark, medium_book, tmp_path / "first"))
     assert 0.15 <= len(test) / (len(test) + len(training)) <= 0.25
     assert area_under_roc(test.has_case, test.conversion_probability) >= 0.65
 
+    scored = predictions.prospect_conversion_model(spark, small_book, tmp_path / "second", model=tmp_path / "first")
+    others, _ = split(scored)
+    assert area_under_roc(others.has_case, others.conversion_probability) >= 0.65
+    assert not (tmp_path / "second" / "model.parquet").exists()
+
 
 def test_held_out_rows_have_no_say_in_the_model_and_odd_inputs_are_scored(spark, tmp_path):
     task = Task(Family.AMOUNT, "amount", "predicted", numbers=["size"], categories=["kind"])

@@ -72,6 +72,12 @@ def test_a_filter_on_distinct_payments_reaches_the_scan(spark, plan_of, small_bo
     assert "EqualNullSafe(amount_paid,0.0000)" in plan_of(zero_payment_audit(spark, small_book))
 
 
+def test_the_channel_report_counts_the_customers_once(spark, plan_of, small_book):
+    report = customer_source_report(spark, small_book)
+    report.collect()
+    assert "ReusedExchange" in plan_of(report)
+
+
 def test_rankings_are_cut_before_they_are_shuffled(spark, plan_of, small_book):
     assert "TakeOrderedAndProject(limit=1000" in plan_of(customer_source_report(spark, small_book))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(largest_claims_by_state(spark, small_book)))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from hearthbook.maintenance.statements import StatementRefused, delete, insert, update
+from hearthbook.maintenance.statements import StatementRefused, delete, insert, screen, update
 from hearthbook.schema import ADDRESS, CASE, CLAIM, COMMUNITY, CUSTOMER_SOURCE, HOUSE, PAYMENT, POSSESSION
 from hearthbook.sources.book import Book
 from tests.support import frame, rows_of, write_book
@@ -69,6 +69,12 @@ def test_one_bad_row_refuses_the_insert(spark, book, table, values, faults):
     assert refusal.value.violations.count() == sum(faults.values())
 
 
+def test_screening_keeps_every_row_and_names_its_fault(spark, book):
+    rows = typed_in(spark, line=["1", "2", "3"], amount_paid=["5", "0", "five"])
+    screened = screen(book, PAYMENT, rows, keep=["line"]).select("line", "amount_paid", "fault")
+    assert rows_of(screened) == [("1", 5, None), ("2", 0, "zero_amount"), ("3", None, "domain")]
+
+
 def test_ids_continue_from_the_largest_in_the_given_order(spark, book):
     rows = typed_in(spark, city=["A", "B", "C"], line=["3", "1", "2"])
     addresses = insert(book, ADDRESS, rows, order=["line"]).select("address_id", "city")
