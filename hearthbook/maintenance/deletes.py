@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import or_zero
-from hearthbook.maintenance.feed import entries_for
 from hearthbook.operators.constraints import accept_whole_batches, stored_keys
+from hearthbook.operators.feed import entries_for
 from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
 from hearthbook.schema import CASE, CLAIM, CUSTOMER, HOUSE, Table, children_of
 from hearthbook.sources.book import Book, Source

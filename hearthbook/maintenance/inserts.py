@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import or_zero
-from hearthbook.maintenance.feed import entries_for, parse_entries
 from hearthbook.operators.constraints import (
     FAULT,
     accept_whole_batches,
@@ -23,6 +22,7 @@ from hearthbook.operators.constraints import (
     check_not_stored,
     check_unique,
 )
+from hearthbook.operators.feed import entries_for, parse_entries
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.ordered import number_rows
 from hearthbook.plans.measures import claim_counts

@@ -1,6 +1,6 @@
 """The verdicts of the insert jobs in DuckDB SQL, which the tests compare the jobs with."""
 
-from hearthbook.maintenance.feed_sql import HIGH_CRIME, dangles, parsed_entries
+from hearthbook.operators.feed_sql import HIGH_CRIME, dangles, parsed_entries
 from hearthbook.plans.measures_sql import CHANNELS, CLAIMS, COVERAGES, SECURITY_SYSTEMS
 from hearthbook.schema import (
     ADDRESS,

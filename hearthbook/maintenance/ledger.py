@@ -20,18 +20,7 @@ from hearthbook.maintenance.deletes import DELETABLE
 from hearthbook.operators.constraints import stored_keys
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.rules import CLAIM_LIMIT, is_high_crime
-from hearthbook.schema import (
-    ADDRESS,
-    CASE,
-    CLAIM,
-    CODE_LIST,
-    COMMUNITY,
-    EMBEDDED,
-    EXTRACTS,
-    HOUSE,
-    Table,
-    children_of,
-)
+from hearthbook.schema import ADDRESS, CASE, CLAIM, CODE_LIST, COMMUNITY, EMBEDDED, EXTRACTS, HOUSE, Table, children_of
 from hearthbook.sources.book import Book
 
 

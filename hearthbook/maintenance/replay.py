@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from hearthbook.functions.money import or_zero
 from hearthbook.maintenance import ledger
 from hearthbook.maintenance.deletes import DELETABLE, without_rows
-from hearthbook.maintenance.feed import ENTRY_ORDER, entries_for, is_change, parse_entries
 from hearthbook.maintenance.inserts import as_table_rows
 from hearthbook.maintenance.updates import merge_fields, replace_rows
 from hearthbook.operators.constraints import FAULT, any_of, check_not_null, check_zero_amount
+from hearthbook.operators.feed import ENTRY_ORDER, entries_for, is_change, parse_entries
 from hearthbook.operators.joins import lookup, mark_matches, stack
 from hearthbook.operators.ordered import number_rows, previous_row, running_total
 from hearthbook.rules import is_high_crime

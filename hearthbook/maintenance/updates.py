@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.fields import given_names
 from hearthbook.functions.money import or_zero
-from hearthbook.maintenance.feed import ENTRY_ORDER, entries_for, parse_entries
 from hearthbook.operators.constraints import (
     FAULT,
     accept_whole_batches,
@@ -22,6 +21,7 @@ from hearthbook.operators.constraints import (
     check_not_null,
     stored_keys,
 )
+from hearthbook.operators.feed import ENTRY_ORDER, entries_for, parse_entries
 from hearthbook.operators.joins import mark_matches, stack
 from hearthbook.rules import is_high_crime
 from hearthbook.schema import ADDRESS, COMMUNITY, CUSTOMER, ENTRY_FEED, PAYMENT, Table
@@ -29,9 +29,7 @@ from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
 
 
-def merge_fields(
-    stored: DataFrame, updates: DataFrame, table: Table, order: Sequence[str] = ENTRY_ORDER
-) -> DataFrame:
+def merge_fields(stored: DataFrame, updates: DataFrame, table: Table, order: Sequence[str] = ENTRY_ORDER) -> DataFrame:
     """Give each field of a row the value of the last of the parsed ``updates`` that names it.
 
     Null is a value like any other. ``updates_applied`` counts the row's updates. They are reduced
@@ -53,9 +51,7 @@ def merge_fields(
     )
 
 
-def replace_rows(
-    stored: DataFrame, upserts: DataFrame, table: Table, order: Sequence[str] = ENTRY_ORDER
-) -> DataFrame:
+def replace_rows(stored: DataFrame, upserts: DataFrame, table: Table, order: Sequence[str] = ENTRY_ORDER) -> DataFrame:
     """Let the last of the parsed ``upserts`` for each key replace the stored row, or be added.
 
     ``outcome`` says whether a row was 'inserted', 'replaced' or 'kept'.

@@ -1,6 +1,6 @@
 """The tables after the update jobs in DuckDB SQL, which the tests compare the jobs with."""
 
-from hearthbook.maintenance.feed_sql import HIGH_CRIME, dangles, parsed_entries
+from hearthbook.operators.feed_sql import HIGH_CRIME, dangles, parsed_entries
 from hearthbook.schema import ADDRESS, COMMUNITY, CUSTOMER, PAYMENT, Table
 
 

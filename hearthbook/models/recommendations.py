@@ -28,6 +28,7 @@ TRAITS = ("age", "credit_score", "crime_rate", "fire_rate", "flood_freq", "earth
 
 # Weights are drawn toward zero as if by this many customers whose choices are unrelated.
 _SHRINKAGE_ROWS = 100
+_MOST_COVERAGES = 2000
 
 
 def coverage_recommendations(
@@ -45,7 +46,9 @@ def coverage_recommendations(
     """
     book = Book(spark, source)
     folder = job_folder(spark, output, "coverage_recommendations", source, count, learn_before)
-    coverages = sorted(row.coverage_id for row in book["coverage_options"].select("coverage_id").collect())
+    coverages = sorted(row.coverage_id for row in book["coverage_options"].take(_MOST_COVERAGES + 1))
+    if len(coverages) > _MOST_COVERAGES:
+        raise ValueError(f"the model has a weight per pair of coverages and takes at most {_MOST_COVERAGES}")
     holders = materialise(_policyholders(book, learn_before))
     holders = holders.withColumn("profile", _profile(holders, coverages))
     popularity, scores = _fit_scores(holders, len(coverages))

@@ -1 +1 @@
-"""DataFrame operators that stay exact and parallel when one key holds much of the data."""
+"""DataFrame operators that the jobs are built from. They stay exact and parallel under hot keys."""

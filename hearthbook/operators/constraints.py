@@ -73,9 +73,7 @@ def check_not_stored(rows: DataFrame, table: Table, book: Book) -> DataFrame:
     return _flag_listed(rows, table, stored_keys(book, table), "stored_key")
 
 
-def check_links(
-    rows: DataFrame, table: Table, book: Book, parents: Sequence[Table] | None = None
-) -> DataFrame:
+def check_links(rows: DataFrame, table: Table, book: Book, parents: Sequence[Table] | None = None) -> DataFrame:
     """'reference': a link to one of ``parents`` (by default all) is filled but finds no row."""
     for parent in table.parents if parents is None else parents:
         marked = _mark_listed(rows, table, stored_keys(book, parent))

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 _ROUTE = "_route"
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
 
     Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution splits a

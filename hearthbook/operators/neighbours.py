@@ -25,9 +25,7 @@ _WIDENING = 2.5
 _FEW_SEARCHERS = 48
 
 
-def nearest_neighbours(
-    rows: DataFrame, id_column: str, group: str, units: Mapping[str, int], count: int
-) -> DataFrame:
+def nearest_neighbours(rows: DataFrame, id_column: str, group: str, units: Mapping[str, int], count: int) -> DataFrame:
     """For each row, the ``count`` nearest others of its ``group``, or all if there are fewer.
 
     Distance is Euclidean over the columns of ``units``, each divided by its unit. Returns
@@ -66,7 +64,7 @@ def _search(
     searching: DataFrame, candidates: DataFrame, groups: DataFrame, units: Mapping[str, int], wanted: int
 ) -> DataFrame:
     """The ``nearest`` candidates of each ``place`` for which its group's ``radius`` is enough."""
-    groups = groups.select("group", "radius", (F.col("count") <= _FEW_SEARCHERS).alias("whole_group"))
+    groups = groups.select("group", "radius", (F.col("count") <= max(_FEW_SEARCHERS, wanted)).alias("whole_group"))
     cells = {f"{axis}_cell": _cell(axis, unit, 0) for axis, unit in units.items()}
     residents = lookup(candidates, groups, "group", "inner").withColumns(cells)
     residents = residents.select("group", *cells, F.col("id").alias("neighbour_id"), F.struct(*units).alias("at"))

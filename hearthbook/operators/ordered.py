@@ -21,9 +21,7 @@ from hearthbook.sources.storage import materialise
 _GROUP, _SLICE, _SUMMARY, _HANDED = "_group", "_slice", "_summary", "_handed"
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
-) -> DataFrame:
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to this one. Nulls add 0."""
     sliced = _sliced(rows.withColumn(name, F.coalesce(value, F.lit(0))), keys, order)
     earlier_slices = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
@@ -72,9 +70,7 @@ def previous_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], nam
     )
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, name: str
-) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``name``.
 
     Spark applies a rank filter before the shuffle too, so a group of any size sends at most

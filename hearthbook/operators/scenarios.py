@@ -15,9 +15,7 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
 
 
-def aggregate_scenarios(
-    rows: DataFrame, settings: Mapping[str, Sequence[object]], *aggregates: Column
-) -> DataFrame:
+def aggregate_scenarios(rows: DataFrame, settings: Mapping[str, Sequence[object]], *aggregates: Column) -> DataFrame:
     """One row of ``aggregates`` for each combination of ``settings``, which they read as columns.
 
     ``rows`` are read once and only partial totals are shuffled. Every combination gets its row

@@ -42,9 +42,7 @@ def count_before(
     return lookup(rows, counts, [*keys, day])
 
 
-def count_in_terms(
-    terms: DataFrame, events: DataFrame, keys: Sequence[str], day: str, name: str
-) -> DataFrame:
+def count_in_terms(terms: DataFrame, events: DataFrame, keys: Sequence[str], day: str, name: str) -> DataFrame:
     """Add ``name`` to ``terms``: how many ``events`` of the same key have ``day`` in the term.
 
     That is the running count of events at the term's end minus the one before its start.

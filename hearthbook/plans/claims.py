@@ -148,9 +148,7 @@ def limit_erosion(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def pending_payment_aging(
-    spark: SparkSession, source: Source, *, as_of: date = VALUATION_DATE
-) -> DataFrame:
+def pending_payment_aging(spark: SparkSession, source: Source, *, as_of: date = VALUATION_DATE) -> DataFrame:
     """Sort the payouts that were pending before ``as_of`` by coverage and by days of waiting."""
     book = Book(spark, source)
     waited = F.datediff(F.lit(as_of), F.to_date("recorded_at"))

@@ -101,9 +101,7 @@ def house_claim_count(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def register_lookups(
-    book: Book, directory: Directory = None, as_of: date | datetime | None = VALUATION_DATE
-) -> None:
+def register_lookups(book: Book, directory: Directory = None, as_of: date | datetime | None = VALUATION_DATE) -> None:
     """Make five lookups callable in the session's SQL.
 
     They are ``customer_email(customer_id)``, ``customer_age(customer_id)``,
@@ -120,9 +118,7 @@ def register_lookups(
     _register_lookup("claim_count", claim_counts(book), ID, "bigint", missing="0")
 
 
-def _register_lookup(
-    name: str, answers: DataFrame, key_type: str, answer_type: str, missing: str = "NULL"
-) -> None:
+def _register_lookup(name: str, answers: DataFrame, key_type: str, answer_type: str, missing: str = "NULL") -> None:
     """Create the SQL function ``name`` over ``answers``, a key and an answer with one row per key.
 
     No answer has a null key, so ``<=>`` means ``=`` here. It gives the join a shuffle of its own,

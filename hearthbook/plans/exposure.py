@@ -26,9 +26,7 @@ PERILS = {
 }
 
 
-def exposure_concentration(
-    spark: SparkSession, source: Source, *, as_of: date = VALUATION_DATE
-) -> DataFrame:
+def exposure_concentration(spark: SparkSession, source: Source, *, as_of: date = VALUATION_DATE) -> DataFrame:
     """Show how the limits in force are spread over zip codes, to judge diversification."""
     book = Book(spark, source)
     cases = book["case_portal"].where(in_force(as_of))

@@ -147,9 +147,7 @@ def payout_development(
     )
 
 
-def payout_percentiles(
-    spark: SparkSession, source: Source, *, percentiles: Sequence[int] = PERCENTILES
-) -> DataFrame:
+def payout_percentiles(spark: SparkSession, source: Source, *, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Give the exact median and tail of claim sizes under each coverage.
 
     Each percentile is the size of a real claim, the one at that share of the count rounded up.

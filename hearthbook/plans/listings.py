@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hearthbook.functions.dates import age, clock, days_inclusive, hours_between, whole_units
 from hearthbook.functions.money import money_text, or_zero
 from hearthbook.functions.text import cut_to_limit
-from hearthbook.maintenance.feed import entries_for, parse_entries
 from hearthbook.operators.constraints import FAULT
+from hearthbook.operators.feed import entries_for, parse_entries
 from hearthbook.operators.joins import lookup, lookup_value
 from hearthbook.plans.computed import (
     Directory,
@@ -64,9 +64,7 @@ def customer_emails(spark: SparkSession, source: Source, *, directory: Directory
     return with_email(book["customer_info"], directory_of(book, directory)).select("customer_id", "email_address")
 
 
-def customer_ages(
-    spark: SparkSession, source: Source, *, as_of: date | datetime | None = VALUATION_DATE
-) -> DataFrame:
+def customer_ages(spark: SparkSession, source: Source, *, as_of: date | datetime | None = VALUATION_DATE) -> DataFrame:
     """List each customer's birth date and age."""
     customers = Book(spark, source)["customer_info"]
     return customers.select("customer_id", "birth_date", age("birth_date", as_of).alias("age"))

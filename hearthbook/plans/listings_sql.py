@@ -1,6 +1,6 @@
 """The listings in DuckDB SQL, which the tests compare the jobs with."""
 
-from hearthbook.maintenance.feed_sql import parsed_entries
+from hearthbook.operators.feed_sql import parsed_entries
 from hearthbook.plans.measures_sql import (
     AGE,
     CHANNELS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import has_valid_term, in_force
 from hearthbook.functions.money import MONEY_TOTAL, or_zero
-from hearthbook.maintenance.feed import credit_readings, entries_for, parse_entries
+from hearthbook.operators.feed import credit_readings, entries_for, parse_entries
 from hearthbook.operators.graphs import chain_roots
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.terms import count_in_terms

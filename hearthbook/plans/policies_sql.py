@@ -1,6 +1,6 @@
 """The case and policyholder reports in DuckDB SQL, which the tests compare the jobs with."""
 
-from hearthbook.maintenance.feed_sql import CREDIT_READINGS
+from hearthbook.operators.feed_sql import CREDIT_READINGS
 from hearthbook.plans.measures_sql import CLAIMS, COVERAGES, EMAIL_ADDRESS, EMAILS, IN_FORCE, PAID_CLAIMS
 
 CASE_DETAIL_REPORT = f"""

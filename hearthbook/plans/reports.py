@@ -31,9 +31,7 @@ def channel_shares(counts: DataFrame, book: Book, top: int = CHANNELS_LISTED) ->
     )
 
 
-def customer_source_report(
-    spark: SparkSession, source: Source, *, top: int = CHANNELS_LISTED
-) -> DataFrame:
+def customer_source_report(spark: SparkSession, source: Source, *, top: int = CHANNELS_LISTED) -> DataFrame:
     """Rank the acquisition channels by customers, with their percentage of all customers."""
     book = Book(spark, source)
     counts = book["customer_info"].groupBy("customer_source_id").agg(F.count("*").alias("customer_count"))

@@ -66,9 +66,7 @@ def underinsured_cases(spark: SparkSession, source: Source, *, as_of: date = VAL
     )
 
 
-def claim_frequency_by_factor(
-    spark: SparkSession, source: Source, *, as_of: date = VALUATION_DATE
-) -> DataFrame:
+def claim_frequency_by_factor(spark: SparkSession, source: Source, *, as_of: date = VALUATION_DATE) -> DataFrame:
     """Test the rating factors against experience: claims per insured year at each of their levels.
 
     A house counts under each of its security systems, or under null if it has none.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from hearthbook.maintenance.feed_sql import parsed_entries
+from hearthbook.operators.feed_sql import parsed_entries
 from hearthbook.plans.measures_sql import CHANNELS, CLAIMS, COVERAGES, SECURITY_SYSTEMS
 from hearthbook.schema import ADDRESS, CASE, CODE_LIST, EXTRACTS, PAYMENT, SECURITY_SYSTEM, Table
 

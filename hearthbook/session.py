@@ -21,9 +21,7 @@ SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("hearthbook").config(map={**SETTINGS, **(settings or {})})
     if master is not None:

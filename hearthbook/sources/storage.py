@@ -77,9 +77,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action per item at once, so that small ones share the cluster."""
     with ThreadPoolExecutor() as pool:
         started = [

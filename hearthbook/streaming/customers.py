@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.maintenance.feed import ENTRY_ORDER, credit_readings, entries_for, parse_entries
 from hearthbook.operators.constraints import FAULT, flag
+from hearthbook.operators.feed import ENTRY_ORDER, credit_readings, entries_for, parse_entries
 from hearthbook.operators.joins import mark_matches
 from hearthbook.plans.reports import channel_shares
 from hearthbook.schema import CUSTOMER, ENTRY_FEED

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import MONEY_TOTAL, or_zero, total
-from hearthbook.maintenance.feed import ENTRY_ORDER, entries_for, parse_entries
 from hearthbook.maintenance.inserts import check_new_rows
 from hearthbook.operators.constraints import FAULT
+from hearthbook.operators.feed import ENTRY_ORDER, entries_for, parse_entries
 from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.plans.measures import claim_counts
@@ -35,9 +35,7 @@ def rejected_payments(folder: Folder) -> LiveTable:
     return LiveTable(folder, "rejects", f"{_PAYMENT_ENTRY}, reason string")
 
 
-def payment_gate(
-    feed: DataFrame, source: Source, output: str | None = None, *, every: str | None = None
-) -> RunningJob:
+def payment_gate(feed: DataFrame, source: Source, output: str | None = None, *, every: str | None = None) -> RunningJob:
     """Book the sound payment statements of a streaming ``feed``, and divert the others.
 
     A statement stands or falls whole: if a bad entry arrives after others of its statement were

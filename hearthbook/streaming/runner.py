@@ -31,9 +31,7 @@ class RunningJob:
         return self.result()
 
 
-def read_stream(
-    spark: SparkSession, landing: str, table: Table, files_per_increment: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, landing: str, table: Table, files_per_increment: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream under the table's declared schema."""
     reader = spark.readStream.schema(table.ddl)
     if files_per_increment is not None:

@@ -2,8 +2,8 @@
 
 from collections import Counter, defaultdict
 
-from hearthbook.maintenance.feed_sql import parsed_entries
 from hearthbook.maintenance.replay import NUMBERED, TARGETS
+from hearthbook.operators.feed_sql import parsed_entries
 from hearthbook.plans.measures_sql import CHANNELS, COVERAGES, SECURITY_SYSTEMS
 from hearthbook.schema import ADDRESS, CASE, CLAIM, COMMUNITY, EMBEDDED, EXTRACTS, PAYMENT, TABLES, children_of
 from tests.support import duckdb_over, records

@@ -94,6 +94,11 @@ def test_nearest_neighbours_are_exact_in_dense_sparse_and_tiny_groups(spark):
     assert_same_rows(rows_of(found.drop("neighbour_id")), expected)
 
 
+def test_asking_for_more_neighbours_than_a_group_has_gives_them_all(spark):
+    table = frame(spark, [(row_id, 1, row_id) for row_id in range(60)], id="int", zone="int", x="int")
+    assert nearest_neighbours(table, "id", "zone", {"x": 1}, 100).count() == 60 * 59
+
+
 def edit_distance(first, second):
     costs = list(range(len(second) + 1))
     for row, letter in enumerate(first, 1):
