@@ -56,7 +56,8 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The table is read back in the session ``spark``, by default that of ``rows``.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_path.get() or _session_scratch(spark).path}/{uuid.uuid4().hex}"
+    scratch = _scratch_path.get() or _session_scratch(spark, shared_folder(spark)).path
+    path = f"{scratch}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,12 +69,11 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     A job's result may read those tables, so it must be written or collected within the block.
     Tables that are materialised outside any such block are removed when Python exits.
     """
-    scratch = _Scratch(spark)
-    token = _scratch_path.set(scratch.path)
+    scratch = Scratch.of(spark)
     try:
-        yield
+        with scratch.in_use():
+            yield
     finally:
-        _scratch_path.reset(token)
         scratch.remove()
 
 
@@ -145,11 +145,25 @@ class Folder:
         return self._files.exists(self._hadoop_path(path))
 
 
-class _Scratch(Folder):
-    """A folder under a new random name, so that all it holds was put there by this process."""
+class Scratch(Folder):
+    """A folder under a new random name in ``parent``, so all it holds was put there by this process."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, _unused_path(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Scratch:
+        """A new scratch folder that is removed when Python exits, if not before."""
+        return cls(spark, _session_scratch(spark, shared_folder(spark)).path)
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Put the tables that are materialised in the block here."""
+        token = _scratch_path.set(self.path)
+        try:
+            yield
+        finally:
+            _scratch_path.reset(token)
 
     def remove(self) -> None:
         """Tidy up. A failure to do so, as when Spark has gone, mustn't hide the job's own outcome."""
@@ -158,8 +172,8 @@ class _Scratch(Folder):
 
 
 @cache
-def _session_scratch(spark: SparkSession) -> _Scratch:
-    scratch = _Scratch(spark)
+def _session_scratch(spark: SparkSession, shared: str) -> Scratch:
+    scratch = Scratch(spark, f"{shared}/hearthbook")
     atexit.register(scratch.remove)
     return scratch
 
@@ -171,11 +185,7 @@ def job_folder(spark: SparkSession, path: str | None, job: str, *inputs: object)
     resumes there; any other is refused rather than handed results that are not its own.
     """
     if path is None:
-        return Folder(spark, _unused_path(spark, job))
+        return Folder(spark, f"{shared_folder(spark)}/hearthbook/{job}-{uuid.uuid4().hex}")
     folder = Folder(spark, path)
     folder.reserve(f"{job}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}")
     return folder
-
-
-def _unused_path(spark: SparkSession, purpose: str) -> str:
-    return f"{shared_folder(spark)}/hearthbook/{purpose}-{uuid.uuid4().hex}"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.schema import Table
-from hearthbook.sources.storage import Folder, materialise, scratch_space
+from hearthbook.sources.storage import Folder, Scratch, materialise
 
 
 @dataclass(frozen=True)
@@ -71,10 +71,15 @@ def start(
     The query looks for new rows at the interval ``every``, such as '1 minute'. Without one, it
     works through what has arrived and then ends.
     """
+    scratches: list[Scratch] = []
 
     def handle(increment: DataFrame, number: int) -> None:
-        with scratch_space(folder.spark):
+        scratches.append(Scratch.of(folder.spark))
+        with scratches[-1].in_use():
             on_increment(materialise(increment, folder.spark), number)
+        # A stage that adaptive execution found it didn't need may still be reading the newest.
+        if len(scratches) > 1:
+            scratches.pop(0).remove()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

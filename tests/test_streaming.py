@@ -3,6 +3,8 @@
 import itertools
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +14,7 @@ from hearthbook.streaming.claims import claim_bursts, claim_first_payment, claim
 from hearthbook.streaming.customers import credit_upsert, skipped_updates, source_report
 from hearthbook.streaming.gates import booked_payments, enrolment_gate, payment_gate, rejected_payments
 from hearthbook.streaming.live_table import LiveTable
-from hearthbook.streaming.runner import read_stream
+from hearthbook.streaming.runner import read_stream, start
 from tests.support import entry, frame, rows_of, stopped_before, write_book, write_rows
 
 
@@ -68,6 +70,20 @@ def test_a_live_table_reads_the_same_before_and_after_snapshots(spark, output):
     assert rows_of(table.read(among=rows((2, ""), (3, "")).select("key"))) == [(2, "d")]
 
 
+def test_an_increment_is_kept_until_the_next_has_been_handled(spark, landing, output):
+    for number in range(3):
+        landing.deliver(CLAIM, [claim(number, 1, 0)])
+    files, existing = [], []
+
+    def note_files(increment, number):
+        files.append(Path(urlparse(increment.inputFiles()[0]).path))
+        existing.append([file.exists() for file in files])
+
+    claims = read_stream(spark, landing.folder / CLAIM.name, CLAIM, files_per_increment=1)
+    start(claims, Folder(spark, output), note_files, every=None).awaitTermination()
+    assert existing == [[True], [True, True], [False, True, True]]
+
+
 def test_a_late_bad_entry_takes_back_its_booked_statement(spark, landing, output, empty_book):
     def pay(entry_id, batch_id, amount):
         return entry(entry_id, batch_id, "payment", "insert", {"amount_paid": amount})
