@@ -12,9 +12,23 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.llm import bpe, packing, simhash
-
+from hearthbook.llm import bpe
+from hearthbook.llm.embedding_dedup import embedding_duplicates
+from hearthbook.llm.language import fit_languages
+from hearthbook.llm.linear import LinearModel
+from hearthbook.llm.multi_index import nearest_neighbours
+from hearthbook.llm.packing import pack
+from hearthbook.llm.pitman_yor import fit_pitman_yor
+from hearthbook.llm.quality import fit_quality
+from hearthbook.llm.simhash import near_duplicates
+from hearthbook.llm.substrings import remove_repeats
+from hearthbook.llm.toxicity import fit_toxicity
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+GOOD_QUALITY = 0.5
+TOXIC = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,7 +50,7 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded with byte-level BPE and decoded again."""
-    vocabulary = bpe.Vocabulary(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    vocabulary = bpe.Vocabulary(tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     coded = read_table(spark, folder, "documents").select("doc_id", bpe.round_trip("text", vocabulary).alias("coded"))
     return coded.select(
         "doc_id",
@@ -48,13 +62,69 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group of near copies within 2 bits."""
-    components = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    components = near_duplicates(read_table(spark, folder, "documents"))
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def inner_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest rows of all embeddings for each one whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from the labels of two thirds of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(1, 3)
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(docs, model, held_out, GOOD_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of three quarters of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(docs, model, held_out, TOXIC)
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in the training sequences of 2,048 tokens."""
-    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer, END_OF_DOCUMENT_ID)
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    pieces = pack(read_table(spark, folder, "documents"), tokenizer, END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-word windows that an earlier one has."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    uneven_gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), uneven_gaps, " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 4)
+    verdict = fit_languages(docs.where(~held_out)).identify("text")
+    judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", F.col("verdict.lang").alias("lang_pred"), "verdict.score")
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links, at a cosine of 0.98 within its label, and its group of near copies."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability and perplexity under a model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, 7)
+    model = fit_pitman_yor(docs.where(~held_out))
+    train_tokens = F.lit(model.totals.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def _predictions(docs: DataFrame, model: LinearModel, held_out: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

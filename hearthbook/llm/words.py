@@ -64,13 +64,19 @@ class Words:
         runs = list_array(self.strings().take(ranges(firsts, sizes)), offsets_of(sizes))
         return pc.binary_join(runs, pa.scalar(b" ", pa.large_binary()))
 
+    def stems(self, size: int) -> np.ndarray:
+        """The first ``size`` bytes of each word, at most eight, as a number."""
+        return self._read(self.starts, np.minimum(self.ends - self.starts, size))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word, which are read eight at a time."""
         lanes = (self.ends - self.starts + _LANE - 1) // _LANE
         offsets = offsets_of(lanes)
         places = np.repeat(self.starts - _LANE * offsets[:-1], lanes) + np.arange(0, _LANE * offsets[-1], _LANE)
         remaining = np.repeat(self.ends, lanes) - places
-        unaligned = np.ndarray(len(self.data) - _LANE + 1, "<u8", self.data, strides=(1,))
-        values = unaligned[places] & _LANE_MASKS[np.minimum(remaining, _LANE)]
-        running = np.cumsum(hash_pairs(remaining.view(np.uint64), values))
+        running = np.cumsum(hash_pairs(remaining.view(np.uint64), self._read(places, np.minimum(remaining, _LANE))))
         return np.diff(running[offsets[1:] - 1], prepend=np.uint64(0))
+
+    def _read(self, places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        unaligned = np.ndarray(len(self.data) - _LANE + 1, "<u8", self.data, strides=(1,))
+        return unaligned[places] & _LANE_MASKS[sizes]
