@@ -122,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead")
     settable = argparse.ArgumentParser(add_help=False)
     settable.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
-    source_help = "folder with <table>.parquet for each table"
+    source_help = "folders with <table>.parquet for each table; the first that has a table supplies it"
 
     parser = argparse.ArgumentParser(prog="hearthbook", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -130,11 +130,11 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[common, settable], help="run a batch job")
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("source", help=source_help)
+    run.add_argument("source", nargs="+", help=source_help)
     run.add_argument("--output", help="folder for the tables that the job writes; give it again to resume")
 
     sql = commands.add_parser("sql", parents=[common], help="query the tables, views and lookups")
-    sql.add_argument("source", help=source_help)
+    sql.add_argument("source", nargs="+", help=source_help)
     sql.add_argument("query")
     sql.add_argument("--directory", help="path or catalog name of the e-mail directory, if the source has none")
     sql.add_argument("--as-of", type=datetime.fromisoformat, help="time that ages refer to; by default now")
@@ -143,6 +143,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS, metavar="job")
     stream.add_argument("landing", help="folder with a subfolder per table, in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="folder for the job's tables and progress")
-    stream.add_argument("--source", help=source_help)
+    stream.add_argument("--source", nargs="+", help=source_help)
     stream.add_argument("--files-per-increment", type=int, metavar="COUNT")
     return parser

@@ -13,7 +13,7 @@ _FITS = {
 }
 
 
-def parsed_entries(table: Table, *change_kinds: str) -> str:
+def parsed_entries(table: Table, *change_kinds: str, feed: str = "entry_feed") -> str:
     """A subquery of the distinct entries with their ``names``, typed fields and ``form_fault``."""
     fits = {field: _FITS[kind].replace("$", f"text_{field}") for field, kind in table.fields.items()}
     texts = "".join(f", rtrim(vals[list_position(names, '{field}')], ' ') AS text_{field}" for field in fits)
@@ -30,7 +30,7 @@ def parsed_entries(table: Table, *change_kinds: str) -> str:
         FROM (
             SELECT DISTINCT *, {list(table.fields)}::VARCHAR[] AS declared,
                    coalesce(field_names, declared) AS names, coalesce(field_values, []) AS vals {texts}
-            FROM entry_feed WHERE target_table = '{table.name}' AND change_kind IN {list(change_kinds)}
+            FROM {feed} WHERE target_table = '{table.name}' AND change_kind IN {list(change_kinds)}
         )
     )"""
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
@@ -53,6 +54,28 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(table, keys.distinct(), keys.columns, "left_semi")
 
 
+def key_ranges(keys: DataFrame, key: str, most: int = 32) -> Column:
+    """A condition that every integer ``key`` of ``keys`` meets, as at most ``most`` tight ranges.
+
+    Unlike a join it reaches the scan, which then skips most of a table that is sorted by the key.
+    """
+    bounds = F.min(key), F.max(key)
+    low, high = keys.agg(*bounds).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((F.col(key).cast("double") - low) / (high - low + 1.0) * most)
+    ranges = keys.dropna(subset=key).groupBy(F.least(stretch, F.lit(most - 1))).agg(*bounds).collect()
+    return reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more rows than an even shuffle partition, of which there are fewer than partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = rows.agg(F.count("*") / partitions).scalar()
+    counts = rows.dropna(subset=key).groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") > even_share).collect()]
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ hand-over per shuffle partition, which is what makes them safe to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,17 +23,28 @@ _GROUP, _SLICE, _SUMMARY, _HANDED = "_group", "_slice", "_summary", "_handed"
 
 def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows up to this one. Nulls add 0."""
-    sliced = _sliced(rows.withColumn(name, F.coalesce(value, F.lit(0))), keys, order)
+    return running_figures(rows, keys, order, totals={name: value}, maxima={})
+
+
+def running_figures(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    maxima: Mapping[str, Column],
+) -> DataFrame:
+    """Add, by name, running ``totals`` and running ``maxima`` of the group's rows, all in one pass."""
+    addends = {name: F.coalesce(value, F.lit(0)) for name, value in totals.items()}
+    sliced = _sliced(rows.withColumns({**addends, **maxima}), keys, order)
+    aggregates = {**dict.fromkeys(totals, F.sum), **dict.fromkeys(maxima, F.max)}
     earlier_slices = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
     so_far = _within_slice(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    handed = _hand_overs(sliced, F.sum(name), F.sum(_SUMMARY).over(earlier_slices))
-    return (
-        _slice_per_task(sliced)
-        .withColumn(name, F.sum(name).over(so_far))
-        .join(handed, [_GROUP, _SLICE], "left")
-        .withColumn(name, F.col(name) + F.coalesce(_HANDED, F.lit(0)))
-        .drop(_GROUP, _SLICE, _HANDED)
-    )
+    rows = _slice_per_task(sliced).withColumns({name: figure(name).over(so_far) for name, figure in aggregates.items()})
+    for name, figure in aggregates.items():
+        handed = _hand_overs(sliced, figure(name), figure(_SUMMARY).over(earlier_slices))
+        whole = F.col(name) + F.coalesce(_HANDED, F.lit(0)) if name in totals else F.greatest(name, _HANDED)
+        rows = rows.join(handed, [_GROUP, _SLICE], "left").withColumn(name, whole).drop(_HANDED)
+    return rows.drop(_GROUP, _SLICE)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -167,11 +167,11 @@ def open_for_sql(
 
 
 def sql_lookup_functions(
-    spark: SparkSession, source: Source, *, as_of: date | datetime | None = VALUATION_DATE
+    spark: SparkSession, source: Source, *, directory: Directory = None, as_of: date | datetime | None = VALUATION_DATE
 ) -> DataFrame:
     """Offer the five lookups to SQL users, and call them for every case."""
     book = Book(spark, source)
-    register_lookups(book, as_of=as_of)
+    register_lookups(book, directory, as_of)
     return spark.sql(
         """
         SELECT case_id,

@@ -126,11 +126,11 @@ def valuables(spark: SparkSession, source: Source) -> DataFrame:
     return items.withColumn("item_value", or_zero("item_value", MONEY))
 
 
-def case_parties(spark: SparkSession, source: Source) -> DataFrame:
+def case_parties(spark: SparkSession, source: Source, *, directory: Directory = None) -> DataFrame:
     """List every case with the three computed columns of its customer and its house."""
     return (
         Book(spark, source)["case_portal"]
-        .transform(lookup, customer_computed_columns(spark, source), "customer_id")
+        .transform(lookup, customer_computed_columns(spark, source, directory=directory), "customer_id")
         .transform(lookup, house_possession_value(spark, source), "house_id")
         .select("case_id", "email_address", "age", "internal_possession_value")
     )

@@ -141,13 +141,14 @@ def renewal_notices(
     unexpired = book["case_portal"].where(F.col("end_date") >= F.lit(as_of))
     ending = unexpired.where(in_force(as_of) & (F.col("end_date") < F.lit(as_of + timedelta(notice_days))))
     last_ends = unexpired.groupBy(*policy).agg(F.max("end_date").alias("last_end"))
+    emails = directory_of(book, directory)
     notices = (
         lookup(ending, last_ends, policy)
         .where(F.col("last_end").isNull() | (F.col("last_end") == F.col("end_date")))
-        .transform(lookup, with_email(book["customer_info"], directory_of(book, directory)), "customer_id", "inner")
+        .transform(lookup, with_email(book["customer_info"], emails), "customer_id", "inner")
         .select("case_id", "customer_id", "end_date", "phone", "email_address")
     )
-    folder = job_folder(spark, output, "renewal_notices", source, as_of, notice_days, directory)
+    folder = job_folder(spark, output, "renewal_notices", source, as_of, notice_days, directory and emails)
     return folder.write("notices", notices)
 
 

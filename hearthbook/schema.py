@@ -60,6 +60,7 @@ CODE_LIST = Table(
     "code_list",
     {"code_id": ID, "list_name": TEXT, "code_name": TEXT},
     key=("code_id",),
+    numbered=True,
 )
 CUSTOMER_SOURCE = Table(
     "customer_source",
@@ -235,6 +236,26 @@ ENTRY_FEED = Table(
     key=("entry_id",),
     may_repeat=True,
 )
+# The next month's statements. ``parent_entry_id`` names the insert of a row that had no id yet.
+FOLLOWUP_FEED = Table(
+    "followup_feed",
+    {**ENTRY_FEED.columns, "parent_entry_id": ID},
+    key=("entry_id",),
+    may_repeat=True,
+)
+# The billing system's prices. Like the directory, it is another system's table, so it guards no delete.
+CASE_PREMIUM = Table(
+    "case_premium",
+    {"case_id": ID, "annual_premium": MONEY, "charged_premium": MONEY, "renewal_offer": MONEY},
+    key=("case_id",),
+    may_repeat=True,
+)
+# The columns that later jobs read of what an insert job has accepted.
+ACCEPTED_ENTRIES = Table(
+    "accepted_entries",
+    {"entry_id": ID, "target_table": TEXT, "claim_id": ID, "amount_paid": MONEY},
+    key=("entry_id",),
+)
 
 # The insurer's own extracts, parents before children.
 EXTRACTS = (
@@ -251,8 +272,12 @@ EXTRACTS = (
 )
 # Tables whose rows are stored inside another extract.
 EMBEDDED = (CUSTOMER_SOURCE, COVERAGE_OPTIONS, SECURITY_SYSTEM)
+# The database with the embedded tables on their own, as it is handed over in text files.
+FLAT_TABLES = tuple(table for table in (*EXTRACTS, *EMBEDDED) if table is not CODE_LIST)
+# What other systems and the clerks supply beside the extracts.
+SUPPLIED = (EMAIL_DIRECTORY, CASE_PREMIUM, ENTRY_FEED, FOLLOWUP_FEED)
 
-TABLES = {table.name: table for table in (*EXTRACTS, *EMBEDDED, EMAIL_DIRECTORY, ENTRY_FEED)}
+TABLES = {table.name: table for table in (*EXTRACTS, *EMBEDDED, *SUPPLIED, ACCEPTED_ENTRIES)}
 
 
 def children_of(parent: Table) -> list[Table]:

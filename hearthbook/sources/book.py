@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from hearthbook.schema import COVERAGE_OPTIONS, CUSTOMER_SOURCE, SECURITY_SYSTEM, TABLES, Table
+from hearthbook.schema import (
+    CLAIM,
+    CODE_LIST,
+    COVERAGE_OPTIONS,
+    CUSTOMER_SOURCE,
+    PAYMENT,
+    SECURITY_SYSTEM,
+    TABLES,
+    Table,
+)
 from hearthbook.sources.storage import Folder
 
-# A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name.
-Source = str | Mapping[str, DataFrame]
+# A folder that holds ``<table>.parquet`` for each table, or DataFrames by table name, or a list of
+# sources, of which the first that has a table supplies it.
+Source = str | Mapping[str, DataFrame] | Sequence["Source"]
 
 # The table that a database build writes last.
 LOAD_SUMMARY = "load_summary"
@@ -53,45 +63,52 @@ class Book:
     """Lazy access to the tables of a source: ``book["payment"]`` is that table as stored.
 
     Channels and coverages are taken from ``code_list``, and security systems from the lists in
-    ``house_info``, unless the source has them as tables of their own.
+    ``house_info``, unless the source has them as tables of their own. A job that changes tables
+    writes only those, so the book after it is the list of its output and then its source.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._source = source if isinstance(source, Mapping) else Folder(spark, source)
+        self._layers = _layers_of(spark, source)
 
     def __contains__(self, name: str) -> bool:
         """Whether the source has ``name`` as a table of its own."""
-        return self._source.has(name) if isinstance(self._source, Folder) else name in self._source
+        return any(_has(layer, name) for layer in self._layers)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = TABLES[name]
-        if table in _CODE_LISTS and name not in self:
-            codes = self["code_list"].where(F.col("list_name") == _CODE_LISTS[table])
+        rows = self.as_extracted(TABLES[name])
+        return rows.dropna(subset="system_type") if name == SECURITY_SYSTEM.name else rows
+
+    def as_extracted(self, table: Table) -> DataFrame:
+        """The table as loaders and checks must see it: a null in a list of security systems is a row too."""
+        if table in _CODE_LISTS and table.name not in self:
+            codes = self._read(CODE_LIST).where(F.col("list_name") == _CODE_LISTS[table])
             return codes.select("code_id", "code_name").toDF(*table.columns)
-        if table is SECURITY_SYSTEM and name not in self:
-            system = F.explode("security_systems").alias("system_type")
-            return self["house_info"].select("house_id", system).dropna(subset="system_type")
-        if isinstance(self._source, Folder):
-            return self._source.read(name, table.ddl)
-        return conform(self._source[name], table)
-
-    @cached_property
-    def is_raw(self) -> bool:
-        """Whether tables may hold copies of a row. Those of a finished database build don't."""
-        return LOAD_SUMMARY not in self
+        if table is CODE_LIST and table.name not in self and COVERAGE_OPTIONS.name in self:
+            channels, coverages = (
+                self._read(part).toDF("code_id", "code_name").withColumn("list_name", F.lit(list_name))
+                for part, list_name in _CODE_LISTS.items()
+            )
+            return conform(channels.union(coverages), table)
+        if table is SECURITY_SYSTEM and table.name not in self:
+            return self["house_info"].select("house_id", F.explode("security_systems").alias("system_type"))
+        return self._read(table)
+
+    def may_hold_copies(self, table: Table) -> bool:
+        """Whether the table can hold a row twice. One that comes from a finished database build doesn't."""
+        return table.may_repeat and not _has(self._layer_with(table.name), LOAD_SUMMARY)
 
     def without_copies(self, table: Table) -> DataFrame:
         """Every row of the table once. Rows that share the id of a numbered table are copies."""
         rows = self[table.name]
-        if not (table.may_repeat and self.is_raw):
+        if not self.may_hold_copies(table):
             return rows
         return rows.dropDuplicates([table.id_column]) if table.numbered else rows.distinct()
 
     def claims(self, *columns: str | Column) -> DataFrame:
         """Every claim once, as ``claim_id`` and ``columns``; a join on the id needs no second shuffle."""
         claims = self["claim_history"].select("claim_id", *columns)
-        return claims.dropDuplicates(["claim_id"]) if self.is_raw else claims
+        return claims.dropDuplicates(["claim_id"]) if self.may_hold_copies(CLAIM) else claims
 
     def payments(self, *columns: str | Column, where: Column | None = None) -> DataFrame:
         """Every payment that meets ``where`` once, as ``payment_id`` and ``columns``."""
@@ -99,10 +116,28 @@ class Book:
         payments = payments.select("payment_id", *columns)
         # The id already tells copies, and hashing wide decimals would take a third of the time.
         compared = [column for column in payments.columns if column != "amount_paid"]
-        return payments.dropDuplicates(compared) if self.is_raw else payments
+        return payments.dropDuplicates(compared) if self.may_hold_copies(PAYMENT) else payments
+
+    def _read(self, table: Table) -> DataFrame:
+        layer = self._layer_with(table.name)
+        return layer.read(table.name, table.ddl) if isinstance(layer, Folder) else conform(layer[table.name], table)
+
+    def _layer_with(self, name: str) -> Folder | Mapping[str, DataFrame]:
+        """If none has the table, it is the last that reports it missing."""
+        return next((layer for layer in self._layers[:-1] if _has(layer, name)), self._layers[-1])
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Name ``rows`` for SQL users of the session, without storing them, and read the view."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _layers_of(spark: SparkSession, source: Source) -> list[Folder | Mapping[str, DataFrame]]:
+    if isinstance(source, str | os.PathLike):
+        return [Folder(spark, source)]
+    return [source] if isinstance(source, Mapping) else [layer for part in source for layer in _layers_of(spark, part)]
+
+
+def _has(layer: Folder | Mapping[str, DataFrame], name: str) -> bool:
+    return layer.has(name) if isinstance(layer, Folder) else name in layer

@@ -24,6 +24,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthbook.sources.identity import identity
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -178,14 +180,17 @@ def _session_scratch(spark: SparkSession, shared: str) -> Scratch:
     return scratch
 
 
-def job_folder(spark: SparkSession, path: str | None, job: str, *inputs: object) -> Folder:
+def job_folder(spark: SparkSession, path: str | None, job: str, *inputs: object, live: bool = False) -> Folder:
     """The output folder of one run of ``job``; without ``path``, a new one in the shared folder.
 
-    A given folder is tied to the job and its ``inputs`` (source and parameters). The same call
-    resumes there; any other is refused rather than handed results that are not its own.
+    A given folder is tied to the job and the :func:`identity` of its ``inputs`` (source and
+    parameters). The same call on the same data resumes there; any other is refused rather than
+    handed results that are not its own. A ``live`` job outlasts changes to its source, so its
+    folder is tied to the inputs' names only.
     """
     if path is None:
         return Folder(spark, f"{shared_folder(spark)}/hearthbook/{job}-{uuid.uuid4().hex}")
+    described = repr(inputs if live else identity(spark, inputs))
     folder = Folder(spark, path)
-    folder.reserve(f"{job}-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}")
+    folder.reserve(f"{job}-{hashlib.sha256(described.encode()).hexdigest()[:16]}")
     return folder

@@ -42,6 +42,7 @@ CHANGES = {
     "upsert": "community_environment",
     "delete": "customer_info house_info case_portal claim_history",
 }
+FOLLOWUP_CHANGES = {"insert": "code_list payment", "update": "house_info house_info case_portal case_portal"}
 
 
 class AwkwardBook:
@@ -76,7 +77,9 @@ class AwkwardBook:
                 [(self.link("customer"), self.maybe(["a@example.test", "𝄞" * 45, ""])) for _ in range(60)]
             ),
             "case_coverage": self.with_copies([(self.link("case"), self.coverage()) for _ in range(700)]),
-            "entry_feed": self.with_copies(self.feed(900)),
+            "entry_feed": self.with_copies(self.feed(900, CHANGES)),
+            "followup_feed": self.with_copies(self.feed(250, FOLLOWUP_CHANGES)),
+            "case_premium": self.with_copies(self.numbered("case", self.prices)[5:]),
         }
 
     def maybe(self, values, null_share: float = 0.06):
@@ -166,15 +169,19 @@ class AwkwardBook:
             self.maybe([0, 1000, 99_500, 500_000, 2_147_483_647]),
         )
 
+    def prices(self) -> tuple:
+        prices = [Decimal(price) for price in ("0", "-0.01", "100", "110", "200", "220", "333.3333", "95", "1250.005")]
+        return tuple(self.maybe(prices) for _ in range(3))
+
     def claim(self) -> tuple:
         return self.link("house", 0.5), self.link("customer"), self.maybe([self.day()]), self.moment()
 
     def payment(self) -> tuple:
         return self.link("claim"), self.coverage(), self.amount(), self.maybe(STATUSES), self.moment()
 
-    def feed(self, statements: int) -> list[dict]:
+    def feed(self, statements: int, kinds: dict[str, str]) -> list[dict]:
         """Statements that also aim at rows which only the feed itself will add."""
-        changes = [(target, kind) for kind, targets in CHANGES.items() for target in targets.split()]
+        changes = [(target, kind) for kind, targets in kinds.items() for target in targets.split()]
         entries = []
         for batch_id in self.random.sample(range(1, 10 * statements), statements):
             change, minute = self.random.choice(changes), self.random.randrange(300)

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthbook.schema import EMAIL_DIRECTORY, ENTRY_FEED, EXTRACTS, MOMENT, MONEY, TABLES, Table
+from hearthbook.schema import EXTRACTS, MOMENT, MONEY, SUPPLIED, TABLES, Table
 from hearthbook.session import build_session
 from hearthbook.sources.storage import Folder
 
@@ -54,19 +54,6 @@ def local_session() -> SparkSession:
     return spark
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` for the length of the block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_before(path_end: str) -> Iterator[None]:
     """Stop the job in the block just before it writes the entry whose path ends in ``path_end``."""
@@ -103,7 +90,7 @@ def write_rows(path: Path, table: Table, rows: Iterable[Mapping | Sequence]) ->
 def write_book(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     """Write a source folder in which the tables that aren't given are empty."""
     assert set(tables) <= set(TABLES)
-    for table in (*EXTRACTS, EMAIL_DIRECTORY, ENTRY_FEED):
+    for table in (*EXTRACTS, *SUPPLIED):
         write_rows(folder / f"{table.name}.parquet", table, tables.get(table.name, []))
     return str(folder)
 

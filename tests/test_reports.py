@@ -13,7 +13,8 @@ from hearthbook.plans.policies import renewal_notices
 from hearthbook.plans.rating import RiskWeights, house_risk_score, initial_premium_quote
 from hearthbook.plans.reports import customer_source_report, replacement_cost_pivot
 from hearthbook.schema import PAYMENT
-from tests.support import frame, rows_of, session_settings, stored, write_book, write_rows
+from hearthbook.session import session_settings
+from tests.support import frame, rows_of, stored, write_book, write_rows
 
 
 @pytest.fixture(scope="module")
