@@ -9,7 +9,8 @@ from hearthbook.functions.money import MONEY_TOTAL, or_zero, status_class, total
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.ordered import top_rows
 from hearthbook.rules import CLAIM_LIMIT, has_too_many_claims
-from hearthbook.sources.storage import job_folder
+from hearthbook.schema import MONEY
+from hearthbook.sources.storage import Folder, job_folder
 from hearthbook.streaming.live_table import LiveTable
 from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 
@@ -41,7 +42,7 @@ def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: s
     )
 
     def on_increment(arrived: DataFrame, number: int) -> None:
-        known = houses.read(before=number, among=arrived.select("house_id"))
+        known = houses.read(before=number, among=arrived)
         contenders = stack([arrived, known.select("house_id", F.inline("earliest"))])
         earliest = top_rows(contenders, ["house_id"], ["recorded_at", "claim_id"], CLAIM_LIMIT + 1, "rank")
         counts = stack([arrived.withColumn("claim_count", F.lit(1)), known]).groupBy("house_id")
@@ -91,7 +92,7 @@ def claim_bursts(
             .groupBy("house_id", F.floor(F.unix_date(booked.cast("date")) / gap_days).alias("period"))
             .agg(*span)
         )
-        known = bursts.read(before=number, among=arrived.select("house_id"))
+        known = bursts.read(before=number, among=arrived)
         merged = (
             stack([known, periods])
             .withColumn("after_gap", F.col("first_at") >= latest_before + F.make_dt_interval(F.lit(gap_days)))
@@ -106,6 +107,12 @@ def claim_bursts(
     )
 
 
+def waiting_payments(folder: Folder) -> LiveTable:
+    """The payouts whose claim the matching job writing to ``folder`` hasn't seen yet."""
+    schema = f"claim_id bigint, payment_id bigint, amount_paid {MONEY}, recorded_at timestamp_ntz"
+    return LiveTable(folder, "waiting", schema, key=["claim_id", "payment_id"])
+
+
 def claim_first_payment(
     claims: DataFrame,
     payments: DataFrame,
@@ -118,14 +125,14 @@ def claim_first_payment(
 
     Spark's own stream-stream join would keep all payments of a mass loss in one partition, and
     needs a watermark to report a claim without any. Here a payment is added to its claim's totals
-    on arrival, or waits in the table ``waiting`` if the claim hasn't come yet.
+    on arrival, or waits in the table ``waiting`` until the claim comes.
     """
     folder = job_folder(claims.sparkSession, output, "claim_first_payment", within_days)
     payouts = payments.where((F.col("amount_paid") > 0) & F.col("claim_id").isNotNull())
     payouts = payouts.select("claim_id", "payment_id", "amount_paid", "recorded_at")
     filed = claims.select("claim_id", F.col("recorded_at").alias("filed_at"))
     events = first_arrivals(stack([filed, payouts]), ["claim_id", "payment_id"])
-    waiting = LiveTable(folder, "waiting", payouts.schema)
+    waiting = waiting_payments(folder)
     matches = LiveTable(
         folder,
         "matches",
@@ -138,9 +145,9 @@ def claim_first_payment(
     def on_increment(arrived: DataFrame, number: int) -> None:
         new_claims = arrived.where(F.col("payment_id").isNull()).select(*filed.columns)
         new_payouts = arrived.where(F.col("payment_id").isNotNull()).select(*payouts.columns)
-        touched = stack([matches.read(before=number, among=new_payouts.select("claim_id")), new_claims])
-        waiting.write(number, lookup(new_payouts, touched, "claim_id", "left_anti"))
-        released = lookup(waiting.read(before=number), new_claims, "claim_id", "left_semi")
+        touched = stack([matches.read(before=number, among=new_payouts), new_claims])
+        released = waiting.read(before=number, among=new_claims)
+        waiting.write(number, lookup(new_payouts, touched, "claim_id", "left_anti"), replacing=released)
         timely = (
             lookup(stack([new_payouts, released]), touched, "claim_id", "inner")
             .where(F.col("recorded_at").between(F.col("filed_at"), deadline))

@@ -12,11 +12,9 @@ from hearthbook.plans.reports import channel_shares
 from hearthbook.schema import CUSTOMER, ENTRY_FEED
 from hearthbook.sources.book import Book, Source, publish_view
 from hearthbook.sources.storage import Folder, job_folder
-from hearthbook.streaming.live_table import LiveTable
+from hearthbook.streaming.live_table import BEFORE_FIRST_INCREMENT, LiveTable
 from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 
-_BEFORE_FIRST_INCREMENT = -1
-
 
 def skipped_updates(folder: Folder) -> LiveTable:
     """The entries that the credit upsert writing to ``folder`` has set aside, with their fault."""
@@ -32,7 +30,7 @@ def credit_upsert(
     overwrites a fresher one. ``entry_id`` is null while the stored score stands.
     """
     spark = feed.sparkSession
-    folder = job_folder(spark, output, "credit_upsert", source)
+    folder = job_folder(spark, output, "credit_upsert", source, live=True)
     updates = first_arrivals(entries_for(feed, CUSTOMER, "update"), ["entry_id"])
     quarantine = skipped_updates(folder)
     scores = LiveTable(
@@ -42,12 +40,12 @@ def credit_upsert(
         key=["customer_id"],
     )
     stored = Book(spark, source)[CUSTOMER.name].withColumns(dict.fromkeys(ENTRY_ORDER, F.lit(None)))
-    scores.write(_BEFORE_FIRST_INCREMENT, stored)
+    scores.write(BEFORE_FIRST_INCREMENT, stored)
     # Null sorts first, so a stored score yields to an update that was scored on the same day.
     freshness = F.struct("credit_date", *ENTRY_ORDER, "credit_score")
 
     def on_increment(arrived: DataFrame, number: int) -> None:
-        current = scores.read(before=number, among=arrived.select("customer_id"))
+        current = scores.read(before=number, among=arrived)
         parsed = parse_entries(arrived, CUSTOMER)
         checked = flag(mark_matches(parsed, current.select("customer_id"), "found"), ~F.col("found"), "missing_row")
         quarantine.write(number, checked.where(F.col(FAULT).isNotNull()))
@@ -67,7 +65,7 @@ def source_report(
     table, every customer is expected once.
     """
     spark = customers.sparkSession
-    book, folder = Book(spark, source), job_folder(spark, output, "source_report", source)
+    book, folder = Book(spark, source), job_folder(spark, output, "source_report", source, live=True)
     listed = book["customer_source"].select(F.col("customer_source_id").alias("listed_id"))
     per_channel = (
         customers.join(listed, F.col("customer_source_id") == F.col("listed_id"), "left")

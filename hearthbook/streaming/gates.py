@@ -9,7 +9,7 @@ from hearthbook.functions.money import MONEY_TOTAL, or_zero, total
 from hearthbook.maintenance.inserts import check_new_rows
 from hearthbook.operators.constraints import FAULT
 from hearthbook.operators.feed import ENTRY_ORDER, entries_for, parse_entries
-from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
+from hearthbook.operators.joins import key_ranges, lookup, mark_matches, narrowed, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.plans.measures import claim_counts
 from hearthbook.rules import CLAIM_LIMIT
@@ -27,7 +27,7 @@ _PAYMENT_ENTRY = (
 
 def booked_payments(folder: Folder) -> LiveTable:
     """The entries that the payment gate writing to ``folder`` has booked."""
-    return LiveTable(folder, "payments", _PAYMENT_ENTRY, key=["entry_id"])
+    return LiveTable(folder, "payments", _PAYMENT_ENTRY, key=["entry_id"], looked_up_by="batch_id")
 
 
 def rejected_payments(folder: Folder) -> LiveTable:
@@ -43,7 +43,7 @@ def payment_gate(feed: DataFrame, source: Source, output: str | None = None, *,
     one row per statement.
     """
     spark = feed.sparkSession
-    book, folder = Book(spark, source), job_folder(spark, output, "payment_gate", source)
+    book, folder = Book(spark, source), job_folder(spark, output, "payment_gate", source, live=True)
     entries = first_arrivals(entries_for(feed, PAYMENT, "insert"), ["entry_id"])
     payments, rejects = booked_payments(folder), rejected_payments(folder)
     statements = LiveTable(
@@ -54,13 +54,13 @@ def payment_gate(feed: DataFrame, source: Source, output: str | None = None, *,
     )
 
     def on_increment(arrived: DataFrame, number: int) -> None:
-        parents = {
-            parent.name: narrowed(book[parent.name], arrived.select(parent.id_column)) for parent in PAYMENT.parents
-        }
-        checked = materialise(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, Book(spark, parents)))
+        claims = narrowed(book[CLAIM.name].where(key_ranges(arrived, "claim_id")), arrived.select("claim_id"))
+        parents = Book(spark, [{CLAIM.name: claims}, source])
+        checked = materialise(check_new_rows(parse_entries(arrived, PAYMENT), PAYMENT, parents))
         counted = checked.withColumns({"entry_count": F.lit(1), "bad_count": F.col(FAULT).isNotNull().cast("int")})
+        known = materialise(statements.read(before=number, among=arrived))
         tallies = (
-            stack([statements.read(before=number, among=arrived.select("batch_id")), counted])
+            stack([known, counted])
             .groupBy("batch_id")
             .agg(
                 F.sum("entry_count").alias("entry_count"),
@@ -70,7 +70,8 @@ def payment_gate(feed: DataFrame, source: Source, output: str | None = None, *,
         )
         refused = statements.write(number, tallies).where(F.col("bad_count") > 0).select("batch_id")
         judged = mark_matches(checked, refused, "refused")
-        taken_back = payments.read(before=number, among=refused)
+        turned_bad = known.where(F.col("bad_count") == 0).join(refused, "batch_id")
+        taken_back = payments.read(before=number, among=turned_bad)
         payments.write(number, judged.where(~F.col("refused")), replacing=taken_back)
         diverted = stack([judged.where("refused"), taken_back])
         rejects.write(number, diverted.withColumn("reason", F.coalesce(FAULT, F.lit("rolled_back"))))
@@ -94,14 +95,14 @@ def enrolment_gate(
     before the application. A claim that arrives late revises the verdicts that come after it.
     """
     spark = feed.sparkSession
-    folder = job_folder(spark, output, "enrolment_gate", source)
-    stored = folder.write("stored_claims", claim_counts(Book(spark, source)))
+    folder = job_folder(spark, output, "enrolment_gate", source, live=True)
+    stored = folder.write("stored_claims", claim_counts(Book(spark, source)).sortWithinPartitions("house_id"))
     events = (
         feed.where((F.col("change_kind") == "insert") & F.col("target_table").isin(CASE.name, CLAIM.name))
         .select("house_id", *ENTRY_ORDER, (F.col("target_table") == CLAIM.name).alias("is_claim"))
         .transform(first_arrivals, ["entry_id"])
     )
-    seen = LiveTable(folder, "events", events.schema)
+    seen = LiveTable(folder, "events", events.schema, looked_up_by="house_id")
     verdicts = LiveTable(
         folder,
         "verdicts",
@@ -112,11 +113,12 @@ def enrolment_gate(
     def on_increment(arrived: DataFrame, number: int) -> None:
         seen.write(number, arrived)
         touched = arrived.groupBy("house_id").agg(F.min("entered_at").alias("changed_from"))
-        history = lookup(seen.read(before=number + 1), touched, "house_id", "inner")
+        on_these_houses = key_ranges(arrived, "house_id")
+        history = lookup(seen.read(before=number + 1).where(on_these_houses), touched, "house_id", "inner")
         revised = (
             running_total(history, ["house_id"], ENTRY_ORDER, F.col("is_claim").cast("int"), "reported")
             .where(F.col("entered_at") >= F.col("changed_from"))
-            .transform(lookup, narrowed(stored, arrived.select("house_id")), "house_id")
+            .transform(lookup, narrowed(stored.where(on_these_houses), arrived.select("house_id")), "house_id")
         )
         applications = (
             stack([revised, arrived.where(F.col("house_id").isNull())])

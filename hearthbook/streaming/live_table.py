@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthbook.operators.joins import narrowed
+from hearthbook.operators.joins import key_ranges, narrowed
 from hearthbook.sources.storage import Folder
 
-_PART = re.compile(r"(changes|snapshot)_(-?\d+)\.parquet")
+BEFORE_FIRST_INCREMENT = -1
+
+_PART = re.compile(r"changes_(-?\d+)(?:_to_(\d+))?\.parquet")
 
 
 class LiveTable:
@@ -20,9 +22,11 @@ class LiveTable:
 
     Parquet files can't be updated, so each increment writes only the rows it changes, and a read
     takes the newest version of every key. An increment that is run again after a stop finds its
-    changes already there, and sees the table as it was with ``read(before=increment)``. Every
-    ``snapshot_every`` increments a keyed table is written out whole, which keeps reads short; its
-    parts from before the last snapshot but one are no longer read and may be expired.
+    changes already there, and sees the table as it was with ``read(before=increment)``.
+
+    Every ``fan_in`` parts of equal span are merged into one, so a read opens logarithmically many
+    and a row is rewritten logarithmically often. Parts are sorted by ``looked_up_by``, by default
+    the start of the key, which lets a search for some of its values skip the rest.
     """
 
     def __init__(
@@ -31,37 +35,46 @@ class LiveTable:
         name: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        snapshot_every: int = 50,
+        looked_up_by: str | None = None,
+        fan_in: int = 8,
     ) -> None:
         self._folder = Folder(parent.spark, f"{parent.path}/{name}")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self._key = list(key)
-        self._snapshot_every = snapshot_every
+        self._sorted_by = looked_up_by or (self._key or self._schema.names)[0]
+        self._fan_in = fan_in
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as the increments up to ``before`` left it; by default, all of them.
 
-        ``among`` narrows it to the rows that have its values, in columns that never change.
+        ``among`` narrows it to the rows that have its values of the integer column ``looked_up_by``.
         """
-        versions = self._versions(self._parts(before))
-        if among is not None:
-            versions = narrowed(versions, among)
-        if self._key:
-            newest = F.max_by(F.struct(*self._schema.names, "_live"), F.struct("_increment", "_live"))
-            versions = versions.groupBy(*self._key).agg(newest.alias("row")).select("row.*").where("_live")
-        return versions.select(*self._schema.names)
+        parts = self._parts(before)
+        versions = self._versions(parts)
+        if among is not None and parts:
+            versions = narrowed(versions.where(key_ranges(among, self._sorted_by)), among.select(self._sorted_by))
+        return self._newest(versions).where("_live").select(*self._schema.names)
 
     def write(self, increment: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Take out the rows ``replacing``, put in ``rows``, and return those as they were stored."""
         changes = self._stamped(rows, increment, live=True)
         if replacing is not None:
             changes = changes.union(self._stamped(replacing, increment, live=False))
-        stored = self._folder.write(f"changes_{increment}", changes)
-        if self._key and len(self._parts(increment + 1)) > self._snapshot_every:
-            whole = self.read(before=increment + 1)
-            self._folder.write(f"snapshot_{increment}", self._stamped(whole, increment, live=True))
+        stored = self._folder.write(f"changes_{increment}", changes.sortWithinPartitions(self._sorted_by))
+        self._merge_up_to(increment)
         return stored.where("_live").select(*self._schema.names)
 
+    def _merge_up_to(self, last: int) -> None:
+        span = 1
+        while last >= 0 and (last + 1) % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        if span > 1:
+            first = (last + 1 - span) or BEFORE_FIRST_INCREMENT
+            merged = self._newest(self._versions(self._parts(last + 1, since=first)))
+            # A removal must be remembered only while an older part may still hold the row.
+            merged = merged.where("_live") if first == BEFORE_FIRST_INCREMENT else merged
+            self._folder.write(f"changes_{first}_to_{last}", merged.orderBy(self._sorted_by))
+
     def _stamped(self, rows: DataFrame, increment: int, live: bool) -> DataFrame:
         return rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema),
@@ -69,15 +82,23 @@ class LiveTable:
             F.lit(live).alias("_live"),
         )
 
-    def _parts(self, before: int | None) -> list[str]:
-        """The last snapshot before ``before`` and the changes since."""
+    def _parts(self, before: int | None, since: int = BEFORE_FIRST_INCREMENT) -> list[str]:
+        """The fewest parts that hold the increments from ``since`` up to ``before``."""
         found = filter(None, map(_PART.fullmatch, self._folder.entries()))
+        spans = [(int(match[1]), int(match[2] or match[1]), match[0]) for match in found]
         parts = []
-        for increment, kind, entry in sorted((int(match[2]), match[1], match[0]) for match in found):
-            if before is None or increment < before:
-                parts = [entry] if kind == "snapshot" else [*parts, entry]
+        for first, last, entry in sorted(spans, key=lambda span: (span[0], -span[1])):
+            if first >= since and (before is None or last < before):
+                parts.append(entry)
+                since = last + 1
         return parts
 
     def _versions(self, parts: Sequence[str]) -> DataFrame:
         schema = StructType(list(self._schema)).add("_increment", "long").add("_live", "boolean")
         return self._folder.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{part}" for part in parts))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        if not self._key:
+            return versions
+        newest = F.max_by(F.struct("*"), F.struct("_increment", "_live"))
+        return versions.groupBy(*self._key).agg(newest.alias("row")).select("row.*")

@@ -15,8 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthbook.schema import Table
+from hearthbook.session import session_settings
 from hearthbook.sources.storage import Folder, Scratch, materialise
 
+# The ids that have been seen must not have to fit in memory.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -69,7 +78,8 @@ def start(
     keys. After a stop, the last increment may come again with the same number.
 
     The query looks for new rows at the interval ``every``, such as '1 minute'. Without one, it
-    works through what has arrived and then ends.
+    works through what has arrived and then ends. Its state is kept in RocksDB, unless the session
+    names another store.
     """
     scratches: list[Scratch] = []
 
@@ -82,10 +92,7 @@ def start(
             scratches.pop(0).remove()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{folder.path}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    spark = stream.sparkSession
+    with session_settings(spark, {name: spark.conf.get(name, ours) for name, ours in _STATE_STORE.items()}):
+        return writer.start(checkpointLocation=f"{folder.path}/progress")

@@ -10,7 +10,13 @@ import pytest
 
 from hearthbook.schema import CLAIM, CUSTOMER, ENTRY_FEED, PAYMENT
 from hearthbook.sources.storage import Folder
-from hearthbook.streaming.claims import claim_bursts, claim_first_payment, claim_limit_alerts, daily_payouts
+from hearthbook.streaming.claims import (
+    claim_bursts,
+    claim_first_payment,
+    claim_limit_alerts,
+    daily_payouts,
+    waiting_payments,
+)
 from hearthbook.streaming.customers import credit_upsert, skipped_updates, source_report
 from hearthbook.streaming.gates import booked_payments, enrolment_gate, payment_gate, rejected_payments
 from hearthbook.streaming.live_table import LiveTable
@@ -52,22 +58,25 @@ def output(tmp_path):
     return tmp_path / "out"
 
 
-def test_a_live_table_reads_the_same_before_and_after_snapshots(spark, output):
+def test_a_live_table_reads_the_same_before_and_after_merges(spark, output):
     def rows(*pairs):
         return frame(spark, pairs, key="int", value="string")
 
-    table = LiveTable(Folder(spark, output), "table", "key int, value string", ["key"], snapshot_every=2)
+    table = LiveTable(Folder(spark, output), "table", "key int, value string", ["key"], fan_in=2)
     assert table.read().isEmpty()
     table.write(0, rows((1, "a"), (2, "a"), (None, "a")))
     table.write(1, rows((1, "b"), (None, "b")), replacing=rows((1, "a"), (2, "a")))
     table.write(2, rows((3, "c")))
     table.write(2, rows((3, "written again")))
-    table.write(10, rows((2, "d")), replacing=rows((3, "c")))
+    table.write(3, rows())
+    table.write(4, rows((2, "d")), replacing=rows((3, "c")))
+    table.write(5, rows())
 
-    assert (output / "table" / "snapshot_2.parquet").exists()
+    parts = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert parts == {"changes_-1_to_3.parquet", "changes_4_to_5.parquet"}
     assert rows_of(table.read(before=2)) == [(None, "b"), (1, "b")]
-    assert rows_of(table.read(before=10)) == [(None, "b"), (1, "b"), (3, "c")]
-    assert rows_of(table.read(among=rows((2, ""), (3, "")).select("key"))) == [(2, "d")]
+    assert rows_of(table.read(before=4)) == [(None, "b"), (1, "b"), (3, "c")]
+    assert rows_of(table.read(among=rows((2, ""), (3, "")))) == [(2, "d")]
 
 
 def test_an_increment_is_kept_until_the_next_has_been_handled(spark, landing, output):
@@ -137,10 +146,12 @@ def test_a_late_claim_joins_two_bursts(landing, output):
     assert rows_of(claim_bursts(claims, output).finish()) == [(1, day(-29), day(31), 6)]
 
 
-def test_a_payment_may_arrive_before_its_claim(landing, output):
+def test_a_payment_may_arrive_before_its_claim_and_waits_only_until_then(spark, landing, output):
     claims = landing.deliver(CLAIM, [claim(1, 1, 0), claim(3, 1, 90)])
     payments = landing.deliver(PAYMENT, [payment(1, 2, 10, 30), payment(2, 2, 20, 31), payment(3, 1, 1, 5)])
     claim_first_payment(claims, payments, output).finish()
+    waiting = waiting_payments(Folder(spark, output))
+    assert rows_of(waiting.read().select("payment_id")) == [(1,), (2,)]
     landing.deliver(CLAIM, [claim(2, 1, 0), claim(1, 1, 0)])
     landing.deliver(PAYMENT, [payment(1, 2, 10, 30), payment(4, 1, 2, 0), payment(5, 1, -4, 1), payment(6, 1, 8, -1)])
     with stopped_before("matches/changes_1.parquet"):
@@ -150,6 +161,7 @@ def test_a_payment_may_arrive_before_its_claim(landing, output):
         (2, 1, 10, day(30)),
         (3, 0, 0, None),
     ]
+    assert waiting.read().isEmpty()
 
 
 def test_daily_totals_can_be_read_while_the_job_runs(landing, output):
@@ -160,6 +172,7 @@ def test_daily_totals_can_be_read_while_the_job_runs(landing, output):
         landing.deliver(PAYMENT, [payment(1, 1, 10, 0), payment(3, 1, 5, 0, " PENDING")])
         job.query.processAllAvailable()
         assert rows_of(job.result()) == [(day(0).date(), None, 2, 10, 5), (day(400).date(), None, 1, 7, 0)]
+        assert "rocksdbSstFileSize" in job.query.lastProgress.stateOperators[0].customMetrics
     finally:
         job.query.stop()
 
