@@ -8,14 +8,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthbook.functions.dates import DAYS_PER_YEAR, days_inclusive, has_valid_term
+from hearthbook.functions.dates import DAYS_PER_YEAR, days_inclusive
 from hearthbook.functions.money import MONEY_TOTAL, equal_share, or_zero, ratio, status_class, total, total_with_status
 from hearthbook.functions.text import folded
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.operators.scenarios import aggregate_scenarios, with_blank_row
+from hearthbook.operators.terms import covering_terms
 from hearthbook.plans.measures import claim_totals, coverage_baskets, losses, with_total_paid
-from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights, priced_houses
+from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights, priced_houses, priced_terms
 from hearthbook.rules import FIRST_YEAR, LAST_YEAR
 from hearthbook.schema import MONEY
 from hearthbook.sources.book import Book, Source
@@ -24,15 +25,10 @@ from hearthbook.sources.storage import materialise
 PERCENTILES = (50, 90, 99)
 
 
-def allocated_premiums(book: Book, rate: Decimal, weights: RiskWeights) -> DataFrame:
-    """One row per coverage on a case, with the case's columns and that coverage's ``premium``.
-
-    No premium is stored, so a case earns its house's quote, split equally and cut to cents.
-    """
-    quotes = priced_houses(book, rate, weights).select("house_id", "premium")
+def allocated_premiums(cases: DataFrame, book: Book) -> DataFrame:
+    """One row per coverage on each of ``cases``, whose ``premium`` is split equally and cut to cents."""
     return (
-        lookup(book["case_portal"], quotes, "house_id")
-        .join(coverage_baskets(book), "case_id")
+        cases.join(coverage_baskets(book), "case_id")
         .withColumn("premium", equal_share(F.col("premium"), F.size("basket"), 2).cast("decimal(19,2)"))
         .withColumn("coverage_id", F.explode("basket"))
         .drop("basket")
@@ -42,10 +38,11 @@ def allocated_premiums(book: Book, rate: Decimal, weights: RiskWeights) -> DataF
 def coverage_profitability(
     spark: SparkSession, source: Source, *, rate: Decimal = BASE_RATE, weights: RiskWeights = DEFAULT_WEIGHTS
 ) -> DataFrame:
-    """Weigh each coverage's share of the cases against its gross margin on completed payouts."""
+    """Weigh each coverage's share of the cases against its gross margin, at today's quotes, on completed payouts."""
     book = Book(spark, source)
+    quotes = priced_houses(book, rate, weights).select("house_id", "premium")
     earned = (
-        allocated_premiums(book, rate, weights)
+        allocated_premiums(lookup(book["case_portal"], quotes, "house_id"), book)
         .groupBy("coverage_id")
         .agg(F.count("*").alias("cases"), F.sum("premium").alias("premium"))
     )
@@ -82,25 +79,34 @@ def yearly_loss_ratio(
 ) -> DataFrame:
     """Set the premium earned in each calendar year against what was paid for that year's losses.
 
-    A case earns its house's yearly quote day by day, so a term across New Year feeds both years.
+    A case earns its yearly premium (see :func:`priced_terms`) day by day, so a term across New Year
+    feeds both years. Losses on a day when no priced case covered the house earned nothing; they are
+    left out of the ratio and shown as ``uninsured_paid``.
     """
     book = Book(spark, source)
-    quotes = priced_houses(book, rate, weights).select("house_id", "premium")
-    terms = lookup(book["case_portal"].where(has_valid_term()), quotes, "house_id", "inner")
-    terms = terms.groupBy("start_date", "end_date").agg(F.sum("premium").alias("premium"))
-    paid = with_total_paid(book.claims(F.year("claim_date").alias("loss_year")), book)
-    paid = paid.groupBy("loss_year").agg(total("total_paid").alias("total_paid"))
+    cases = materialise(priced_terms(book, rate, weights).select("house_id", "start_date", "end_date", "premium"))
+    terms = cases.groupBy("start_date", "end_date").agg(F.sum("premium").alias("premium"))
+    cover = covering_terms(book["claim_history"], "claim_date", cases, ["house_id"])
+    paid = (
+        lookup(with_total_paid(book.claims("house_id", "claim_date"), book), cover, ["house_id", "claim_date"])
+        .groupBy(F.year("claim_date").alias("loss_year"), F.col("term_count").isNotNull().alias("insured"))
+        .agg(total("total_paid").alias("total_paid"))
+    )
 
     new_year, year_end = (F.make_date("year", F.lit(month), F.lit(day)) for month, day in ((1, 1), (12, 31)))
     days = days_inclusive(F.greatest("start_date", new_year), F.least("end_date", year_end))
     earned = or_zero(F.sum(F.when(days > 0, F.col("premium") * days)), "double") / DAYS_PER_YEAR
-    lost = total(F.when(F.col("loss_year") == F.col("year"), F.col("total_paid")))
+    lost, uninsured = (
+        total(F.when((F.col("loss_year") == F.col("year")) & side, F.col("total_paid")))
+        for side in (F.col("insured"), ~F.col("insured"))
+    )
     return aggregate_scenarios(
         stack([terms, paid]),
         {"year": range(first_year, last_year + 1)},
         earned.alias("earned_premium"),
         lost.alias("total_paid"),
         ratio(lost, earned).alias("loss_ratio"),
+        uninsured.alias("uninsured_paid"),
     )
 
 

@@ -24,16 +24,33 @@ FROM {COVERAGES} LEFT JOIN earned USING (coverage_id) LEFT JOIN paid USING (cove
 
 YEARLY_LOSS_RATIO = f"""
 WITH years AS (SELECT year::INT AS year, make_date(year, 1, 1) AS new_year, make_date(year, 12, 31) AS year_end
-               FROM range(2015, 2025) t(year))
-SELECT *, total_paid / nullif(earned_premium, 0) AS loss_ratio
+               FROM range(2015, 2025) t(year)),
+terms AS (
+    SELECT k.house_id, start_date, end_date, insured_value, site_points, annual_premium,
+           (SELECT count(*) FROM {CLAIMS} c WHERE c.house_id = k.house_id AND claim_date < start_date) AS earlier
+    FROM case_portal k
+    LEFT JOIN {PRICED_HOUSES} h ON h.house_id = k.house_id
+    LEFT JOIN (SELECT DISTINCT * FROM case_premium WHERE annual_premium > 0) USING (case_id)
+    WHERE start_date <= end_date
+),
+priced AS (
+    SELECT *, coalesce(annual_premium::DECIMAL(21,4),
+                       round(insured_value * 0.00003 * (100 + greatest(0, site_points + 10 * earlier)), 2)
+                           ::DECIMAL(21,4)) AS premium
+    FROM terms WHERE premium > 0
+),
+losses AS (
+    SELECT claim_date, total_paid AS paid,
+           EXISTS (FROM priced p WHERE p.house_id = c.house_id AND claim_date BETWEEN start_date AND end_date) insured
+    FROM {PAID_CLAIMS} c
+)
+SELECT * EXCLUDE (uninsured_paid), total_paid / nullif(earned_premium, 0) AS loss_ratio, uninsured_paid
 FROM (
     SELECT year,
            (SELECT coalesce(sum(premium * (least(end_date, year_end) - greatest(start_date, new_year) + 1)), 0)
-            FROM case_portal JOIN {PRICED_HOUSES} USING (house_id)
-            WHERE start_date <= end_date AND start_date <= year_end AND end_date >= new_year) / 365.25
-               AS earned_premium,
-           (SELECT coalesce(sum(c.total_paid), 0) FROM {PAID_CLAIMS} c
-            WHERE claim_date BETWEEN new_year AND year_end) AS total_paid
+            FROM priced WHERE start_date <= year_end AND end_date >= new_year) / 365.25 AS earned_premium,
+           (SELECT coalesce(sum(paid), 0) FROM losses WHERE insured AND year(claim_date) = year) AS total_paid,
+           (SELECT coalesce(sum(paid), 0) FROM losses WHERE NOT insured AND year(claim_date) = year) AS uninsured_paid
     FROM years
 )
 """

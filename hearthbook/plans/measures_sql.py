@@ -11,10 +11,8 @@ CHANNELS = """(
     SELECT code_id AS customer_source_id, rtrim(code_name, ' ') AS source_name
     FROM code_list WHERE list_name = 'source'
 )"""
-SECURITY_SYSTEMS = """(
-    SELECT * FROM (SELECT house_id, unnest(security_systems) AS system_type FROM house_info)
-    WHERE system_type IS NOT NULL
-)"""
+LISTED_SYSTEMS = "(SELECT house_id, unnest(security_systems) AS system_type FROM house_info)"
+SECURITY_SYSTEMS = f"(SELECT * FROM {LISTED_SYSTEMS} WHERE system_type IS NOT NULL)"
 
 AGE = "trunc(date_diff('day', birth_date, DATE '2025-01-01') * 24 / 8766)::INT"
 IN_FORCE = "(start_date <= DATE '2025-01-01' AND end_date >= DATE '2025-01-01')"
@@ -49,14 +47,14 @@ HOUSES = f"""(
 
 PRICED_HOUSES = f"""(
     SELECT *,
-           greatest(0,
-               coalesce(crime_rate::BIGINT, 0) + 2 * coalesce(fire_rate::BIGINT, 0)
+           coalesce(crime_rate::BIGINT, 0) + 2 * coalesce(fire_rate::BIGINT, 0)
                + coalesce(earthquake_rate, 0) + coalesce(flood_freq, 0)
-               + 5 * coalesce(condition_level::BIGINT, 0) + 10 * claim_count - 5 * security_count
+               + 5 * coalesce(condition_level::BIGINT, 0) - 5 * security_count
                + if(fire_station_distance > 10 AND NOT isnan(fire_station_distance), 10, 0)
-               + if(river_distance < 2, 10, 0)) AS risk_points,
+               + if(river_distance < 2, 10, 0) AS site_points,
+           greatest(0, site_points + 10 * claim_count) AS risk_points,
            (replacement_cost + possession_value)::DECIMAL(19,4) AS insured_value,
-           round(insured_value * 0.00003 * (100 + risk_points), 2)::DECIMAL(19,2) AS premium
+           try_cast(round(insured_value * 0.00003 * (100 + risk_points), 2) AS DECIMAL(19,2)) AS premium
     FROM {HOUSES}
 )"""
 

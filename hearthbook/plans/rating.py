@@ -8,7 +8,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import has_valid_term
 from hearthbook.functions.money import or_zero
+from hearthbook.operators.joins import lookup
+from hearthbook.operators.terms import count_before
 from hearthbook.plans.measures import with_claim_count, with_hazards, with_insured_value, with_security_count
 from hearthbook.rules import has_too_many_claims, is_high_crime
 from hearthbook.sources.book import Book, Source
@@ -53,21 +56,51 @@ def with_risk_inputs(houses: DataFrame, book: Book) -> DataFrame:
     )
 
 
-def rated_houses(book: Book, weights: RiskWeights) -> DataFrame:
-    """Every house with its ``risk_points``. A missing input adds nothing, and 0 is the least."""
+def risk_points(weights: RiskWeights) -> Column:
+    """The points of a row that has all inputs. A missing input adds nothing, and 0 is the least."""
     points = sum(or_zero(F.col(name).cast("bigint")) * weight for name, weight in vars(weights).items())
+    return F.greatest(points, F.lit(0))
+
+
+def quoted_premium(points: Column, rate: Decimal) -> Column:
+    """The ``insured_value`` at ``rate``, plus 1% per risk point.
+
+    The product is exact for rates of up to eight decimals and is rounded once, to cents. Absurd
+    inputs whose premium has over 17 digits give null, so that one typing error can't stop a job.
+    """
+    loading = (points + 100).cast("decimal(24,4)") * F.lit(Decimal(str(rate)) / 100)
+    return (F.col("insured_value") * loading.cast("decimal(18,10)")).try_cast("decimal(19,2)")
+
+
+def rated_houses(book: Book, weights: RiskWeights) -> DataFrame:
+    """Every house with its ``risk_points``."""
     houses = with_claim_count(with_risk_inputs(book["house_info"], book), book)
-    return houses.withColumn("risk_points", F.greatest(points, F.lit(0)))
+    return houses.withColumn("risk_points", risk_points(weights))
 
 
 def priced_houses(book: Book, rate: Decimal, weights: RiskWeights) -> DataFrame:
-    """Rated houses with their ``premium``: the insured value at ``rate``, plus 1% per risk point.
+    """Rated houses with their ``insured_value`` and today's ``premium``."""
+    houses = with_insured_value(rated_houses(book, weights), book)
+    return houses.withColumn("premium", quoted_premium(F.col("risk_points"), rate))
+
 
-    The product is exact for rates of up to eight decimals and is rounded once, to cents.
+def priced_terms(book: Book, rate: Decimal, weights: RiskWeights) -> DataFrame:
+    """The cases with a valid term and a yearly ``premium`` above zero.
+
+    It is the one that was billed. Failing that, it is the house's quote with only the claims dated
+    before the term's start, so that no later loss changes what an earlier term has earned.
     """
-    loading = (F.col("risk_points") + 100).cast("decimal(24,4)") * F.lit(Decimal(str(rate)) / 100)
-    premium = (F.col("insured_value") * loading.cast("decimal(18,10)")).cast("decimal(19,2)")
-    return with_insured_value(rated_houses(book, weights), book).withColumn("premium", premium)
+    cases = book["case_portal"].where(has_valid_term())
+    billed = book["case_premium"].where(F.col("annual_premium") > 0).dropDuplicates(["case_id"])
+    claims = book.claims("house_id", "claim_date")
+    premium = F.coalesce("annual_premium", quoted_premium(risk_points(weights), rate))
+    return (
+        count_before(cases, "start_date", claims, "claim_date", ["house_id"], "claim_count")
+        .transform(lookup, with_insured_value(with_risk_inputs(book["house_info"], book), book), "house_id")
+        .join(billed, "case_id", "left")
+        .select(*cases.columns, premium.alias("premium"))
+        .where(F.col("premium") > 0)
+    )
 
 
 def house_risk_score(
