@@ -26,6 +26,7 @@ SIGNALS = (
     "large_payout",
     "large_for_house",
     "late_report",
+    "booked_before_loss",
     "soon_after_start",
     "no_case",
     "uncovered_payout",
@@ -48,10 +49,12 @@ def claim_signals(book: Book) -> DataFrame:
         .groupBy("claim_id")
         .agg(total("total_paid").alias("uncovered"))
     )
+    delay = F.datediff(F.col("recorded_at").cast("date"), "claim_date")
     signals = {
         "large_payout": F.col("total_paid"),
         "large_for_house": 10_000 * ratio(F.col("total_paid"), F.col("replacement_cost")),
-        "late_report": F.abs(F.datediff(F.col("recorded_at").cast("date"), "claim_date")),
+        "late_report": F.when(delay >= 0, delay),
+        "booked_before_loss": delay < 0,
         "soon_after_start": -F.datediff("claim_date", "best"),
         "no_case": F.col("term_count").isNull(),
         "uncovered_payout": F.coalesce("uncovered", F.lit(0)),

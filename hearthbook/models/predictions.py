@@ -3,14 +3,14 @@
 Each writes ``model``, ``predictions`` and ``evaluation`` to its output folder. Given that folder as
 ``model``, a later run scores its rows without fitting again. Rows that a job leaves out, such as
 terms still running, can be built with the ``*_inputs`` functions and scored with
-``Model.load(spark, folder).predict()``.
+``Model.load(spark, folder).score(rows, name)``.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import age, days_inclusive, has_valid_term
@@ -125,6 +125,12 @@ def term_inputs(book: Book, as_of: date = VALUATION_DATE) -> DataFrame:
     )
 
 
+def is_decided(as_of: date) -> Column:
+    """True for a term whose grace period was over before the last day that is booked by ``as_of``."""
+    last_booked_day = as_of - timedelta(days=1)
+    return F.col("end_date") < F.lit(last_booked_day - timedelta(days=RENEWAL_GRACE_DAYS))
+
+
 def claim_frequency_model(
     spark: SparkSession,
     source: Source,
@@ -182,9 +188,7 @@ def renewal_lapse_model(
     model: str | None = None,
 ) -> DataFrame:
     """Predict which terms won't be renewed, from those whose grace period was over before ``as_of``."""
-    last_booked_day = as_of - timedelta(days=1)
-    decided = F.col("end_date") < F.lit(last_booked_day - timedelta(days=RENEWAL_GRACE_DAYS))
-    examples = term_inputs(Book(spark, source), as_of).where(decided)
+    examples = term_inputs(Book(spark, source), as_of).where(is_decided(as_of))
     examples = examples.withColumn("is_test", F.col("end_date") >= F.lit(test_from))
     folder = job_folder(spark, output, "renewal_lapse_model", source, as_of, test_from, model)
     return learn(examples, RENEWAL_LAPSE, folder, ["case_id", "is_test", "lapsed"], model)

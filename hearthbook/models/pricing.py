@@ -1,8 +1,8 @@
 """Choosing prices that balance gross profit against the number of customers who buy.
 
 The book shows what each segment costs and how much of it takes up a coverage at today's price.
-It holds no price changes, so how demand answers to price is an assumption that the caller states:
-the log-odds of taking a coverage fall by ``sensitivity`` when its price doubles, in a straight line.
+The log-odds of taking a coverage fall in a straight line with its price, by the segment's
+``sensitivity`` when the price doubles. That is measured on its customers' past renewal offers.
 """
 
 from __future__ import annotations
@@ -14,36 +14,42 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.dates import DAYS_PER_YEAR
+from hearthbook.functions.dates import DAYS_PER_YEAR, band
 from hearthbook.functions.money import ratio
+from hearthbook.models.price_response import CREDIT_BAND_WIDTH, RESPONSES, price_responses
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.finance import allocated_premiums
 from hearthbook.plans.marketing import coverage_take_up, segmented_customers
 from hearthbook.plans.measures import earned_terms
-from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights
+from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights, priced_terms
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.sources.book import Book, Source
-from hearthbook.sources.storage import materialise
+from hearthbook.sources.storage import Folder, materialise
 
 # The prices tried, in percent of today's.
 PRICE_STEPS = tuple(range(50, 301, 5))
 
 
 def segment_economics(
-    book: Book, by: Sequence[str], as_of: date, rate: Decimal, weights: RiskWeights, credible_years: float
+    book: Book, terms: DataFrame, by: Sequence[str], as_of: date, credible_years: float
 ) -> DataFrame:
-    """Buyers, holders, and yearly ``current_price`` and ``expected_cost`` per segment and coverage.
+    """Buyers, holders, yearly ``current_price``, ``expected_cost`` and ``sensitivity`` per segment and coverage.
 
+    ``terms`` are the cases with their yearly ``premium`` and their customer's ``sensitivity``.
     A small segment's own losses are mostly luck. Its ratio of losses to premium is therefore mixed
     with that of the whole coverage, and counts half once it has ``credible_years`` of cover.
     """
     segments = segmented_customers(book, by, as_of).select("customer_id", F.struct(*by).alias("segment"))
     years = F.col("exposure_days") / DAYS_PER_YEAR
     earned = (
-        earned_terms(allocated_premiums(book, rate, weights).where(F.col("premium") > 0), as_of)
+        earned_terms(allocated_premiums(terms, book).where(F.col("premium") > 0), as_of)
         .transform(lookup, segments, "customer_id", "inner")
         .groupBy("segment", "coverage_id")
-        .agg(F.sum(years).alias("years"), F.sum(F.col("premium") * years).alias("earned"))
+        .agg(
+            F.sum(years).alias("years"),
+            F.sum(F.col("premium") * years).alias("earned"),
+            (F.sum(F.col("sensitivity") * years) / F.sum(years)).alias("sensitivity"),
+        )
     )
     paid = (
         book.payments("claim_id", "coverage_id", "amount_paid", (F.col("recorded_at") < F.lit(as_of)).alias("booked"))
@@ -69,14 +75,16 @@ def segment_economics(
         "holder_count",
         price.alias("current_price"),
         (price * loss_ratio).alias("expected_cost"),
+        "sensitivity",
     )
 
 
-def best_prices(cells: DataFrame, sensitivity: float, uptake_weight: float, steps: Sequence[int]) -> DataFrame:
+def best_prices(cells: DataFrame, sensitivity: Column | float, uptake_weight: float, steps: Sequence[int]) -> DataFrame:
     """Add the best of the price ``steps`` to :func:`segment_economics`, with take-up and profit.
 
     The best price has the highest ``profit ** (1 - uptake_weight) * take_up ** uptake_weight``.
-    Where every step loses money, it is the one that loses least.
+    Where every step loses money, it is the one that loses least. ``on_edge`` marks a best price
+    that is the lowest or highest tried, beyond which there may be a better one.
     """
     if not 0 <= uptake_weight <= 1:
         raise ValueError("uptake_weight must lie between 0 and 1")
@@ -87,7 +95,8 @@ def best_prices(cells: DataFrame, sensitivity: float, uptake_weight: float, step
         take_up = 1 / (1 + F.exp(sensitivity * (step / 100 - 1) - log_odds))
         profit = F.col("buyer_count") * take_up * (price - F.col("expected_cost"))
         merit = F.when(profit > 0, profit ** (1 - uptake_weight) * take_up**uptake_weight).otherwise(profit)
-        return F.struct(merit.alias("merit"), price.alias("price"), take_up.alias("take_up"), profit.alias("profit"))
+        figures = {"merit": merit, "step": step, "price": price, "take_up": take_up, "profit": profit}
+        return F.struct(*(figure.alias(name) for name, figure in figures.items()))
 
     best = F.array_max(F.transform(F.lit(list(steps)), outcome))
     return cells.withColumns({"today": outcome(F.lit(100)), "best": best}).select(
@@ -95,6 +104,7 @@ def best_prices(cells: DataFrame, sensitivity: float, uptake_weight: float, step
         F.col("today.take_up").alias("current_take_up"),
         F.col("today.profit").alias("current_profit"),
         *(F.col(f"best.{figure}").alias(f"best_{figure}") for figure in ("price", "take_up", "profit")),
+        F.col("best.step").isin(min(steps), max(steps)).alias("on_edge"),
     )
 
 
@@ -103,6 +113,7 @@ def coverage_price_optimisation(
     source: Source,
     *,
     by: Sequence[str] = ("highest_education", "credit_band"),
+    responses: str | None = None,
     sensitivity: float = 2.0,
     uptake_weight: float = 0.5,
     steps: Sequence[int] = PRICE_STEPS,
@@ -114,6 +125,19 @@ def coverage_price_optimisation(
     """Choose a yearly price for each coverage in each customer segment that has bought it.
 
     ``uptake_weight`` 0 goes for profit alone; 1 takes the lowest price that still makes one.
+    ``responses`` names the output of ``renewal_price_response``; without it they are fitted anew.
+    ``sensitivity`` stands in for credit bands whose demand wasn't seen to fall with the price.
     """
-    cells = segment_economics(Book(spark, source), by, as_of, rate, weights, credible_years)
-    return best_prices(cells, sensitivity, uptake_weight, steps)
+    book = Book(spark, source)
+    if responses is None:
+        bands = price_responses(book, as_of)
+    else:
+        bands = Folder(spark, responses).read(RESPONSES, "credit_band int, price_slope double")
+    measured = bands.where(F.col("price_slope") < 0).select(F.struct("credit_band").alias("band"), "price_slope")
+    own_band = F.struct(band(F.col("credit_score"), CREDIT_BAND_WIDTH).alias("credit_band"))
+    customers = lookup(book["customer_info"].withColumn("band", own_band), measured, "band").select(
+        "customer_id", F.coalesce(-F.col("price_slope"), F.lit(sensitivity)).alias("sensitivity")
+    )
+    terms = lookup(priced_terms(book, rate, weights), customers, "customer_id", "inner")
+    cells = segment_economics(book, terms, by, as_of, credible_years)
+    return best_prices(cells, F.col("sensitivity"), uptake_weight, steps)

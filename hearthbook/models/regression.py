@@ -1,8 +1,10 @@
-"""Generalised linear models: fitted by Spark ML, kept as a readable table, scored as SQL.
+"""Generalised linear models: fitted on Spark, kept as readable tables, scored as SQL.
 
-Insurers must be able to explain a rating, so a model here is a list of terms with one weight
-each. Missing, extreme and unseen inputs never drop a row: a missing number counts as the
-training median, an extreme one is held to the training range, and a rare level has no weight.
+Insurers must be able to explain a rating, so a model here is one weight per number and a table
+with one effect per level of each category. Spark ML fits the weights and a grouped aggregate the
+effects, in turns, so a category may have any number of levels. Missing, extreme and unseen inputs
+never drop a row: a missing number counts as the training median, an extreme one is held to the
+training range, and an unseen level has no effect.
 """
 
 from __future__ import annotations
@@ -19,21 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import ratio
+from hearthbook.operators.joins import lookup, stack
 from hearthbook.sources.book import literal_rows
 from hearthbook.sources.storage import Folder, materialise
 
-# A level gets a weight of its own from this many training rows and this share of them. The share
-# also bounds the size of a model, whatever text an input holds.
-_LEVEL_ROWS = 20
-_LEVEL_SHARE = 0.002
 # Weights are drawn toward zero as if by this many neutral rows, which only small samples notice.
 _SHRINKAGE_ROWS = 3.0
 _LARGEST_SCORE = 40.0
 
-_TERM_SCHEMA = (
-    "family string, input string, level string, low double, high double, centre double, "
-    "scale double, weight double"
-)
+_TERM_SCHEMA = "family string, input string, low double, high double, centre double, scale double, weight double"
+_LEVEL_SCHEMA = "input string, level string, rows bigint, effect double"
 _EVALUATION_SCHEMA = "measure string, test_rows bigint, model double, baseline double"
 
 
@@ -50,6 +47,7 @@ class Task:
     """What to learn: ``label`` from the inputs. Amounts are learned as logarithms.
 
     For a rate, ``label`` is a count and ``exposure`` the column with the time it was counted over.
+    A level's effect is shrunk as if it had ``credibility`` more rows (for a rate, events) without one.
     """
 
     family: Family
@@ -58,14 +56,14 @@ class Task:
     numbers: Sequence[str]
     categories: Sequence[str]
     exposure: str | None = None
+    credibility: float = 10.0
 
 
 @dataclass(frozen=True)
 class Term:
-    """One weight: of a number, of one ``level`` of a category, or, without ``input``, the intercept."""
+    """One weight: of a number, of the effect of a category (no ``scale``), or the intercept (no ``input``)."""
 
     input: str | None = None
-    level: str | None = None
     low: float | None = None
     high: float | None = None
     centre: float | None = None
@@ -77,34 +75,37 @@ class Term:
         if self.input is None:
             return F.lit(1.0)
         if self.scale is None:
-            return F.col(self.input).cast("string").eqNullSafe(self.level).cast("double")
+            return F.col(_effect_column(self.input))
         known = F.coalesce(_finite(self.input), F.lit(self.centre))
         return (F.least(F.greatest(known, F.lit(self.low)), F.lit(self.high)) - self.centre) / self.scale
 
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted model."""
+    """A fitted model. ``levels`` has the training ``rows`` and ``effect`` of each ``input`` and ``level``."""
 
     family: Family
     terms: Sequence[Term]
+    levels: DataFrame
 
-    def predict(self) -> Column:
-        """The rate per unit of exposure, the typical amount or the chance, for each row."""
-        score = _sum_in_halves([term.value() * term.weight for term in self.terms])
-        score = F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
-        return 1 / (1 + F.exp(-score)) if self.family is Family.CHANCE else F.exp(score)
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``name``: the rate per unit of exposure, the typical amount or the chance."""
+        categories = [term.input for term in self.terms if term.input and term.scale is None]
+        scored = _with_effects(rows, self.levels, categories).withColumn(name, _mean(self.family, _score(self.terms)))
+        return scored.select(*dict.fromkeys([*rows.columns, name]))
 
     def save(self, folder: Folder) -> None:
-        """Write the table ``model``."""
+        """Write the tables ``model_levels`` and, last, ``model``."""
+        folder.write("model_levels", self.levels)
         rows = [(self.family.name, *astuple(term)) for term in self.terms]
         folder.write("model", literal_rows(folder.spark, rows, _TERM_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> Model:
         """The model that a job saved in its ``output`` folder, to score new rows with."""
-        rows = Folder(spark, output).read("model", _TERM_SCHEMA).collect()
-        return cls(Family[rows[0].family], [Term(*row[1:]) for row in rows])
+        folder = Folder(spark, output)
+        rows, levels = folder.read("model", _TERM_SCHEMA).collect(), folder.read("model_levels", _LEVEL_SCHEMA)
+        return cls(Family[rows[0].family], [Term(*row[1:]) for row in rows], levels)
 
 
 def held_out(id_column: str, share: float = 0.2) -> Column:
@@ -112,8 +113,11 @@ def held_out(id_column: str, share: float = 0.2) -> Column:
     return F.xxhash64(id_column) < int(-(2**63) + share * 2**64)
 
 
-def fit(training: DataFrame, task: Task) -> Model:
-    """Fit a model. Without rows, or without any variation in them, it predicts one constant."""
+def fit(training: DataFrame, task: Task, turns: int = 2) -> Model:
+    """Fit the weights and then each category's effects, ``turns`` times over.
+
+    Without rows, or without any variation in them, the model predicts one constant.
+    """
     label = F.col(task.label).cast("double")
     label = F.log(label) if task.family is Family.AMOUNT else label
     exposure = F.col(task.exposure) if task.exposure else F.lit(1)
@@ -124,28 +128,27 @@ def fit(training: DataFrame, task: Task) -> Model:
         (F.min(label) < F.max(label)).alias("varies"),
         *(F.percentile_approx(_finite(name), [0.001, 0.5, 0.999]).alias(name) for name in task.numbers),
     ).first()
-    terms = [
-        Term(name, None, low, high, median, (high - low) / 4)
+    numbers = [
+        Term(name, low, high, median, (high - low) / 4)
         for name in task.numbers
         for low, median, high in [summary[name] or (0, 0, 0)]
         if low < high
     ]
-    terms += _level_terms(training, task.categories, max(_LEVEL_ROWS, _LEVEL_SHARE * summary.rows))
-    if not (terms and summary.varies):
-        constant = _constant_score(task.family, summary.label_sum or 0.0, summary.exposure or 0)
-        return Model(task.family, [Term(weight=constant)])
-
-    features = array_to_vector(F.array(*(term.value() for term in terms)))
-    examples = training.select(features.alias("features"), label.alias("label"), F.log(exposure).alias("offset"))
-    regression = GeneralizedLinearRegression(
-        family=task.family.value, offsetCol="offset", regParam=_SHRINKAGE_ROWS / summary.rows, tol=1e-4
-    )
-    try:
-        fitted = regression.fit(examples.persist())
-    finally:
-        examples.unpersist()
-    weighted = (replace(term, weight=float(weight)) for term, weight in zip(terms, fitted.coefficients))
-    return Model(task.family, [Term(weight=fitted.intercept), *weighted])
+    weights = [Term(weight=_constant_score(task.family, summary.label_sum or 0.0, summary.exposure or 0))]
+    no_levels = literal_rows(training.sparkSession, [], _LEVEL_SCHEMA)
+    if not summary.varies:
+        return Model(task.family, weights, no_levels)
+
+    rows = training.select(*{*task.numbers, *task.categories}, label.alias("_label"), F.log(exposure).alias("_offset"))
+    levels: dict[str, DataFrame] = {}
+    for _ in range(turns if task.categories else 1):
+        if numbers:
+            weights = _fit_weights(_offset_by(rows, levels), numbers, task.family, _SHRINKAGE_ROWS / summary.rows)
+        for name in task.categories:
+            levels.pop(name, None)
+            levels[name] = materialise(_fit_effects(_offset_by(rows, levels), name, weights, task))
+    categories = (Term(name, weight=1.0) for name in task.categories)
+    return Model(task.family, [*weights, *categories], stack([no_levels, *levels.values()]))
 
 
 def evaluate(predictions: DataFrame, task: Task) -> DataFrame:
@@ -188,17 +191,20 @@ def learn(
     examples = materialise(examples.select(*kept, *task.numbers, *task.categories))
     if model is None and not folder.has("model"):
         fit(examples.where(~F.col("is_test") & F.col(task.label).isNotNull()), task).save(folder)
-    predicted = Model.load(folder.spark, model or folder.path).predict()
-    predicted = predicted * F.col(task.exposure) if task.exposure else predicted
-    predictions = folder.write("predictions", examples.select(*kept, predicted.alias(task.prediction)))
+    scored = Model.load(folder.spark, model or folder.path).score(examples, task.prediction)
+    predicted = F.col(task.prediction) * (F.col(task.exposure) if task.exposure else 1)
+    predictions = folder.write("predictions", scored.select(*kept, predicted.alias(task.prediction)))
     folder.write("evaluation", evaluate(predictions, task))
     return predictions.select(*columns, task.prediction)
 
 
-def _sum_in_halves(values: Sequence[Column]) -> Column:
-    """The sum as a shallow expression; a chain of hundreds of additions would exhaust the stack."""
-    half = len(values) // 2
-    return _sum_in_halves(values[:half]) + _sum_in_halves(values[half:]) if half else values[0]
+def _score(terms: Sequence[Term]) -> Column:
+    return sum(term.value() * term.weight for term in terms)
+
+
+def _mean(family: Family, score: Column) -> Column:
+    score = F.least(F.greatest(score, F.lit(-_LARGEST_SCORE)), F.lit(_LARGEST_SCORE))
+    return 1 / (1 + F.exp(-score)) if family is Family.CHANCE else F.exp(score)
 
 
 def _finite(name: str) -> Column:
@@ -206,13 +212,57 @@ def _finite(name: str) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def _level_terms(training: DataFrame, categories: Sequence[str], least_rows: float) -> list[Term]:
-    if not categories:
-        return []
-    texts = training.select(*(F.col(name).cast("string") for name in categories))
-    counts = texts.unpivot([], list(categories), "input", "level").groupBy("input", "level").count()
-    common = counts.where(F.col("count") >= least_rows).collect()
-    return sorted((Term(row.input, row.level) for row in common), key=repr)
+def _effect_column(category: str) -> str:
+    return f"_{category}_effect"
+
+
+def _with_effects(rows: DataFrame, levels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Levels are joined inside a struct, where null is a level like any other."""
+    for name in categories:
+        effects = levels.where(F.col("input") == name).select(F.struct("level"), "effect").toDF("_level", "_effect")
+        rows = lookup(rows.withColumn("_level", F.struct(F.col(name).cast("string").alias("level"))), effects, "_level")
+        rows = rows.withColumn(_effect_column(name), F.coalesce("_effect", F.lit(0.0))).drop("_level", "_effect")
+    return rows
+
+
+def _offset_by(rows: DataFrame, levels: dict[str, DataFrame]) -> DataFrame:
+    """Add to ``_offset`` the effects that are held fixed while something else is fitted."""
+    for name, effects in levels.items():
+        rows = _with_effects(rows, effects, [name])
+    return rows.withColumn("_offset", sum(map(F.col, ["_offset", *map(_effect_column, levels)])))
+
+
+def _fit_weights(rows: DataFrame, numbers: Sequence[Term], family: Family, penalty: float) -> list[Term]:
+    features = array_to_vector(F.array(*(term.value() for term in numbers)))
+    examples = rows.select(features.alias("features"), F.col("_label").alias("label"), "_offset")
+    regression = GeneralizedLinearRegression(family=family.value, offsetCol="_offset", regParam=penalty, tol=1e-3)
+    try:
+        fitted = regression.fit(examples.persist())
+    finally:
+        examples.unpersist()
+    weighted = (replace(term, weight=float(weight)) for term, weight in zip(numbers, fitted.coefficients))
+    return [Term(weight=fitted.intercept), *weighted]
+
+
+def _fit_effects(rows: DataFrame, category: str, weights: Sequence[Term], task: Task) -> DataFrame:
+    """Each level's actual labels against those expected without it, on the scale of the score.
+
+    The shrinkage depends on the level's own rows only, so it keeps its effect as the book grows.
+    """
+    score, count, actual = F.col("_score"), F.count("*"), F.sum("_label")
+    expected = F.sum(_mean(task.family, score))
+    if task.family is Family.AMOUNT:
+        effect = (actual - F.sum(score)) / (count + task.credibility)
+    elif task.family is Family.RATE:
+        effect = F.log((actual + task.credibility) / (expected + task.credibility))
+    else:
+        neutral, expected_not = task.credibility / count, F.sum(_mean(task.family, -score))
+        effect = F.log((actual / expected + neutral) / ((count - actual) / expected_not + neutral))
+    return (
+        rows.withColumn("_score", _score(weights) + F.col("_offset"))
+        .groupBy(F.lit(category).alias("input"), F.col(category).cast("string").alias("level"))
+        .agg(count.alias("rows"), effect.alias("effect"))
+    )
 
 
 def _constant_score(family: Family, label_sum: float, exposure: float) -> float:

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import combinations_with_replacement
 from math import prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthbook.functions.money import ratio
+from hearthbook.functions.money import or_zero, ratio
 from hearthbook.functions.text import folded
 from hearthbook.operators.joins import lookup
 from hearthbook.plans.measures import house_experience
 from hearthbook.plans.rating import is_near_river
 from hearthbook.rules import VALUATION_DATE
-from hearthbook.sources.book import Book, Source, literal_rows
+from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
 
 # A level is in balance if its expected claims are this close to its actual ones, as a share of
@@ -24,41 +25,45 @@ from hearthbook.sources.storage import job_folder, materialise
 RELATIVE_TOLERANCE = 0.0009
 ABSOLUTE_TOLERANCE = 0.045
 
-_PILOT_SWEEPS = 10_000
+# How many passes' corrections a step may combine, and the shares of it that are tried.
+_REMEMBERED_PASSES = 4
+_STEP_SHARES = [0.5**halvings for halvings in range(12)]
 
 
-def balance(cells: DataFrame, factors: Sequence[str], pilot_cells: int = 5000) -> DataFrame:
+def balance(cells: DataFrame, factors: Sequence[str], max_passes: int = 60) -> DataFrame:
     """Add ``<factor>_relativity`` for each factor, and the ``expected_claims`` that they give.
 
-    ``cells`` hold ``exposure_days`` and ``claim_count`` per combination of levels. One factor after
-    the other is scaled so that its levels' expected claims equal their actual ones, until all are
-    in balance at once. Levels may be free text, so the cells stay distributed.
-
-    One dominant cell, such as that of a large estate, can make this take hundreds of sweeps. They
-    therefore start from values that balance the ``pilot_cells`` largest cells.
+    ``cells`` hold ``exposure_days`` and ``claim_count`` per combination of levels. Levels may be free
+    text, so cells and levels stay distributed. Each pass finds the correction that would balance
+    every level by itself. Applying those in turn takes hundreds of passes if one cell, such as a
+    large estate's, dominates, so the step is the combination of recent corrections that Newton's
+    method gives for the Poisson likelihood. Raises if ``max_passes`` don't reach a balance.
     """
     relativities = {factor: f"{factor}_relativity" for factor in factors}
     expected = F.col("exposure_days") * prod(F.col(name) for name in relativities.values())
-    correction = F.coalesce(ratio(F.sum("claim_count"), F.sum(expected)), F.lit(1.0)).alias("correction")
-    allowed = F.greatest(RELATIVE_TOLERANCE * F.sum("claim_count"), F.lit(ABSOLUTE_TOLERANCE))
-    off_balance = (F.abs(F.sum(expected) - F.sum("claim_count")) > allowed).alias("off_balance")
-
-    def is_balanced() -> bool:
-        levels = cells.select("*", _levels(factors)).groupBy("factor", "factor_level")
-        return levels.agg(off_balance).where("off_balance").isEmpty()
+    allowed = F.greatest(RELATIVE_TOLERANCE * F.col("actual"), F.lit(ABSOLUTE_TOLERANCE))
 
     cells = materialise(cells)
-    for factor, starts in _starting_values(cells, factors, pilot_cells).items():
-        cells = lookup(cells.withColumn("level", F.xxhash64(factor)), starts, "level")
-        cells = cells.withColumn(relativities[factor], F.coalesce("start", F.lit(1.0))).drop("level", "start")
-    cells = materialise(cells)
+    flat_rate = cells.agg(or_zero(ratio(F.sum("claim_count"), F.sum("exposure_days")), "double")).first()[0]
+    cells = cells.withColumns(dict.fromkeys(relativities.values(), F.lit(1.0)))
+    cells, corrections = cells.withColumn(relativities[factors[0]], F.lit(flat_rate)), {}
+    for number in range(max_passes):
+        levels = cells.select("*", _levels(factors)).groupBy("factor", "factor_level")
+        totals = materialise(levels.agg(F.sum("claim_count").alias("actual"), F.sum(expected).alias("expected")))
+        if totals.where(F.abs(F.col("expected") - F.col("actual")) > allowed).isEmpty():
+            return cells.drop(*corrections).withColumn("expected_claims", expected)
 
-    while not is_balanced():
         for factor, name in relativities.items():
-            cells = cells.withColumn("level", F.struct(factor))
-            cells = lookup(cells, cells.groupBy("level").agg(correction), "level", "inner")
-            cells = materialise(cells.withColumn(name, F.col(name) * F.col("correction")).drop("level", "correction"))
-    return cells.withColumn("expected_claims", expected)
+            cells = _with_correction(cells, totals, factor, name, f"_{factor}_{number}")
+            corrections[f"_{factor}_{number}"] = name
+            if corrections.pop(forgotten := f"_{factor}_{number - _REMEMBERED_PASSES}", None):
+                cells = cells.drop(forgotten)
+        cells = materialise(cells)
+        moves = dict.fromkeys(relativities.values(), F.lit(0.0))
+        for correction, weight in zip(corrections, _newton_step(cells, list(corrections), expected)):
+            moves[corrections[correction]] += weight * F.col(correction)
+        cells = cells.withColumns({name: F.col(name) * F.exp(move) for name, move in moves.items()})
+    raise ArithmeticError(f"the levels are not in balance after {max_passes} passes")
 
 
 def rating_relativities(
@@ -85,24 +90,31 @@ def rating_relativities(
     return balanced.select(*factors, "exposure_days", "claim_count", "expected_claims")
 
 
-def _starting_values(cells: DataFrame, factors: Sequence[str], pilot_cells: int) -> dict[str, DataFrame]:
-    """For each factor, a ``start`` for the hash of every ``level`` that the largest cells have."""
-    largest = cells.orderBy(F.desc("claim_count"), F.desc("exposure_days"), *factors).limit(pilot_cells)
-    rows = largest.select("exposure_days", "claim_count", *map(F.xxhash64, factors)).collect()
-    exposure, claims, *hashes = np.array(rows, dtype=np.int64).reshape(-1, 2 + len(factors)).T
-    levels = [np.unique(column, return_inverse=True) for column in hashes]
-    starts = [np.ones(len(names)) for names, _ in levels]
-    # A start of zero could never be corrected, should a level have claims in other cells.
-    expected, claims = exposure.astype(float), claims + 1e-9
-    for _ in range(_PILOT_SWEEPS):
-        for start, (_, level_of_cell) in zip(starts, levels):
-            correction = np.bincount(level_of_cell, claims) / np.bincount(level_of_cell, expected)
-            start *= correction
-            expected *= correction[level_of_cell]
-    return {
-        factor: literal_rows(cells.sparkSession, zip(names.tolist(), start.tolist()), "level bigint, start double")
-        for factor, (names, _), start in zip(factors, levels, starts)
+def _with_correction(cells: DataFrame, totals: DataFrame, factor: str, relativity: str, name: str) -> DataFrame:
+    """Add ``name``, the log of actual over expected claims of the cell's level. A level without claims is zero."""
+    levels = totals.where(F.col("factor") == factor).select(F.struct("factor_level").alias("level"), "actual", "expected")
+    cells = cells.withColumn("level", F.struct(F.col(factor).cast("string").alias("factor_level")))
+    columns = {
+        name: or_zero(F.log(ratio(F.col("actual"), F.col("expected"))), "double"),
+        relativity: F.when(F.col("actual") > 0, F.col(relativity)).otherwise(0.0),
     }
+    return lookup(cells, levels, "level").withColumns(columns).drop(*levels.columns)
+
+
+def _newton_step(cells: DataFrame, corrections: Sequence[str], expected: Column) -> list[float]:
+    """A weight for each correction, cut to the share of the full step that raises the likelihood most."""
+    cells, claims, count = cells.where(expected > 0), F.col("claim_count"), len(corrections)
+    slopes = (F.sum((claims - expected) * F.col(name)) for name in corrections)
+    bends = (F.sum(expected * F.col(one) * F.col(other)) for one, other in combinations_with_replacement(corrections, 2))
+    sums, curvature = np.array(cells.agg(*slopes, *bends).first()), np.zeros((count, count))
+    curvature[np.triu_indices(count)] = curvature.T[np.triu_indices(count)] = sums[count:]
+    scale = np.sqrt(np.diag(curvature)) + 1e-9
+    weights = np.linalg.lstsq(curvature / np.outer(scale, scale), sums[:count] / scale, rcond=1e-10)[0] / scale
+
+    move = sum(weight * F.col(name) for weight, name in zip(weights.tolist(), corrections))
+    moves = [share * F.col("_move") for share in _STEP_SHARES]
+    gains = cells.withColumn("_move", move).agg(*(F.sum(claims * move - expected * F.expm1(move)) for move in moves))
+    return (weights * _STEP_SHARES[np.argmax(gains.first())]).tolist()
 
 
 def _levels(factors: Sequence[str]) -> Column:

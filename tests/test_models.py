@@ -15,6 +15,7 @@ from hearthbook.jobs import JOBS
 from hearthbook.models import predictions
 from hearthbook.models.anomalies import SIGNALS, unusual_claim_scores
 from hearthbook.models.clusters import customer_clusters
+from hearthbook.models.price_response import logistic_lines, renewal_price_response
 from hearthbook.models.pricing import PRICE_STEPS, best_prices, coverage_price_optimisation
 from hearthbook.models.recommendations import coverage_recommendations
 from hearthbook.models.regression import Family, Model, Task, fit, learn
@@ -86,7 +87,7 @@ def test_replacement_cost_beats_the_median_and_can_be_scored_from_the_saved_mode
     assert log_error(test.replacement_cost, test.estimated_cost) <= 0.7 * baseline
 
     houses = predictions.house_inputs(Book(spark, medium_book)).drop("replacement_cost", "log_cost")
-    rescored = houses.select("house_id", Model.load(spark, tmp_path).predict())
+    rescored = Model.load(spark, tmp_path).score(houses, "cost").select("house_id", "cost")
     assert rows_of(rescored) == rows_of(result.select("house_id", "estimated_cost"))
 
 
@@ -128,11 +129,19 @@ def test_held_out_rows_have_no_say_in_the_model_and_odd_inputs_are_scored(spark,
     assert held_out.predicted.max() < math.exp(4)
 
 
+@pytest.mark.parametrize("rows", [60_000, 600_000])
+def test_a_small_level_keeps_its_effect_as_the_rest_grows(spark, rows):
+    examples = spark.range(rows).selectExpr("if(id < 600, 'oak', 'fir') AS kind", "if(id < 600, 1000, 70) AS amount")
+    model = fit(examples, Task(Family.AMOUNT, "amount", "predicted", numbers=[], categories=["kind"]))
+    scored = model.score(examples.distinct(), "predicted").select("kind", "predicted")
+    assert dict(scored.collect()) == pytest.approx({"oak": 1000, "fir": 70}, rel=0.05)
+
+
 @pytest.mark.parametrize("labels", [[True] * 60, [False] * 30 + [True] * 30], ids=["alike", "separable"])
 def test_a_chance_stays_within_bounds_for_degenerate_labels(spark, labels):
     rows = frame(spark, enumerate(labels), size="int", bought="boolean")
     model = fit(rows, Task(Family.CHANCE, "bought", "chance", numbers=["size"], categories=[]))
-    scored = rows.select("bought", model.predict()).collect()
+    scored = model.score(rows, "chance").select("bought", "chance").collect()
     assert all(0 <= chance <= 1 and (chance > 0.5) == bought for bought, chance in scored)
 
 
@@ -140,7 +149,8 @@ def test_a_chance_stays_within_bounds_for_degenerate_labels(spark, labels):
 def test_a_learning_job_gives_finite_numbers_for_awkward_rows(spark, awkward_book, name):
     result = JOBS[name](spark, awkward_book)
     doubles = [column for column, kind in result.dtypes if kind == "double"]
-    rows = result.collect()
+    # A credit band whose outcomes don't overlap in price has, by definition, no response.
+    rows = (result.dropna(how="all", subset=doubles) if name == "renewal_price_response" else result).collect()
     assert rows and all(math.isfinite(row[column]) for row in rows for column in doubles)
 
 
@@ -161,16 +171,50 @@ def test_relativities_balance_every_level_and_multiply_out(spark, medium_book, t
     ]
 
 
-@pytest.mark.parametrize("pilot_cells", [0, 2, 100])
-def test_cells_beyond_the_pilot_are_balanced_too(spark, pilot_cells):
+@pytest.mark.parametrize("estate", [1, 10_000])
+def test_cells_are_balanced_in_few_passes_even_if_one_dominates(spark, estate):
     rows = [
         (kind, wet, days, days * by_kind * by_wetness)
         for kind, by_kind, days in (("oak", 3, 100), (None, 1, 70), ("steel", 0, 9))
         for wet, by_wetness in ((True, 2), (False, 1))
     ]
+    rows[0] = ("oak", True, 100 * estate, 600 * estate)
     cells = frame(spark, rows, kind="string", wet="boolean", exposure_days="bigint", claim_count="bigint")
-    for cell in balance(cells, ["kind", "wet"], pilot_cells).collect():
+    for cell in balance(cells, ["kind", "wet"], max_passes=10).collect():
         assert cell.expected_claims == pytest.approx(cell.claim_count, rel=0.001, abs=0.05)
+    with pytest.raises(ArithmeticError, match="not in balance"):
+        balance(cells, ["kind", "wet"], max_passes=1)
+
+
+def test_lines_through_two_prices_are_exact_and_separated_groups_have_none(spark):
+    rows = [("mild", 0.0, 10, 8), ("mild", 0.1, 10, 5), ("steep", 5.0, 10**6, 10**6 - 1), ("steep", 5.001, 50, 1)]
+    rows += [("apart", 0.0, 4, 4), ("apart", 0.1, 4, 2), ("loyal", 0.0, 3, 3)]
+    lines = logistic_lines(frame(spark, rows, group="string", x="double", trials="bigint", successes="bigint"))
+    fitted = {row.group: (row.intercept, row.slope) for row in lines.collect()}
+    steep = (-math.log(49) - math.log(10**6 - 1)) / 0.001
+    assert fitted["mild"] == pytest.approx((math.log(4), -10 * math.log(4)), rel=1e-9)
+    assert fitted["steep"] == pytest.approx((math.log(10**6 - 1) - 5 * steep, steep), rel=1e-7)
+    assert fitted["apart"] == fitted["loyal"] == (None, None)
+
+
+def test_price_responses_leave_no_slope_in_the_likelihood(spark, medium_book, tmp_path):
+    offers = duckdb_over(medium_book).sql(
+        """SELECT (floor(credit_score / 50) * 50)::INT, ln(renewal_offer / annual_premium),
+                  EXISTS (FROM case_portal n WHERE n.customer_id = k.customer_id AND n.house_id = k.house_id
+                          AND n.start_date > k.start_date AND n.start_date <= k.end_date + 30)
+           FROM case_portal k JOIN customer_info USING (customer_id)
+           JOIN (SELECT DISTINCT * FROM case_premium WHERE annual_premium > 0 AND renewal_offer > 0) USING (case_id)
+           WHERE house_id IS NOT NULL AND start_date <= end_date AND end_date <= DATE '2024-11-30'"""
+    ).fetchall()
+    bands = rows_of(renewal_price_response(spark, medium_book, tmp_path))
+    assert bands == stored(tmp_path, "price_responses") and {row[0] for row in bands} == {row[0] for row in offers}
+    for band, count, renewed_count, intercept, slope in bands:
+        x, renewed = (np.array([row[column] for row in offers if row[0] == band]) for column in (1, 2))
+        assert (count, renewed_count) == (len(x), renewed.sum())
+        assert (slope is not None) == ((x[renewed, None] > x[~renewed]).any() and (x[renewed, None] < x[~renewed]).any())
+        if slope is not None:
+            surplus = renewed - 1 / (1 + np.exp(-intercept - slope * x))
+            assert (surplus.sum(), surplus @ x) == pytest.approx((0, 0), abs=1e-7)
 
 
 def test_clusters_are_tight_settled_and_repeatable(spark, medium_book, tmp_path):
@@ -234,7 +278,8 @@ def test_planted_oddities_rank_first_for_their_own_reasons(spark, tmp_path):
         ],
         case_coverage=[(house, 1) for house in houses],
         claim_history=[
-            (house, house, house, loss, datetime(2024, 6, 2) + timedelta(300 if house == 3 else 0)) for house in houses
+            (house, house, house, loss, datetime(2024, 6, 2) + timedelta({3: 300, 6: -40}.get(house, 0)))
+            for house in houses
         ],
         payment=[
             (house, house, 2 if house == 4 else 1, Decimal(90_000 if house == 5 else 100), None, datetime(2024, 7, 1))
@@ -243,13 +288,14 @@ def test_planted_oddities_rank_first_for_their_own_reasons(spark, tmp_path):
     )
     ranked = sorted(unusual_claim_scores(spark, source).collect(), key=lambda row: row.review_rank)
     assert [row.review_rank for row in ranked] == list(houses)
-    assert {row.claim_id: row.main_reason for row in ranked[:6]} == {
+    assert {row.claim_id: row.main_reason for row in ranked[:7]} == {
         1: "soon_after_start",
         2: "no_case",
         3: "late_report",
         4: "uncovered_payout",
         5: "large_payout",
-        6: None,
+        6: "booked_before_loss",
+        7: None,
     }
     assert ranked[0].score == pytest.approx(math.log(200)) == sum(ranked[0][signal] for signal in SIGNALS)
 
@@ -287,6 +333,8 @@ def test_prices_follow_the_weight_on_uptake(spark):
     most_profitable = max(PRICE_STEPS, key=lambda price: (price - 80) / (1 + math.exp(2 * (price / 100 - 1))))
     assert most_profitable == chosen[0][80] > chosen[0.5][80] > chosen[1][80] == 85
     assert {prices[900] for prices in chosen.values()} == {300}
+    flagged = best_prices(cells, 2.0, 0.5, PRICE_STEPS).select("expected_cost", "on_edge")
+    assert dict(flagged.collect()) == {80: False, 900: True}
 
 
 def test_reach_is_estimated_closely_from_the_stored_sketches_alone(spark, large_book, tmp_path):
