@@ -89,12 +89,12 @@ def customers_by_case_count(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def education_shares(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each level of education its percentage of all customers, as an exact decimal to 4 places."""
+    """Give each level of education its percentage of all customers, as an exact decimal to 16 places."""
     customers = segmented_customers(Book(spark, source), ["highest_education"])
     everyone = customers.agg(F.count("*").cast("decimal(18,0)")).scalar()
     percentage = 100 * F.col("customer_count").cast("decimal(18,0)") / everyone
     counts = customers.groupBy("highest_education").agg(F.count("*").alias("customer_count"))
-    return counts.withColumn("percentage", percentage.cast("decimal(7,4)"))
+    return counts.withColumn("percentage", percentage.cast("decimal(38,16)"))
 
 
 def states_by_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -68,8 +68,8 @@ CUSTOMERS_BY_CASE_COUNT = f"SELECT case_count, count(*) AS customer_count FROM (
 
 EDUCATION_SHARES = f"""
 SELECT highest_education, customer_count,
-       (((2000000 * customer_count + everyone) // (2 * everyone))::DECIMAL(30,0) * 0.0001)::DECIMAL(7,4)
-           AS percentage
+       ((2_000_000_000_000_000_000::HUGEINT * customer_count + everyone) // (2 * everyone))::DECIMAL(21,0)
+           * 0.0000000000000001 AS percentage
 FROM (SELECT highest_education, count(*) AS customer_count, sum(count(*)) OVER () AS everyone
       FROM {SEGMENTED_CUSTOMERS} GROUP BY highest_education)
 """

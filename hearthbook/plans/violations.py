@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from hearthbook.functions.fields import given_text, is_misshapen, typed
 from hearthbook.operators import constraints
 from hearthbook.operators.constraints import FAULT, comparable
+from hearthbook.operators.feed import parse_entries
 from hearthbook.operators.joins import stack
-from hearthbook.schema import ADDRESS, CASE, CODE_LIST, EXTRACTS, PAYMENT, SECURITY_SYSTEM, Table
+from hearthbook.schema import ADDRESS, CASE, CODE_LIST, EXTRACTS, PAYMENT, SECURITY_SYSTEM, TEXT, Table
 from hearthbook.sources.book import Book, Source
 
 _TABLES = (*EXTRACTS, SECURITY_SYSTEM)
@@ -37,27 +38,35 @@ def _offenders(checked: Mapping[Table, DataFrame]) -> DataFrame:
     return found.groupBy("table_name", "row_key", "rule").agg(F.sum("copies").alias("row_count"))
 
 
-def _repeated(book: Book, key_length: int) -> DataFrame:
-    def repeats(table: Table) -> DataFrame:
-        return constraints.repeated_keys(book[table.name], table).withColumn(FAULT, F.lit("repeated_key"))
+def _taken_keys(book: Book, key_length: int) -> DataFrame:
+    """Keys that a table repeats, and stored keys that the feed brings again. Numbered rows bring none."""
+    new_rows = book["entry_feed"].where(F.col("change_kind").isin("insert", "upsert"))
 
-    return _offenders({table: repeats(table) for table in _TABLES if len(table.key) == key_length})
+    def taken(table: Table) -> DataFrame:
+        repeats = constraints.repeated_keys(book[table.name], table).withColumn(FAULT, F.lit("repeated_key"))
+        if table.numbered:
+            return repeats
+        entries = parse_entries(new_rows.where(F.col("target_table") == table.name), table)
+        keys = entries.groupBy(*table.key).agg(F.count("*").alias("copies"))
+        return stack([repeats, constraints.check_not_stored(keys, table, book)])
+
+    return _offenders({table: taken(table) for table in _TABLES if len(table.key) == key_length})
 
 
 def missing_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the rows in which part of the key is null."""
+    """Find the rows in which part of the key is null, and the nulls in lists of security systems."""
     book = Book(spark, source)
-    return _offenders({table: constraints.check_not_null(book[table.name], table) for table in _TABLES})
+    return _offenders({table: constraints.check_not_null(book.as_extracted(table), table) for table in _TABLES})
 
 
 def repeated_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the rows that share a one-column key."""
-    return _repeated(Book(spark, source), key_length=1)
+    """Find the rows that share a one-column key, and the feed's new rows whose key is already stored."""
+    return _taken_keys(Book(spark, source), key_length=1)
 
 
 def repeated_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the rows that share a two-column key."""
-    return _repeated(Book(spark, source), key_length=2)
+    """Find the rows that share a two-column key, and the feed's new rows whose key is already stored."""
+    return _taken_keys(Book(spark, source), key_length=2)
 
 
 def dangling_links(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,6 +110,7 @@ def unfit_values(spark: SparkSession, source: Source) -> DataFrame:
                 F.lit(field).alias("field_name"),
                 F.lit(kind).alias("field_type"),
                 given_text(table, field).alias("field_value"),
+                F.lit("too_long" if kind == TEXT else "domain").alias("rule"),
                 typed(given_text(table, field), kind).isNotNull().alias("fits"),
             )
             for field, kind in table.fields.items()

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from hearthbook.operators.feed_sql import parsed_entries
-from hearthbook.plans.measures_sql import CHANNELS, CLAIMS, COVERAGES, SECURITY_SYSTEMS
+from hearthbook.plans.measures_sql import CHANNELS, CLAIMS, COVERAGES, LISTED_SYSTEMS
 from hearthbook.schema import ADDRESS, CASE, CODE_LIST, EXTRACTS, PAYMENT, SECURITY_SYSTEM, Table
 
 _TABLES = (*EXTRACTS, SECURITY_SYSTEM)
@@ -18,7 +18,7 @@ def _violations(rule: str, conditions: Mapping[Table, str]) -> str:
         return " || '/' || ".join(f"coalesce({_text(part)}, '')" for part in table.key)
 
     return f"""
-    WITH customer_source AS {CHANNELS}, coverage_options AS {COVERAGES}, security_system AS {SECURITY_SYSTEMS}
+    WITH customer_source AS {CHANNELS}, coverage_options AS {COVERAGES}, security_system AS {LISTED_SYSTEMS}
     """ + " UNION ALL ".join(
         f"""
         SELECT '{table.name}' AS table_name, {row_key(table)} AS row_key, '{rule}' AS rule, count(*) AS row_count
@@ -44,11 +44,26 @@ def _dangling(table: Table) -> str:
     )
 
 
+def _taken_keys(key_length: int) -> str:
+    tables = [table for table in _TABLES if len(table.key) == key_length]
+    return _violations("repeated_key", {table: _repeated(table) for table in tables}) + "".join(
+        f"""
+        UNION ALL
+        SELECT '{table.name}', concat_ws('/', {", ".join(f"e.{part}" for part in table.key)}), 'stored_key', count(*)
+        FROM {parsed_entries(table, "insert", "upsert")} e JOIN entry_feed USING (entry_id)
+        SEMI JOIN {table.name} s ON {" AND ".join(f"{_text(f's.{part}')} = e.{part}::VARCHAR" for part in table.key)}
+        GROUP BY 2
+        """
+        for table in tables
+        if not table.numbered
+    )
+
+
 MISSING_KEYS = _violations("null_key", {table: _null_key(table) for table in _TABLES})
 
-REPEATED_IDS = _violations("repeated_key", {table: _repeated(table) for table in _TABLES if len(table.key) == 1})
+REPEATED_IDS = _taken_keys(key_length=1)
 
-REPEATED_PAIRS = _violations("repeated_key", {table: _repeated(table) for table in _TABLES if len(table.key) == 2})
+REPEATED_PAIRS = _taken_keys(key_length=2)
 
 DANGLING_LINKS = _violations("reference", {table: _dangling(table) for table in _TABLES if table.parents})
 
@@ -66,7 +81,7 @@ ZERO_PAYMENTS = _violations("zero_amount", {PAYMENT: "amount_paid = 0"})
 UNFIT_VALUES = " UNION ALL ".join(
     f"""
     SELECT entry_id, target_table, '{field}' AS field_name, '{kind}' AS field_type,
-           vals[list_position(names, '{field}')] AS field_value
+           vals[list_position(names, '{field}')] AS field_value, if('{kind}' = 'string', 'too_long', 'domain') AS rule
     FROM {parsed_entries(table, "insert", "update", "upsert")}
     WHERE form_fault = 'domain' AND field_value IS NOT NULL AND {field} IS NULL
     """
