@@ -7,8 +7,9 @@ Every rule that depends on the state of the tables asks whether a *tally* lies w
 * ``claims``: the claims on one house, for new cases;
 * ``barred``: 1 while one zip code has too high a crime rate, for addresses.
 
-A *test* is one such question by one entry. An *effect* is what an entry adds to a tally if it
-is applied. Written this way, the state that each statement meets is a running total.
+A *test* is one such question by one entry. An *effect* is what an entry adds to a tally, or for
+``barred`` sets it to, if it is applied. Written this way, the state that each statement meets is a
+running total, or the last value set.
 """
 
 from __future__ import annotations
@@ -46,9 +47,10 @@ def tests(table: Table, change_kind: str) -> list[Column]:
 
 
 def effects(table: Table, change_kind: str) -> list[Column]:
-    """The effects of an entry, as structs of ``tally`` and ``delta``.
+    """The effects of an entry, as structs of ``tally``, ``delta`` and ``setting``.
 
-    A delete must carry the links of the row it removes, and an upsert its ``barred_change``.
+    A delete must carry the links of the row it removes, and an upsert its ``position`` among all
+    upserts. A setting is twice that position plus the value, so the greatest is the latest.
     """
     if change_kind == "update":
         return []
@@ -58,7 +60,7 @@ def effects(table: Table, change_kind: str) -> list[Column]:
     if table is CLAIM:
         found.append(_effect("claims", HOUSE, delta))
     if table is COMMUNITY:
-        found.append(_effect("barred", COMMUNITY, F.col("barred_change")))
+        found.append(_effect("barred", COMMUNITY, F.lit(0), 2 * F.col("position") + is_high_crime().cast("int")))
     return found
 
 
@@ -96,5 +98,5 @@ def _test(kind: str, table: Table, fault: str, least: int | None = None, most: i
     )
 
 
-def _effect(kind: str, table: Table, delta: Column) -> Column:
-    return F.struct(tally(kind, table), delta.alias("delta"))
+def _effect(kind: str, table: Table, delta: Column, setting: Column | None = None) -> Column:
+    return F.struct(tally(kind, table), delta.alias("delta"), F.lit(setting).cast("bigint").alias("setting"))

@@ -2,14 +2,17 @@
 
 Each statement must meet the tables as the earlier ones left them. The replay starts by assuming
 that every well-formed statement succeeds, computes from that the state each one meets (see
-:mod:`hearthbook.maintenance.ledger`) and judges all of them at once. Where verdicts change, the
-tallies that they touch are computed again, until none changes. A verdict depends only on earlier
-statements, so the only stable outcome is that of the sequential run. The number of passes is the
-length of the longest chain of refusals that cause one another, not the number of statements.
+:mod:`hearthbook.maintenance.ledger`) and judges all of them at once. Where verdicts change, only
+the tallies that they touch are computed again, and only the statements that test those are judged
+and written again, until none changes. A verdict depends only on earlier statements, so the only
+stable outcome is that of the sequential run. The number of passes is the length of the longest
+chain of refusals that cause one another, not the number of statements.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,8 @@ from hearthbook.maintenance.inserts import as_table_rows
 from hearthbook.maintenance.updates import merge_fields, replace_rows
 from hearthbook.operators.constraints import FAULT, any_of, check_not_null, check_zero_amount
 from hearthbook.operators.feed import ENTRY_ORDER, entries_for, is_change, parse_entries
-from hearthbook.operators.joins import lookup, mark_matches, stack
-from hearthbook.operators.ordered import number_rows, previous_row, running_total
-from hearthbook.rules import is_high_crime
+from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
+from hearthbook.operators.ordered import number_rows, running_figures
 from hearthbook.schema import (
     ADDRESS,
     CASE,
@@ -65,20 +67,20 @@ FAULTS = (
 )
 
 _CHANGES = [(table, kind) for kind, tables in TARGETS.items() for table in tables]
-_STATEMENT = ("batch_id", "target_table", "change_kind")
-_IDENTITY = ("entry_id", *_STATEMENT, "turn")
+_IDENTITY = ("entry_id", "batch_id", "target_table", "change_kind", "turn")
 _REPLAY_ORDER = ("turn", *ENTRY_ORDER)
 
 
 def entry_feed_replay(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Run all statements of the feed in time order and write the final tables and ``replay_log``.
 
-    A statement is the entries of one batch, target and kind of change. It takes its ``turn`` when
-    its last entry was entered, and all its entries meet the tables as they were before it. One
-    fault rolls it back, except that a bad upsert, or an update or delete of a missing row, is only
-    skipped. As with an identity column, every insert uses up the next id even if it is refused,
-    so later statements can name new rows. Returns each entry's ``row_id``, ``fault`` and
-    ``outcome``: 'applied', 'skipped', 'refused' or 'rolled_back'.
+    A statement is the entries of one batch, whatever tables they change. It takes its ``turn`` when
+    its last entry was entered, and all its entries meet the tables as they were before it; it may
+    not delete a row that it also links a new one to. One fault rolls it back whole, except that a
+    bad upsert, or an update or delete of a missing row, is only skipped. As with an identity
+    column, every insert uses up the next id even if it is refused, so later statements can name
+    new rows. Returns each entry's ``row_id``, ``fault`` and ``outcome``: 'applied', 'skipped',
+    'refused' or 'rolled_back'.
     """
     book = Book(spark, source)
     folder = job_folder(spark, output, "entry_feed_replay", source)
@@ -100,28 +102,28 @@ def entry_feed_replay(spark: SparkSession, source: Source, output: str | None =
 
 
 def _entries_in_turns(book: Book) -> DataFrame:
-    """Each entry once, with the ``turn`` of its statement and, for an insert, the id of its new row."""
+    """Each entry once, with the ``turn`` of its statement and the id of a new row or an upsert's ``position``."""
     feed = book[ENTRY_FEED.name]
-    statements = feed.groupBy(*_STATEMENT).agg(F.max("entered_at").alias("completed_at"))
-    turns = materialise(number_rows(statements, [], ["completed_at", *_STATEMENT], "turn").drop("completed_at"))
+    statements = feed.groupBy("batch_id").agg(F.max("entered_at").alias("completed_at"))
+    turns = materialise(number_rows(statements, [], ["completed_at", "batch_id"], "turn").drop("completed_at"))
 
     largest_ids = stack(
         book[table.name].agg(F.lit(table.name).alias("target_table"), or_zero(F.max(table.id_column)).alias("largest"))
         for table in NUMBERED
     )
-    inserts = feed.where(any_of(is_change(table, "insert") for table in NUMBERED))
+    numbered = feed.where(any_of(is_change(table, "insert") for table in NUMBERED) | is_change(COMMUNITY, "upsert"))
     new_ids = (
-        lookup(inserts.select(*_STATEMENT, *ENTRY_ORDER).distinct(), turns, _STATEMENT, "inner")
+        lookup(numbered.select("batch_id", "target_table", *ENTRY_ORDER).distinct(), turns, "batch_id", "inner")
         .transform(number_rows, ["target_table"], _REPLAY_ORDER, "position")
-        .transform(lookup, largest_ids, "target_table", "inner")
-        .select("entry_id", (F.col("largest") + F.col("position")).alias("new_id"))
+        .transform(lookup, largest_ids, "target_table")
+        .select("entry_id", "position", (F.col("largest") + F.col("position")).alias("new_id"))
     )
     own_ids = {
         table.id_column: F.when(is_change(table, "insert"), F.col("new_id")).otherwise(F.col(table.id_column))
         for table in NUMBERED
     }
     entries = feed.dropDuplicates(["entry_id"]).join(new_ids, "entry_id", "left").withColumns(own_ids)
-    return materialise(lookup(entries.drop("new_id"), turns, _STATEMENT, "inner"))
+    return materialise(lookup(entries.drop("new_id"), turns, "batch_id", "inner"))
 
 
 def _entry_facts(entries: DataFrame, book: Book) -> DataFrame:
@@ -144,13 +146,13 @@ def _entry_facts(entries: DataFrame, book: Book) -> DataFrame:
     # A statement can't insert one key twice, and if it deletes a row twice, the row goes once.
     repeats = materialise(
         facts.where(F.col("own_fault").isNull())
-        .groupBy("turn", "tally")
+        .groupBy("turn", "change_kind", "tally")
         .agg(F.min("entry_id").alias("first_entry"), F.count("*").alias("entries"))
         .where(F.col("entries") > 1)
     )
     inserted_twice = (F.col("change_kind") == "insert") & F.col("first_entry").isNotNull()
     deleted_again = (F.col("change_kind") == "delete") & (F.col("first_entry") < F.col("entry_id"))
-    return lookup(facts, repeats, ["turn", "tally"]).withColumns(
+    return lookup(facts, repeats, ["turn", "change_kind", "tally"]).withColumns(
         {
             "own_fault": F.coalesce("own_fault", F.when(inserted_twice, "repeated_key")),
             "effects": F.when(deleted_again, None).otherwise(F.col("effects")),
@@ -165,11 +167,9 @@ def _prepared(entries: DataFrame, table: Table, kind: str, book: Book) -> DataFr
         rows = _with_stored_links(rows, entries_for(entries, table, "insert"), table, book)
     else:
         rows = check_not_null(parse_entries(rows, table), table)
-    if kind == "upsert":
-        return _with_barred_change(rows, book)
     if table is PAYMENT:
         rows = check_zero_amount(rows)
-    if kind == "insert":
+    if kind in ("insert", "upsert"):
         return rows
     no_row = F.when(F.col(table.id_column).isNull(), "missing_row")
     return rows.withColumn(FAULT, no_row if kind == "delete" else F.coalesce(no_row, FAULT))
@@ -184,42 +184,49 @@ def _with_stored_links(deletes: DataFrame, inserts: DataFrame, table: Table, boo
     return lookup(deletes.drop(*links), rows.distinct() if table.may_repeat else rows, table.id_column)
 
 
-def _with_barred_change(upserts: DataFrame, book: Book) -> DataFrame:
-    """Add ``barred_change``. No upsert depends on the state, so each one's predecessor is known."""
-    versions = stack([book[COMMUNITY.name], upserts.where(F.col(FAULT).isNull())])
-    versions = versions.select("zipcode", *_REPLAY_ORDER, is_high_crime().cast("int").alias("barred"))
-    changes = previous_row(versions, ["zipcode"], _REPLAY_ORDER, "previous").select(
-        "entry_id", (F.col("barred") - or_zero("previous.barred", "int")).alias("barred_change")
-    )
-    return upserts.join(changes, "entry_id", "left")
+def _settle(facts: DataFrame, book: Book) -> DataFrame:
+    """Judge the entries until ``fault`` and ``applied`` are stable. Each pass adds a table of what it redid."""
+    lines = materialise(_ledger_lines(facts, book))
+    no_failures = lines.select("entry_id", FAULT).limit(0)
+    verdicts = [_judge(facts.select(*_IDENTITY, "row_id", "own_fault", F.lit(True).alias("applied")), no_failures)]
+    results, due = [], lines
+    while not due.isEmpty():
+        void = _newest(verdicts, ["entry_id"], due).where(~F.col("applied")).select("entry_id")
+        results.append(retested := materialise(_test_results(mark_matches(due, void, "void"))))
+        failures = _newest(results, ["entry_id", "tally"], retested).where("failed")
+        verdicts.append(_judge(_newest(verdicts, ["entry_id"], retested), failures))
+        revised = lookup(lines.dropna(subset="delta"), verdicts[-1].where("revised"), "entry_id", "left_semi")
+        due = materialise(narrowed(lines, revised.select("tally")))
+    return _newest(verdicts, ["entry_id"])
 
 
-def _settle(facts: DataFrame, book: Book) -> DataFrame:
-    """Judge all entries over and over until ``fault`` and ``applied`` are stable."""
+def _ledger_lines(facts: DataFrame, book: Book) -> DataFrame:
+    """All tests, with the effects and opening balances of the tallies that they ask about."""
     tests = facts.select("entry_id", "turn", F.inline("tests")).dropna(subset="tally")
     effects = facts.where(F.col("own_fault").isNull()).select("entry_id", "turn", F.inline("effects"))
-    due = materialise(tests.select("tally").distinct())
-    lines = materialise(stack([tests, lookup(effects, due, "tally", "inner"), ledger.opening_balances(book, due)]))
+    asked = materialise(tests.select("tally").distinct())
+    # No count is low enough for a delete whose own statement adds a child.
+    new_links = effects.where((F.col("delta") > 0) & F.col("tally").startswith("children/"))
+    tests = mark_matches(tests, new_links.select("turn", "tally").distinct(), "relinked")
+    tests = tests.withColumn("most", F.when(F.col("relinked"), -(2**31)).otherwise(F.col("most"))).drop("relinked")
+    return stack([tests, lookup(effects, asked, "tally", "inner"), ledger.opening_balances(book, asked)])
 
-    failures = tests.select("tally", "entry_id", FAULT).limit(0)
-    verdicts = _judge(facts.select(*_IDENTITY, "row_id", "own_fault", F.lit(True).alias("applied")), failures)
-    while not due.isEmpty():
-        standing = lookup(failures, due, "tally", "left_anti")
-        failures = materialise(stack([standing, _failed_tests(lookup(lines, due, "tally", "inner"), verdicts)]))
-        verdicts = _judge(verdicts, failures)
-        revised = lookup(lines.dropna(subset="delta"), verdicts.where("revised"), "entry_id", "left_semi")
-        due = materialise(revised.select("tally").distinct())
-    return verdicts
+
+def _newest(passes: Sequence[DataFrame], key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    """The row that the last of ``passes`` to have one gave each ``key``, in the turns of ``among``."""
+    rows = stack(part.withColumn("pass", F.lit(number)) for number, part in enumerate(passes))
+    rows = rows if among is None else narrowed(rows, among.select("turn"))
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*passes[0].columns), "pass").alias("row")).select("row.*")
 
 
-def _failed_tests(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The tests among ``lines`` that fail if the entries are applied as ``verdicts`` say."""
-    lines = mark_matches(lines, verdicts.where(~F.col("applied")).select("entry_id"), "void")
+def _test_results(lines: DataFrame) -> DataFrame:
+    """Whether each test among ``lines`` has ``failed``, given which of their effects are ``void``."""
+    delta, setting = (F.when(~F.col("void"), F.col(effect)) for effect in ("delta", "setting"))
     # Null sorts first: opening balances have no turn, and a statement's tests have no delta.
-    order = ["turn", "delta", "entry_id"]
-    met = running_total(lines, ["tally"], order, F.when(~F.col("void"), F.col("delta")), "value")
-    out_of_bounds = (F.col("value") < F.col("least")) | (F.col("value") > F.col("most"))
-    return met.where(out_of_bounds).select("tally", "entry_id", FAULT)
+    met = running_figures(lines, ["tally"], ["turn", "delta", "entry_id"], {"total": delta}, {"last_set": setting})
+    value = F.coalesce(F.col("last_set") % 2, "total")
+    failed = F.coalesce((value < F.col("least")) | (value > F.col("most")), F.lit(False))
+    return met.dropna(subset=FAULT).select("tally", "entry_id", "turn", FAULT, failed.alias("failed"))
 
 
 def _judge(verdicts: DataFrame, failures: DataFrame) -> DataFrame:

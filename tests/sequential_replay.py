@@ -29,36 +29,47 @@ class SequentialReplay:
         statements = defaultdict(list)
         for kind, tables in TARGETS.items():
             for table in tables:
-                for entry in records(connection, f"FROM {parsed_entries(table, kind)} ORDER BY entered_at, entry_id"):
-                    statements[entry["batch_id"], table.name, kind].append(entry)
-        for name in sorted(statements, key=lambda name: (statements[name][-1]["entered_at"], name)):
-            self.run(statements[name], TABLES[name[1]], name[2])
+                for entry in records(connection, f"FROM {parsed_entries(table, kind)}"):
+                    statements[entry["batch_id"]].append((entry, table, kind))
+        for changes in statements.values():
+            changes.sort(key=lambda change: (change[0]["entered_at"], change[0]["entry_id"]))
+        for batch_id in sorted(statements, key=lambda batch_id: (statements[batch_id][-1][0]["entered_at"], batch_id)):
+            self.run(statements[batch_id])
 
-    def run(self, entries, table, kind):
-        if kind == "insert" and table.numbered:
-            for entry in entries:
+    def run(self, changes):
+        for entry, table, kind in changes:
+            if kind == "insert" and table.numbered:
                 entry[table.id_column] = self.last_id[table] = self.last_id[table] + 1
-        keys = Counter(key_of(entry, table) for entry in entries if not entry["form_fault"])
-        faults = [self.fault(entry, table, kind, keys) for entry in entries]
-        harmless = [kind == "upsert" or fault in (None, "missing_row") for fault in faults]
-        for entry, fault, is_harmless in zip(entries, faults, harmless):
+        inserts = [(entry, table) for entry, table, kind in changes if kind == "insert" and not entry["form_fault"]]
+        faults = [self.fault(*change, inserts) for change in changes]
+        harmless = [kind == "upsert" or fault in (None, "missing_row") for (*_, kind), fault in zip(changes, faults)]
+        for change, fault, is_harmless in zip(changes, faults, harmless):
             if fault:
                 outcome = "skipped" if is_harmless else "refused"
             else:
                 outcome = "applied" if all(harmless) else "rolled_back"
-            self.log[entry["entry_id"]] = (fault, outcome)
+            self.log[change[0]["entry_id"]] = (fault, outcome)
             if outcome == "applied":
-                self.apply(entry, table, kind)
+                self.apply(*change)
 
     def matching(self, table, entry, by):
         return [row for row in self.rows[table] if key_of(row, by) == key_of(entry, by) and None not in key_of(row, by)]
 
-    def fault(self, entry, table, kind, keys):
+    def fault(self, entry, table, kind, inserts):
+        keys = Counter(key_of(new, table) for new, target in inserts if target is table)
         found = self.matching(table, entry, table)
         if kind in ("update", "delete") and not found:
             return "missing_row"
         if kind == "delete":
-            return "in_use" if any(self.matching(child, entry, table) for child in children_of(table)) else None
+            linked_anew = any(
+                table in target.parents and key_of(new, table) == key_of(entry, table)
+                for new, target in inserts
+                if None not in key_of(new, target)
+                and new.get("amount_paid") != 0
+                and [key_of(other, target) for other, same in inserts if same is target].count(key_of(new, target)) == 1
+            )
+            in_use = linked_anew or any(self.matching(child, entry, table) for child in children_of(table))
+            return "in_use" if in_use else None
         if entry["form_fault"] or None in key_of(entry, table):
             return entry["form_fault"] or "null_key"
         for parent in table.parents:
@@ -79,7 +90,8 @@ class SequentialReplay:
     def apply(self, entry, table, kind):
         found = self.matching(table, entry, table)
         if kind == "update":
-            found[0].update({field: entry[field] for field in entry["names"]})
+            for row in found:
+                row.update({field: entry[field] for field in entry["names"]})
             return
         self.rows[table] = [row for row in self.rows[table] if row not in found]
         if kind != "delete":

@@ -2,7 +2,9 @@
 
 from datetime import datetime
 
+from hearthbook.maintenance import replay
 from hearthbook.maintenance.replay import FAULTS, TARGETS, entry_feed_replay
+from hearthbook.sources.storage import materialise
 from tests.sequential_replay import SequentialReplay
 from tests.support import assert_same_rows, entry, rows_of, stored, write_book
 
@@ -55,3 +57,33 @@ def test_each_statement_meets_what_the_earlier_ones_left(spark, tmp_path):
     assert faults == [*(step[-1] for step in story), "repeated_key", "repeated_key"]
     assert stored(tmp_path / "out", "address", "address_id", "city", "zipcode") == [(2, "Oakton", "01")]
     assert stored(tmp_path / "out", "customer_info") == []
+
+
+def test_batches_over_several_tables_fall_whole_and_later_passes_write_only_them(spark, tmp_path, monkeypatch):
+    # Each batch adds a house and a system on the previous batch's house, so the first refusal runs down the chain.
+    chain = [entry(0, 1, "payment", "insert", {"amount_paid": "0"})]
+    for step in range(1, 6):
+        chain.append(entry(10 * step, step, "house_info", "insert"))
+        chain.append(entry(10 * step + 1, step, "security_system", "insert", {"system_type": "gate"}, house_id=step))
+    chain.append(entry(52, 5, "community_environment", "upsert", {"zipcode": "01", "crime_rate": "90"}))
+    unbarred = entry(60, 6, "address", "insert", {"zipcode": "01"})
+    orphaning = [
+        entry(70, 7, "claim_history", "insert", customer_id=1),
+        entry(71, 7, "customer_info", "delete", customer_id=1),
+    ]
+    others = [entry(step, step, "case_portal", "insert", house_id=1) for step in range(100, 3100)]
+    source = write_book(
+        tmp_path,
+        community_environment=[("01", 10)],
+        house_info=[{"house_id": 1}],
+        customer_info=[{"customer_id": 1}],
+        entry_feed=[*chain, unbarred, *orphaning, *others],
+    )
+    written = []
+    monkeypatch.setattr(replay, "materialise", lambda rows: written.append(materialise(rows)) or written[-1])
+    outcomes = dict(entry_feed_replay(spark, source).select("entry_id", "outcome").collect())
+
+    expected = dict.fromkeys([0, 21, 31, 41, 51, 71], "refused") | dict.fromkeys([60, *range(100, 3100)], "applied")
+    assert outcomes == expected | dict.fromkeys([10, 11, 20, 30, 40, 50, 52, 70], "rolled_back")
+    judged = [rows.count() for rows in written if "revised" in rows.columns]
+    assert len(judged) >= 5 and judged[0] == len(outcomes) and max(judged[2:]) < len(chain)
