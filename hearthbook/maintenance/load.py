@@ -14,11 +14,11 @@ from hearthbook.operators.constraints import (
     check_lengths,
     check_links,
     check_not_null,
-    check_unique,
-    stored_keys,
+    comparable,
+    flag,
 )
-from hearthbook.operators.joins import stack
-from hearthbook.plans.computed import Directory, publish_views
+from hearthbook.operators.joins import mark_matches, stack
+from hearthbook.plans.computed import Directory, directory_of, publish_views
 from hearthbook.rules import VALUATION_DATE
 from hearthbook.schema import (
     ADDRESS,
@@ -36,7 +36,7 @@ from hearthbook.schema import (
     SECURITY_SYSTEM,
     Table,
 )
-from hearthbook.sources.book import LOAD_SUMMARY, Book, Source, empty_table
+from hearthbook.sources.book import LOAD_SUMMARY, Book, Source, empty_table, literal_rows
 from hearthbook.sources.delimited import UNFIT_LINE, read_delimited, write_delimited
 from hearthbook.sources.storage import Folder, job_folder, materialise, side_by_side
 
@@ -53,9 +53,17 @@ LOAD_STAGES = (
 
 
 def check_extract(rows: DataFrame, table: Table, loaded: Book) -> DataFrame:
-    """Each distinct row once, with the first ``fault`` that it has given the ``loaded`` tables."""
-    rows = check_lengths(check_unique(check_not_null(rows.distinct(), table), table), table)
-    return check_business_rule(check_links(rows, table, loaded), table, loaded)
+    """Each distinct row once, with its number of ``copies`` and its first ``fault`` given the ``loaded`` tables.
+
+    Whole rows are shuffled once to count their copies. Conflicting versions of a key are found from
+    that same shuffle, which Spark can reuse as long as no filter is pushed into one of its readers.
+    """
+    key = F.struct(*(comparable(table, part) for part in table.key))
+    counted = rows.groupBy(*table.columns).agg(F.count("*").alias("copies")).withColumn("_key", key)
+    versions = counted.groupBy("_key").agg(F.count_if(F.col("copies") > 0).alias("versions"))
+    marked = mark_matches(counted, versions.where(F.col("versions") > 1).select("_key"), "_conflict")
+    rows = check_lengths(flag(check_not_null(marked, table), F.col("_conflict"), "repeated_key"), table)
+    return check_business_rule(check_links(rows, table, loaded), table, loaded).select(*table.columns, "copies", FAULT)
 
 
 def database_build(
@@ -69,60 +77,65 @@ def database_build(
     """Load the raw extracts into typed, checked tables, parents first, and publish the views.
 
     Rows that break a rule go to ``<table>_rejected`` with their ``fault``, and so do the rows that
-    link to them. The views ``customers``, ``houses``, ``customer_source_report`` and
-    ``replacement_cost_pivot`` read the loaded tables. The output folder can be the source of
-    other jobs, which then skip the removal of copies, for most of them the largest shuffle.
-    Returns, and writes as ``load_summary``, what became of the rows of each extract.
+    link to them; ``<table>_repeated`` has the key and number of ``copies`` of rows that came more than
+    once. The e-mail directory is stored as it stands. The views ``customers``, ``houses``,
+    ``customer_source_report`` and ``replacement_cost_pivot`` read the loaded tables. The output
+    folder can be the source of other jobs, which then skip the removal of copies, for most of them
+    the largest shuffle. Returns, and writes as ``load_summary``, what became of each extract's rows.
     """
     raw = Book(spark, source)
-    folder = job_folder(spark, output, "database_build", source)
+    emails = directory_of(raw, directory) if directory is not None or EMAIL_DIRECTORY.name in raw else None
+    folder = job_folder(spark, output, "database_build", source, directory and emails)
     tables = {table.name: empty_table(spark, table) for table in EXTRACTS}
     for stage in LOAD_STAGES:
         trimmed = {COMMUNITY.name: tables[COMMUNITY.name].withColumn("zipcode", F.rtrim("zipcode"))}
         load = partial(_load_table, raw=raw, loaded=Book(spark, {**tables, **trimmed}), folder=folder)
         tables.update(zip((table.name for table in stage), side_by_side(spark, load, stage)))
 
-    if EMAIL_DIRECTORY.name in raw:
-        tables[EMAIL_DIRECTORY.name] = raw[EMAIL_DIRECTORY.name]
-    publish_views(spark, tables, directory, as_of)
+    if emails is not None:
+        tables[EMAIL_DIRECTORY.name] = folder.write(EMAIL_DIRECTORY.name, emails)
+    publish_views(spark, tables, as_of=as_of)
     return folder.write(LOAD_SUMMARY, _load_summary(raw, folder))
 
 
 def _load_table(table: Table, raw: Book, loaded: Book, folder: Folder) -> DataFrame:
-    rejected = f"{table.name}_rejected"
-    if not (folder.has(table.name) and folder.has(rejected)):
+    rows = raw.as_extracted(table)
+    if table is SECURITY_SYSTEM:
         # A house may list a system twice; that is one row of the link table, not a conflict.
-        rows = stored_keys(raw, table) if table is SECURITY_SYSTEM else raw[table.name]
-        checked = materialise(check_extract(rows, table, loaded).select(*table.columns, FAULT))
-        sound = F.col(FAULT).isNull()
+        rows = rows.select(*(comparable(table, part) for part in table.key))
+    # The checks always give the same rows, so a part of the cache that is lost is simply made again.
+    checked, sound = check_extract(rows, table, loaded).persist(), F.col(FAULT).isNull()
+    results = {
         # Files sorted by key let a search for one key skip most of their row groups.
-        kept = checked.where(sound).drop(FAULT).sortWithinPartitions(*table.key)
-        folder.write_all({table.name: kept, rejected: checked.where(~sound)})
-    return folder.read(table.name, table.ddl)
+        table.name: checked.where(sound).select(*table.columns).sortWithinPartitions(*table.key),
+        f"{table.name}_rejected": checked.where(~sound).drop("copies"),
+        f"{table.name}_repeated": checked.where(F.col("copies") > 1).select(*table.key, "copies"),
+    }
+    try:
+        return folder.write_all(results)[table.name]
+    finally:
+        checked.unpersist()
 
 
 def _load_summary(raw: Book, folder: Folder) -> DataFrame:
-    """Counts of what was read and of what lies in the folder; the rest were copies."""
-
-    def counted(rows: DataFrame, table: Table, figure: str) -> DataFrame:
-        return rows.agg(F.count("*").alias(figure)).withColumn("table_name", F.lit(table.name))
-
-    counts = []
-    for table in EXTRACTS:
-        counts.append(counted(raw[table.name], table, "rows_read"))
-        counts.append(counted(folder.read(f"{table.name}_rejected", table.ddl), table, "rows_rejected"))
-        counts.append(counted(folder.read(table.name, table.ddl), table, "rows_loaded"))
-    read, rejected, loaded = F.sum("rows_read"), F.sum("rows_rejected"), F.sum("rows_loaded")
-    return (
-        stack(counts)
-        .groupBy("table_name")
-        .agg(
-            read.alias("rows_read"),
-            (read - rejected - loaded).alias("rows_repeated"),
-            rejected.alias("rows_rejected"),
-            loaded.alias("rows_loaded"),
-        )
+    """Every figure is counted by itself, so the last three add up to the first only if no row was lost."""
+
+    def figures(table: Table) -> dict[str, DataFrame]:
+        return {
+            "rows_read": raw[table.name].select(F.lit(1)),
+            "rows_repeated": folder.read(f"{table.name}_repeated", "copies bigint").select(F.col("copies") - 1),
+            "rows_rejected": folder.read(f"{table.name}_rejected", table.ddl).select(F.lit(1)),
+            "rows_loaded": folder.read(table.name, table.ddl).select(F.lit(1)),
+        }
+
+    counts = stack(
+        rows.toDF("rows").selectExpr(f"'{table.name}' table_name", f"'{figure}' figure", "rows")
+        for table in EXTRACTS
+        for figure, rows in figures(table).items()
     )
+    totals = (F.sum(F.when(F.col("figure") == figure, F.col("rows"))).alias(figure) for figure in figures(PAYMENT))
+    names = literal_rows(folder.spark, [(table.name,) for table in EXTRACTS], "table_name string")
+    return stack([counts, names]).groupBy("table_name").agg(*totals).fillna(0)
 
 
 def load_delimited(folder: Folder, files: str, table: Table) -> DataFrame:

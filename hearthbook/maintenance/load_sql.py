@@ -40,7 +40,9 @@ def _loaded(table: Table) -> str:
     )"""
 
 
-DATABASE_BUILD = f"WITH {', '.join(map(_loaded, EXTRACTS))}" + " UNION ALL ".join(
+LOADED_TABLES = f"WITH {', '.join(map(_loaded, EXTRACTS))}"
+
+DATABASE_BUILD = LOADED_TABLES + " UNION ALL ".join(
     f"""
     SELECT '{table.name}' AS table_name, count(*) AS rows_read, count(*) - count(DISTINCT t) AS rows_repeated,
            count(DISTINCT t) - (SELECT count(*) FROM loaded_{table.name}) AS rows_rejected,

@@ -19,6 +19,7 @@ from hearthbook.sources.storage import materialise
 MAX_EDITS = 2
 SMALL_BLOCK = 256
 
+_TILE_ROWS = 512
 _SHORT_TEXT = 48
 _SEGMENTS = 8
 
@@ -29,14 +30,34 @@ def near_duplicates(
     """Every pair of rows that agree on ``block`` and whose ``text`` is at most two edits apart.
 
     Returns ``id``, the larger ``other_id`` and ``edit_distance``. Many rows with one text make for
-    very many pairs; use :func:`near_duplicate_links` if it is the groups that are wanted.
+    very many pairs; use :func:`near_duplicate_links` if it is the groups that are wanted. The copies
+    of a text are dealt into tiles of bounded size, and the pairs of tiles over all tasks.
     """
     rows = _blocked(rows, id_column, block, text)
     texts = _distinct_texts(rows)
     equal = texts.where(F.col("copies") > 1).withColumns({"other_text": F.col("text"), "edit_distance": F.lit(0)})
-    halves = lookup(rows, stack([equal, _close_texts(texts, small_block)]), ["block", "text"], "inner")
-    pairs = lookup(halves, rows.toDF("block", "other_text", "other_id"), ["block", "other_text"], "inner")
-    return pairs.where((F.col("edit_distance") > 0) | (F.col("id") < F.col("other_id"))).select(
+    matches = stack([equal, _close_texts(texts, small_block)]).select("block", "text", "other_text", "edit_distance")
+    tiles = (
+        lookup(rows, texts, ["block", "text"], "inner")
+        .groupBy("block", "text", F.pmod(F.xxhash64("id"), F.ceil(F.col("copies") / _TILE_ROWS)).alias("tile"))
+        .agg(F.collect_list("id").alias("ids"))
+    )
+    tile_counts = texts.select("block", F.col("text").alias("other_text"), F.ceil(F.col("copies") / _TILE_ROWS))
+    # Adaptive execution sizes tasks by the bytes they read, which are few here, so their number is given.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_partner = F.when(F.col("edit_distance") == 0, F.col("tile")).otherwise(0)
+    pairs = (
+        lookup(tiles, matches, ["block", "text"], "inner")
+        .transform(lookup, tile_counts.toDF("block", "other_text", "tiles"), ["block", "other_text"], "inner")
+        .repartition(tasks, "block", "text", "other_text", "tile")
+        .withColumn("other_tile", F.explode(F.sequence(first_partner, F.col("tiles") - 1)))
+        .join(tiles.toDF("block", "other_text", "other_tile", "other_ids"), ["block", "other_text", "other_tile"])
+        .repartition(tasks, "block", "text", "other_text", "tile", "other_tile")
+        .withColumn("mirrored", (F.col("edit_distance") == 0) & (F.col("tile") == F.col("other_tile")))
+        .withColumn("id", F.explode("ids"))
+        .withColumn("other_id", F.explode("other_ids"))
+    )
+    return pairs.where(~F.col("mirrored") | (F.col("id") < F.col("other_id"))).select(
         F.least("id", "other_id").alias("id"),
         F.greatest("id", "other_id").alias("other_id"),
         "edit_distance",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.functions.money import MONEY_TOTAL, STATUS_CLASSES, or_zero, status_class, total, total_with_status
 from hearthbook.functions.text import folded
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import hot_keys, lookup
 from hearthbook.operators.ordered import previous_row, running_total, top_rows
 from hearthbook.operators.terms import covering_terms
 from hearthbook.plans.measures import claim_totals, with_total_paid
@@ -128,18 +128,33 @@ def uncovered_payments(spark: SparkSession, source: Source) -> DataFrame:
 def limit_erosion(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each claim's payout payment by payment, and mark where it is above the claim's limit.
 
-    The limit is the largest among the cases on the house on the day of the loss.
+    The limit is the largest among the cases on the house on the day of the loss. For most claims one
+    shuffle of the payments serves to remove copies, to sum and to join. A mass loss that would
+    overfill a partition is summed in slices instead.
     """
     book = Book(spark, source)
     limits = covering_terms(
         book["claim_history"], "claim_date", book["case_portal"], ["house_id"], F.col("coverage_limit")
     )
     claims = lookup(book.claims("house_id", "claim_date"), limits, ["house_id", "claim_date"])
-    payments = book.payments("claim_id", "recorded_at", "amount_paid").where(F.col("claim_id").isNotNull())
-    eroded = running_total(
-        payments, ["claim_id"], ["recorded_at", "payment_id"], F.col("amount_paid"), "running_paid"
+    payments = book["payment"].select("payment_id", "claim_id", "recorded_at", "amount_paid")
+    order = ["recorded_at", "payment_id"]
+    mass_losses = hot_keys(payments, "claim_id")
+    is_mass_loss = F.col("claim_id").isin(mass_losses)
+
+    so_far = Window.partitionBy("claim_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    eroded = (
+        payments.where(~is_mass_loss)
+        .repartition("claim_id")
+        .distinct()
+        .withColumn("running_paid", or_zero(F.sum("amount_paid").over(so_far), MONEY_TOTAL))
+        .join(claims, "claim_id")
     )
-    return lookup(eroded, claims, "claim_id", "inner").select(
+    if mass_losses:
+        heavy = book.payments("claim_id", "recorded_at", "amount_paid", where=is_mass_loss)
+        sliced = running_total(heavy, ["claim_id"], order, F.col("amount_paid"), "running_paid")
+        eroded = eroded.unionByName(lookup(sliced, claims.where(is_mass_loss), "claim_id", "inner"))
+    return eroded.select(
         "payment_id",
         "claim_id",
         F.col("running_paid").cast(MONEY_TOTAL),

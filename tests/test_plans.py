@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hearthbook.maintenance.load import database_build
-from hearthbook.operators.joins import lookup
+from hearthbook.maintenance.load import check_extract, database_build
+from hearthbook.operators.joins import key_ranges, lookup
+from hearthbook.operators.similarity import near_duplicates
 from hearthbook.plans.audits import zero_payment_audit
 from hearthbook.plans.claims import largest_claims_by_state, limit_erosion
 from hearthbook.plans.computed import house_claim_count, register_lookups
@@ -14,9 +15,10 @@ from hearthbook.plans.policies import policyholder_profile
 from hearthbook.plans.policies_sql import POLICYHOLDER_PROFILE
 from hearthbook.plans.reports import customer_source_report
 from hearthbook.plans.summaries import paid_by_coverage
-from hearthbook.schema import EXTRACTS
+from hearthbook.schema import EXTRACTS, PAYMENT
+from hearthbook.session import session_settings
 from hearthbook.sources.book import Book, empty_table
-from tests.support import assert_matches_sql, session_settings
+from tests.support import assert_matches_sql
 
 # Limits under which a hundred thousand rows are planned as a very large table would be.
 AS_IF_LARGE = {
@@ -83,9 +85,36 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, plan_of, small_book):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(largest_claims_by_state(spark, small_book)))
 
 
-def test_a_running_total_never_takes_a_whole_claim_in_one_window(spark, plan_of, small_book):
-    windows = re.findall(r"Window \[sum\(running_paid.*", plan_of(limit_erosion(spark, small_book)))
+def test_a_mass_loss_is_summed_in_slices_and_other_payments_are_shuffled_once(spark, plan_of, awkward_book):
+    plan = plan_of(limit_erosion(spark, awkward_book))
+    windows = re.findall(r"Window \[sum\(running_paid.*", plan)
     assert windows and all("_slice" in window for window in windows)
+    below_window = plan.partition("Window [sum(amount_paid")[2].partition("FileScan")[0]
+    assert below_window.count("Exchange") == 1 and re.search(r"NOT \(claim_id#\d+L = 1\)", below_window)
+
+
+def test_a_build_shuffles_whole_payments_once_to_find_their_copies(spark, plan_of, small_book):
+    book = Book(spark, small_book)
+    with session_settings(spark, AS_IF_LARGE):
+        checked = check_extract(book["payment"], PAYMENT, book)
+        checked.collect()
+    plan = plan_of(checked).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(payment_id#\d+L, claim_id", plan)) == 1
+
+
+def test_the_pairs_of_one_repeated_text_are_spread_over_the_tasks(spark):
+    copies = spark.range(3000).withColumns({"block": F.lit(1), "text": F.lit("7 elm row")})
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        pairs = near_duplicates(copies, "id", ["block"], "text")
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 * 2999 // 2 and max(sizes) < sum(sizes) / 4
+
+
+def test_key_ranges_hold_every_key_tightly_and_reach_the_scan(spark, plan_of, small_book):
+    keys = spark.range(100, 110).union(spark.range(-(2**63), 1 - 2**63)).toDF("claim_id")
+    assert spark.range(-5, 500).toDF("claim_id").where(key_ranges(keys, "claim_id")).count() == 10
+    claims = Book(spark, small_book)["claim_history"].where(key_ranges(keys, "claim_id"))
+    assert "And(GreaterThanOrEqual(claim_id,100),LessThanOrEqual(claim_id,109))" in plan_of(claims)
 
 
 def test_a_built_database_is_read_without_removing_copies_again(spark, plan_of, awkward_book, tmp_path):
