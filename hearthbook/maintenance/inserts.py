@@ -31,8 +31,10 @@ from hearthbook.schema import (
     CASE,
     CASE_COVERAGE,
     CLAIM,
+    CODE_LIST,
     CUSTOMER,
     ENTRY_FEED,
+    FOLLOWUP_FEED,
     HOUSE,
     PAYMENT,
     POSSESSION,
@@ -67,21 +69,23 @@ def as_table_rows(entries: DataFrame, table: Table) -> DataFrame:
     return conform(entries.withColumn("recorded_at", F.col("entered_at")), table)
 
 
-def judge_inserts(book: Book, tables: Sequence[Table]) -> DataFrame:
+def judge_inserts(book: Book, tables: Sequence[Table], feed: Table) -> DataFrame:
     """The feed's inserts into ``tables``, each once, with typed fields, ``fault`` and ``accepted``."""
 
     def checked(table: Table) -> DataFrame:
-        entries = entries_for(book["entry_feed"], table, "insert").distinct()
+        entries = entries_for(book[feed.name], table, "insert").distinct()
         return check_new_rows(parse_entries(entries, table), table, book)
 
     return accept_whole_batches(materialise(stack(checked(table) for table in tables)))
 
 
-def insert_entries(spark: SparkSession, source: Source, output: str | None, tables: Sequence[Table]) -> DataFrame:
+def insert_entries(
+    spark: SparkSession, source: Source, output: str | None, tables: Sequence[Table], feed: Table = ENTRY_FEED
+) -> DataFrame:
     """Run the feed's inserts into ``tables`` and return the accepted and the refused entries."""
     book = Book(spark, source)
     folder = job_folder(spark, output, f"{tables[0].name}_insert", source)
-    judged = judge_inserts(book, tables)
+    judged = judge_inserts(book, tables, feed)
 
     def new_rows(table: Table) -> DataFrame:
         entries = entries_for(judged.where("accepted"), table, "insert").drop("field_names", "field_values")
@@ -92,16 +96,18 @@ def insert_entries(spark: SparkSession, source: Source, output: str | None, tabl
         table.name: book[table.name].union(as_table_rows(entries_for(accepted, table, "insert"), table))
         for table in tables
     }
-    results["refused_entries"] = judged.where(~F.col("accepted")).select(*ENTRY_FEED.columns, FAULT)
+    results["refused_entries"] = judged.where(~F.col("accepted")).select(*feed.columns, FAULT)
     refused = folder.write_all(results)["refused_entries"].withColumn("accepted", F.lit(False))
     return stack([accepted, refused.select(*VERDICT, "target_table")])
 
 
-def _insert(spark: SparkSession, source: Source, output: str | None, table: Table) -> DataFrame:
+def _insert(
+    spark: SparkSession, source: Source, output: str | None, table: Table, feed: Table = ENTRY_FEED
+) -> DataFrame:
     """The verdicts for one table, followed by the new row's id, links and fields."""
     new_id = [table.id_column] if table.numbered else []
     links = [parent.id_column for parent in table.parents if parent.id_column not in table.fields]
-    return insert_entries(spark, source, output, [table]).select(*VERDICT, *new_id, *links, *table.fields)
+    return insert_entries(spark, source, output, [table], feed).select(*VERDICT, *new_id, *links, *table.fields)
 
 
 def address_insert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -150,3 +156,8 @@ def link_insert(spark: SparkSession, source: Source, output: str | None = None)
     """Attach coverages to cases and security systems to houses, each at most once."""
     verdicts = insert_entries(spark, source, output, [CASE_COVERAGE, SECURITY_SYSTEM])
     return verdicts.select("entry_id", "batch_id", "target_table", FAULT, "accepted")
+
+
+def code_insert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Add the follow-up feed's new coverages and acquisition channels, which share one run of ids."""
+    return _insert(spark, source, output, CODE_LIST, FOLLOWUP_FEED)

@@ -7,6 +7,7 @@ from hearthbook.schema import (
     CASE,
     CASE_COVERAGE,
     CLAIM,
+    CODE_LIST,
     CUSTOMER,
     HOUSE,
     PAYMENT,
@@ -26,11 +27,13 @@ def _if_accepted(columns: list[str]) -> str:
     return ", ".join(f"if(accepted, {column}, NULL) AS {column}" for column in columns)
 
 
-def _numbered_insert(table: Table, links: list[str], dangling: str, rule: str = "NULL") -> str:
+def _numbered_insert(
+    table: Table, links: list[str], dangling: str, rule: str = "NULL", feed: str = "entry_feed"
+) -> str:
     return f"""
     WITH checked AS (
         SELECT *, coalesce(form_fault, if({dangling}, 'reference', NULL), {rule}) AS fault
-        FROM {parsed_entries(table, "insert")}
+        FROM {parsed_entries(table, "insert", feed=feed)}
     )
     SELECT entry_id, batch_id, fault, accepted,
            if(accepted, count(*) FILTER (accepted) OVER (ORDER BY entry_id), NULL)
@@ -100,3 +103,5 @@ SELECT entry_id, batch_id, target_table, fault, {_ACCEPTED}
 FROM ({_keyed_faults(CASE_COVERAGE, "case_coverage", dangles("case_id", "case_portal") + " OR " + _NO_COVERAGE)}
       UNION ALL BY NAME {_keyed_faults(SECURITY_SYSTEM, SECURITY_SYSTEMS, _NO_HOUSE)})
 """
+
+CODE_INSERT = _numbered_insert(CODE_LIST, [], "false", feed="followup_feed")

@@ -1,20 +1,24 @@
 """Single statements on DataFrames: each goes through whole or raises :class:`StatementRefused`.
 
 They work on any of the declared tables and return the table as the statement leaves it. Nothing
-is stored until the caller writes that result, so a refused statement changes nothing.
+is stored until the caller writes that result, so a refused statement changes nothing. The
+``*_batches`` functions run many statements at once, and report the refused ones instead of raising.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.functions.fields import typed
 from hearthbook.maintenance.inserts import assign_ids, check_new_rows
+from hearthbook.maintenance.updates import judge_updates, merge_fields
 from hearthbook.operators.constraints import (
     FAULT,
+    accept_whole_batches,
     any_of,
     check_business_rule,
     check_links,
@@ -39,6 +43,13 @@ class StatementRefused(ValueError):
         self.counts = counts
 
 
+class Outcome(NamedTuple):
+    """The ``table`` after many statements, and every row that was ``left_out`` with the ``reason``."""
+
+    table: DataFrame
+    left_out: DataFrame
+
+
 def screen(book: Book, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``rows`` in the table's types, each with the ``fault`` that an insert would find in it, or null.
 
@@ -56,20 +67,36 @@ def insert(
     table's order instead. A numbered table supplies the ids itself, following the columns
     ``order``, which need not be the table's. By default it follows the values of the rows.
     """
-    given = [name for name in table.plain_columns if not (table.numbered and name == table.id_column)]
     sort_only = [name for name in order if name not in table.columns]
-    if by_position:
-        values = [name for name in rows.columns if name not in sort_only]
-        if len(values) != len(given):
-            raise ValueError(f"{table.name} takes {len(given)} values by position, not {len(values)}")
-        rows = rows.select(*sort_only, *values).toDF(*sort_only, *given)
-    if table.numbered and table.id_column in rows.columns:
-        raise ValueError(f"{table.name} assigns {table.id_column} itself")
+    checked = screen(book, table, _named(rows, table, sort_only, by_position), sort_only)
+    return _appended(book, table, _require_sound(checked, table), order)
 
-    new_rows = _require_sound(screen(book, table, rows, sort_only), table)
-    if table.numbered:
-        new_rows = assign_ids(new_rows, table, book, list(dict.fromkeys([*order, *given])))
-    return book[table.name].union(conform(new_rows, table))
+
+def insert_batches(
+    book: Book, table: Table, rows: DataFrame, *, order: Sequence[str] = (), by_position: bool = False
+) -> Outcome:
+    """Like :func:`insert`, for one statement per ``batch_id``, each judged against the stored tables.
+
+    A row may bring a ``fault`` that was found earlier. The sound rows of a refused statement are
+    left out as 'rolled_back'.
+    """
+    carried = ["batch_id", *(name for name in order if name not in (*table.columns, "batch_id"))]
+    named = _named(rows, table, [*carried, *{FAULT}.intersection(rows.columns)], by_position)
+    judged = accept_whole_batches(materialise(screen(book, table, named, carried)))
+    left_out = judged.where(~F.col("accepted")).withColumn("reason", F.coalesce(FAULT, F.lit("rolled_back")))
+    return Outcome(_appended(book, table, judged.where("accepted"), order), left_out.drop(FAULT, "accepted"))
+
+
+def update_batches(book: Book, table: Table, changes: DataFrame, *, order: Sequence[str]) -> Outcome:
+    """Run one update statement per ``batch_id`` on a table with a one-column key.
+
+    A row sets the fields that it lists in ``field_names``, and may bring a ``fault`` that was found
+    earlier. Where accepted rows set the same field, the last by the extra columns ``order`` wins.
+    """
+    judged = judge_updates(_converted(changes, table, ["batch_id", "field_names", *order]), table, book)
+    applied = F.col("reason").isNull()
+    merged = merge_fields(book.without_copies(table), judged.where(applied), table, order)
+    return Outcome(merged.select(*table.columns), judged.where(~applied).drop(FAULT, "found", "accepted"))
 
 
 def update(book: Book, table: Table, changes: DataFrame) -> DataFrame:
@@ -105,9 +132,31 @@ def delete(book: Book, table: Table, keys: DataFrame) -> DataFrame:
     return lookup(stored, gone, "_key", "left_anti").select(*table.columns)
 
 
+def _given_columns(table: Table) -> list[str]:
+    return [name for name in table.plain_columns if not (table.numbered and name == table.id_column)]
+
+
+def _named(rows: DataFrame, table: Table, extra: Sequence[str], by_position: bool) -> DataFrame:
+    """The rows of an insert under the table's names, apart from their ``extra`` columns."""
+    if by_position:
+        given, values = _given_columns(table), [name for name in rows.columns if name not in extra]
+        if len(values) != len(given):
+            raise ValueError(f"{table.name} takes {len(given)} values by position, not {len(values)}")
+        return rows.select(*extra, *values).toDF(*extra, *given)
+    if table.numbered and table.id_column in rows.columns:
+        raise ValueError(f"{table.name} assigns {table.id_column} itself")
+    return rows
+
+
+def _appended(book: Book, table: Table, new_rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    if table.numbered:
+        new_rows = assign_ids(new_rows, table, book, list(dict.fromkeys([*order, *_given_columns(table)])))
+    return book[table.name].union(conform(new_rows, table))
+
+
 def _converted(rows: DataFrame, table: Table, extra: Sequence[str] = ()) -> DataFrame:
     """``rows`` in the table's columns and types, with the fault 'domain' where a value doesn't fit."""
-    kinds = {name: kind for name, kind in rows.dtypes if name not in extra}
+    kinds = {name: kind for name, kind in rows.dtypes if name not in (*extra, FAULT)}
     if unknown := set(kinds) - set(table.columns):
         raise ValueError(f"{table.name} has no column {sorted(unknown)}")
 
@@ -119,7 +168,7 @@ def _converted(rows: DataFrame, table: Table, extra: Sequence[str] = ()) -> Data
 
     unfit = any_of(F.col(name).isNotNull() & value(name).isNull() for name in kinds)
     values = (value(name).alias(name) for name in table.columns)
-    return rows.select(*extra, *values, F.when(unfit, "domain").alias(FAULT))
+    return flag(rows, unfit, "domain").select(*extra, *values, FAULT)
 
 
 def _require_sound(checked: DataFrame, table: Table) -> DataFrame:

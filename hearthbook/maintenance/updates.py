@@ -7,12 +7,14 @@ as it is. Entries that were not applied go to ``unapplied_entries``, as typed an
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import days_inclusive, has_valid_term
 from hearthbook.functions.fields import given_names
-from hearthbook.functions.money import or_zero
+from hearthbook.functions.money import equal_share, or_zero
 from hearthbook.operators.constraints import (
     FAULT,
     accept_whole_batches,
@@ -23,8 +25,20 @@ from hearthbook.operators.constraints import (
 )
 from hearthbook.operators.feed import ENTRY_ORDER, entries_for, parse_entries
 from hearthbook.operators.joins import mark_matches, stack
+from hearthbook.plans.rating import BASE_RATE, DEFAULT_WEIGHTS, RiskWeights, priced_houses
 from hearthbook.rules import is_high_crime
-from hearthbook.schema import ADDRESS, COMMUNITY, CUSTOMER, ENTRY_FEED, PAYMENT, Table
+from hearthbook.schema import (
+    ADDRESS,
+    CASE,
+    CASE_PREMIUM,
+    COMMUNITY,
+    CUSTOMER,
+    ENTRY_FEED,
+    FOLLOWUP_FEED,
+    HOUSE,
+    PAYMENT,
+    Table,
+)
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
 
@@ -66,25 +80,33 @@ def replace_rows(stored: DataFrame, upserts: DataFrame, table: Table, order: Seq
     )
 
 
-def update_table(spark: SparkSession, source: Source, output: str | None, table: Table) -> DataFrame:
-    """Run the feed's updates of ``table`` and return every stored row after the merge.
+def judge_updates(entries: DataFrame, table: Table, book: Book) -> DataFrame:
+    """Add to parsed updates the ``reason`` why each can't be applied, or null.
 
-    An entry for a row that isn't stored is passed over ('missing_row'). Any other fault voids
-    its whole batch. Only the fields that an entry names are checked.
+    An entry for a row that isn't stored is passed over ('missing_row'). Any other fault voids its
+    whole batch. Only the fields that an entry names are checked, and a case, which can't move to
+    another house, isn't held to the claim limit again.
     """
-    book = Book(spark, source)
-    folder = job_folder(spark, output, f"{table.name}_update", source)
-    entries = parse_entries(entries_for(book["entry_feed"], table, "update").distinct(), table)
-    editable_links = [parent for parent in table.parents if parent.id_column in table.fields]
-    entries = check_business_rule(check_links(entries, table, book, editable_links), table, book)
+    entries = check_links(entries, table, book, [parent for parent in table.parents if parent.id_column in table.fields])
+    if table is not CASE:
+        entries = check_business_rule(entries, table, book)
     entries = materialise(mark_matches(entries, stored_keys(book, table), "found"))
     judged = accept_whole_batches(entries, spoiled=F.col("found") & F.col(FAULT).isNotNull())
+    reason = F.when(~F.col("found"), "missing_row").when(~F.col("accepted"), F.coalesce(FAULT, F.lit("rolled_back")))
+    return judged.withColumn("reason", reason)
+
 
-    applied = F.col("found") & F.col("accepted")
-    reason = F.when(~F.col("found"), "missing_row").otherwise(F.coalesce(FAULT, F.lit("rolled_back")))
+def update_table(
+    spark: SparkSession, source: Source, output: str | None, table: Table, feed: Table = ENTRY_FEED
+) -> DataFrame:
+    """Run the feed's updates of ``table`` and return every stored row after the merge."""
+    book = Book(spark, source)
+    folder = job_folder(spark, output, f"{table.name}_update", source)
+    judged = judge_updates(parse_entries(entries_for(book[feed.name], table, "update").distinct(), table), table, book)
+    applied = F.col("reason").isNull()
     results = {
         table.name: merge_fields(book.without_copies(table), judged.where(applied), table),
-        "unapplied_entries": judged.where(~applied).select(*ENTRY_FEED.columns, reason.alias("reason")),
+        "unapplied_entries": judged.where(~applied).select(*feed.columns, "reason"),
     }
     return folder.write_all(results)[table.name]
 
@@ -104,6 +126,40 @@ def customer_update(spark: SparkSession, source: Source, output: str | None = No
     return update_table(spark, source, output, CUSTOMER)
 
 
+def case_endorsement(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Merge cancellations, extensions and new limits into the cases, with the premium to collect or refund.
+
+    ``premium_change`` is the charged premium's share for the days that the term gains or loses.
+    """
+    book = Book(spark, source)
+    merged = update_table(spark, source, output, CASE, FOLLOWUP_FEED)
+    days = F.when(has_valid_term(), days_inclusive("start_date", "end_date"))
+    # Cutting to three decimals keeps the side of the half cent that the exact quotient lies on.
+    change = equal_share(F.col("charged_premium") * (days - F.col("stored_days")), F.col("stored_days"), decimals=3)
+    return (
+        merged.join(book[CASE.name].select("case_id", days.alias("stored_days")), "case_id")
+        .join(book[CASE_PREMIUM.name].dropDuplicates(["case_id"]), "case_id", "left")
+        .select(*merged.columns, change.cast("decimal(38,2)").alias("premium_change"))
+    )
+
+
+def house_reassessment(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    rate: Decimal = BASE_RATE,
+    weights: RiskWeights = DEFAULT_WEIGHTS,
+) -> DataFrame:
+    """Merge inspection results into the houses, and show each house's quote before and after."""
+    merged = update_table(spark, source, output, HOUSE, FOLLOWUP_FEED)
+    result = merged.select("house_id", *HOUSE.fields, "updates_applied")
+    for name, tables in (("premium_before", source), ("premium_after", [{HOUSE.name: merged}, source])):
+        quotes = priced_houses(Book(spark, tables), rate, weights)
+        result = result.join(quotes.select("house_id", F.col("premium").alias(name)), "house_id")
+    return result
+
+
 def community_rate_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Take in fresh hazard rates by zip code, and count the addresses that they newly bar.
 

@@ -1,10 +1,11 @@
 """The tables after the update jobs in DuckDB SQL, which the tests compare the jobs with."""
 
 from hearthbook.operators.feed_sql import HIGH_CRIME, dangles, parsed_entries
-from hearthbook.schema import ADDRESS, COMMUNITY, CUSTOMER, PAYMENT, Table
+from hearthbook.plans.measures_sql import PRICED_HOUSES
+from hearthbook.schema import ADDRESS, CASE, COMMUNITY, CUSTOMER, HOUSE, PAYMENT, Table
 
 
-def _merged(table: Table, breaks_rule: str = "false") -> str:
+def _merged(table: Table, breaks_rule: str = "false", feed: str = "entry_feed") -> str:
     def merged_column(column: str) -> str:
         if column not in table.fields:
             return f"t.{column}"
@@ -14,7 +15,7 @@ def _merged(table: Table, breaks_rule: str = "false") -> str:
 
     key = table.id_column
     return f"""
-    WITH entries AS (SELECT * FROM {parsed_entries(table, "update")} SEMI JOIN {table.name} USING ({key})),
+    WITH entries AS (SELECT * FROM {parsed_entries(table, "update", feed=feed)} SEMI JOIN {table.name} USING ({key})),
     voided AS (SELECT batch_id FROM entries WHERE form_fault IS NOT NULL OR {breaks_rule})
     SELECT {", ".join(map(merged_column, table.columns))}, count(entry_id) AS updates_applied
     FROM (SELECT DISTINCT * FROM {table.name}) t
@@ -29,6 +30,26 @@ ADDRESS_UPDATE = _merged(ADDRESS, f"{dangles('zipcode', 'community_environment')
 
 CUSTOMER_UPDATE = _merged(CUSTOMER)
 
+CASE_ENDORSEMENT = f"""
+SELECT * EXCLUDE (days, owed),
+       (sign(owed) * ((abs(owed) + 50 * days) // (100 * days)))::DECIMAL(35,0) * 0.01 AS premium_change
+FROM (
+    SELECT m.*,
+           if(k.start_date <= k.end_date AND m.start_date <= m.end_date, k.end_date - k.start_date + 1, NULL) AS days,
+           (charged_premium::DECIMAL(30,4) * 10000)::HUGEINT * (m.end_date - m.start_date + 1 - days) AS owed
+    FROM ({_merged(CASE, feed="followup_feed")}) m
+    JOIN case_portal k ON k.case_id = m.case_id
+    LEFT JOIN (SELECT DISTINCT * FROM case_premium) p ON p.case_id = m.case_id
+)
+"""
+
+HOUSE_REASSESSMENT = f"""
+WITH merged AS ({_merged(HOUSE, feed="followup_feed")})
+SELECT house_id, {", ".join(HOUSE.fields)}, updates_applied, premium_before, premium AS premium_after
+FROM {PRICED_HOUSES.replace("FROM house_info h", "FROM merged h")}
+JOIN (SELECT house_id, premium AS premium_before FROM {PRICED_HOUSES}) USING (house_id)
+"""
+
 COMMUNITY_RATE_UPSERT = f"""
 WITH fresh AS (
     SELECT {", ".join(COMMUNITY.columns)} FROM {parsed_entries(COMMUNITY, "upsert")}

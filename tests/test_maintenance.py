@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from hearthbook.cli import main
 from hearthbook.maintenance.deletes import restricted_delete
 from hearthbook.maintenance.inserts import link_insert, payment_insert
 from hearthbook.maintenance.load import database_build
@@ -146,6 +147,11 @@ def test_a_stopped_build_resumes_to_a_consistent_database(spark, tmp_path):
     assert stored(output, "address_rejected", "address_id", "fault") == [(2, "high_crime")]
     assert stored(output, "house_info_rejected", "house_id", "fault") == [(2, "reference")]
     assert stored(output, "security_system") == [(1, "gate")]
+    assert stored(output, "security_system_rejected") == [
+        (1, None, "null_key"),
+        (1, "x" * 41, "too_long"),
+        (2, "alarm", "reference"),
+    ]
     assert rows_of(spark.sql("SELECT email_address, age FROM customers")) == [("one@example.test", None)]
     assert rows_of(spark.sql("SELECT house_id, internal_possession_value FROM houses")) == [(1, 3)]
     assert rows_of(spark.table("customer_source_report")) == [("Flyer", 1, 100.0)]
@@ -159,3 +165,24 @@ def test_a_job_never_writes_into_its_source(spark, tmp_path, job):
     source = write_book(tmp_path, payment=PAYMENTS)
     with pytest.raises(FileExistsError):
         job(spark, source, source)
+
+
+def test_build_booking_and_reports_follow_one_another_on_the_command_line(spark, tmp_path):
+    raw = write_book(
+        tmp_path / "raw",
+        customer_info=[{"customer_id": 1}],
+        # The address is made up for the test.
+        email_directory=[(1, "one@example.test")],
+        claim_history=[(1, None, 1, None, BOOKED), (2, 77, 1, None, BOOKED)],
+        payment=PAYMENTS * 2,
+        entry_feed=[entry(claim, claim, "payment", "insert", {"amount_paid": "5"}, claim_id=claim) for claim in (1, 2)],
+    )
+    built, booked, report = (str(tmp_path / step) for step in ("built", "booked", "report"))
+    main(["run", "database_build", raw, "--output", built])
+    main(["run", "payment_insert", built, raw, "--output", booked])
+    main(["run", "customer_statements", booked, built, "--output", report])
+    main(["run", "claim_payment_summary", booked, built, "--save", str(tmp_path / "ledger.parquet")])
+
+    assert stored(booked, "refused_entries", "claim_id", "fault") == [(2, "reference")]
+    assert stored(report, "statements") == [(1, "one@example.test", 1, 3, 35, 1, 5)]
+    assert stored(tmp_path, "ledger", "claim_id", "payment_count") == [(1, 3)]

@@ -13,12 +13,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hearthbook.maintenance.load import house_file_load
+from hearthbook.maintenance.text_files import database_text_restore
 from hearthbook.plans.listings import directory_rows
-from hearthbook.schema import CLAIM
+from hearthbook.schema import CLAIM, CODE_LIST, PAYMENT
 from hearthbook.sources.book import Book
 from hearthbook.sources.delimited import read_delimited, write_delimited
 from hearthbook.sources.storage import Folder, job_folder, materialise, scratch_space, shared_folder, side_by_side
-from tests.support import frame, rows_of, stored
+from tests.support import frame, rows_of, stored, write_book, write_rows
 
 
 def test_frames_are_given_the_declared_schema(spark):
@@ -61,6 +62,47 @@ def test_an_output_folder_serves_one_job_and_input(spark, tmp_path):
         job_folder(spark, tmp_path, "quotes", "january")
 
 
+def test_an_output_folder_is_refused_once_the_data_differs(spark, tmp_path):
+    source, file = write_book(tmp_path / "in", claim_history=[(1,)]), tmp_path / "in" / "claim_history.parquet"
+
+    def claims(condition="claim_id > 0"):
+        return {"claim_history": spark.read.parquet(str(file)).where(condition)}
+
+    def is_accepted(name, given):
+        try:
+            return bool(job_folder(spark, tmp_path / name, "quotes", given))
+        except FileExistsError:
+            return False
+
+    assert [is_accepted("by_path", source) and is_accepted("by_frame", claims()) for _ in range(2)] == [True, True]
+    assert not is_accepted("by_frame", claims("claim_id > 1"))
+    assert [is_accepted("in_memory", frame(spark, [(1,)], claim_id="bigint")) for _ in range(2)] == [True, False]
+    write_rows(file, CLAIM, [(1,), (2,)])
+    assert not is_accepted("by_path", source) and not is_accepted("by_frame", claims())
+
+
+def test_the_first_source_with_a_table_supplies_it_and_says_if_it_has_copies(spark):
+    old, new = (frame(spark, [(number,)], claim_id="bigint") for number in (1, 2))
+    book = Book(spark, [{"payment": new}, {"payment": old, "claim_history": old, "load_summary": old}])
+    assert [book[name].first().claim_id for name in ("payment", "claim_history")] == [2, 1]
+    assert book.may_hold_copies(PAYMENT) and not book.may_hold_copies(CLAIM)
+
+
+def test_some_tables_are_restored_from_given_files_for_other_jobs_to_read(spark, tmp_path):
+    # The last line is damaged on purpose.
+    texts = {
+        "coverage_options": "coverage_id,coverage_name\n1,Roof",
+        "customer_source": "customer_source_id,source_name\n2,Flyer\nx,y",
+    }
+    for name, text in texts.items():
+        (tmp_path / "text" / name).mkdir(parents=True)
+        (tmp_path / "text" / name / "rows.csv").write_text(text)
+    totals = database_text_restore(spark, {}, tmp_path / "out", files=str(tmp_path / "text"), tables=list(texts))
+    assert ("customer_source", "source_name", 1, 0, 1, 5) in rows_of(totals) and totals.count() == 4
+    assert rows_of(Book(spark, tmp_path / "out")[CODE_LIST.name]) == [(1, "coverage", "Roof"), (2, "source", "Flyer")]
+    assert stored(tmp_path / "out", "customer_source_unfit", "unfit_line") == [("x,y",)]
+
+
 def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     def file_of(table):
         return Path(urlparse(table.inputFiles()[0]).path)

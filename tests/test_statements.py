@@ -5,7 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from hearthbook.maintenance.statements import StatementRefused, delete, insert, screen, update
+from hearthbook.maintenance.statements import (
+    StatementRefused,
+    delete,
+    insert,
+    insert_batches,
+    screen,
+    update,
+    update_batches,
+)
 from hearthbook.schema import ADDRESS, CASE, CLAIM, COMMUNITY, CUSTOMER_SOURCE, HOUSE, PAYMENT, POSSESSION
 from hearthbook.sources.book import Book
 from tests.support import frame, rows_of, write_book
@@ -131,3 +139,26 @@ def test_only_rows_that_nothing_links_to_can_be_deleted(spark, book):
         with pytest.raises(StatementRefused) as refusal:
             delete(book, table, typed_in(spark, **keys))
         assert refusal.value.counts == {"in_use": 1}
+
+
+def test_a_good_row_is_refused_with_its_batch_and_reported(spark, book):
+    rows = typed_in(
+        spark,
+        line=list("12345"),
+        batch_id=list("aabcc"),
+        amount_paid=["5", "0", "7", "8", "9"],
+        fault=[None, None, None, None, "shape"],
+    )
+    payments, left_out = insert_batches(book, PAYMENT, rows, order=["line"])
+    assert rows_of(payments.select("payment_id", "amount_paid")) == [(1, 20), (2, 0), (3, 7)]
+    reasons = dict(left_out.select("line", "reason").collect())
+    assert reasons == {"1": "rolled_back", "2": "zero_amount", "4": "rolled_back", "5": "shape"}
+
+
+def test_a_bad_update_voids_its_batch_but_a_missing_row_does_not(spark, book):
+    rows = [(1, 1, 1, "30"), (2, 1, 2, "lots"), (3, 2, 2, "40"), (4, 2, 99, "50")]
+    changes = frame(spark, rows, line="int", batch_id="int", payment_id="bigint", amount_paid="string")
+    changes = changes.selectExpr("*", "array('amount_paid') AS field_names")
+    payments, left_out = update_batches(book, PAYMENT, changes, order=["line"])
+    assert rows_of(payments.select("amount_paid", "payment_status")) == [(20, "Pending"), (40, "Pending")]
+    assert dict(left_out.select("line", "reason").collect()) == {1: "rolled_back", 2: "domain", 4: "missing_row"}
