@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Ages and insured time are counted in years of 365.25 days.
 HOURS_PER_YEAR = 8766
 DAYS_PER_YEAR = HOURS_PER_YEAR / 24
+MICROS_PER_DAY = 86_400_000_000
 
 
 def clock(as_of: date | datetime | None) -> Column:
@@ -24,6 +25,17 @@ def hours_between(day: str | Column, moment: Column) -> Column:
     return F.datediff(moment.cast("date"), day).cast("bigint") * 24 + F.hour(moment)
 
 
+def to_micros(moment: str | Column) -> Column:
+    """The microseconds from the start of 1970 to a wall-clock time."""
+    minutes = (F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)) * 60 + F.minute(moment)
+    return ((minutes * 60 + F.extract(F.lit("SECOND"), moment)) * 1_000_000).cast("bigint")
+
+
+def from_micros(micros: Column) -> Column:
+    """The wall-clock time that :func:`to_micros` gives ``micros`` for."""
+    return clock(date(1970, 1, 1)) + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
 def whole_units(length: Column, unit: int) -> Column:
     """How many whole ``unit`` fit in ``length``, cut toward zero."""
     return F.call_function("div", length, F.lit(unit)).cast("int")

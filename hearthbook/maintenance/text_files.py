@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import to_micros
 from hearthbook.functions.money import MONEY_TOTAL, total
 from hearthbook.maintenance.load import load_delimited
 from hearthbook.operators.joins import stack
@@ -60,18 +61,15 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
             F.count("*").alias("row_count"),
             (F.count("*") - F.count(name)).alias("null_count"),
             F.count_distinct(name).alias("distinct_count"),
-            (F.lit(None) if kind == "double" else total(_as_number(name, kind))).cast(MONEY_TOTAL).alias("control_total"),
+            _control_total(name, kind).alias("control_total"),
         )
         for name, kind in table.plain_columns.items()
     )
     return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
-def _as_number(name: str, kind: str) -> Column:
-    value = F.length(name) if kind == TEXT else F.col(name)
-    if kind in ("date", MOMENT):
-        value = F.unix_date(value.cast("date")).cast("bigint")
-    if kind == MOMENT:
-        minutes = (value * 24 + F.hour(name)) * 60 + F.minute(name)
-        value = (minutes * 60 + F.extract(F.lit("SECOND"), name)) * 1_000_000
-    return value.cast("decimal(28,4)")
+def _control_total(name: str, kind: str) -> Column:
+    if kind == "double":
+        return F.lit(None).cast(MONEY_TOTAL)
+    as_number = {TEXT: F.length, "date": F.unix_date, MOMENT: to_micros}.get(kind, F.col)
+    return total(as_number(name).cast("decimal(28,4)"))

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import MICROS_PER_DAY, from_micros, to_micros
 from hearthbook.functions.money import MONEY_TOTAL, or_zero, status_class, total, total_with_status
 from hearthbook.operators.joins import lookup, stack
-from hearthbook.operators.ordered import top_rows
 from hearthbook.rules import CLAIM_LIMIT, has_too_many_claims
 from hearthbook.schema import MONEY
 from hearthbook.sources.storage import Folder, job_folder
 from hearthbook.streaming.live_table import LiveTable
 from hearthbook.streaming.runner import RunningJob, first_arrivals, start
+from hearthbook.streaming.summaries import running_summaries
 
 
 def _claims_on_houses(claims: DataFrame) -> DataFrame:
     on_houses = claims.where(F.col("house_id").isNotNull())
-    return first_arrivals(on_houses.select("house_id", "recorded_at", "claim_id"), ["claim_id"])
+    booked = on_houses.select("house_id", to_micros("recorded_at").alias("booked"), "claim_id")
+    return first_arrivals(booked, ["claim_id"]).withColumn("claim_count", F.lit(1).cast("bigint"))
 
 
 def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: str | None = None) -> RunningJob:
@@ -27,13 +30,6 @@ def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: s
     correct the alert when an earlier claim arrives late.
     """
     folder = job_folder(claims.sparkSession, output, "claim_limit_alerts")
-    claims = _claims_on_houses(claims)
-    houses = LiveTable(
-        folder,
-        "houses",
-        "house_id bigint, claim_count bigint, earliest array<struct<recorded_at timestamp_ntz, claim_id bigint>>",
-        key=["house_id"],
-    )
     alerts = LiveTable(
         folder,
         "alerts",
@@ -41,23 +37,24 @@ def claim_limit_alerts(claims: DataFrame, output: str | None = None, *, every: s
         key=["house_id"],
     )
 
-    def on_increment(arrived: DataFrame, number: int) -> None:
-        known = houses.read(before=number, among=arrived)
-        contenders = stack([arrived, known.select("house_id", F.inline("earliest"))])
-        earliest = top_rows(contenders, ["house_id"], ["recorded_at", "claim_id"], CLAIM_LIMIT + 1, "rank")
-        counts = stack([arrived.withColumn("claim_count", F.lit(1)), known]).groupBy("house_id")
-        updated = (
-            earliest.groupBy("house_id")
-            .agg(F.sort_array(F.collect_list(F.struct("recorded_at", "claim_id"))).alias("earliest"))
-            .join(counts.agg(F.sum("claim_count").alias("claim_count")), "house_id")
-        )
-        barring = F.get("earliest", CLAIM_LIMIT)
-        barred = houses.write(number, updated).where(has_too_many_claims())
-        alerts.write(
-            number, barred.withColumns({"sixth_claim_id": barring["claim_id"], "barred_at": barring["recorded_at"]})
-        )
-
-    return RunningJob(start(claims, folder, on_increment, every), alerts.read)
+    def keep_earliest(rows: np.ndarray) -> np.ndarray:
+        """A house's first row carries the count of all its claims."""
+        rows = rows[np.lexsort(rows.T[::-1])]
+        _, firsts, house_of = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+        counts = np.add.reduceat(rows[:, -1], firsts)
+        rows[:, -1] = 0
+        rows[firsts, -1] = counts
+        return rows[np.arange(len(rows)) - firsts[house_of] <= CLAIM_LIMIT]
+
+    barring = F.get("summary", CLAIM_LIMIT)
+    houses = running_summaries(_claims_on_houses(claims), keep_earliest).select(
+        "house_id",
+        barring["claim_id"].alias("sixth_claim_id"),
+        from_micros(barring["booked"]).alias("barred_at"),
+        F.get("summary", 0)["claim_count"].alias("claim_count"),
+    )
+    query = start(houses.where(has_too_many_claims()), folder, lambda rows, number: alerts.write(number, rows), every)
+    return RunningJob(query, alerts.read)
 
 
 def claim_bursts(
@@ -65,46 +62,30 @@ def claim_bursts(
 ) -> RunningJob:
     """Keep the bursts of two or more claims on a house, each less than ``gap_days`` after the last.
 
-    A burst is kept as its first time, last time and count, and is replaced when a claim extends
-    it or joins it to another. Claims in the same period of ``gap_days`` are always in one burst,
-    so an increment is reduced to those periods before any house's rows are brought together.
+    A burst is kept as its first time, last time and count, so a house has at most one per
+    ``gap_days`` of the calendar. Its row in the table is replaced when a claim adds to its bursts.
     """
     folder = job_folder(claims.sparkSession, output, "claim_bursts", gap_days)
-    claims = _claims_on_houses(claims)
-    bursts = LiveTable(
-        folder,
-        "bursts",
-        "house_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, claim_count bigint",
-        key=["house_id", "first_at"],
-    )
-    span = [
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.sum("claim_count").alias("claim_count"),
-    ]
-    in_time = Window.partitionBy("house_id").orderBy("first_at")
-    latest_before = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-
-    def on_increment(arrived: DataFrame, number: int) -> None:
-        booked = F.col("recorded_at")
-        periods = (
-            arrived.withColumns({"first_at": booked, "last_at": booked, "claim_count": F.lit(1)})
-            .groupBy("house_id", F.floor(F.unix_date(booked.cast("date")) / gap_days).alias("period"))
-            .agg(*span)
-        )
-        known = bursts.read(before=number, among=arrived)
-        merged = (
-            stack([known, periods])
-            .withColumn("after_gap", F.col("first_at") >= latest_before + F.make_dt_interval(F.lit(gap_days)))
-            .withColumn("burst", F.count_if("after_gap").over(in_time))
-            .groupBy("house_id", "burst")
-            .agg(*span)
-        )
-        bursts.write(number, merged, replacing=known)
-
-    return RunningJob(
-        start(claims, folder, on_increment, every), lambda: bursts.read().where(F.col("claim_count") > 1)
-    )
+    gap = gap_days * MICROS_PER_DAY
+
+    def join_bursts(rows: np.ndarray) -> np.ndarray:
+        houses, firsts, lasts, counts = rows[np.lexsort(rows.T[::-1])].T
+        # With starts and ends sorted apart, a gap shows as a start well after the end before it.
+        lasts = lasts[np.lexsort((lasts, houses))]
+        begins = np.flatnonzero(np.append(True, (houses[1:] != houses[:-1]) | (firsts[1:] - lasts[:-1] >= gap)))
+        joined = np.maximum.reduceat(lasts, begins), np.add.reduceat(counts, begins)
+        return np.column_stack([houses[begins], firsts[begins], *joined])
+
+    spans = _claims_on_houses(claims).selectExpr("house_id", "booked first_at", "booked last_at", "claim_count")
+    houses = running_summaries(spans, join_bursts)
+    bursts = LiveTable(folder, "bursts", houses.schema, key=["house_id"])
+
+    def result() -> DataFrame:
+        times = {name: from_micros(F.col(name)) for name in ("first_at", "last_at")}
+        return bursts.read().select("house_id", F.inline("summary")).where("claim_count > 1").withColumns(times)
+
+    with_bursts = houses.where(F.array_max("summary.claim_count") > 1)
+    return RunningJob(start(with_bursts, folder, lambda rows, number: bursts.write(number, rows), every), result)
 
 
 def waiting_payments(folder: Folder) -> LiveTable:
