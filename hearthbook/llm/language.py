@@ -2,11 +2,13 @@
 
 A text, with A to Z lower-cased and white space as spaces, is cut into consecutive windows that the
 network reads in both directions. Every byte gets a probability for each language, and the
-document's probabilities are their means over all of its bytes.
+document's probabilities are their means over all of its bytes. Only the text is read, so other
+columns, repeated rows and empty tables pass as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import bytes_of, chunks, offsets_of, owners_of, ranges
+from hearthbook.llm.arrays import bytes_of, chunks, list_array, offsets_of, owners_of, ranges, run_offsets
 from hearthbook.llm.frames import keyed_texts, text_function
 from hearthbook.llm.gru import PAD, BiGru, train
 from hearthbook.llm.sampling import draw_sample
@@ -28,6 +30,7 @@ _TRAINING_WINDOW = 48
 _TRAINING_LANES = 128
 # Few enough windows at once for one step's arrays to stay in the processor's cache.
 _LANES = 512
+_BLOCK_BYTES = 1 << 22
 
 
 def fit_languages(
@@ -81,29 +84,49 @@ class LanguageModel:
         Ties go to the first language in order. A text that is null or has no letter is ``und`` with
         score 0, as is every text if no language was learned.
         """
-        return text_function(self.verdicts, "lang string, score double", block_bytes=1 << 22)(F.make_valid_utf8(text))
+        return text_function(self._verdicts, "lang string, score double", _BLOCK_BYTES)(F.make_valid_utf8(text))
 
-    def verdicts(self, texts: pa.Array) -> pa.StructArray:
-        """What :meth:`identify` returns for a block of texts."""
+    def spans(self, text: Column | str) -> Column:
+        """Each text's runs of bytes with one likeliest language, as ``start``, ``end`` and ``lang``.
+
+        A null or empty text has none, and neither has any text if no language was learned.
+        """
+        schema = "array<struct<start long, end long, lang string>>"
+        return text_function(self._runs, schema, _BLOCK_BYTES)(F.make_valid_utf8(text))
+
+    def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         pooled = np.zeros((len(texts), 1 + len(self.languages)))
-        if self.languages:
-            pooled[lettered, 1:] = self.pooled_probabilities(texts)[lettered]
+        pooled[lettered, 1:] = self._pooled(texts)[lettered]
         names = pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=1))
         return pa.StructArray.from_arrays([names, pooled.max(axis=1).clip(max=1)], ["lang", "score"])
 
-    def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The mean over each text's bytes of every language's probability."""
+    def _pooled(self, texts: pa.Array) -> np.ndarray:
         data, offsets = _symbols(texts)
+        sums = np.zeros((len(texts), len(self.languages)))
+        for owners, real, per_byte in self._read(data, offsets):
+            np.add.at(sums, owners, np.einsum("slw,sw->wl", per_byte, real.astype(np.float32)))
+        return sums / np.maximum(np.diff(offsets), 1)[:, None]
+
+    def _runs(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = _symbols(texts)
+        parts = [per_byte.argmax(axis=1).T[real.T] for _, real, per_byte in self._read(data, offsets)]
+        labels = np.concatenate([np.empty(0, np.int64), *parts])
+        edges = np.union1d(run_offsets(labels), offsets[offsets < len(labels)])
+        owners = np.searchsorted(offsets, edges[:-1], "right") - 1
+        names = pa.array(self.languages, pa.string()).take(labels[edges[:-1]])
+        runs = [edges[:-1] - offsets[owners], edges[1:] - offsets[owners], names]
+        counts = np.bincount(owners, minlength=len(texts))
+        return list_array(pa.StructArray.from_arrays(runs, ["start", "end", "lang"]), offsets_of(counts))
+
+    def _read(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For some windows at a time: their texts, which bytes aren't padding, and the network's output."""
         counts = -(-np.diff(offsets) // _WINDOW)
         owners = owners_of(counts)
         starts = offsets[owners] + _WINDOW * ranges(0, counts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for lanes in chunks(len(owners), _LANES):
+        for lanes in chunks(len(owners) if self.languages else 0, _LANES):
             windows = _windows(data, starts[lanes], offsets[owners[lanes] + 1], _WINDOW)
-            per_byte = self.network.probabilities(windows)
-            np.add.at(sums, owners[lanes], np.einsum("slw,sw->wl", per_byte, (windows != PAD).astype(np.float32)))
-        return sums / np.maximum(np.diff(offsets), 1)[:, None]
+            yield owners[lanes], windows != PAD, self.network.probabilities(windows)
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -71,6 +71,7 @@ class LinearModel:
     def score(self, text: Column | str) -> Column:
         """The logistic of each whole text's summed weights. A null or empty text is scored by the bias.
 
+        Only the text is read, so other columns, repeated rows and empty tables pass as they are.
         The hashing bounds the broadcast weights at ``size``, whatever the model was fitted on.
         """
         extract, size, bias = self.extract, self.size, self.bias

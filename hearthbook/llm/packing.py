@@ -177,7 +177,7 @@ def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: i
 
 def _coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     words = Words(texts)
-    return words.offsets, words.strings().dictionary_encode()
+    return words.offsets, words.strings.dictionary_encode()
 
 
 def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:

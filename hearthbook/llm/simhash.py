@@ -60,7 +60,10 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest id of their component or no id."""
+    """The rows of ``docs``, with all their columns, that have the smallest id of their component or no id.
+
+    Rows that share an id are one document, and stay or go together.
+    """
     components = near_duplicates(docs, shingle_words, max_distance, id_column, text_column)
     copies = settle(components.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     return docs.join(copies, docs[id_column] == copies["doc_id"], "left_anti")
@@ -90,12 +93,11 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     words = Words(texts, LOWER_CASE)
     sizes = np.minimum(words.counts, shingle_words)
     counts = np.where(words.counts > 0, words.counts - sizes + 1, 0)
-    shingles = words.joined(ranges(words.offsets[:-1], counts), np.repeat(sizes, counts))
-    slots = owners_of(counts) * 256
+    firsts, sizes, slots = ranges(words.offsets[:-1], counts), np.repeat(sizes, counts), owners_of(counts) * 256
     votes = np.zeros((len(texts), 8, 8))
-    for part in chunks(len(shingles), _SHINGLES_AT_ONCE):
-        strings = shingles[part].to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, strings, repeat(42)), "<u8", len(strings))
+    for part in chunks(len(firsts), _SHINGLES_AT_ONCE):
+        shingles = words.joined(firsts[part], sizes[part]).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), "<u8", len(shingles))
         for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
             tally = np.bincount(slots[part] + values, minlength=256 * len(texts))
             votes[:, place] += tally.reshape(-1, 256) @ _BYTE_BITS

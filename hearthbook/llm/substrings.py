@@ -48,8 +48,9 @@ def repeated_spans(
     A window is ``window`` consecutive words, taken as written. It is repeated if it also occurs in
     a document with a smaller id, the smallest of which is its source. Spans count words from 0,
     exclude their end and may overlap. A shard holds about ``shard_words``, and no anchor over half
-    of that. Null and short texts and rows without an id have no windows, rows that share an id
-    don't repeat each other, and other columns are ignored.
+    of that. Null and short texts and rows without an id have no windows. Rows that share an id are
+    taken as one document, which doesn't repeat itself. Other columns are ignored, and no rows give
+    no spans.
     """
     doc_id = F.col("doc_id")
     units = keyed_texts(docs, id_column, text_column).select(
@@ -155,9 +156,8 @@ def _match_shard(shard: pa.Table, window: int) -> pa.Table:
     """The intervals of the shard's passages in which every window has the same earliest source."""
     units, earliest, latest = columns_of(shard, "unit", "earliest", "latest")
     words = Words(shard["text"].combine_chunks())
-    strings = words.strings()
-    index = FmIndex(strings, words.counts, earliest, window)
-    lengths, sources = index.matching_statistics(strings, words.counts, latest)
+    index = FmIndex(words.strings, words.counts, earliest, window)
+    lengths, sources = index.matching_statistics(words.strings, words.counts, latest)
 
     places = np.flatnonzero(lengths >= window)
     owners, sources = words.owners()[places], sources[places]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,7 @@ class Words:
         """The number of each word's text."""
         return owners_of(self.counts)
 
+    @cached_property
     def strings(self) -> pa.Array:
         """Every word as a byte string."""
         words_and_gaps = binary_array(self.data, np.append(self._edges, len(self.data)))
@@ -61,7 +63,7 @@ class Words:
 
     def joined(self, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """For each first word and size, that many consecutive words joined by single spaces."""
-        runs = list_array(self.strings().take(ranges(firsts, sizes)), offsets_of(sizes))
+        runs = list_array(self.strings.take(ranges(firsts, sizes)), offsets_of(sizes))
         return pc.binary_join(runs, pa.scalar(b" ", pa.large_binary()))
 
     def stems(self, size: int) -> np.ndarray:

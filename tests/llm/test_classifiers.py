@@ -105,10 +105,16 @@ def test_languages_are_pooled_over_whole_texts(spark):
     assert [verdict.lang for verdict in verdicts[:2]] == ["aa", "bb"] and 0.8 < verdicts[1].score < 0.98
     assert [verdict == ("und", 0) for verdict in verdicts[2:]] == [True, True, True, False, False, False, True]
 
+    head, tail = prose(95, 100), prose(96, 100, OTHER_SYLLABLES)
+    nothing, spans = applied(spark, model.spans("text"), [None, head + tail])
+    labels = [span.lang for span in spans for _ in range(span.start, span.end)]
+    assert nothing == [] and np.mean(np.array(labels) == ["aa"] * len(head) + ["bb"] * len(tail.encode())) > 0.9
+
 
 def test_with_nothing_to_learn_from(spark):
     docs = documents(spark, []).withColumns({"lang": F.lit("aa"), "quality": F.lit(1), "toxic": F.lit(1)})
     columns = fit_quality(docs, docs).score("text"), fit_toxicity(docs, docs).score("text")
-    verdicts = F.struct(*columns, fit_languages(docs).identify("text"))
-    assert applied(spark, verdicts, ["some words"]) == [(0.5, 0.5, ("und", 0))]
+    languages = fit_languages(docs)
+    verdicts = F.struct(*columns, languages.identify("text"), languages.spans("text"))
+    assert applied(spark, verdicts, ["some words"]) == [(0.5, 0.5, ("und", 0), [])]
     assert docs.select(verdicts).collect() == []

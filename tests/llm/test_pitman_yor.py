@@ -67,7 +67,7 @@ def test_counts_are_exact_and_the_model_learns_contexts(spark):
         assert (row.n_tokens, row.n_known) == (len(tokens), sum(token in counts for token in tokens))
         assert row.base_score == pytest.approx(base, rel=1e-9) and -math.inf < row.score < 0
     perplexity = {row.doc_id: row.perplexity for row in scored}
-    assert 2 < perplexity[len(training)] < 2.3 and perplexity[len(training) + 1] > 100
+    assert 2 < perplexity[len(training)] < 2.3 and perplexity[len(training) + 1] > len(counts)
 
 
 def test_predictions_sum_to_one():
