@@ -1,7 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, tokenise and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all
-that the stage before it kept. All but the last return the columns of the documents.
+that the stage before it kept. All but the last return the columns of the documents, extra ones of
+any name included, and nulls in them stay as they are.
+
+Texts of any length are processed whole. Null and empty ones go in the first stage; a later stage
+that is given one scores it by its bias, takes it as a copy of all other empty ones, leaves it uncut
+or packs it as a lone end token. Of equal documents the smallest id stays, and a score at a
+threshold passes. Rows that share an id stay or go together, and a row without an id is filtered but
+neither deduplicated nor packed. No documents give no sequences.
 """
 
 from __future__ import annotations
