@@ -14,7 +14,12 @@ from hearthbook.schema import ACCEPTED_ENTRIES, PAYMENT
 from hearthbook.sources.book import Book, Source, empty_table
 from hearthbook.sources.storage import job_folder
 
-_FIGURES = {"payment_count": "bigint", "total_paid": MONEY_TOTAL, "new_payment_count": "bigint", "new_paid": MONEY_TOTAL}
+_FIGURES = {
+    "payment_count": "bigint",
+    "total_paid": MONEY_TOTAL,
+    "new_payment_count": "bigint",
+    "new_paid": MONEY_TOTAL,
+}
 
 
 def payout_statements(

@@ -87,7 +87,8 @@ def judge_updates(entries: DataFrame, table: Table, book: Book) -> DataFrame:
     whole batch. Only the fields that an entry names are checked, and a case, which can't move to
     another house, isn't held to the claim limit again.
     """
-    entries = check_links(entries, table, book, [parent for parent in table.parents if parent.id_column in table.fields])
+    editable_links = [parent for parent in table.parents if parent.id_column in table.fields]
+    entries = check_links(entries, table, book, editable_links)
     if table is not CASE:
         entries = check_business_rule(entries, table, book)
     entries = materialise(mark_matches(entries, stored_keys(book, table), "found"))

@@ -92,7 +92,7 @@ def rating_relativities(
 
 def _with_correction(cells: DataFrame, totals: DataFrame, factor: str, relativity: str, name: str) -> DataFrame:
     """Add ``name``, the log of actual over expected claims of the cell's level. A level without claims is zero."""
-    levels = totals.where(F.col("factor") == factor).select(F.struct("factor_level").alias("level"), "actual", "expected")
+    levels = totals.where(F.col("factor") == factor).selectExpr("struct(factor_level) level", "actual", "expected")
     cells = cells.withColumn("level", F.struct(F.col(factor).cast("string").alias("factor_level")))
     columns = {
         name: or_zero(F.log(ratio(F.col("actual"), F.col("expected"))), "double"),
@@ -105,7 +105,8 @@ def _newton_step(cells: DataFrame, corrections: Sequence[str], expected: Column)
     """A weight for each correction, cut to the share of the full step that raises the likelihood most."""
     cells, claims, count = cells.where(expected > 0), F.col("claim_count"), len(corrections)
     slopes = (F.sum((claims - expected) * F.col(name)) for name in corrections)
-    bends = (F.sum(expected * F.col(one) * F.col(other)) for one, other in combinations_with_replacement(corrections, 2))
+    pairs = combinations_with_replacement(map(F.col, corrections), 2)
+    bends = (F.sum(expected * one * other) for one, other in pairs)
     sums, curvature = np.array(cells.agg(*slopes, *bends).first()), np.zeros((count, count))
     curvature[np.triu_indices(count)] = curvature.T[np.triu_indices(count)] = sums[count:]
     scale = np.sqrt(np.diag(curvature)) + 1e-9

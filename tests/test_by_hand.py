@@ -120,7 +120,8 @@ def test_a_claim_prefers_its_own_customer_and_then_the_latest_start(spark, book)
 
 
 def test_five_claims_admit_a_case_and_six_refuse_its_batch(spark, book):
-    assert rows_of(case_enrolment(spark, book).select("entry_id", "fault", "accepted", "case_id", "coverage_limit")) == [
+    verdicts = case_enrolment(spark, book).select("entry_id", "fault", "accepted", "case_id", "coverage_limit")
+    assert rows_of(verdicts) == [
         (6, None, True, 5, 7),
         (7, "claim_history", False, None, None),
         (8, None, False, None, None),

@@ -211,7 +211,8 @@ def test_price_responses_leave_no_slope_in_the_likelihood(spark, medium_book, tm
     for band, count, renewed_count, intercept, slope in bands:
         x, renewed = (np.array([row[column] for row in offers if row[0] == band]) for column in (1, 2))
         assert (count, renewed_count) == (len(x), renewed.sum())
-        assert (slope is not None) == ((x[renewed, None] > x[~renewed]).any() and (x[renewed, None] < x[~renewed]).any())
+        dearer_by = x[renewed, None] - x[~renewed]
+        assert (slope is not None) == ((dearer_by > 0).any() and (dearer_by < 0).any())
         if slope is not None:
             surplus = renewed - 1 / (1 + np.exp(-intercept - slope * x))
             assert (surplus.sum(), surplus @ x) == pytest.approx((0, 0), abs=1e-7)
