@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from hearthbook.llm.arrays import chunks, ranges, run_offsets
+from hearthbook.llm.arrays import ranges, run_offsets
 
 _NO_NODE = -1
 _LANES = 256
