@@ -11,12 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import offsets_of
+from hearthbook.session import session_settings
 from hearthbook.sources.storage import materialise
 
 BLOCK_BYTES = 1 << 19
 # What a text counts for beyond its bytes, which also bounds the number of short texts in a block.
 _ROW_BYTES = 64
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark otherwise keeps shuffle files until a garbage collection, so that an operator of several
+    # steps would need local disk for all of its shuffles at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on small blocks anyway, and larger batches only take memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -56,15 +63,6 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Materialise ``rows`` in the shared folder and free the shuffle files that it took.
-
-    Spark otherwise keeps them until a garbage collection, so that an operator of several steps
-    would need local disk for all of its shuffles at once.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Materialise ``rows`` in the shared folder and free the shuffle files that it took."""
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialise(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import run_offsets
+from hearthbook.llm.frames import settle
 from hearthbook.operators.joins import stack
+from hearthbook.session import session_settings
 
 PARCELS = "kind string, shard long, source long, data binary, sums array<long>"
 Columns = Sequence[np.ndarray]
@@ -27,6 +29,13 @@ _SCHEMA = pa.schema(
     {"kind": pa.string(), "shard": pa.int64(), "source": pa.int64(), "data": pa.binary(), "sums": pa.list_(pa.int64())}
 )
 _LAYOUT = np.dtype([("length", "<u4"), ("width", "u1"), ("ascending", "?")])
+# Parcels are large and compressed already. Parquet's defaults would buffer and copy a hundred at a time.
+_STORAGE_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def pack(columns: Columns) -> bytes:
@@ -108,6 +117,12 @@ class Delivery:
         return [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]
 
 
+def store(parcels: DataFrame) -> DataFrame:
+    """Keep ``parcels`` in the shared folder."""
+    with session_settings(parcels.sparkSession, _STORAGE_SETTINGS):
+        return settle(parcels)
+
+
 def of_kind(parcels: DataFrame, kind: str) -> DataFrame:
     """The parcels of one kind."""
     return parcels.where(F.col("kind") == kind)

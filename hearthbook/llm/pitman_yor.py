@@ -12,10 +12,10 @@ shards and then the parent's in the word shards. Only grand totals are ever coll
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import columns_of, distinct, hash_pairs, owners_of, run_offsets
-from hearthbook.llm.frames import keyed_texts, settle, text_blocks
+from hearthbook.llm.arrays import chunks, columns_of, distinct, hash_pairs, run_offsets
+from hearthbook.llm.frames import keyed_texts, text_blocks
 from hearthbook.llm.parcels import (
     PARCELS,
     Delivery,
@@ -36,6 +36,7 @@ from hearthbook.llm.parcels import (
     grand_totals,
     of_kind,
     parcel,
+    store,
     sum_by_key,
     unpack,
     values_at,
@@ -46,7 +47,8 @@ from hearthbook.operators.joins import stack
 from hearthbook.sources.storage import Scratch
 
 _END = 0
-_TEXT_BLOCKS_PER_BUNDLE = 20
+_TEXT_BLOCKS_PER_BUNDLE = 13
+_TOKENS_AT_ONCE = 1 << 17
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -72,7 +74,7 @@ class Totals(NamedTuple):
 def fit_pitman_yor(
     docs: DataFrame,
     sampler: Sampler = Sampler(),
-    shard_bytes: int = 10 << 20,
+    shard_bytes: int = 6 << 20,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> PitmanYorModel:
@@ -84,16 +86,16 @@ def fit_pitman_yor(
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
     scratch = Scratch.of(docs.sparkSession)
     with scratch.in_use():
-        counted = texts.mapInArrow(partial(_count_pairs, shards=shards), PARCELS)
-        counts = settle(by_shard(partial(_merge_pairs, shards=shards), counted))
-        vocabulary = settle(by_shard(_merge_words, of_kind(counts, "word counts")))
+        counted = _map_bundles(texts, partial(_count_pairs, shards=shards))
+        counts = store(by_shard(partial(_merge_pairs, shards=shards), counted))
+        vocabulary = store(by_shard(_merge_words, of_kind(counts, "word counts")))
         totals = Totals(*grand_totals(vocabulary, 2), parents=[])
 
         dishes, weights, parent = of_kind(counts, "dishes"), [], (totals.vocabulary, totals.vocabulary)
         kept_weights, kept_seatings = [], []
         for number in range(1 + sampler.burn_in + sampler.samples):
             sweep = _Sweep(sampler, number, shards, totals.vocabulary, *parent)
-            state = settle(by_shard(sweep.seat_parent, vocabulary, by_shard(sweep.seat_contexts, dishes, *weights)))
+            state = store(by_shard(sweep.seat_parent, vocabulary, by_shard(sweep.seat_contexts, dishes, *weights)))
             parent = grand_totals(state, 2)
             if number > sampler.burn_in:
                 totals.parents.append(parent)
@@ -102,8 +104,8 @@ def fit_pitman_yor(
             weights = [of_kind(state, f"weights {number + 1}")]
 
     sweeps, weights = zip(*kept_weights)
-    pairs = settle(by_shard(partial(_store_pairs, sweeps=sweeps), of_kind(counts, "pairs"), dishes, *weights))
-    words = settle(by_shard(_store_words, vocabulary, *kept_seatings))
+    pairs = store(by_shard(partial(_store_pairs, sweeps=sweeps), of_kind(counts, "pairs"), dishes, *weights))
+    words = store(by_shard(_store_words, vocabulary, *kept_seatings))
     scratch.remove()
     return PitmanYorModel(sampler, totals, shards, words, pairs)
 
@@ -126,11 +128,11 @@ class PitmanYorModel:
         and so has one token. Rows without an id are left out, a repeated row is scored again, and
         other columns are ignored.
         """
-        bundles = settle(keyed_texts(docs, id_column, text_column).mapInArrow(_store_bundles, PARCELS))
+        bundles = store(_map_bundles(keyed_texts(docs, id_column, text_column), _store_bundle))
         answers = []
         for kind, table, width in (("pairs", self.pairs, 2), ("words", self.words, 1 + 3 * self.sampler.samples)):
             questions = bundles.mapInArrow(partial(_ask, kind=kind, shards=self.shards), PARCELS)
-            answers.append(settle(by_shard(partial(_answer, kind=kind, width=width), table, questions)))
+            answers.append(store(by_shard(partial(_answer, kind=kind, width=width), table, questions)))
         sampler, totals = self.sampler, self.totals
         answered = stack([bundles, *answers]).groupBy("shard")
         scores = answered.applyInArrow(lambda rows: _score_bundle(Delivery(rows), sampler, totals), _SCORES)
@@ -153,6 +155,10 @@ class _Bundle(NamedTuple):
         """The hashes of the context and of the word in each code."""
         return self.words[codes >> 32], self.words[codes & 0xFFFFFFFF]
 
+    def pair_keys(self) -> np.ndarray:
+        """The sorted keys of the distinct pairs."""
+        return np.sort(_pair_keys(*self.pair_words(distinct(self.pair_codes()))))
+
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return (hash_pairs(contexts.view(np.uint64), words.view(np.uint64)) >> 1).view(np.int64)
@@ -164,21 +170,26 @@ def _tokenise(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.array(block["doc_id"]), words.counts + 1, hashes
 
 
-def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Bundle]]:
-    """The task's documents in numbered bundles of bounded size."""
-    groups = batched(map(_tokenise, text_blocks(batches)), _TEXT_BLOCKS_PER_BUNDLE)
-    for number, blocks in enumerate(groups, TaskContext.get().partitionId() << 32):
-        doc_ids, sizes, hashes = map(np.concatenate, zip(*blocks))
-        tokens, words = pd.factorize(hashes, sort=True)
-        yield number, _Bundle(doc_ids, sizes, words, tokens)
+def _bundle(blocks: tuple) -> _Bundle:
+    doc_ids, sizes, hashes = map(np.concatenate, zip(*blocks))
+    tokens, words = pd.factorize(hashes, sort=True, size_hint=len(hashes) // 8)
+    return _Bundle(doc_ids, sizes, words, tokens)
+
+
+def _map_bundles(texts: DataFrame, handle: Callable[[int, _Bundle], Iterator[dict]]) -> DataFrame:
+    """The parcels that ``handle`` makes of each numbered bundle. A task holds one bundle at a time."""
+
+    def handle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bundles = map(_bundle, batched(map(_tokenise, text_blocks(batches)), _TEXT_BLOCKS_PER_BUNDLE))
+        return map(as_batch, map(handle, count(TaskContext.get().partitionId() << 32), bundles))
+
+    return texts.mapInArrow(handle_all, PARCELS)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for number, bundle in _bundles(batches):
-        codes = np.sort(bundle.pair_codes())
-        offsets = run_offsets(codes)
-        pair = bundle.pair_words(codes[offsets[:-1]])
-        yield as_batch(deal("pair counts", number, [*pair, np.diff(offsets)], shards, _pair_keys(*pair)))
+def _count_pairs(number: int, bundle: _Bundle, shards: int) -> Iterator[dict]:
+    codes, counts = np.unique(bundle.pair_codes(), return_counts=True)
+    pair = bundle.pair_words(codes)
+    return deal("pair counts", number, [*pair, counts], shards, _pair_keys(*pair))
 
 
 def _merge_pairs(delivery: Delivery, shards: int) -> Iterator[dict]:
@@ -279,8 +290,8 @@ def _store_words(delivery: Delivery) -> Iterator[dict]:
     yield parcel("words", delivery.shard, delivery.shard, [keys, counts, *seatings])
 
 
-def _store_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (as_batch([parcel("bundle", number, number, bundle)]) for number, bundle in _bundles(batches))
+def _store_bundle(number: int, bundle: _Bundle) -> Iterator[dict]:
+    yield parcel("bundle", number, number, bundle)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], kind: str, shards: int) -> Iterator[pa.RecordBatch]:
@@ -288,8 +299,8 @@ def _ask(batches: Iterator[pa.RecordBatch], kind: str, shards: int) -> Iterator[
     for batch in batches:
         for number, data in zip(*columns_of(batch, "shard"), batch["data"]):
             bundle = _Bundle(*unpack(data.as_py()))
-            keys = bundle.words if kind == "words" else _pair_keys(*bundle.pair_words(distinct(bundle.pair_codes())))
-            yield as_batch(deal("questions", number, [np.sort(keys)], shards))
+            keys = bundle.words if kind == "words" else bundle.pair_keys()
+            yield as_batch(deal("questions", number, [keys], shards))
 
 
 def _answer(delivery: Delivery, kind: str, width: int) -> Iterator[dict]:
@@ -301,26 +312,26 @@ def _answer(delivery: Delivery, kind: str, width: int) -> Iterator[dict]:
 
 def _score_bundle(delivery: Delivery, sampler: Sampler, totals: Totals) -> pa.Table:
     bundle = _Bundle(*delivery.joined("bundle", 4))
-    pair_of_token, codes = pd.factorize(bundle.pair_codes())
-    order = np.argsort(_pair_keys(*bundle.pair_words(codes)))
-    contexts, words = codes[order] >> 32, codes[order] & 0xFFFFFFFF
+    keys, (customers, further) = bundle.pair_keys(), delivery.joined("pairs", 2)
     counts, *seatings = delivery.joined("words", 1 + 3 * sampler.samples)
-    customers, further = delivery.joined("pairs", 2)
-
-    # A prediction is linear in the dish's own tables, so their mean serves for every sample.
-    dish, chances = (customers, (customers > 0) + further / sampler.samples), np.zeros(len(codes))
-    for (hosted, *parent_dish), parent in zip(batched(seatings, 3), totals.parents):
-        inherited = sampler.parent.predict(parent_dish, parent, 1 / (totals.vocabulary + 1))
-        chances[order] += sampler.contexts.predict(dish, (counts[contexts], hosted[contexts]), inherited[words])
-
-    per_document = partial(np.bincount, owners_of(bundle.sizes))
-    base_chances = (counts + 1) / (totals.tokens + totals.vocabulary + 1)
-    return pa.table(
-        {
-            "doc_id": bundle.doc_ids,
-            "n_tokens": bundle.sizes,
-            "n_known": per_document((counts > 0)[bundle.tokens]).astype(np.int64),
-            "base_score": per_document(np.log10(base_chances)[bundle.tokens]),
-            "score": per_document(np.log10(chances / sampler.samples)[pair_of_token]),
-        }
-    )
+    seatings = [
+        (hosted, sampler.parent.predict(parent_dish, parent, 1 / (totals.vocabulary + 1)))
+        for (hosted, *parent_dish), parent in zip(batched(seatings, 3), totals.parents)
+    ]
+    base_scores = np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1))
+
+    codes, ends, sums = bundle.pair_codes(), np.cumsum(bundle.sizes), np.zeros((3, len(bundle.sizes)))
+    for part in chunks(len(codes), _TOKENS_AT_ONCE):
+        contexts, words = codes[part] >> 32, bundle.tokens[part]
+        pairs = np.searchsorted(keys, _pair_keys(*bundle.pair_words(codes[part])))
+        # A prediction is linear in the dish's own tables, so their mean serves for every sample.
+        dish = customers[pairs], (customers[pairs] > 0) + further[pairs] / sampler.samples
+        chances = sum(
+            sampler.contexts.predict(dish, (counts[contexts], hosted[contexts]), inherited[words])
+            for hosted, inherited in seatings
+        )
+        owners = np.searchsorted(ends, np.arange(part.start, part.stop), "right")
+        figures = counts[words] > 0, base_scores[words], np.log10(chances / sampler.samples)
+        sums += [np.bincount(owners, figure, len(ends)) for figure in figures]
+    columns = [bundle.doc_ids, bundle.sizes, sums[0].astype(np.int64), *sums[1:]]
+    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
