@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthbook.functions.dates import to_micros
 from hearthbook.functions.money import MONEY_TOTAL, or_zero, total
 from hearthbook.maintenance.inserts import check_new_rows
 from hearthbook.operators.constraints import FAULT
-from hearthbook.operators.feed import ENTRY_ORDER, entries_for, parse_entries
+from hearthbook.operators.feed import entries_for, parse_entries
 from hearthbook.operators.joins import key_ranges, lookup, mark_matches, narrowed, stack
 from hearthbook.operators.ordered import running_total
 from hearthbook.plans.measures import claim_counts
@@ -16,7 +17,7 @@ from hearthbook.rules import CLAIM_LIMIT
 from hearthbook.schema import CASE, CLAIM, MONEY, PAYMENT
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import Folder, job_folder, materialise
-from hearthbook.streaming.live_table import LiveTable
+from hearthbook.streaming.live_table import BEFORE_FIRST_INCREMENT, LiveTable
 from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 
 _PAYMENT_ENTRY = (
@@ -93,16 +94,21 @@ def enrolment_gate(
 
     A house's claims are those stored when the gate first starts, plus those that the feed reports
     before the application. A claim that arrives late revises the verdicts that come after it.
+    Each house's totals are kept, and the claims before an application are counted back from them,
+    so an increment goes through the earlier entries only as far back as its own oldest one.
     """
     spark = feed.sparkSession
     folder = job_folder(spark, output, "enrolment_gate", source, live=True)
-    stored = folder.write("stored_claims", claim_counts(Book(spark, source)).sortWithinPartitions("house_id"))
+    is_claim = (F.col("target_table") == CLAIM.name).cast("int")
     events = (
         feed.where((F.col("change_kind") == "insert") & F.col("target_table").isin(CASE.name, CLAIM.name))
-        .select("house_id", *ENTRY_ORDER, (F.col("target_table") == CLAIM.name).alias("is_claim"))
+        .select(to_micros("entered_at").alias("entered"), "entry_id", "house_id", is_claim.alias("claims"))
         .transform(first_arrivals, ["entry_id"])
     )
-    seen = LiveTable(folder, "events", events.schema, looked_up_by="house_id")
+    seen = LiveTable(folder, "events", events.schema, looked_up_by="entered")
+    houses = LiveTable(folder, "houses", "house_id bigint, stored bigint, reported bigint", key=["house_id"])
+    stored = claim_counts(Book(spark, source)).selectExpr("house_id", "claim_count stored", "0 reported")
+    houses.write(BEFORE_FIRST_INCREMENT, stored)
     verdicts = LiveTable(
         folder,
         "verdicts",
@@ -112,18 +118,26 @@ def enrolment_gate(
 
     def on_increment(arrived: DataFrame, number: int) -> None:
         seen.write(number, arrived)
-        touched = arrived.groupBy("house_id").agg(F.min("entered_at").alias("changed_from"))
-        on_these_houses = key_ranges(arrived, "house_id")
-        history = lookup(seen.read(before=number + 1).where(on_these_houses), touched, "house_id", "inner")
+        on_houses = arrived.dropna(subset="house_id")
+        known = houses.read(before=number, among=on_houses)
+        counted = stack([known, on_houses.withColumnRenamed("claims", "reported")])
+        sums = (F.sum(count).alias(count) for count in ("stored", "reported"))
+        totals = houses.write(number, counted.groupBy("house_id").agg(*sums))
+
+        touched = on_houses.groupBy("house_id").agg(F.min("entered").alias("changed_from"))
+        oldest = on_houses.agg(F.min("entered")).first()[0]
+        backwards = {"ago": -F.col("entered"), "falling_id": F.bitwise_not("entry_id")}
         revised = (
-            running_total(history, ["house_id"], ENTRY_ORDER, F.col("is_claim").cast("int"), "reported")
-            .where(F.col("entered_at") >= F.col("changed_from"))
-            .transform(lookup, narrowed(stored.where(on_these_houses), arrived.select("house_id")), "house_id")
+            lookup(seen.read(before=number + 1).where(F.col("entered") >= oldest), touched, "house_id", "inner")
+            .where(F.col("entered") >= F.col("changed_from"))
+            .withColumns(backwards)
+            .transform(running_total, ["house_id"], list(backwards), F.col("claims"), "later")
+            .transform(lookup, totals, "house_id")
         )
         applications = (
             stack([revised, arrived.where(F.col("house_id").isNull())])
-            .where(~F.col("is_claim"))
-            .withColumns({"stored_claims": or_zero("claim_count"), "reported_claims": or_zero("reported")})
+            .where(F.col("claims") == 0)
+            .withColumns({"stored_claims": or_zero("stored"), "reported_claims": or_zero(F.expr("reported - later"))})
             .withColumn("admitted", F.col("stored_claims") + F.col("reported_claims") <= CLAIM_LIMIT)
         )
         verdicts.write(number, applications)
