@@ -9,11 +9,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from duckdb import connect
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hearthbook.llm import queries, queries_sql
-from tests.llm.corpus import ODD_TEXTS
+from tests.llm.corpus import ODD_TEXTS, documents
+from tests.support import rows_of
 
 
 def table(folder, name):
@@ -95,3 +97,28 @@ def test_the_pipeline_on_an_empty_corpus(spark, small_book, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(table(small_book, name)[:0], tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_each_stage_by_itself_on_odd_rows(spark, small_book):
+    docs = documents(spark, [(1, ""), (2, None), (3, "three more words"), (3, "three more words"), (None, "no id")])
+    docs = docs.withColumns({"lang": F.lit("en"), "source": F.lit(None).cast("string")})
+    kept = {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, small_book)
+        assert name == "packing" or result.dtypes == docs.dtypes
+        kept[name] = [doc_id for (doc_id,) in rows_of(result.select("doc_id"))]
+    assert kept["language_id"] == [None, 3, 3] and kept["near_dedup"] == [None, 1, 3, 3]
+    assert kept["substring_dedup"] == [None, 1, 2, 3, 3] and kept["packing"] == [1, 2, 3, 3]
+    assert (1 in kept["quality"]) == (2 in kept["quality"])
+
+
+def test_digests_of_a_corpus_with_one_empty_text(spark, small_book, tmp_path):
+    docs = pa.Table.from_pylist([{"doc_id": 7, "text": "", "lang": "en"}], table(small_book, "documents").schema)
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    nothing, folder = sha256(""), str(tmp_path)
+    assert queries.token_digests(spark, folder).collect() == [(7, 0, nothing, nothing)]
+    assert queries.simhash_components(spark, folder).collect() == [(7, "0" * 16, 7)]
+    assert queries.repeat_removal_digests(spark, folder).collect() == [(7, 0, 0, nothing)]
+    assert queries.language_predictions(spark, folder).drop("held_out").collect() == [(7, "und", 0)]
+    pieces = queries.packed_pieces(spark, folder).drop("sequence_id")
+    assert pieces.collect() == [(7, 0, 1, zlib.crc32(b"\1\0\0\0"), 1, 0)]

@@ -52,6 +52,8 @@ def test_search_among_few_odd_and_no_rows(spark):
     found = nearest_neighbours(vectors, vectors.where("vec_id = 1 OR vec_id >= 10")).collect()
     assert sorted(row[:4] for row in found) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
     assert nearest_neighbours(embeddings(spark, []), vectors).collect() == []
+    alone = embeddings(spark, [(1, [3e38])])
+    assert nearest_neighbours(alone, alone).collect() == []
 
 
 def test_the_graph_finds_near_copies_and_is_exhaustive_at_full_width():
