@@ -17,6 +17,7 @@ from hearthbook.sources.storage import materialise
 BLOCK_BYTES = 1 << 19
 # What a text counts for beyond its bytes, which also bounds the number of short texts in a block.
 _ROW_BYTES = 64
+_BITMAP_WORDS = 1 << 20
 _STEP_SETTINGS = {
     # Spark otherwise keeps shuffle files until a garbage collection, so that an operator of several
     # steps would need local disk for all of its shuffles at once.
@@ -62,6 +63,25 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return texts.dropna(subset="doc_id")
 
 
+def possibly_among(doc_id: Column, ids: DataFrame) -> Column:
+    """True for all of ``ids``, a table of one column, and for few others, so that a join can leave most texts unmoved.
+
+    It tests a hashed bitmap of at most 8 MB. Tens of millions of ids fill that, and then every row passes.
+    """
+    words = min(ids.count() // 2 + 1, _BITMAP_WORDS)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value.cast("long"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(words)), F.pmod(hashed, F.lit(64)).cast("int")
+
+    marks = ids.select(*place(ids[0])).toDF("word", "bit").selectExpr("word", "shiftleft(1L, bit) AS bits")
+    blanks = ids.sparkSession.range(words).selectExpr("id", "0L")
+    merged = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = materialise(merged.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"].alias("bitmap")))
+    word, bit = place(doc_id)
+    return F.getbit(F.get(bitmap.scalar(), word.cast("int")), bit) == 1
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Materialise ``rows`` in the shared folder and free the shuffle files that it took."""
     with session_settings(rows.sparkSession, _STEP_SETTINGS):

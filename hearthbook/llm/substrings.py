@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import columns_of, hash_pairs, owners_of, ranges, run_offsets
 from hearthbook.llm.fm_index import FmIndex
-from hearthbook.llm.frames import keyed_texts, settle, text_blocks, text_slices
+from hearthbook.llm.frames import keyed_texts, possibly_among, settle, text_blocks, text_slices
 from hearthbook.llm.words import Words
-from hearthbook.operators.joins import lookup
+from hearthbook.operators.joins import lookup, stack
 
 _PASSAGES = "unit long, earliest long, latest long, start long, size long, anchor long, passage long"
 _MATCHES = "unit long, start long, end long, source_id long"
@@ -73,10 +73,12 @@ def remove_repeats(
     """
     spans = repeated_spans(docs, window, shard_words, id_column, text_column)
     cuts = settle(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    joined = docs.join(cuts, docs[id_column] == cuts["doc_id"], "left")
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    affected = possibly_among(F.col("doc_id"), cuts.select("doc_id"))
+    joined = stack([rows.where(affected).join(cuts, "doc_id", "left"), rows.where(~affected)])
     # Unless it is marked so, Spark runs the function a second time for any filter on the counts.
     cut_out = F.arrow_udf(_cut_out, "text string, n_words long, n_removed long").asNondeterministic()
-    judged = joined.select(F.struct(docs["*"]).alias("row"), cut_out(docs[text_column], cuts["spans"]).alias("cut"))
+    judged = joined.select("row", cut_out(F.col("row")[text_column], "spans").alias("cut"))
     row = F.col("row").withField(text_column, F.coalesce("cut.text", F.col("row")[text_column]))
     row = row.withField("n_words", F.col("cut.n_words")).withField("n_removed", F.col("cut.n_removed"))
     return judged.select(row.alias("row")).select("row.*")
@@ -95,7 +97,8 @@ def _repeats(units: DataFrame, window: int, anchor_words: int, shard_words: int)
     wanted = F.struct("anchor", "passage", "earliest", "latest", crowded.alias("crowded"), "at.start", "size")
     requests = settle(lookup(kinds, loads, "anchor").groupBy("at.unit").agg(F.collect_list(wanted).alias("wanted")))
     schema = f"{requests.schema['wanted'].dataType.elementType.toDDL()}, text binary"
-    fetched = settle(units.select("unit", "text").join(requests, "unit").mapInArrow(_fetch_passages, schema))
+    holding = units.select("unit", "text").where(possibly_among(F.col("unit"), requests.select("unit")))
+    fetched = settle(holding.join(requests, "unit").mapInArrow(_fetch_passages, schema))
     fetched = fetched.withColumnRenamed("passage", "unit")
 
     words = dict(fetched.groupBy("crowded").agg(F.sum("size")).collect())
