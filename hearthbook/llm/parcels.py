@@ -4,11 +4,15 @@ A Spark row for each n-gram would take several times the space of the text. Here
 all that a task has for one shard, as integer columns, and ``groupBy`` brings a shard's parcels
 together. Keys are 63-bit hashes and each shard owns an equal range of them; as tasks add up their
 own keys first, even the most frequent key is only one entry per parcel.
+
+The more shards there are, the smaller the parcels. Those too small to be worth compressing are cut
+from one buffer and read back as one, so the cost of an entry stays bounded at any number of shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +21,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import run_offsets
+from hearthbook.llm.arrays import binary_array, bytes_of, list_array, run_offsets
 from hearthbook.llm.frames import settle
 from hearthbook.operators.joins import stack
 from hearthbook.session import session_settings
 
-PARCELS = "kind string, shard long, source long, data binary, sums array<long>"
+PARCELS = "kind string, shard long, source long, packed boolean, data binary, sums array<long>"
 Columns = Sequence[np.ndarray]
 
-_SCHEMA = pa.schema(
-    {"kind": pa.string(), "shard": pa.int64(), "source": pa.int64(), "data": pa.binary(), "sums": pa.list_(pa.int64())}
-)
+_WORTH_PACKING = 512
 _LAYOUT = np.dtype([("length", "<u4"), ("width", "u1"), ("ascending", "?")])
 # Parcels are large and compressed already. Parquet's defaults would buffer and copy a hundred at a time.
 _STORAGE_SETTINGS = {
@@ -64,23 +66,25 @@ def unpack(data: bytes) -> list[np.ndarray]:
     return columns
 
 
-def parcel(kind: str, shard: int, source: int, columns: Columns, sums: Sequence[int] = ()) -> dict:
-    """One row for ``shard``. ``sums`` are figures that :func:`grand_totals` adds up over all parcels."""
-    return {"kind": kind, "shard": shard, "source": source, "data": pack(columns), "sums": list(sums)}
+def parcel(kind: str, shard: int, source: int, columns: Columns, sums: Sequence[int] = ()) -> pa.RecordBatch:
+    """One parcel for ``shard``. ``sums`` are figures that :func:`grand_totals` adds up over all parcels."""
+    return _rows(kind, np.array([shard]), source, True, pa.array([pack(columns)]), sums)
 
 
-def deal(kind: str, source: int, columns: Columns, shards: int, keys: np.ndarray | None = None) -> Iterator[dict]:
-    """A parcel for each shard that owns some of ``keys``, by default the first column. Rows keep their order."""
-    owners = (columns[0] if keys is None else keys).view(np.uint64) // np.uint64(-(-(1 << 63) // shards))
-    order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
-    offsets = run_offsets(owners[order])
-    for start, end in zip(offsets, offsets[1:]):
-        yield parcel(kind, int(owners[order[start]]), source, [column[order[start:end]] for column in columns])
+def deal(kind: str, shards: np.ndarray, source: int, columns: Columns) -> pa.RecordBatch:
+    """Parcels that take each entry of ``columns`` to its entry of ``shards``. Entries keep their order."""
+    order = np.argsort(shards, kind="stable")
+    offsets = run_offsets(shards[order])
+    if packed := len(order) >= _WORTH_PACKING * (len(offsets) - 1):
+        data = pa.array([pack([column[order[start:end]] for column in columns]) for start, end in pairwise(offsets)])
+    else:
+        data = binary_array(np.column_stack(columns)[order].astype("<i8").ravel(), offsets * 8 * len(columns))
+    return _rows(kind, shards[order[offsets[:-1]]], source, packed, data)
 
 
-def as_batch(parcels: Iterable[dict]) -> pa.RecordBatch:
-    """Parcels as rows of the schema :data:`PARCELS`."""
-    return pa.RecordBatch.from_pylist(list(parcels), _SCHEMA)
+def shards_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that owns each key, in a small type that sorts fast."""
+    return (keys.view(np.uint64) // np.uint64(-(-(1 << 63) // shards))).astype(np.min_scalar_type(shards))
 
 
 def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
@@ -105,16 +109,25 @@ class Delivery:
     def __init__(self, rows: pa.Table) -> None:
         self.shard, self._rows = rows["shard"][0].as_py(), rows
 
-    def each(self, kind: str) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """The source and columns of every parcel of a kind, in order of source."""
-        sources, places = np.asarray(self._rows["source"]), np.flatnonzero(pc.equal(self._rows["kind"], kind))
-        for place in places[np.argsort(sources[places])]:
-            yield int(sources[place]), unpack(self._rows["data"][place].as_py())
-
     def joined(self, kind: str, width: int) -> list[np.ndarray]:
-        """The ``width`` columns of those parcels laid end to end; empty ones if there are none."""
-        parts = [[np.empty(0, np.int64)] * width, *(columns for _, columns in self.each(kind))]
-        return [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]
+        """The ``width`` columns of all parcels of a kind, laid end to end in order of source."""
+        return self.with_sources(kind, width)[1:]
+
+    def with_sources(self, kind: str, width: int) -> list[np.ndarray]:
+        """The source of each entry, followed by the columns of :meth:`joined`."""
+        sources, packed = np.asarray(self._rows["source"]), np.asarray(self._rows["packed"])
+        places = np.flatnonzero(pc.equal(self._rows["kind"], kind))
+        places = places[np.argsort(sources[places])]
+        plain = places[~packed[places]]
+        data, offsets = bytes_of(self._rows["data"].take(plain).combine_chunks())
+        entries = np.frombuffer(data, "<i8").reshape(-1, width)
+        parts = [[np.repeat(sources[plain], np.diff(offsets) // (8 * width)), *entries.T]]
+        for place in places[packed[places]]:
+            columns = unpack(self._rows["data"][place].as_py())
+            parts.append([np.broadcast_to(sources[place], len(columns[0])), *columns])
+        columns = [np.concatenate(pieces) for pieces in zip(*parts, strict=True)]
+        order = np.argsort(columns[0], kind="stable") if 0 < len(plain) < len(places) else slice(None)
+        return [column[order] for column in columns]
 
 
 def store(parcels: DataFrame) -> DataFrame:
@@ -128,11 +141,11 @@ def of_kind(parcels: DataFrame, kind: str) -> DataFrame:
     return parcels.where(F.col("kind") == kind)
 
 
-def by_shard(handle: Callable[[Delivery], Iterable[dict]], *parcels: DataFrame) -> DataFrame:
+def by_shard(handle: Callable[[Delivery], Iterable[pa.RecordBatch]], *parcels: DataFrame) -> DataFrame:
     """Bring each shard's parcels together, and return those that ``handle`` makes of them."""
 
     def handle_rows(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(handle(Delivery(rows)))])
+        return pa.Table.from_batches(list(handle(Delivery(rows))))
 
     return stack(parcels).groupBy("shard").applyInArrow(handle_rows, PARCELS)
 
@@ -141,3 +154,18 @@ def grand_totals(parcels: DataFrame, count: int) -> tuple[int, ...]:
     """The totals of the parcels' first ``count`` sums."""
     totals = (F.coalesce(F.sum(F.get("sums", place)), F.lit(0)) for place in range(count))
     return tuple(parcels.agg(*totals).first())
+
+
+def _rows(
+    kind: str, shards: np.ndarray, source: int, packed: bool, data: pa.Array, sums: Sequence[int] = ()
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "kind": pa.repeat(kind, len(shards)),
+            "shard": shards.astype(np.int64),
+            "source": pa.repeat(int(source), len(shards)),
+            "packed": pa.repeat(packed, len(shards)),
+            "data": data.cast(pa.binary()),
+            "sums": list_array(np.tile(np.int64(sums), len(shards)), np.arange(len(shards) + 1) * len(sums)),
+        }
+    )

@@ -25,17 +25,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthbook.llm.arrays import chunks, columns_of, distinct, hash_pairs, run_offsets
-from hearthbook.llm.frames import keyed_texts, text_blocks
+from hearthbook.llm.arrays import chunks, columns_of, distinct, hash_pairs, owners_of, run_offsets
+from hearthbook.llm.frames import BLOCK_BYTES, keyed_texts, text_blocks
 from hearthbook.llm.parcels import (
     PARCELS,
     Delivery,
-    as_batch,
     by_shard,
     deal,
     grand_totals,
     of_kind,
     parcel,
+    shards_of,
     store,
     sum_by_key,
     unpack,
@@ -47,8 +47,7 @@ from hearthbook.operators.joins import stack
 from hearthbook.sources.storage import Scratch
 
 _END = 0
-_TEXT_BLOCKS_PER_BUNDLE = 13
-_TOKENS_AT_ONCE = 1 << 17
+_TOKENS_AT_ONCE = 1 << 15
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -80,13 +79,14 @@ def fit_pitman_yor(
 ) -> PitmanYorModel:
     """Learn from every row that has an id, with one shard per ``shard_bytes`` of text.
 
+    A task takes about twenty times ``shard_bytes`` of memory, and larger shards compress better.
     A null text is empty and a repeated row counts again. With no rows every token has probability 1.
     """
     texts = keyed_texts(docs, id_column, text_column)
     shards = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
     scratch = Scratch.of(docs.sparkSession)
     with scratch.in_use():
-        counted = _map_bundles(texts, partial(_count_pairs, shards=shards))
+        counted = _map_bundles(texts, shard_bytes, partial(_count_pairs, shards=shards))
         counts = store(by_shard(partial(_merge_pairs, shards=shards), counted))
         vocabulary = store(by_shard(_merge_words, of_kind(counts, "word counts")))
         totals = Totals(*grand_totals(vocabulary, 2), parents=[])
@@ -105,9 +105,9 @@ def fit_pitman_yor(
 
     sweeps, weights = zip(*kept_weights)
     pairs = store(by_shard(partial(_store_pairs, sweeps=sweeps), of_kind(counts, "pairs"), dishes, *weights))
-    words = store(by_shard(_store_words, vocabulary, *kept_seatings))
+    words = store(by_shard(partial(_store_words, samples=sampler.samples), vocabulary, *kept_seatings))
     scratch.remove()
-    return PitmanYorModel(sampler, totals, shards, words, pairs)
+    return PitmanYorModel(sampler, totals, shards, shard_bytes, words, pairs)
 
 
 @dataclass(frozen=True, eq=False)
@@ -117,6 +117,7 @@ class PitmanYorModel:
     sampler: Sampler
     totals: Totals
     shards: int
+    shard_bytes: int
     words: DataFrame
     pairs: DataFrame
 
@@ -128,7 +129,7 @@ class PitmanYorModel:
         and so has one token. Rows without an id are left out, a repeated row is scored again, and
         other columns are ignored.
         """
-        bundles = store(_map_bundles(keyed_texts(docs, id_column, text_column), _store_bundle))
+        bundles = store(_map_bundles(keyed_texts(docs, id_column, text_column), self.shard_bytes, _store_bundle))
         answers = []
         for kind, table, width in (("pairs", self.pairs, 2), ("words", self.words, 1 + 3 * self.sampler.samples)):
             questions = bundles.mapInArrow(partial(_ask, kind=kind, shards=self.shards), PARCELS)
@@ -156,8 +157,9 @@ class _Bundle(NamedTuple):
         return self.words[codes >> 32], self.words[codes & 0xFFFFFFFF]
 
     def pair_keys(self) -> np.ndarray:
-        """The sorted keys of the distinct pairs."""
-        return np.sort(_pair_keys(*self.pair_words(distinct(self.pair_codes()))))
+        """The key of each token and its context."""
+        hashes = self.words[self.tokens]
+        return _pair_keys(np.roll(hashes, 1), hashes)
 
 
 def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -176,23 +178,23 @@ def _bundle(blocks: tuple) -> _Bundle:
     return _Bundle(doc_ids, sizes, words, tokens)
 
 
-def _map_bundles(texts: DataFrame, handle: Callable[[int, _Bundle], Iterator[dict]]) -> DataFrame:
-    """The parcels that ``handle`` makes of each numbered bundle. A task holds one bundle at a time."""
+def _map_bundles(texts: DataFrame, size: int, handle: Callable[[int, _Bundle], pa.RecordBatch]) -> DataFrame:
+    """The parcels that ``handle`` makes of each numbered bundle of about ``size`` bytes, one at a time."""
 
     def handle_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bundles = map(_bundle, batched(map(_tokenise, text_blocks(batches)), _TEXT_BLOCKS_PER_BUNDLE))
-        return map(as_batch, map(handle, count(TaskContext.get().partitionId() << 32), bundles))
+        bundles = map(_bundle, batched(map(_tokenise, text_blocks(batches)), size // BLOCK_BYTES + 1))
+        return map(handle, count(TaskContext.get().partitionId() << 32), bundles)
 
     return texts.mapInArrow(handle_all, PARCELS)
 
 
-def _count_pairs(number: int, bundle: _Bundle, shards: int) -> Iterator[dict]:
+def _count_pairs(number: int, bundle: _Bundle, shards: int) -> pa.RecordBatch:
     codes, counts = np.unique(bundle.pair_codes(), return_counts=True)
     pair = bundle.pair_words(codes)
-    return deal("pair counts", number, [*pair, counts], shards, _pair_keys(*pair))
+    return deal("pair counts", shards_of(_pair_keys(*pair), shards), number, [*pair, counts])
 
 
-def _merge_pairs(delivery: Delivery, shards: int) -> Iterator[dict]:
+def _merge_pairs(delivery: Delivery, shards: int) -> Iterator[pa.RecordBatch]:
     """The shard's pairs, what they add to each word, and the dishes with several customers, whose seating can vary."""
     contexts, words, counts = delivery.joined("pair counts", 3)
     keys = _pair_keys(contexts, words)
@@ -202,7 +204,8 @@ def _merge_pairs(delivery: Delivery, shards: int) -> Iterator[dict]:
     counts, shard = np.add.reduceat(counts[order], firsts), delivery.shard
     yield parcel("pairs", shard, shard, [keys, counts])
     yield parcel("dishes", shard, shard, [column[counts > 1] for column in (contexts, words, counts)])
-    yield from deal("word counts", shard, _per_word(contexts, words, np.ones_like(counts), counts), shards)
+    figures = _per_word(contexts, words, np.ones_like(counts), counts)
+    yield deal("word counts", shards_of(figures[0], shards), shard, figures)
 
 
 def _per_word(contexts: np.ndarray, words: np.ndarray, tables: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
@@ -213,7 +216,7 @@ def _per_word(contexts: np.ndarray, words: np.ndarray, tables: np.ndarray, *othe
     return [keys, *values_at(keys, hosts, hosted), *values_at(keys, *served)]
 
 
-def _merge_words(delivery: Delivery) -> Iterator[dict]:
+def _merge_words(delivery: Delivery) -> Iterator[pa.RecordBatch]:
     """Each word with the first tables in its restaurant, the first tables that serve it, and its count."""
     columns = sum_by_key(*delivery.joined("word counts", 4))
     yield parcel("vocabulary", delivery.shard, delivery.shard, columns, sums=[columns[-1].sum(), len(columns[0])])
@@ -238,26 +241,26 @@ class _Sweep:
         contexts, words, customers = delivery.joined("dishes", 3)
         if not self.number:
             return contexts, words, self.sampler.contexts.first_tables(customers) - 1
-        weights = delivery.joined(f"weights {self.number}", 2)
-        openness, appeal = (column.astype(np.int32).view(np.float32).astype(float) for column in weights)
+        (drawn,) = delivery.joined(f"weights {self.number}", 1)
+        openness, appeal = drawn.view(np.float32).reshape(-1, 2).T.astype(float)
         context_places, word_places = np.split(pd.factorize(np.append(contexts, words), sort=True)[0], 2)
         weights = openness[context_places] * appeal[word_places]
         weights /= self.sampler.parent.concentration + self.parent_customers
         tables = self.sampler.contexts.draw_tables(customers, weights, self._random(1, delivery.shard))
         return contexts, words, tables - 1
 
-    def seat_contexts(self, delivery: Delivery) -> Iterator[dict]:
+    def seat_contexts(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
         """Reseat a pair shard and tell the word shards."""
-        return deal("tables", delivery.shard, _per_word(*self.further_tables(delivery)), self.shards)
+        figures = _per_word(*self.further_tables(delivery))
+        yield deal("tables", shards_of(figures[0], self.shards), delivery.shard, figures)
 
-    def seat_parent(self, delivery: Delivery) -> Iterator[dict]:
+    def seat_parent(self, delivery: Delivery) -> Iterator[pa.RecordBatch]:
         """Reseat a word shard's customers of the parent, and send the pair shards weights for the next sweep."""
         keys, hosted, customers, _ = delivery.joined("vocabulary", 4)
-        askers = {}
-        for source, (words, more_hosted, more_customers) in delivery.each("tables"):
-            askers[source] = places = np.searchsorted(keys, words)
-            hosted[places] += more_hosted
-            customers[places] += more_customers
+        askers, words, more_hosted, more_customers = delivery.with_sources("tables", 3)
+        places = np.searchsorted(keys, words)
+        np.add.at(hosted, places, more_hosted)
+        np.add.at(customers, places, more_customers)
 
         parent, random = self.sampler.parent, self._random(2, delivery.shard)
         novelty = parent.draw_openness(self.parent_tables, self._random(3, 0)) / (self.vocabulary + 1)
@@ -267,15 +270,15 @@ class _Sweep:
 
         openness = self.sampler.contexts.draw_openness(hosted, random)
         appeal = random.gamma(customers - parent.discount * tables + novelty)
-        weights = np.array([openness, appeal], np.float32).view(np.int32)
-        for source, places in askers.items():
-            yield parcel(f"weights {self.number + 1}", source, delivery.shard, weights[:, places])
+        # Parcels hold 64-bit integers, each of which has room for both weights.
+        weights = np.column_stack([openness, appeal]).astype(np.float32).view(np.int64).ravel()
+        yield deal(f"weights {self.number + 1}", askers, delivery.shard, [weights[places]])
 
     def _random(self, step: int, shard: int) -> np.random.Generator:
         return np.random.default_rng([self.sampler.seed, self.number, step, shard])
 
 
-def _store_pairs(delivery: Delivery, sweeps: tuple[_Sweep, ...]) -> Iterator[dict]:
+def _store_pairs(delivery: Delivery, sweeps: tuple[_Sweep, ...]) -> Iterator[pa.RecordBatch]:
     """Each pair's count, and its tables beyond the first summed over the samples, which are drawn once more."""
     keys, counts = delivery.joined("pairs", 2)
     further = np.zeros_like(counts)
@@ -283,15 +286,15 @@ def _store_pairs(delivery: Delivery, sweeps: tuple[_Sweep, ...]) -> Iterator[dic
     yield parcel("pairs", delivery.shard, delivery.shard, [keys, counts, further])
 
 
-def _store_words(delivery: Delivery) -> Iterator[dict]:
+def _store_words(delivery: Delivery, samples: int) -> Iterator[pa.RecordBatch]:
     """Each word's count, and per sample its restaurant's tables and its customers and tables in the parent."""
     keys, *_, counts = delivery.joined("vocabulary", 4)
-    seatings = [column for _, seating in delivery.each("seating") for column in seating]
-    yield parcel("words", delivery.shard, delivery.shard, [keys, counts, *seatings])
+    seatings = np.hstack([column.reshape(samples, 1, len(keys)) for column in delivery.joined("seating", 3)])
+    yield parcel("words", delivery.shard, delivery.shard, [keys, counts, *np.vstack(seatings)])
 
 
-def _store_bundle(number: int, bundle: _Bundle) -> Iterator[dict]:
-    yield parcel("bundle", number, number, bundle)
+def _store_bundle(number: int, bundle: _Bundle) -> pa.RecordBatch:
+    return parcel("bundle", number, number, bundle)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], kind: str, shards: int) -> Iterator[pa.RecordBatch]:
@@ -299,20 +302,19 @@ def _ask(batches: Iterator[pa.RecordBatch], kind: str, shards: int) -> Iterator[
     for batch in batches:
         for number, data in zip(*columns_of(batch, "shard"), batch["data"]):
             bundle = _Bundle(*unpack(data.as_py()))
-            keys = bundle.words if kind == "words" else bundle.pair_keys()
-            yield as_batch(deal("questions", number, [keys], shards))
+            keys = bundle.words if kind == "words" else distinct(bundle.pair_keys())
+            yield deal("questions", shards_of(keys, shards), number, [keys])
 
 
-def _answer(delivery: Delivery, kind: str, width: int) -> Iterator[dict]:
+def _answer(delivery: Delivery, kind: str, width: int) -> Iterator[pa.RecordBatch]:
     """Answers come in the order of the questions, so they need no keys."""
-    table = delivery.joined(kind, 1 + width)
-    for source, (keys,) in delivery.each("questions"):
-        yield parcel(kind, source, delivery.shard, values_at(keys, *table))
+    askers, keys = delivery.with_sources("questions", 1)
+    yield deal(kind, askers, delivery.shard, values_at(keys, *delivery.joined(kind, 1 + width)))
 
 
 def _score_bundle(delivery: Delivery, sampler: Sampler, totals: Totals) -> pa.Table:
     bundle = _Bundle(*delivery.joined("bundle", 4))
-    keys, (customers, further) = bundle.pair_keys(), delivery.joined("pairs", 2)
+    customers, further = delivery.joined("pairs", 2)
     counts, *seatings = delivery.joined("words", 1 + 3 * sampler.samples)
     seatings = [
         (hosted, sampler.parent.predict(parent_dish, parent, 1 / (totals.vocabulary + 1)))
@@ -320,18 +322,18 @@ def _score_bundle(delivery: Delivery, sampler: Sampler, totals: Totals) -> pa.Ta
     ]
     base_scores = np.log10((counts + 1) / (totals.tokens + totals.vocabulary + 1))
 
-    codes, ends, sums = bundle.pair_codes(), np.cumsum(bundle.sizes), np.zeros((3, len(bundle.sizes)))
-    for part in chunks(len(codes), _TOKENS_AT_ONCE):
-        contexts, words = codes[part] >> 32, bundle.tokens[part]
-        pairs = np.searchsorted(keys, _pair_keys(*bundle.pair_words(codes[part])))
+    pair_of_token, context_of_token = np.unique(bundle.pair_keys(), return_inverse=True)[1], np.roll(bundle.tokens, 1)
+    owners, sums = owners_of(bundle.sizes), np.zeros((3, len(bundle.sizes)))
+    for part in chunks(len(owners), _TOKENS_AT_ONCE):
+        contexts, words, pairs = context_of_token[part], bundle.tokens[part], pair_of_token[part]
+        ordering, seated = customers[pairs], counts[contexts]
         # A prediction is linear in the dish's own tables, so their mean serves for every sample.
-        dish = customers[pairs], (customers[pairs] > 0) + further[pairs] / sampler.samples
+        dish = ordering, (ordering > 0) + further[pairs] / sampler.samples
         chances = sum(
-            sampler.contexts.predict(dish, (counts[contexts], hosted[contexts]), inherited[words])
+            sampler.contexts.predict(dish, (seated, hosted[contexts]), inherited[words])
             for hosted, inherited in seatings
         )
-        owners = np.searchsorted(ends, np.arange(part.start, part.stop), "right")
         figures = counts[words] > 0, base_scores[words], np.log10(chances / sampler.samples)
-        sums += [np.bincount(owners, figure, len(ends)) for figure in figures]
+        sums += [np.bincount(owners[part], figure, len(bundle.sizes)) for figure in figures]
     columns = [bundle.doc_ids, bundle.sizes, sums[0].astype(np.int64), *sums[1:]]
     return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])

@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hearthbook.llm.parcels import pack, unpack
+from hearthbook.llm.parcels import Delivery, deal, pack, unpack
 from hearthbook.llm.pitman_yor import Sampler, fit_pitman_yor
 from hearthbook.llm.seating import Restaurants
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
@@ -29,6 +30,14 @@ def test_columns_survive_packing():
     assert [column.tolist() for column in unpack(pack(columns))] == [column.tolist() for column in columns]
 
 
+def test_small_and_large_parcels_arrive_in_order_of_source():
+    sent = {4: np.arange(6), 1: np.arange(2000), 3: np.arange(0), 9: np.arange(1900), 0: np.arange(40)}
+    rows = pa.Table.from_batches([deal("k", values % 2, source, [values, -values]) for source, values in sent.items()])
+    assert set(rows["packed"].to_pylist()) == {True, False}
+    arrived = Delivery(rows.filter(np.asarray(rows["shard"]) == 1)).with_sources("k", 2)
+    assert list(zip(*arrived)) == [(source, value, -value) for source in sorted(sent) for value in sent[source][1::2]]
+
+
 def test_tables_are_drawn_as_by_reseating_one_customer_after_another():
     restaurants, weight, draw = Restaurants(0.6, 1), 1.5, random.Random(1)
     seats, seen = [0] * 6, Counter()
