@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import binary_array, bytes_of, chunks, list_array
 from hearthbook.llm.frames import text_function
-from hearthbook.llm.merges import MergeList
+from hearthbook.llm.merges import BYTE_LETTERS, MergeList, merge_rules
 from hearthbook.llm.pieces import END_OF_TEXT, PieceSplitter
 from hearthbook.llm.words import terminated
 
@@ -30,8 +30,6 @@ END_ID = -1
 _FEED_BYTES = 1 << 22
 # Pieces up to this size are merged side by side, at a cost that is quadratic in their size.
 _SHORT_PIECE = 96
-# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
-_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -68,16 +66,12 @@ class Vocabulary:
         if not _is_plain_byte_level(spec) or _can_overlap(self.specials):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
-        hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-        letters = {byte: chr(byte) for byte in _VISIBLE_BYTES} | {byte: chr(256 + n) for n, byte in enumerate(hidden)}
-        to_bytes = {ord(letter): byte for byte, letter in letters.items()}
+        to_bytes = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
         spelled = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in ids.items()}
         spelled |= {number: special for special, number in self.specials.items()}
         tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-        rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self.tokens = pa.array(tokens, pa.large_binary())
-        self.merges = MergeList(rules, [ids[letters[byte]] for byte in range(256)], list(map(len, tokens)))
+        self.merges = MergeList(merge_rules(spec["model"]), list(map(ids.get, BYTE_LETTERS)), list(map(len, tokens)))
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """Stream ``texts`` through one encoder and deal its output back to them."""

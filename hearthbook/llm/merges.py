@@ -11,6 +11,17 @@ import pyarrow as pa
 
 from hearthbook.llm.arrays import bytes_of, list_array, offsets_of
 
+# The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
+BYTE_LETTERS = [chr(byte if byte in _VISIBLE_BYTES else 256 + _HIDDEN_BYTES.index(byte)) for byte in range(256)]
+
+
+def merge_rules(model: dict) -> list[tuple[int, int, int]]:
+    """The (left, right, merged) ids of the merges in the ``model`` part of a tokenizer file."""
+    ids, pairs = model["vocab"], (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    return [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+
 
 def sufficient_lookahead(rules: Sequence[tuple[int, int, int]], sizes: Sequence[int]) -> int:
     """The number of bytes after a token's end beyond which no further text can change it.
@@ -31,19 +42,28 @@ def sufficient_lookahead(rules: Sequence[tuple[int, int, int]], sizes: Sequence[
 
 
 class MergeList:
-    """Turns pieces of text into tokens by always merging the best adjacent pair, leftmost first."""
+    """Turns pieces of text into tokens by always merging the best adjacent pair, leftmost first.
 
-    def __init__(self, rules: Sequence[tuple[int, int, int]], byte_ids: Sequence[int], sizes: Sequence[int]) -> None:
+    A piece starts as the ``byte_ids`` of its bytes, with ``last_byte_ids`` for its last if they are given.
+    """
+
+    def __init__(
+        self,
+        rules: Sequence[tuple[int, int, int]],
+        byte_ids: Sequence[int],
+        sizes: Sequence[int],
+        last_byte_ids: Sequence[int] | None = None,
+    ) -> None:
         self.lookahead = sufficient_lookahead(rules, sizes)
         self.sizes = np.array(sizes)
-        self._byte_ids = np.array(byte_ids, np.int32)
+        self._byte_ids, self._last_byte_ids = np.array([byte_ids, last_byte_ids or byte_ids], np.int32)
         left, right, self._merged = np.array(rules, np.int32).reshape(-1, 3).T
         self._pairs = pd.Index(self._pair_keys(left, right))
         self._no_rule = len(rules)
 
     def merge_one(self, piece: bytes) -> np.ndarray:
         """The tokens of one piece, in time n log n."""
-        symbols = self._byte_ids[np.frombuffer(piece, np.uint8)]
+        symbols = self._symbols(piece, slice(-1, None))
         ranks = [*self._ranks(symbols[:-1], symbols[1:]).tolist(), self._no_rule]
         tokens, end = symbols.tolist(), len(piece)
         before, after = list(range(-1, end)), list(range(1, end + 1))
@@ -71,7 +91,7 @@ class MergeList:
         row, and the narrower matrix is joined by the pieces that were one byte shorter.
         """
         data, offsets = bytes_of(pieces)
-        symbols, sizes = self._byte_ids[np.frombuffer(data, np.uint8)], np.diff(offsets)
+        symbols, sizes = self._symbols(data, offsets[1:] - 1), np.diff(offsets)
         result = np.full(len(symbols), -1, np.int32)
         widest = int(sizes.max(initial=0))
         starts = np.empty(0, np.int64)
@@ -90,6 +110,12 @@ class MergeList:
             tokens, ranks = self._merge_at(tokens[going], ranks[going], places[going])
         return list_array(result[result >= 0], offsets_of(result >= 0)[offsets])
 
+    def _symbols(self, data: bytes, lasts: np.ndarray | slice) -> np.ndarray:
+        values = np.frombuffer(data, np.uint8)
+        symbols = self._byte_ids[values]
+        symbols[lasts] = self._last_byte_ids[values[lasts]]
+        return symbols
+
     def _merge_at(self, tokens: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         count, width = tokens.shape
         tokens, ranks = tokens.ravel(), ranks.ravel()

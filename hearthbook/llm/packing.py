@@ -6,7 +6,6 @@ nothing is shuffled. Ids are kept as little-endian unsigned 32-bit integers, as
 
 from __future__ import annotations
 
-import json
 from collections import deque
 from collections.abc import Iterable, Iterator
 from itertools import batched
@@ -15,14 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from hearthbook.llm.arrays import chunks, list_array
+from hearthbook.llm.arrays import chunks
 from hearthbook.llm.frames import keyed_texts, text_blocks
+from hearthbook.llm.word_ids import WordTokenizer
 from hearthbook.llm.words import Words
 
 _ID = np.dtype("<u4")
@@ -30,9 +28,6 @@ _PIECE_NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "off
 # A sequence's id is its partition's number followed by this many bits that count within the partition.
 _SEQUENCE_BITS = 33
 _BLOCKS_AT_ONCE = 64
-_WORDS_PER_CALL = 256
-# Stands between words that are tokenised in one call. Being white space, it is never part of a word.
-_WORD_BREAK = "\v"
 
 
 class Piece(NamedTuple):
@@ -66,18 +61,17 @@ def pack(
     The tokenizer must drop white space, as those with word-end marks do. Rows without an id are left
     out, a repeated row is packed again, other columns are ignored, and no rows give no pieces.
     """
-    tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
-    if not json.loads(tokenizer_json)["model"].get("end_of_word_suffix"):
-        raise ValueError(f"{tokenizer_path} doesn't tokenise each word by itself")
+    tokenizer = WordTokenizer(tokenizer_path)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenised(batches, tokenizer_json, end_id)
+        documents = _tokenised(batches, tokenizer, end_id)
         windows = SumOfSquares(capacity, top_up).windows(documents)
         numbered = enumerate(windows, TaskContext.get().partitionId() << _SEQUENCE_BITS)
         return map(_piece_rows, batched(numbered, 512))
 
     # The order makes a task that is run again after a failure arrive at the same sequences.
     ordered = keyed_texts(docs, id_column, text_column).sortWithinPartitions("doc_id", "text")
+    ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     return ordered.mapInArrow(pack_partition, ", ".join(f"{name} long" for name in _PIECE_NUMBERS) + ", ids binary")
 
 
@@ -157,21 +151,17 @@ class SumOfSquares:
             yield fullest
 
 
-def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[Piece]:
+def _tokenised(batches: Iterator[pa.RecordBatch], tokenizer: WordTokenizer, end_id: int) -> Iterator[Piece]:
     """Each document whole. The tokenizer sees only the distinct words of many blocks, about a tenth of all."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([AddedToken(_WORD_BREAK, normalized=False)])
     split = ((block["doc_id"].to_pylist(), *_coded_words(block["text"])) for block in text_blocks(batches))
     for blocks in batched(split, _BLOCKS_AT_ONCE):
         doc_ids, word_offsets, words = zip(*blocks)
         words = pa.chunked_array(words).unify_dictionaries().chunks
-        spellings = _word_ids(tokenizer, words[0].dictionary)
+        spellings = tokenizer.ids_of(words[0].dictionary)
         for block_ids, offsets, coded in zip(doc_ids, word_offsets, words):
             lists = spellings.take(coded.indices)
             cuts = np.asarray(lists.offsets)[offsets[1:-1]]
-            for doc_id, ids in zip(block_ids, np.split(np.asarray(lists.values), cuts)):
+            for doc_id, ids in zip(block_ids, np.split(np.asarray(lists.values, _ID), cuts)):
                 yield Piece(doc_id, 0, len(ids) + 1, np.append(ids, _ID.type(end_id)))
 
 
@@ -180,18 +170,6 @@ def _coded_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return words.offsets, words.strings.dictionary_encode()
 
 
-def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
-    groups = list_array(words, np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)))
-    lines = pc.binary_join(groups, pa.scalar(_WORD_BREAK.encode(), words.type)).to_pylist()
-    encoded = [np.empty(0, _ID)]
-    for line in lines:
-        text = line.decode(errors="replace") + _WORD_BREAK
-        encoded.append(np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID))
-    ids = np.concatenate(encoded)
-    breaks = ids == tokenizer.token_to_id(_WORD_BREAK)
-    return list_array(ids[~breaks], np.append(0, np.flatnonzero(breaks) - np.arange(len(words))))
-
-
 def _piece_rows(windows: Iterable[tuple[int, list[Piece]]]) -> pa.RecordBatch:
     rows = []
     for sequence_id, window in windows:

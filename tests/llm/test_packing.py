@@ -1,13 +1,16 @@
 """Sum-of-squares packing: the rule itself, and that every id arrives exactly once."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from hearthbook.llm.packing import Piece, SumOfSquares, pack, sequences
 from hearthbook.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from hearthbook.llm.word_ids import WordTokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -16,6 +19,14 @@ def fills(packer, sizes):
     return [[len(piece.ids) for piece in window] for window in packer.windows(pieces)]
 
 
+def test_words_get_the_ids_of_the_library():
+    draw, path = random.Random(0), tokenizer_file(WORD_TOKENIZER)
+    fragments = [*map(chr, range(0x21, 0x3C0)), *["'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"] * 40]
+    words = [*fragments, *("".join(draw.choices(fragments, k=draw.randint(2, 5))) for _ in range(20_000)), "ab" * 500]
+    expected = Tokenizer.from_file(str(path)).encode_batch(words, add_special_tokens=False)
+    assert WordTokenizer(path).ids_of(pa.array(words)).to_pylist() == [coded.ids for coded in expected]
+
+
 def test_the_chosen_level_minimises_the_sum_of_squares():
     draw, packer = np.random.default_rng(1), SumOfSquares(12)
 
