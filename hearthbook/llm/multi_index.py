@@ -65,9 +65,11 @@ def nearest_neighbours(
     index = index.with_sizes(*columns_of(entries.groupBy("cell").count().toArrow(), "cell", "count"))
     budget, recall = _audit(index, entries, _drawn(queries, audit_queries), count, target_recall)
 
-    shard_rows = min(block_rows, -(-row_count // rows.sparkSession.sparkContext.defaultParallelism))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shard_rows = min(block_rows, -(-row_count // cores))
     blocks = -(-query_count // _queries_per_block(index, shard_rows, block_rows))
-    probes = queries.repartition("vec_id").mapInArrow(
+    # Queries are small and their traversal is slow, so sizing these tasks by bytes would make too few.
+    probes = queries.repartition(max(cores, query_count // _ROWS_AT_ONCE), "vec_id").mapInArrow(
         partial(_probes, index=index, budget=budget, shard_rows=shard_rows),
         f"{queries.schema.toDDL()}, shard long, cells array<int>",
     )
