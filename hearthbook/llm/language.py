@@ -14,17 +14,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import bytes_of, chunks, list_array, offsets_of, owners_of, ranges, run_offsets
 from hearthbook.llm.frames import keyed_texts, text_function
 from hearthbook.llm.gru import PAD, BiGru, train
+from hearthbook.llm.model_files import load_arrays, save_arrays
 from hearthbook.llm.sampling import draw_sample
 from hearthbook.llm.words import LOWER_CASE
 
 UNDETERMINED = "und"
 
+_KIND = "languages"
 _WINDOW = 128
 _TRAINING_WINDOW = 48
 _TRAINING_LANES = 128
@@ -53,6 +55,12 @@ def fit_languages(
     return LanguageModel.learn(sample.texts, sample.labels, units, steps)
 
 
+def load_languages(spark: SparkSession, path: str) -> LanguageModel:
+    """The model of :func:`fit_languages` that was saved at ``path``."""
+    saved = load_arrays(spark, path, _KIND)
+    return LanguageModel(saved["languages"].tolist(), BiGru(*(saved[name] for name in BiGru._fields)))
+
+
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
     """A trained ``network`` and the ``languages`` that its labels stand for, in sorted order."""
@@ -78,6 +86,10 @@ class LanguageModel:
         train(network, next_batch, steps if len(languages) > 1 else 0, rate=0.04)
         return cls(languages.tolist(), network)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the languages and weights to the new folder ``path``."""
+        save_arrays(spark, path, _KIND, languages=np.array(self.languages, str), **self.network._asdict())
+
     def identify(self, text: Column | str) -> Column:
         """A struct of each whole text's likeliest language ``lang`` and its probability ``score``.
 

@@ -9,11 +9,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import distinct, hash_pairs
 from hearthbook.llm.frames import text_function, text_slices
+from hearthbook.llm.model_files import load_arrays, save_arrays
 
 
 class Indicators(NamedTuple):
@@ -68,6 +69,17 @@ class LinearModel:
     weights: np.ndarray
     bias: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights to the new folder ``path``."""
+        arrays = {"size": self.size, "features": self.features, "weights": self.weights, "bias": self.bias}
+        save_arrays(spark, path, self.extract.__name__, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, extract: Callable[[pa.Array], Indicators]) -> LinearModel:
+        """The model saved at ``path``, which must have been fitted on the features of ``extract``."""
+        saved = load_arrays(spark, path, extract.__name__)
+        return cls(extract, int(saved["size"]), saved["features"], saved["weights"], float(saved["bias"]))
+
     def score(self, text: Column | str) -> Column:
         """The logistic of each whole text's summed weights. A null or empty text is scored by the bias.
 
@@ -78,7 +90,7 @@ class LinearModel:
         shared = SparkContext.getOrCreate().broadcast((self.features, self.weights))
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            dense, logits = np.zeros(size, np.float32), np.full(len(texts), bias)
+            dense, logits = np.zeros(size, np.float32), np.full(len(texts), bias, np.float64)
             np.put(dense, *shared.value)
             for block in text_slices(texts):
                 rows, features = extract(texts[block])

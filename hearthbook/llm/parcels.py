@@ -136,6 +136,12 @@ def store(parcels: DataFrame) -> DataFrame:
         return settle(parcels)
 
 
+def write_parcels(parcels: DataFrame, path: str) -> None:
+    """Write ``parcels`` to the new folder ``path``, where they outlast the session."""
+    with session_settings(parcels.sparkSession, _STORAGE_SETTINGS):
+        parcels.write.parquet(path)
+
+
 def of_kind(parcels: DataFrame, kind: str) -> DataFrame:
     """The parcels of one kind."""
     return parcels.where(F.col("kind") == kind)

@@ -13,7 +13,7 @@ shards and then the parent's in the word shards. Only grand totals are ever coll
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import batched, count
 from typing import NamedTuple
@@ -22,11 +22,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.llm.arrays import chunks, columns_of, distinct, hash_pairs, owners_of, run_offsets
 from hearthbook.llm.frames import BLOCK_BYTES, keyed_texts, text_blocks
+from hearthbook.llm.model_files import load_arrays, save_arrays
 from hearthbook.llm.parcels import (
     PARCELS,
     Delivery,
@@ -40,12 +41,14 @@ from hearthbook.llm.parcels import (
     sum_by_key,
     unpack,
     values_at,
+    write_parcels,
 )
 from hearthbook.llm.seating import Restaurants
 from hearthbook.llm.words import LOWER_CASE, Words
 from hearthbook.operators.joins import stack
 from hearthbook.sources.storage import Scratch
 
+_KIND = "pitman_yor"
 _END = 0
 _TOKENS_AT_ONCE = 1 << 15
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -110,6 +113,15 @@ def fit_pitman_yor(
     return PitmanYorModel(sampler, totals, shards, shard_bytes, words, pairs)
 
 
+def load_pitman_yor(spark: SparkSession, path: str) -> PitmanYorModel:
+    """The model of :func:`fit_pitman_yor` that was saved at ``path``. Its tables are read where they lie."""
+    saved = {name: values.tolist() for name, values in load_arrays(spark, f"{path}/settings", _KIND).items()}
+    sampler = Sampler(Restaurants(*saved["contexts"]), Restaurants(*saved["parent"]), *saved["schedule"])
+    totals = Totals(saved["tokens"], saved["vocabulary"], list(map(tuple, saved["parents"])))
+    words, pairs = (spark.read.schema(PARCELS).parquet(f"{path}/{table}") for table in ("words", "pairs"))
+    return PitmanYorModel(sampler, totals, saved["shards"], saved["shard_bytes"], words, pairs)
+
+
 @dataclass(frozen=True, eq=False)
 class PitmanYorModel:
     """A fitted model. ``words`` and ``pairs`` are tables of parcels with the counts and sampled seatings."""
@@ -121,6 +133,15 @@ class PitmanYorModel:
     words: DataFrame
     pairs: DataFrame
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model under ``path``. The settings come last, so one that was cut short can't be loaded."""
+        write_parcels(self.words, f"{path}/words")
+        write_parcels(self.pairs, f"{path}/pairs")
+        contexts, parent, *schedule = astuple(self.sampler)
+        sampler = {"contexts": contexts, "parent": parent, "schedule": schedule}
+        layout = {"shards": self.shards, "shard_bytes": self.shard_bytes}
+        save_arrays(spark, f"{path}/settings", _KIND, **sampler, **layout, **self.totals._asdict())
+
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of each whole text.
 

@@ -12,7 +12,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.llm.frames import keyed_texts
 from hearthbook.llm.linear import Indicators, LinearModel, binary_labels, feature_lists, gram_indicators
@@ -59,6 +59,11 @@ def fit_quality(
     return LinearModel(word_and_shape_grams, _FEATURES, features, logits, _LOGIT_PER_MARGIN * bias)
 
 
+def load_quality(spark: SparkSession, path: str) -> LinearModel:
+    """The model of :func:`fit_quality` that was saved at ``path``."""
+    return LinearModel.load(spark, path, word_and_shape_grams)
+
+
 def word_and_shape_grams(texts: pa.Array) -> Indicators:
     """A shape is the classes of a word's first and last two bytes, and whether it repeats the word before."""
     words = Words(texts)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthbook.llm.frames import keyed_texts
 from hearthbook.llm.linear import Indicators, LinearModel, binary_labels, feature_lists, gram_indicators, logistic
@@ -84,6 +84,11 @@ def fit_toxicity(
     return LinearModel(word_and_skip_grams, _FEATURES, features, weights, bias)
 
 
+def load_toxicity(spark: SparkSession, path: str) -> LinearModel:
+    """The model of :func:`fit_toxicity` that was saved at ``path``."""
+    return LinearModel.load(spark, path, word_and_skip_grams)
+
+
 def word_and_skip_grams(texts: pa.Array) -> Indicators:
     """Words are lower-cased and end at white space or ASCII punctuation."""
     words = Words(texts, WITHOUT_PUNCTUATION)
