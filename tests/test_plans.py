@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthbook.maintenance.load import check_extract, database_build
 from hearthbook.operators.joins import key_ranges, lookup
 from hearthbook.operators.similarity import near_duplicates
-from hearthbook.plans.audits import zero_payment_audit
+from hearthbook.plans.audits import foreign_key_audit, zero_payment_audit
 from hearthbook.plans.claims import largest_claims_by_state, limit_erosion
 from hearthbook.plans.computed import house_claim_count, register_lookups
 from hearthbook.plans.policies import policyholder_profile
@@ -122,3 +122,8 @@ def test_a_built_database_is_read_without_removing_copies_again(spark, plan_of,
     assert plan_of(paid_by_coverage(spark, awkward_book)).count("Exchange") == 2
     assert plan_of(paid_by_coverage(spark, tmp_path)).count("Exchange") == 1
     assert_matches_sql(policyholder_profile(spark, tmp_path), POLICYHOLDER_PROFILE, tmp_path)
+
+
+def test_the_link_audit_is_one_shuffle_and_reads_payments_once(spark, small_book, plan_of):
+    plan = plan_of(foreign_key_audit(spark, small_book))
+    assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("/payment.parquet") == 1
