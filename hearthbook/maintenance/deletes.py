@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.money import or_zero
+from hearthbook.maintenance.statements import delete
 from hearthbook.operators.constraints import accept_whole_batches, stored_keys
 from hearthbook.operators.feed import entries_for
 from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
-from hearthbook.schema import CASE, CLAIM, CUSTOMER, HOUSE, Table, children_of
+from hearthbook.schema import ADDRESS, CASE, CLAIM, CUSTOMER, HOUSE, Table, children_of
 from hearthbook.sources.book import Book, Source
 from hearthbook.sources.storage import job_folder, materialise
 
@@ -83,3 +84,18 @@ def restricted_delete(spark: SparkSession, source: Source, output: str | None =
     deleted = verdicts.where(F.col("outcome") == "deleted")
     folder.write_all({table.name: without_rows(book[table.name], table, deleted) for table in DELETABLE})
     return verdicts.drop("blocked_by")
+
+
+def unused_address_purge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Delete the addresses that no house or customer has, which are personal data kept for no purpose.
+
+    An address that an entry of the feed names stays too, as that entry may yet be booked. Writes the
+    new ``address`` table, and returns ``purged_addresses``: the ids that went, without their details.
+    """
+    book = Book(spark, source)
+    folder = job_folder(spark, output, "unused_address_purge", source)
+    users = [child.name for child in children_of(ADDRESS)] + (["entry_feed"] if "entry_feed" in book else [])
+    used = stack(book[name].select(ADDRESS.id_column) for name in users).distinct()
+    purged = folder.write("purged_addresses", stored_keys(book, ADDRESS).join(used, ADDRESS.id_column, "left_anti"))
+    folder.write(ADDRESS.name, delete(book, ADDRESS, purged))
+    return purged

@@ -1,4 +1,4 @@
-"""The verdicts on deletes in DuckDB SQL, which the tests compare the job with."""
+"""The verdicts on deletes in DuckDB SQL, which the tests compare the jobs with."""
 
 from hearthbook.plans.measures_sql import CLAIMS, PAYMENTS, POSSESSIONS, SECURITY_SYSTEMS
 
@@ -40,3 +40,10 @@ SELECT * EXCLUDE (found),
             ELSE 'deleted' END AS outcome
 FROM counted
 """
+
+UNUSED_ADDRESS_PURGE = """
+SELECT address_id FROM address
+EXCEPT SELECT address_id FROM house_info
+EXCEPT SELECT address_id FROM customer_info
+EXCEPT SELECT address_id FROM entry_feed
+"""

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from hearthbook.maintenance.deletes import unused_address_purge
 from hearthbook.maintenance.inserts import address_insert, case_enrolment
 from hearthbook.maintenance.updates import case_endorsement, house_reassessment
 from hearthbook.plans import violations
@@ -178,3 +179,17 @@ def test_the_checks_name_null_repeated_and_stored_keys_and_unfit_values(spark, b
     ]
     unfit = violations.unfit_values(spark, book).select("entry_id", "field_name", "rule")
     assert rows_of(unfit) == [(5, "city", "too_long"), (9, "end_date", "domain")]
+
+
+def test_the_purge_takes_only_addresses_that_nothing_names(spark, tmp_path_factory):
+    source = write_book(
+        tmp_path_factory.mktemp("addresses"),
+        address=[{"address_id": address_id} for address_id in range(1, 6)],
+        house_info=[{"house_id": 1, "address_id": 1}, {"house_id": 2}, {"house_id": 3, "address_id": 9}],
+        customer_info=[{"customer_id": 1, "address_id": 2}],
+        entry_feed=[entry(1, 1, "house_info", "insert", address_id=3)],
+    )
+    output = tmp_path_factory.mktemp("purge")
+    assert sorted(unused_address_purge(spark, source, output).collect()) == [(4,), (5,)]
+    assert sorted(row.address_id for row in spark.read.parquet(f"{output}/address.parquet").collect()) == [1, 2, 3]
+    assert unused_address_purge(spark, [str(output), source]).isEmpty()
