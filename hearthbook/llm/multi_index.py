@@ -92,7 +92,7 @@ class MultiIndex:
     @classmethod
     def fit(cls, sample: np.ndarray, centroids: int) -> MultiIndex:
         """Run k-means on each half of ``sample``."""
-        return cls(*(_k_means(half, min(centroids, len(sample))) for half in np.array_split(sample, 2, axis=1)))
+        return cls(*(_k_means(half, centroids) for half in np.array_split(sample, 2, axis=1)))
 
     @property
     def width(self) -> int:
@@ -199,11 +199,11 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, count: int, passes: int = 12) -> np.ndarray:
-    """Lloyd's algorithm from the first points, which are in random order."""
-    centroids = points[:count].copy()
+    """Lloyd's algorithm from the first distinct points, which are in random order; copies would leave cells empty."""
+    centroids = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:count]]
     for _ in range(passes):
         members = _nearest(points, centroids)
-        sums, sizes = np.zeros_like(centroids), np.bincount(members, minlength=count)
+        sums, sizes = np.zeros_like(centroids), np.bincount(members, minlength=len(centroids))
         np.add.at(sums, members, points)
         centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centroids

@@ -25,6 +25,13 @@ def test_cells_are_visited_by_rising_summed_distance():
     assert list(index.traverse(query)) == list(zip(order, np.cumsum(index.sizes[order]) - index.sizes[order]))
 
 
+def test_copies_of_one_vector_take_only_one_centroid():
+    points = np.random.default_rng(6).standard_normal((600, 8))
+    points[::3] = 20
+    index = MultiIndex.fit(points, 12)
+    assert [len(np.unique(half, axis=0)) for half in (index.first, index.second)] == [12, 12]
+
+
 def test_recall_scores_and_ties_when_a_third_of_the_rows_are_one_vector(spark):
     draw = np.random.default_rng(2)
     points = (draw.standard_normal((1800, 24)) * draw.uniform(0.5, 2, (1800, 1))).astype(np.float32)
