@@ -29,8 +29,13 @@ LANGUAGE_CONFIDENCE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that aren't clearly in any of the corpus's languages."""
+    """Drop documents without letters, in a foreign script, or not clearly in one of the corpus's languages.
+
+    If no document names its language, there is nothing to judge by, and all with a letter stay.
+    """
     model = fit_languages(docs.where(~in_fold(2, 4)))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(model.identify("text")["score"] >= LANGUAGE_CONFIDENCE)
 
 

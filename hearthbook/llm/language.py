@@ -1,9 +1,10 @@
 """Language identification by a bidirectional gated recurrent network over bytes.
 
 A text, with A to Z lower-cased and white space as spaces, is cut into consecutive windows that the
-network reads in both directions. Every byte gets a probability for each language, and the
-document's probabilities are their means over all of its bytes. Only the text is read, so other
-columns, repeated rows and empty tables pass as they are.
+network reads in both directions. Every byte gets a probability for each language, and one for being
+in a script that none of them uses. A document's probabilities are their means over all of its bytes,
+each weighted by how decisive it is, so that numbers and addresses don't dilute a short text. Only
+the text is read, so other columns, repeated rows and empty tables pass as they are.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _KIND = "languages"
 _WINDOW = 128
 _TRAINING_WINDOW = 48
 _TRAINING_LANES = 128
+_FOREIGN_LANES = 16
+# A script with about this share of the training bytes, or less, counts as foreign.
+_STRAY_SHARE = 1e-5
 # Few enough windows at once for one step's arrays to stay in the processor's cache.
 _LANES = 512
 _BLOCK_BYTES = 1 << 22
@@ -63,27 +67,30 @@ def load_languages(spark: SparkSession, path: str) -> LanguageModel:
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A trained ``network`` and the ``languages`` that its labels stand for, in sorted order."""
+    """A trained ``network`` and the ``languages`` that its labels stand for, sorted; a last label is for others."""
 
     languages: list[str]
     network: BiGru
 
     @classmethod
     def learn(cls, texts: pa.Array, names: list[str], units: int, steps: int) -> LanguageModel:
-        """Train on random windows of ``texts``, drawing every language equally often."""
+        """Train on random windows of ``texts``, drawing every language equally often, and on foreign scripts."""
         languages, labels, counts = np.unique(np.array(names, str), return_inverse=True, return_counts=True)
         by_language, firsts = np.argsort(labels, kind="stable"), offsets_of(counts)
         data, offsets = _symbols(texts)
-        random = np.random.default_rng(0)
+        random, usage = np.random.default_rng(0), np.histogram(data, 256, (0, 256))[0] / len(data)
 
         def next_batch() -> tuple[np.ndarray, np.ndarray]:
             wanted = random.integers(len(languages), size=_TRAINING_LANES)
             drawn = by_language[firsts[wanted] + random.integers(counts[wanted])]
             starts = random.integers(offsets[drawn], offsets[drawn + 1])
-            return _windows(data, starts, offsets[drawn + 1], _TRAINING_WINDOW), wanted
+            windows = _windows(data, starts, offsets[drawn + 1], _TRAINING_WINDOW), _foreign_windows(usage, random)
+            return np.hstack(windows), np.append(wanted, np.full(_FOREIGN_LANES, len(languages)))
 
-        network = BiGru.random(len(languages), units, random)
-        train(network, next_batch, steps if len(languages) > 1 else 0, rate=0.04)
+        network = BiGru.random(len(languages) + 1, units, random)
+        # Bytes that training never shows are thus evidence of nothing.
+        network.embedding[usage == 0] = 0
+        train(network, next_batch, steps if len(languages) else 0, rate=0.04)
         return cls(languages.tolist(), network)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -94,31 +101,36 @@ class LanguageModel:
         """A struct of each whole text's likeliest language ``lang`` and its probability ``score``.
 
         Ties go to the first language in order. A text that is null or has no letter is ``und`` with
-        score 0, as is every text if no language was learned.
+        score 0, as is every text if no language was learned. One in a foreign script scores near 0.
         """
         return text_function(self._verdicts, "lang string, score double", _BLOCK_BYTES)(F.make_valid_utf8(text))
 
     def spans(self, text: Column | str) -> Column:
         """Each text's runs of bytes with one likeliest language, as ``start``, ``end`` and ``lang``.
 
-        A null or empty text has none, and neither has any text if no language was learned.
+        A run in a foreign script is ``und``. A null or empty text has no runs, and neither has any
+        text if no language was learned.
         """
         schema = "array<struct<start long, end long, lang string>>"
         return text_function(self._runs, schema, _BLOCK_BYTES)(F.make_valid_utf8(text))
 
     def _verdicts(self, texts: pa.Array) -> pa.StructArray:
         lettered = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        pooled = np.zeros((len(texts), 1 + len(self.languages)))
-        pooled[lettered, 1:] = self._pooled(texts)[lettered]
-        names = pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, pooled.max(axis=1).clip(max=1)], ["lang", "score"])
+        pooled = self._pooled(texts) * lettered[:, None]
+        pooled[:, -1] = 0
+        labels = np.where(lettered, pooled.argmax(axis=1), len(self.languages))
+        return pa.StructArray.from_arrays([self._names(labels), pooled.max(axis=1)], ["lang", "score"])
 
     def _pooled(self, texts: pa.Array) -> np.ndarray:
-        data, offsets = _symbols(texts)
-        sums = np.zeros((len(texts), len(self.languages)))
-        for owners, real, per_byte in self._read(data, offsets):
-            np.add.at(sums, owners, np.einsum("slw,sw->wl", per_byte, real.astype(np.float32)))
-        return sums / np.maximum(np.diff(offsets), 1)[:, None]
+        sums = np.zeros((len(texts), len(self.languages) + 1))
+        undecided = 1 / sums.shape[1]
+        for owners, real, per_byte in self._read(*_symbols(texts)):
+            weights = (np.einsum("slw,slw->sw", per_byte, per_byte) - undecided).clip(min=0) * real
+            np.add.at(sums, owners, np.einsum("slw,sw->wl", per_byte, weights))
+        return sums / sums.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+
+    def _names(self, labels: np.ndarray) -> pa.Array:
+        return pa.array([*self.languages, UNDETERMINED]).take(labels)
 
     def _runs(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = _symbols(texts)
@@ -126,8 +138,7 @@ class LanguageModel:
         labels = np.concatenate([np.empty(0, np.int64), *parts])
         edges = np.union1d(run_offsets(labels), offsets[offsets < len(labels)])
         owners = np.searchsorted(offsets, edges[:-1], "right") - 1
-        names = pa.array(self.languages, pa.string()).take(labels[edges[:-1]])
-        runs = [edges[:-1] - offsets[owners], edges[1:] - offsets[owners], names]
+        runs = [edges[:-1] - offsets[owners], edges[1:] - offsets[owners], self._names(labels[edges[:-1]])]
         counts = np.bincount(owners, minlength=len(texts))
         return list_array(pa.StructArray.from_arrays(runs, ["start", "end", "lang"]), offsets_of(counts))
 
@@ -151,3 +162,15 @@ def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int)
     windows = np.lib.stride_tricks.sliding_window_view(data, size)[starts].T.copy()
     windows[np.arange(size)[:, None] >= ends - starts] = PAD
     return windows
+
+
+def _foreign_windows(usage: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Windows of random words, each with one UTF-8 lead byte, drawn from those of little ``usage``."""
+    lead_bytes = np.arange(0xC2, 0xF5)
+    odds = 1 / (_STRAY_SHARE + usage[lead_bytes])
+    leads = random.choice(lead_bytes, _FOREIGN_LANES, p=odds / odds.sum())
+    widths = 2 + (leads >= 0xE0) + (leads >= 0xF0)
+    word_sizes = widths * random.integers(2, 16, _FOREIGN_LANES)
+    places = (np.arange(_TRAINING_WINDOW)[:, None] + random.integers(word_sizes)) % (word_sizes + 1)
+    letters = np.where(places % widths == 0, leads, random.integers(0x80, 0xC0, places.shape))
+    return np.where(places == word_sizes, ord(" "), letters).astype(np.uint8)

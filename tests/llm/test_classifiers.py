@@ -1,12 +1,13 @@
 """The quality, toxicity and language models: their optimisers, their sample, and odd rows."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.llm.frames import keyed_texts
 from hearthbook.llm.gru import PAD, BiGru
-from hearthbook.llm.language import fit_languages
+from hearthbook.llm.language import LanguageModel, fit_languages
 from hearthbook.llm.quality import dual_coordinate_descent, fit_quality, log_count_ratios
 from hearthbook.llm.sampling import draw_sample
 from hearthbook.llm.toxicity import Ftrl, fit_toxicity
@@ -111,6 +112,20 @@ def test_languages_are_pooled_over_whole_texts(spark):
     assert nothing == [] and np.mean(np.array(labels) == ["aa"] * len(head) + ["bb"] * len(tail.encode())) > 0.9
 
 
+def test_a_foreign_script_scores_low_and_numbers_do_not_dilute_a_short_text(spark):
+    syllables = {"aa": ("th", "er", "ing", "st"), "bb": OTHER_SYLLABLES, "cc": ("ος", "και", "το", "μα")}
+    names = list(syllables) * 10
+    texts = [f"{prose(seed, 40, syllables[name])} {7 ** (30 + seed)}" for seed, name in enumerate(names)]
+    model = LanguageModel.learn(pa.array(texts), names, units=12, steps=100)
+    known = [f"{prose(50, 3, OTHER_SYLLABLES)} {3**120}", prose(51, 20, syllables["cc"])]
+    foreign = [prose(52, 30, ("ст", "но", "ва", "ли")), prose(53, 30, "中文语言的是")]
+    verdicts = applied(spark, model.identify("text"), known + foreign)
+    assert [verdict.lang for verdict in verdicts[:2]] == ["bb", "cc"] and verdicts[0].score > 0.5
+    assert all(verdict.lang in syllables and verdict.score < 0.1 for verdict in verdicts[2:])
+    (spans,) = applied(spark, model.spans("text"), [f"{known[1]} {foreign[1]}"])
+    assert (spans[0].lang, spans[-1].lang) == ("cc", "und")
+
+
 def test_with_nothing_to_learn_from(spark):
     docs = documents(spark, []).withColumns({"lang": F.lit("aa"), "quality": F.lit(1), "toxic": F.lit(1)})
     columns = fit_quality(docs, docs).score("text"), fit_toxicity(docs, docs).score("text")

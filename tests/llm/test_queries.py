@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from hearthbook.llm import queries, queries_sql
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
 
@@ -75,6 +75,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_book, tmp_path):
     words = source["text"].split()
     own = " ".join(words[::-1])
     planted = {1000: source["text"], 1001: f"{own} {' '.join(words[10:90])}", **dict(enumerate(ODD_TEXTS[:3], 1002))}
+    planted[1005] = prose(1, 80, ("ст", "но", "ва", "ли"))
     rows = [*docs.to_pylist(), *({"doc_id": doc_id, "text": text} for doc_id, text in planted.items())]
     corpus = pa.Table.from_pylist([*rows, rows[-1]], docs.schema)
     for clashing in ("n_removed", "document", "score"):
@@ -112,6 +113,12 @@ def test_each_stage_by_itself_on_odd_rows(spark, small_book):
     assert (1 in kept["quality"]) == (2 in kept["quality"])
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, small_book):
+    docs = documents(spark, enumerate(ODD_TEXTS)).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_book)
+    assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 5]
+
+
 def test_digests_of_a_corpus_with_one_empty_text(spark, small_book, tmp_path):
     docs = pa.Table.from_pylist([{"doc_id": 7, "text": "", "lang": "en"}], table(small_book, "documents").schema)
     pq.write_table(docs, tmp_path / "documents.parquet")
