@@ -3,6 +3,8 @@
 Windows of bytes are run side by side as lanes. Arrays are laid out as (step, direction, unit,
 lane), where the second direction reads the window backwards. There are no bias terms, since the
 byte embeddings can supply them; padding, whose embedding is zero, thus leaves a zero state at zero.
+Gates and candidates are squashed by ``x / sqrt(1 + x * x)``, which has the shape of tanh at a fraction
+of its cost.
 """
 
 from __future__ import annotations
@@ -42,11 +44,11 @@ class BiGru(NamedTuple):
             driven, recalled = self.inputs @ embedded.mT, self.recurrent @ state
             gates, candidate = driven[:, : 2 * units], driven[:, 2 * units :]
             gates += recalled[:, : 2 * units]
-            np.tanh(gates, out=gates)
+            _squash(gates)
             gates += 1
             gates *= 0.5
             candidate += gates[:, units:] * recalled[:, 2 * units :]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate)
             following = candidate - state
             following *= gates[:, :units]
             following += state
@@ -72,8 +74,8 @@ class BiGru(NamedTuple):
             embedded, state, gates, recalled, candidate, following = values
             update, reset = gates[:, :units], gates[:, units:]
             by_state = by_state + self.outputs.mT @ error
-            by_candidate = by_state * update * (1 - candidate * candidate)
-            by_gates = np.hstack([by_state * (candidate - state), by_candidate * recalled]) * (2 * gates * (1 - gates))
+            by_candidate = by_state * update * _slope(candidate)
+            by_gates = np.hstack([by_state * (candidate - state), by_candidate * recalled]) * _slope(2 * gates - 1) / 2
             by_driven, by_recalled = np.hstack([by_gates, by_candidate]), np.hstack([by_gates, by_candidate * reset])
             total.outputs[:] += error @ following.mT
             total.inputs[:] += by_driven @ embedded
@@ -97,5 +99,17 @@ def train(network: BiGru, next_batch: Callable[[], tuple[np.ndarray, np.ndarray]
             weights -= stride * mean / (np.sqrt(square) + 1e-8)
 
 
+def _squash(values: np.ndarray) -> None:
+    scale = np.square(values)
+    scale += 1
+    values /= np.sqrt(scale, out=scale)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """The derivative of :func:`_squash`, from its result."""
+    room = np.abs(1 - squashed * squashed)
+    return room * np.sqrt(room)
+
+
 def _both_ways(steps: np.ndarray) -> np.ndarray:
     return np.stack([steps, steps[::-1]], axis=1)
