@@ -3,8 +3,8 @@
 A term runs from ``start_date`` to ``end_date``, both included. One with a null key, a null date
 or an end before its start holds no day. Joining terms to claims on the house would pair every
 case of a block of flats with every claim on it. These operators reduce both sides to distinct
-dates first and sweep along them, so the work for one key is bounded by the calendar and not by
-its number of rows.
+dates and terms first and sweep along them, so the work for one key is bounded by its distinct pairs
+of start and end, at worst the square of the calendar, and not by its number of rows.
 """
 
 from __future__ import annotations
