@@ -9,6 +9,7 @@ from hearthbook.functions.money import or_zero
 from hearthbook.maintenance.statements import delete
 from hearthbook.operators.constraints import accept_whole_batches, stored_keys
 from hearthbook.operators.feed import entries_for
+from hearthbook.operators.id_sets import IdSet
 from hearthbook.operators.joins import lookup, mark_matches, narrowed, stack
 from hearthbook.schema import ADDRESS, CASE, CLAIM, CUSTOMER, HOUSE, Table, children_of
 from hearthbook.sources.book import Book, Source
@@ -50,7 +51,7 @@ def dependants(book: Book, wanted: DataFrame) -> DataFrame:
 
 def without_rows(stored: DataFrame, table: Table, deleted: DataFrame) -> DataFrame:
     """``stored`` less the rows that ``deleted`` names by ``target_table`` and ``row_id``."""
-    return lookup(stored, _ids_in(deleted, table).distinct(), table.id_column, "left_anti")
+    return IdSet.of(_ids_in(deleted, table), table.id_column).outside(stored, table.id_column)
 
 
 def restricted_delete(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

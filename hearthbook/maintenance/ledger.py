@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from hearthbook.maintenance.deletes import DELETABLE
 from hearthbook.operators.constraints import stored_keys
+from hearthbook.operators.id_sets import IdSet
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.rules import CLAIM_LIMIT, is_high_crime
 from hearthbook.schema import ADDRESS, CASE, CLAIM, CODE_LIST, COMMUNITY, EMBEDDED, EXTRACTS, HOUSE, Table, children_of
 from hearthbook.sources.book import Book
+from hearthbook.sources.storage import side_by_side
 
 
 def tests(table: Table, change_kind: str) -> list[Column]:
@@ -65,22 +67,35 @@ def effects(table: Table, change_kind: str) -> list[Column]:
 
 
 def opening_balances(book: Book, wanted: DataFrame) -> DataFrame:
-    """The value, as ``delta``, that the stored tables give each of the ``wanted`` tallies."""
-    tables = [table for table in (*EXTRACTS, *EMBEDDED) if table is not CODE_LIST]
+    """The value, as ``delta``, that the stored tables give each of the ``wanted`` tallies.
+
+    The tables are narrowed to the ids that those tallies name before their rows are counted.
+    """
     # Only claims both repeat and can be deleted, so only their copies would upset a count.
     claims = book.claims("house_id", "customer_id")
-    counted = [
-        *(stored_keys(book, table).select(tally("rows", table)) for table in tables),
-        *(
-            (claims if child is CLAIM else book[child.name]).select(tally("children", parent))
-            for parent in DELETABLE
-            for child in children_of(parent)
-        ),
-        claims.select(tally("claims", HOUSE)),
-        book[COMMUNITY.name].where(is_high_crime()).select(tally("barred", COMMUNITY)),
+
+    def counted(kind: str, table: Table) -> DataFrame:
+        if not table.parents:
+            # Zip codes, channels and coverages are short lists.
+            return stored_keys(book, table).select(tally(kind, table))
+        named = wanted.where(F.col("tally").startswith(f"{kind}/{table.name}/"))
+        ids = IdSet.of(named.selectExpr("try_cast(split_part(tally, '/', 3) AS bigint) id"), "id")
+        if kind == "rows":
+            rows = stored_keys(Book(book.spark, {table.name: ids.inside(book[table.name], table.id_column)}), table)
+        else:
+            children = [CLAIM] if kind == "claims" else children_of(table)
+            links = ((claims if child is CLAIM else book[child.name]).select(table.id_column) for child in children)
+            rows = ids.inside(stack(links), table.id_column)
+        return rows.select(tally(kind, table))
+
+    families = [
+        *(("rows", table) for table in (*EXTRACTS, *EMBEDDED) if table is not CODE_LIST),
+        *(("children", parent) for parent in DELETABLE),
+        ("claims", HOUSE),
     ]
-    relevant = lookup(stack(counted), wanted, "tally", "inner")
-    return relevant.groupBy("tally").agg(F.count("*").alias("delta"))
+    barred = book[COMMUNITY.name].where(is_high_crime()).select(tally("barred", COMMUNITY))
+    rows = stack([*side_by_side(book.spark, lambda family: counted(*family), families), barred])
+    return rows.groupBy("tally").agg(F.count("*").alias("delta")).join(wanted, "tally")
 
 
 def tally(kind: str, table: Table) -> Column:

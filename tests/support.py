@@ -135,6 +135,22 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return in_order(tuple(row) for row in result.collect())
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute ``result``, and count the rows that the shuffles of its plan wrote."""
+
+    def below(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(step.children().apply(child)) for child in range(step.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows that may hold nulls, by their exact values first and their doubles last."""
 

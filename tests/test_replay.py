@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
-from hearthbook.maintenance import replay
+from hearthbook.maintenance import ledger, replay
 from hearthbook.maintenance.replay import FAULTS, TARGETS, entry_feed_replay
+from hearthbook.schema import ENTRY_FEED, PAYMENT
+from hearthbook.session import session_settings
+from hearthbook.sources.book import Book
 from hearthbook.sources.storage import materialise
 from tests.sequential_replay import SequentialReplay
-from tests.support import assert_same_rows, entry, rows_of, stored, write_book
+from tests.support import assert_same_rows, entry, frame, rows_of, shuffled_rows, stored, write_book
 
 
 def test_verdicts_and_tables_equal_those_of_a_sequential_run(spark, awkward_book, tmp_path):
@@ -87,3 +90,22 @@ def test_batches_over_several_tables_fall_whole_and_later_passes_write_only_them
     assert outcomes == expected | dict.fromkeys([10, 11, 20, 30, 40, 50, 52, 70], "rolled_back")
     judged = [rows.count() for rows in written if "revised" in rows.columns]
     assert len(judged) >= 5 and judged[0] == len(outcomes) and max(judged[2:]) < len(chain)
+
+
+def test_opening_balances_shuffle_only_the_rows_that_are_asked_about(spark, empty_book):
+    book = Book(spark, [{"payment": spark.range(50_000).toDF("payment_id")}, empty_book])
+    wanted = spark.range(0, 60_000, 20).selectExpr("concat('rows/payment/', id) tally")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        balances = ledger.opening_balances(book, wanted)
+        assert shuffled_rows(balances) < 10_000
+    assert_same_rows(rows_of(balances), [(f"rows/payment/{number}", 1) for number in range(0, 50_000, 20)])
+
+
+def test_only_repeated_and_updated_rows_of_a_table_are_shuffled_whole(spark):
+    payments = spark.range(20_000).union(spark.range(10)).toDF("payment_id")
+    update = entry(1, 1, "payment", "update", {"amount_paid": "5"}, payment_id=7)
+    applied = frame(spark, [update], **ENTRY_FEED.columns).selectExpr("*", "batch_id turn")
+    final = replay._final_table(PAYMENT, applied, Book(spark, {"payment": payments}))
+    assert shuffled_rows(final) < 100
+    amounts = [(row.payment_id, row.amount_paid) for row in final.collect()]
+    assert sorted(amounts) == [(number, 5 if number == 7 else None) for number in range(20_000)]
