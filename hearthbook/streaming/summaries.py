@@ -1,12 +1,14 @@
 """A bounded summary per key, kept in Spark's state store.
 
 Houses are touched in no order, so finding them in a table of files means reading all of it. The
-state store finds each by its key, and an increment costs what it holds.
+state store finds them by key, but every entry that it hands to Python costs a call. Keys are
+therefore hashed into buckets, and the keys of a bucket are stored and reduced together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,12 +20,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # parts first must not change the outcome.
 Reducer = Callable[[np.ndarray], np.ndarray]
 
+# A hundred million summary rows make buckets of under a megabyte.
+BUCKETS = 4096
 
-def running_summaries(rows: DataFrame, reduce: Reducer) -> DataFrame:
+
+def running_summaries(rows: DataFrame, reduce: Reducer, buckets: int = BUCKETS) -> DataFrame:
     """For each key in an increment, its ``summary``: what ``reduce`` leaves of all its rows so far.
 
     ``rows`` is a stream of bigint columns without nulls. Every Arrow batch is reduced before the
-    shuffle, so a key with a third of the rows sends only its summaries.
+    shuffle, so a key with a third of the rows sends only its summaries. An increment reads and
+    writes only the ``buckets`` that it touches; their number can't change once a stream has begun.
     """
     key, *fields = names = rows.columns
     lists = ", ".join(f"{field} array<bigint>" for field in fields)
@@ -32,17 +38,25 @@ def running_summaries(rows: DataFrame, reduce: Reducer) -> DataFrame:
         return (pd.DataFrame(reduce(batch.to_numpy()), columns=names) for batch in batches)
 
     def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        summary = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, len(names))
+        summary = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(names))
+        touched = np.empty(0, np.int64)
         for batch in batches:
-            summary = reduce(np.vstack([summary, batch.to_numpy()]))
-        state.update((summary.ravel().tolist(),))
-        yield pd.DataFrame([(summary[0, 0], *summary.T[1:].tolist())], columns=names)
+            arrived = batch.to_numpy()[:, : len(names)]
+            summary, touched = reduce(np.vstack([summary, arrived])), np.union1d(touched, arrived[:, 0])
+        state.update((summary.tobytes(),))
+        changed = summary[np.isin(summary[:, 0], touched)]
+        changed = changed[np.argsort(changed[:, 0], kind="stable")]
+        keys, firsts = np.unique(changed[:, 0], return_index=True)
+        spans = list(pairwise([*firsts.tolist(), len(changed)]))
+        values = ([column[first:end] for first, end in spans] for column in changed.T[1:].tolist())
+        yield pd.DataFrame(dict(zip(names, [keys, *values])))
 
     updated = (
         rows.mapInPandas(reduce_batches, rows.schema)
-        .groupBy(key)
+        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+        .groupBy("_bucket")
         .applyInPandasWithState(
-            update, f"{key} bigint, {lists}", "summary array<bigint>", "append", GroupStateTimeout.NoTimeout
+            update, f"{key} bigint, {lists}", "summary binary", "append", GroupStateTimeout.NoTimeout
         )
     )
     return updated.select(key, F.arrays_zip(*fields).alias("summary"))

@@ -21,7 +21,7 @@ from hearthbook.streaming.customers import credit_upsert, skipped_updates, sourc
 from hearthbook.streaming.gates import booked_payments, enrolment_gate, payment_gate, rejected_payments
 from hearthbook.streaming.live_table import LiveTable
 from hearthbook.streaming.runner import read_stream, start
-from tests.support import entry, frame, rows_of, stopped_before, write_book, write_rows
+from tests.support import entry, frame, rows_of, stopped_before, stored, write_book, write_rows
 
 
 def day(offset):
@@ -146,6 +146,24 @@ def test_a_late_claim_joins_two_bursts(landing, output):
     assert rows_of(claim_bursts(claims, output).finish()) == [(1, day(-29), day(31), 6)]
 
 
+def summary_updates(job):
+    """How many entries of the state store the job's last increment handed to Python."""
+    operators = job.query.lastProgress.stateOperators
+    return next(step.numRowsUpdated for step in operators if step.operatorName == "applyInPandasWithState")
+
+
+def test_the_bursts_of_many_houses_share_their_calls_and_only_touched_ones_are_rewritten(landing, output):
+    houses = [number * 10**14 + 1 for number in range(-5000, 5000)]
+    claims = landing.deliver(CLAIM, [claim(house + step, house, step) for house in houses for step in (0, 1, 50)])
+    job = claim_bursts(claims, output)
+    assert rows_of(job.finish()) == [(house, day(0), day(1), 2) for house in houses]
+    assert summary_updates(job) < len(houses) / 2
+    landing.deliver(CLAIM, [claim(99, houses[0], 25)])
+    untouched = [(house, day(0), day(1), 2) for house in houses[1:]]
+    assert rows_of(claim_bursts(claims, output).finish()) == [(houses[0], day(0), day(50), 4), *untouched]
+    assert stored(output / "bursts", "changes_1", "house_id") == [(houses[0],)]
+
+
 def test_a_payment_may_arrive_before_its_claim_and_waits_only_until_then(spark, landing, output):
     claims = landing.deliver(CLAIM, [claim(1, 1, 0), claim(3, 1, 90)])
     payments = landing.deliver(PAYMENT, [payment(1, 2, 10, 30), payment(2, 2, 20, 31), payment(3, 1, 1, 5)])
