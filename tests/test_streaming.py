@@ -164,6 +164,16 @@ def test_the_bursts_of_many_houses_share_their_calls_and_only_touched_ones_are_r
     assert stored(output / "bursts", "changes_1", "house_id") == [(houses[0],)]
 
 
+def test_the_alerts_of_many_houses_share_their_calls_but_not_their_counts(landing, output):
+    counts = {house: 1 + house % 7 for house in range(10_000)}
+    filed = [claim(10 * house + step, house, step) for house, count in counts.items() for step in range(count)]
+    job = claim_limit_alerts(landing.deliver(CLAIM, filed[::-1]), output)
+    assert rows_of(job.finish()) == [
+        (house, 10 * house + 5, day(5), count) for house, count in counts.items() if count > 5
+    ]
+    assert summary_updates(job) < len(counts) / 2
+
+
 def test_a_payment_may_arrive_before_its_claim_and_waits_only_until_then(spark, landing, output):
     claims = landing.deliver(CLAIM, [claim(1, 1, 0), claim(3, 1, 90)])
     payments = landing.deliver(PAYMENT, [payment(1, 2, 10, 30), payment(2, 2, 20, 31), payment(3, 1, 1, 5)])
