@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthbook.maintenance.load import check_extract, database_build
+from hearthbook.operators import constraints
 from hearthbook.operators.joins import key_ranges, lookup
 from hearthbook.operators.similarity import near_duplicates
 from hearthbook.plans.audits import foreign_key_audit, zero_payment_audit
@@ -15,10 +16,10 @@ from hearthbook.plans.policies import policyholder_profile
 from hearthbook.plans.policies_sql import POLICYHOLDER_PROFILE
 from hearthbook.plans.reports import customer_source_report
 from hearthbook.plans.summaries import paid_by_coverage
-from hearthbook.schema import EXTRACTS, PAYMENT
+from hearthbook.schema import CLAIM, EXTRACTS, PAYMENT
 from hearthbook.session import session_settings
 from hearthbook.sources.book import Book, empty_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, shuffled_rows
 
 # Limits under which a hundred thousand rows are planned as a very large table would be.
 AS_IF_LARGE = {
@@ -127,3 +128,12 @@ def test_a_built_database_is_read_without_removing_copies_again(spark, plan_of,
 def test_the_link_audit_is_one_shuffle_and_reads_payments_once(spark, small_book, plan_of):
     plan = plan_of(foreign_key_audit(spark, small_book))
     assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("/payment.parquet") == 1
+
+
+def test_links_are_checked_in_place_when_the_parents_are_too_many_to_broadcast(spark):
+    book = Book(spark, {"claim_history": spark.range(50_000).toDF("claim_id")})
+    payments = spark.range(30_000).selectExpr("id payment_id", "nullif(2 * id, 0) claim_id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        checked = constraints.check_links(payments, PAYMENT, book, [CLAIM])
+        assert shuffled_rows(checked) == 0
+    assert sorted(row.payment_id for row in checked.collect() if row.fault) == list(range(25_000, 30_000))
