@@ -19,7 +19,7 @@ from hearthbook.plans.summaries import paid_by_coverage
 from hearthbook.schema import CLAIM, EXTRACTS, PAYMENT
 from hearthbook.session import session_settings
 from hearthbook.sources.book import Book, empty_table
-from tests.support import assert_matches_sql, shuffled_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, shuffled_rows
 
 # Limits under which a hundred thousand rows are planned as a very large table would be.
 AS_IF_LARGE = {
@@ -137,3 +137,14 @@ def test_links_are_checked_in_place_when_the_parents_are_too_many_to_broadcast(s
         checked = constraints.check_links(payments, PAYMENT, book, [CLAIM])
         assert shuffled_rows(checked) == 0
     assert sorted(row.payment_id for row in checked.collect() if row.fault) == list(range(25_000, 30_000))
+
+
+def test_a_build_shuffles_whole_only_the_rows_that_share_a_key(spark, empty_book):
+    extra = [(1, "Completed"), (2, "Pending"), (None, "Pending"), (None, "Pending")]
+    payments = spark.range(20_000).selectExpr("id payment_id", "'Completed' payment_status")
+    payments = payments.union(frame(spark, extra, payment_id="bigint", payment_status="string"))
+    book = Book(spark, [{"payment": payments}, empty_book])
+    checked = check_extract(book["payment"], PAYMENT, book).select("payment_id", "copies", "fault")
+    assert shuffled_rows(checked) < 100
+    odd = [(None, 2, "null_key"), (1, 2, None), (2, 1, "repeated_key"), (2, 1, "repeated_key")]
+    assert_same_rows(rows_of(checked), [*odd, *((number, 1, None) for number in (0, *range(3, 20_000)))])
