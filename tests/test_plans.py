@@ -16,7 +16,7 @@ from hearthbook.plans.policies import policyholder_profile
 from hearthbook.plans.policies_sql import POLICYHOLDER_PROFILE
 from hearthbook.plans.reports import customer_source_report
 from hearthbook.plans.summaries import paid_by_coverage
-from hearthbook.schema import CLAIM, EXTRACTS, PAYMENT
+from hearthbook.schema import CASE_COVERAGE, CLAIM, EXTRACTS, PAYMENT
 from hearthbook.session import session_settings
 from hearthbook.sources.book import Book, empty_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, shuffled_rows
@@ -148,3 +148,15 @@ def test_a_build_shuffles_whole_only_the_rows_that_share_a_key(spark, empty_book
     assert shuffled_rows(checked) < 100
     odd = [(None, 2, "null_key"), (1, 2, None), (2, 1, "repeated_key"), (2, 1, "repeated_key")]
     assert_same_rows(rows_of(checked), [*odd, *((number, 1, None) for number in (0, *range(3, 20_000)))])
+
+
+def test_keys_are_compared_in_as_many_tasks_as_their_number_needs(spark, plan_of, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr(constraints, "KEYS_PER_TASK", 100)
+    pairs = spark.range(100 * (tasks - 1)).union(spark.range(1)).selectExpr("id case_id", "id % 3 coverage_id")
+    given = frame(spark, [(4, 1), (4, 1), (4, 2), (4, None)], case_id="bigint", coverage_id="bigint")
+    repeated = constraints.repeated_keys(pairs, CASE_COVERAGE)
+    checked = constraints.check_not_stored(given, CASE_COVERAGE, Book(spark, {"case_coverage": pairs}))
+    assert rows_of(repeated) == [(0, 0, 2)]
+    assert rows_of(checked) == [(4, None, None), (4, 1, "stored_key"), (4, 1, "stored_key"), (4, 2, None)]
+    assert all(f", {tasks}), REPARTITION_BY_NUM" in plan_of(result) for result in (repeated, checked))
