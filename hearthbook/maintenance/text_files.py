Hold less per task in the control totals of database_text_restore

Symptom: The control totals of database_text_restore filled a task's memory, so large tables spilled to disk.
Evidence: One aggregation counted the distinct values of all columns and kept a slot for every column and every sum beside each value; on 0.07 GB of input, one task of the payment stage held 403 MB.
Fix: Count each value under a narrow key (column position, number or text) and derive all four figures from those counts, still in one scan per table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2401 -> 1606 s, shuffle 1.41 -> 1.05 GB, spill 1.06 -> 0.00 GB, read 5.73 -> 5.73 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 12311 -> 6510 s, shuffle 6.76 -> 5.44 GB, spill 11.60 -> 1.87 GB, read 35.44 -> 35.44 GB, longest task 133 -> 50 s, peak JVM execution memory of a task 1829 -> 839 MB; with hot keys, at 1 GB of input CPU 2102 -> 1558 s, shuffle 1.36 -> 1.02 GB, spill 1.05 -> 0.00 GB, read 5.66 -> 5.66 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthbook.functions.dates import to_micros
-from hearthbook.functions.money import MONEY_TOTAL, total
+from hearthbook.functions.money import total
 from hearthbook.maintenance.load import load_delimited
 from hearthbook.operators.joins import stack
-from hearthbook.schema import FLAT_TABLES, MOMENT, TEXT, Table
-from hearthbook.sources.book import Book, Source
+from hearthbook.schema import FLAT_TABLES, ID, MOMENT, TEXT, Table
+from hearthbook.sources.book import Book, Source, literal_rows
 from hearthbook.sources.delimited import write_delimited
 from hearthbook.sources.storage import Folder, job_folder, side_by_side
 
 _BY_NAME = {table.name: table for table in FLAT_TABLES}
+_AS_INTEGER = {"int": F.col, ID: F.col, "date": F.unix_date, MOMENT: to_micros}
 
 
 def database_text_restore(
@@ -53,23 +54,41 @@ def control_totals(rows: DataFrame, table: Table) -> DataFrame:
 
     ``control_total`` sums numbers, lengths of text, and days or microseconds since 1970. Doubles
     have none, because their sum depends on the order of the rows.
+
+    All figures follow from how often each value occurs. Asked for them directly, Spark would hold
+    a slot for every column and every sum of the table beside each distinct value.
     """
-    figures = (
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-            _control_total(name, kind).alias("control_total"),
-        )
-        for name, kind in table.plain_columns.items()
+    columns = table.plain_columns
+    name, kind = (F.get(F.lit(list(listed)), "position") for listed in (columns, columns.values()))
+    number, text, count = F.col("number"), F.col("text"), F.col("count")
+    is_null = number.isNull() & text.isNull()
+    addend = F.when(kind == TEXT, F.length(text)).when(kind != "double", F.coalesce(number, text.cast("decimal(28,4)")))
+    # These rows add nothing, but they list the columns of an empty table too.
+    zeros = literal_rows(rows.sparkSession, [(place, 0) for place in range(len(columns))], "position int, count bigint")
+    figures = {
+        "row_count": F.sum(count),
+        "null_count": F.sum(F.when(is_null, count)),
+        "distinct_count": F.count_if(~is_null),
+        "control_total": F.when(kind != "double", total(addend * count)),
+    }
+    return (
+        stack([_value_counts(rows, table), zeros])
+        .groupBy("position")
+        .agg(*(figure.alias(heading) for heading, figure in figures.items()))
+        .select(F.lit(table.name).alias("table_name"), name.alias("column_name"), *figures)
     )
-    return rows.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
-def _control_total(name: str, kind: str) -> Column:
-    if kind == "double":
-        return F.lit(None).cast(MONEY_TOTAL)
-    as_number = {TEXT: F.length, "date": F.unix_date, MOMENT: to_micros}.get(kind, F.col)
-    return total(as_number(name).cast("decimal(28,4)"))
+def _value_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """The ``count`` of each value in the column at each ``position``, as a whole ``number`` or else as ``text``."""
+    cells = []
+    for position, (name, kind) in enumerate(table.plain_columns.items()):
+        number, text = F.lit(None), F.lit(None)
+        if kind in _AS_INTEGER:
+            number = _AS_INTEGER[kind](name)
+        else:
+            # Adding zero turns -0.0 into 0.0, so that equal doubles have the same text.
+            text = F.col(name) + 0.0 if kind == "double" else F.col(name)
+        cells += [F.lit(position), number.cast("bigint"), text.cast(TEXT)]
+    values = rows.select(F.stack(F.lit(len(table.plain_columns)), *cells).alias("position", "number", "text"))
+    return values.groupBy(*values.columns).count()
