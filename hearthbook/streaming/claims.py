@@ -11,7 +11,7 @@ from hearthbook.functions.money import MONEY_TOTAL, or_zero, status_class, total
 from hearthbook.operators.joins import lookup, stack
 from hearthbook.rules import CLAIM_LIMIT, has_too_many_claims
 from hearthbook.schema import MONEY
-from hearthbook.sources.storage import Folder, job_folder
+from hearthbook.sources.storage import Folder, job_folder, materialise
 from hearthbook.streaming.live_table import LiveTable
 from hearthbook.streaming.runner import RunningJob, first_arrivals, start
 from hearthbook.streaming.summaries import running_summaries
@@ -122,30 +122,31 @@ def claim_first_payment(
         key=["claim_id"],
     )
     deadline = F.col("filed_at") + F.make_dt_interval(F.lit(within_days))
+    is_claim, is_timely = F.col("payment_id").isNull(), F.col("recorded_at").between(F.col("filed_at"), deadline)
+    starts_waiting, stops_waiting = F.col("has_claim").isNull(), F.col("waited")
 
     def on_increment(arrived: DataFrame, number: int) -> None:
-        new_claims = arrived.where(F.col("payment_id").isNull()).select(*filed.columns)
-        new_payouts = arrived.where(F.col("payment_id").isNotNull()).select(*payouts.columns)
-        touched = stack([matches.read(before=number, among=new_payouts), new_claims])
-        released = waiting.read(before=number, among=new_claims)
-        waiting.write(number, lookup(new_payouts, touched, "claim_id", "left_anti"), replacing=released)
-        timely = (
-            lookup(stack([new_payouts, released]), touched, "claim_id", "inner")
-            .where(F.col("recorded_at").between(F.col("filed_at"), deadline))
-            .select(
-                *filed.columns,
-                F.lit(1).alias("timely_count"),
-                F.col("amount_paid").alias("timely_amount"),
-                F.col("recorded_at").alias("first_payment_at"),
-            )
+        # The searches read their keys several times, so they get one row per claim instead of the increment.
+        named = arrived.groupBy("claim_id").agg(F.max("filed_at").alias("filed_at"), F.bool_or(is_claim).alias("new"))
+        # The new claims are stored before the others, so a scan for one kind skips the pages of the other.
+        named = materialise(stack([named.where("new"), named.where("NOT new")]))
+        new_claims = named.where("new").select(*filed.columns)
+        touched = stack([matches.read(before=number, among=named.where("NOT new")), new_claims])
+        released = waiting.read(before=number, among=new_claims).withColumn("waited", F.lit(True))
+        paired = materialise(
+            stack([arrived.where(~is_claim).select(*payouts.columns), released])
+            .transform(lookup, touched.withColumn("has_claim", F.lit(True)), "claim_id")
+            .where(starts_waiting | stops_waiting | is_timely)
         )
+        waiting.write(number, paired.where(starts_waiting | stops_waiting), live=starts_waiting)
+        # Each payout comes with the totals that its claim had before, which are null for a new claim.
         totals = (
-            stack([touched, timely])
+            stack([new_claims, paired.where(is_timely)])
             .groupBy(*filed.columns)
             .agg(
-                or_zero(F.sum("timely_count")).alias("timely_count"),
-                total("timely_amount").alias("timely_amount"),
-                F.min("first_payment_at").alias("first_payment_at"),
+                (or_zero(F.max("timely_count")) + F.count("payment_id")).alias("timely_count"),
+                (or_zero(F.max("timely_amount"), MONEY_TOTAL) + total("amount_paid")).alias("timely_amount"),
+                F.min(F.least("first_payment_at", "recorded_at")).alias("first_payment_at"),
             )
         )
         matches.write(number, totals)

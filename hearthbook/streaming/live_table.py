@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,9 +55,14 @@ class LiveTable:
             versions = narrowed(versions.where(key_ranges(among, self._sorted_by)), among.select(self._sorted_by))
         return self._newest(versions).where("_live").select(*self._schema.names)
 
-    def write(self, increment: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Take out the rows ``replacing``, put in ``rows``, and return those as they were stored."""
-        changes = self._stamped(rows, increment, live=True)
+    def write(
+        self, increment: int, rows: DataFrame, replacing: DataFrame | None = None, *, live: Column | bool = True
+    ) -> DataFrame:
+        """Take out the rows ``replacing``, put in ``rows``, and return those as they were stored.
+
+        Those of ``rows`` for which ``live`` is false are taken out instead, so one pass can do both.
+        """
+        changes = self._stamped(rows, increment, live)
         if replacing is not None:
             changes = changes.union(self._stamped(replacing, increment, live=False))
         stored = self._folder.write(f"changes_{increment}", changes.sortWithinPartitions(self._sorted_by))
@@ -75,7 +80,7 @@ class LiveTable:
             merged = merged.where("_live") if first == BEFORE_FIRST_INCREMENT else merged
             self._folder.write(f"changes_{first}_to_{last}", merged.orderBy(self._sorted_by))
 
-    def _stamped(self, rows: DataFrame, increment: int, live: bool) -> DataFrame:
+    def _stamped(self, rows: DataFrame, increment: int, live: Column | bool) -> DataFrame:
         return rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self._schema),
             F.lit(increment).cast("bigint").alias("_increment"),

@@ -13,10 +13,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hearthbook.schema import EXTRACTS, MOMENT, MONEY, SUPPLIED, TABLES, Table
-from hearthbook.session import build_session
+from hearthbook.session import build_session, session_settings
 from hearthbook.sources.storage import Folder
 
 ARROW_TYPES = {
@@ -151,6 +151,20 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plan of every Parquet table that is written in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows that may hold nulls, by their exact values first and their doubles last."""
 

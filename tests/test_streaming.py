@@ -21,7 +21,7 @@ from hearthbook.streaming.customers import credit_upsert, skipped_updates, sourc
 from hearthbook.streaming.gates import booked_payments, enrolment_gate, payment_gate, rejected_payments
 from hearthbook.streaming.live_table import LiveTable
 from hearthbook.streaming.runner import read_stream, start
-from tests.support import entry, frame, rows_of, stopped_before, stored, write_book, write_rows
+from tests.support import entry, frame, rows_of, stopped_before, stored, write_book, write_rows, written_plans
 
 
 def day(offset):
@@ -192,6 +192,33 @@ def test_a_payment_may_arrive_before_its_claim_and_waits_only_until_then(spark,
     assert waiting.read().isEmpty()
 
 
+def test_an_increment_searches_each_table_once_and_rewrites_only_the_claims_that_change(spark, landing, output):
+    claims = landing.deliver(CLAIM, [claim(1, 1, 0), claim(2, 1, 0)])
+    payments = landing.deliver(PAYMENT, [payment(1, 3, 10, 1)])
+    claim_first_payment(claims, payments, output).finish()
+    landing.deliver(CLAIM, [claim(3, 1, 0)])
+    landing.deliver(PAYMENT, [payment(2, 1, 5, 2), payment(3, 2, 7, 31)])
+    with written_plans(spark) as plans:
+        claim_first_payment(claims, payments, output).finish()
+    assert ["".join(plans).count(f"/{table}/changes_0.parquet") for table in ("matches", "waiting")] == [1, 1]
+    assert stored(output / "matches", "changes_1", "claim_id", "timely_amount") == [(1, 5), (3, 10)]
+
+
+def test_timely_payouts_add_up_over_increments_with_nulls_copies_or_no_rows(spark, landing, output):
+    most = Decimal("999999999999999.9999")
+    undated_claim, undated_payment = (2, 1, None, None, None), (7, 1, None, Decimal(1), None, None)
+    increments = [
+        ([claim(1, 1, 0), claim(None, 1, 0)] * 2, [payment(1, 1, most, 9), payment(2, 2, 3, 0), payment(3, 9, 4, 0)]),
+        ([], []),
+        ([undated_claim], [payment(1, 1, most, 9), payment(4, 1, most, 3), payment(5, 1, 1, 4), undated_payment]),
+        ([claim(None, 1, 0)], [payment(6, None, 5, 0), payment(8, 2, 6, 0), payment(9, 1, 1, 30)] * 2),
+    ]
+    for filed, paid in increments:
+        result = claim_first_payment(landing.deliver(CLAIM, filed), landing.deliver(PAYMENT, paid), output).finish()
+    assert rows_of(result) == [(None, 0, 0, None), (1, 4, 2 * most + 2, day(3)), (2, 0, 0, None)]
+    assert rows_of(waiting_payments(Folder(spark, output)).read()) == [(9, 3, 4, day(0))]
+
+
 def test_daily_totals_can_be_read_while_the_job_runs(landing, output):
     payments = landing.deliver(PAYMENT, [payment(1, 1, 10, 0), payment(2, 1, 7, 400)])
     job = daily_payouts(payments, output, every="1 second")
