@@ -12,7 +12,7 @@ from hearthbook.maintenance.load import database_build
 from hearthbook.maintenance.updates import community_rate_upsert, payment_update
 from hearthbook.plans.audits import foreign_key_audit
 from hearthbook.plans.rating import house_risk_score
-from tests.support import entry, rows_of, stopped_before, stored, write_book
+from tests.support import entry, rows_of, stopped_before, stored, write_book, written_plans
 
 BOOKED = datetime(2024, 1, 1)
 PAYMENTS = [(4, 1, None, Decimal(10), "Pending", BOOKED), (7, 1, None, Decimal(20), "Pending", BOOKED)]
@@ -160,6 +160,37 @@ def test_a_stopped_build_resumes_to_a_consistent_database(spark, tmp_path):
     assert rows_of(house_risk_score(spark, output).select("claim_count", "security_count")) == [(7, 1)]
 
 
+def test_a_build_counts_null_keys_copies_and_empty_tables_alike_when_it_resumes(spark, tmp_path):
+    source = write_book(
+        tmp_path / "in",
+        house_info=[{"house_id": 1}],
+        case_coverage=[(None, None)] * 3,
+        claim_history=[*CLAIMS * 2, (3, None, None, None, BOOKED), (None, 1, None, None, BOOKED)],
+        payment=[*PAYMENTS, (8, 3, None, Decimal(1), None, BOOKED), (9, 1, None, Decimal(0), None, None)],
+    )
+    with stopped_before("claim_history_rejected.parquet"):
+        database_build(spark, source, tmp_path / "resumed")
+    for output in ("resumed", "whole"):
+        summary = rows_of(database_build(spark, source, tmp_path / output))
+        assert len(summary) == 10
+        assert [row for row in summary if row[1:] != (0, 0, 0, 0)] == [
+            ("case_coverage", 3, 2, 1, 0),
+            ("claim_history", 8, 3, 3, 2),
+            ("house_info", 1, 0, 0, 1),
+            ("payment", 4, 0, 2, 2),
+        ]
+
+
+def test_a_build_scans_each_loaded_parent_once_and_only_rows_set_aside_for_its_summary(spark, small_book, tmp_path):
+    with written_plans(spark) as plans:
+        database_build(spark, small_book, tmp_path)
+    *loads, summary = plans
+    names = ("address", "house_info", "customer_info", "payment")
+    assert [sum(f"{tmp_path}/{name}.parquet" in plan for plan in loads) for name in names] == [1, 1, 1, 0]
+    assert summary.count("FileScan") == 1 and "/payment.parquet" not in summary
+    assert "parquet" in spark.conf.get("spark.sql.sources.useV1SourceList")
+
+
 @pytest.mark.parametrize("job", [payment_insert, payment_update, restricted_delete])
 def test_a_job_never_writes_into_its_source(spark, tmp_path, job):
     source = write_book(tmp_path, payment=PAYMENTS)
